@@ -1,0 +1,102 @@
+"""Folder access through Hadoop's file system layer, so that any URI Spark can read will do."""
+
+import json
+import tempfile
+import threading
+import uuid
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from civicline.session import is_local
+
+_checkpoint_dir_lock = threading.Lock()
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another run committed to the same table first."""
+
+
+class Folder:
+    """A folder whose current content is named by the latest of its numbered commit files.
+
+    Data is always written to a fresh subfolder and made visible afterwards by one small rename.
+    A run that stops halfway therefore leaves the earlier content readable.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path.rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def children(self, subfolder: str, pattern: str = "*") -> list[str]:
+        """Names in `subfolder` that match a glob pattern, in order."""
+        matches = self._files.globStatus(self._at(f"{subfolder}/{pattern}")) or []
+        return [status.getPath().getName() for status in matches]
+
+    def size_of(self, subfolder: str) -> int:
+        """Bytes stored under `subfolder`."""
+        return self._files.getContentSummary(self._at(subfolder)).getLength()
+
+    def last_commit(self) -> dict[str, Any] | None:
+        """The content of the latest commit file, or None before the first."""
+        commits = self._files.globStatus(self._at("_commits/*.json"))
+        if not commits:
+            return None
+        stream = self._files.open(commits[-1].getPath())
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def commit(self, version: int, **content: Any) -> None:
+        """Publish commit number `version`, which must not exist yet."""
+        draft = self._at(f"_commits/{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(json.dumps({"version": version, **content}).encode())
+        finally:
+            stream.close()
+        final = self._at(f"_commits/{version:010d}.json")
+        if self._files.exists(final) or not self._files.rename(draft, final):
+            raise ConcurrentWriteError(f"{self.path} already has a version {version}")
+
+    def temporary_child(self, prefix: str) -> str:
+        """Make a new, uniquely named subfolder that is removed when the application ends."""
+        child = self._at(f"{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(child)
+        self._files.deleteOnExit(child)
+        return child.toString()
+
+    def _at(self, relative: str) -> Any:
+        return self._hadoop_path(f"{self.path}/{relative}")
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A fresh folder that every executor can reach, under the session's checkpoint folder."""
+    return Folder(spark, _checkpoint_dir(spark)).temporary_child("civicline")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into the shared scratch space and read them back.
+
+    This cuts lineage in a way that survives the loss of executors. It also helps the next join:
+    the planner sees a measured size when it decides on a broadcast, and adaptive execution can
+    split a hot key of the other side, which it cannot do against a fresh aggregate.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _checkpoint_dir(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    with _checkpoint_dir_lock:
+        shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if shared:
+            return shared
+        if not is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="civicline-"))
+        return context.getCheckpointDir()
