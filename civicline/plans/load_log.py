@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql.types import DateType, StructType
 from civicline.city import HISTORY_START
 from civicline.functions.sql import literal, small_frame, union_all
 from civicline.operators.extract import MOVES_CURSOR, load_id_at, saved_cursor
+from civicline.operators.merge import latest_per_key
 from civicline.schema import LOAD_LOG, LONG, TIME, struct_of
 from civicline.sources.tables import Table
 
@@ -25,6 +26,7 @@ _DETAILS = struct_of(
     table_rows=LONG,
 )
 _SCHEMA = StructType([*LOAD_LOG, *_DETAILS])
+_COMPLETED_UP_TO = "IF(status = 'completed', cursor_value, NULL) AS completed_up_to"
 
 
 @dataclass(frozen=True)
@@ -34,6 +36,7 @@ class Load:
     load_mode: str
     started_at: datetime
     cursor_before: datetime
+    lookback: timedelta = timedelta(0)
     status: str = "started"
     finished_at: datetime | None = None
     cursor_value: datetime | None = None
@@ -48,6 +51,10 @@ class Load:
     def load_id(self) -> str:
         return load_id_at(self.started_at)
 
+    @property
+    def reads_after(self) -> datetime:
+        return self.cursor_before - self.lookback
+
 
 class LoadLog:
     """The log gains about a row a day, so each change rewrites it as a single file."""
@@ -65,31 +72,31 @@ class LoadLog:
         return saved_cursor(self.read(), start)
 
     def record(self, load: Load, status: str) -> Load:
-        """Store the outcome of `load` in place of an earlier attempt at it."""
+        """Store the outcome of `load` in place of an earlier attempt at it.
+
+        An attempt that completed gives way only to one that completes and reads further.
+        """
         load = replace(load, status=status, finished_at=datetime.now(UTC))
-        others = self.read().where(f"NOT ({_is_entry_of(load)})")
+        entries = self.read()
         if load.load_mode == "full" and status == "completed":
             # What earlier loads read beyond a full refresh is no longer in the table.
             overtaken = f"{MOVES_CURSOR} AND cursor_value > {literal(load.cursor_value)}"
-            others = others.withColumn("status", F.expr(f"IF({overtaken}, 'superseded', status)"))
+            entries = entries.withColumn("status", F.expr(f"IF({overtaken}, 'superseded', status)"))
         entry = small_frame(self.table.spark, [{"load_id": load.load_id, **asdict(load)}], _SCHEMA)
-        self.table.replace(union_all(others, entry).coalesce(1))
+        attempts = union_all(
+            entries.selectExpr("*", _COMPLETED_UP_TO, "status = 'completed' AS wins_tie"),
+            entry.selectExpr("*", _COMPLETED_UP_TO, "status != 'completed' AS wins_tie"),
+        )
+        precedence = ["completed_up_to", "wins_tie"]
+        kept = latest_per_key(attempts.coalesce(1), ["load_id", "load_mode"], precedence)
+        self.table.replace(kept.drop(*precedence))
         return load
 
-    def note(self, load: Load, status: str) -> None:
-        """Record an unfinished state, unless an earlier attempt at the same load has completed."""
-        if self.read().where(f"{_is_entry_of(load)} AND status = 'completed'").isEmpty():
-            self.record(load, status)
-
     @contextmanager
     def attempt(self, load: Load) -> Iterator[None]:
         """Log `load` as failed if the block raises."""
         try:
             yield
         except Exception:
-            self.note(load, "failed")
+            self.record(load, "failed")
             raise
-
-
-def _is_entry_of(load: Load) -> str:
-    return f"load_id = {literal(load.load_id)} AND load_mode = {literal(load.load_mode)}"

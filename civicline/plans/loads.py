@@ -2,13 +2,14 @@
 
 A load is incremental (everything after the saved cursor), a backfill (a window from `start` to
 `end`, leaving the cursor alone) or a full refresh (everything after `start`, replacing the table).
+A `lookback` makes an incremental load start that much before the cursor, to pick up late rows.
 
 Each load writes its side tables first, then the raw table, and its log entry last. All these
 writes can be repeated, so a load that stopped anywhere is simply run again.
 """
 
 from dataclasses import replace
-from datetime import UTC, date, datetime, time
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -34,13 +35,14 @@ def load_pages(
     start: datetime = HISTORY_START,
     end: datetime | None = None,
     full_refresh: bool = False,
+    lookback: timedelta = timedelta(0),
 ) -> Load:
     """Load landed pages: quarantine what is unusable, archive the batch and merge it."""
-    load = plan_load(warehouse, started_at, start, end, full_refresh)
+    load = plan_load(warehouse, started_at, start, end, full_refresh, lookback)
     with warehouse.load_log.attempt(load), cached(page_entries(pages)) as entries:
         load = replace(load, **figures(entries, "count(fault) AS unreadable_pages"))
         records = stamp_records(entries, drift.undeclared_fields(entries))
-        batch = updated_between(records, load.cursor_before, end)
+        batch = updated_between(records, load.reads_after, end)
         load, *_ = run_together(
             warehouse.spark,
             lambda: _measured(load, batch),
@@ -59,11 +61,19 @@ def load_feed(
     start: datetime = HISTORY_START,
     end: datetime | None = None,
     full_refresh: bool = False,
+    lookback: timedelta = timedelta(0),
 ) -> Load:
     """Load the typed change feed: set rows without a key aside and merge the rest."""
-    load = plan_load(warehouse, started_at, start, end, full_refresh)
+    load = plan_load(warehouse, started_at, start, end, full_refresh, lookback)
     with warehouse.load_log.attempt(load):
-        return warehouse.load_log.record(_take_from_feed(warehouse, load, feed, end), "completed")
+        batch = updated_between(feed, load.reads_after, end)
+        load, _ = run_together(
+            warehouse.spark,
+            lambda: _measured(load, _each_delivery_once(batch)),
+            lambda: _set_aside_keyless(warehouse, batch),
+        )
+        _store(warehouse, load, stamp_deliveries(batch))
+        return warehouse.load_log.record(load, "completed")
 
 
 def merge_feed(warehouse: Warehouse, feed: DataFrame) -> None:
@@ -81,25 +91,22 @@ def catch_up(
     completed are passed over, so a restart goes on where the last run stopped.
     """
     log = warehouse.load_log
-    outstanding = (
-        feed.selectExpr("to_date(received_at) AS load_date", "delivery_id")
-        .where(f"load_date > {literal(after)}")
-        .groupBy("load_date")
+    received = feed.where(f"to_date(received_at) > {literal(after)}")
+    dates = (
+        received.groupBy(*exprs("to_date(received_at) AS load_date"))
         .agg(*exprs("count(DISTINCT delivery_id) AS deliveries"))
         .join(log.read().where("status = 'completed'"), "load_date", "left_anti")
     )
-    cursor = log.cursor(start)
+    outstanding, cursor, _ = run_together(
+        warehouse.spark,
+        dates.collect,
+        lambda: log.cursor(start),
+        lambda: _set_aside_keyless(warehouse, received),
+    )
     completed = []
-    for load_date, deliveries in sorted(outstanding.collect()):
-        midnight = datetime.combine(load_date, time(), UTC)
-        load = Load("incremental", midnight, cursor, load_date=load_date)
-        with log.attempt(load):
-            received = feed.where(f"to_date(received_at) = {literal(load_date)}")
-            load = _take_from_feed(warehouse, load, received, end=None)
-            table_rows = warehouse.raw.read().count()
-            load = replace(load, rows_skipped=deliveries - load.rows_taken, table_rows=table_rows)
-            completed.append(log.record(load, "completed"))
-        cursor = load.cursor_value
+    for load_date, deliveries in sorted(outstanding):
+        completed.append(_load_date(warehouse, feed, load_date, deliveries, cursor))
+        cursor = completed[-1].cursor_value
     return completed
 
 
@@ -132,35 +139,43 @@ def plan_load(
     start: datetime,
     end: datetime | None,
     full_refresh: bool,
+    lookback: timedelta,
 ) -> Load:
     """Settle a load's mode and the update time after which it reads."""
     if end is not None and as_utc(end) <= as_utc(start):
         raise ValueError(f"the window from {start} to {end} is empty")
     if full_refresh or end is not None:
         return Load("full" if full_refresh else "backfill", as_utc(started_at), as_utc(start))
-    return Load("incremental", as_utc(started_at), warehouse.load_log.cursor(start))
+    return Load("incremental", as_utc(started_at), warehouse.load_log.cursor(start), lookback)
 
 
-def _take_from_feed(
-    warehouse: Warehouse, load: Load, feed: DataFrame, end: datetime | None
+def _load_date(
+    warehouse: Warehouse, feed: DataFrame, load_date: date, deliveries: int, cursor: datetime
 ) -> Load:
-    window = updated_between(feed, load.cursor_before, end)
-    load = _measured(load, window, identity="delivery_id")
-    if load.rows_without_key:
-        _set_aside_keyless(warehouse, window)
-    _store(warehouse, load, stamp_deliveries(window))
-    return load
-
-
-def _measured(load: Load, batch: DataFrame, identity: str | None = None) -> Load:
-    """Count the batch, with rows equal in `identity` counting once, and find the next cursor."""
-    if identity:
-        batch = batch.select(identity, KEY, "updated_date").distinct()
+    load = Load("incremental", datetime.combine(load_date, time(), UTC), cursor, load_date=load_date)
+    with warehouse.load_log.attempt(load):
+        batch = updated_between(feed, cursor).where(f"to_date(received_at) = {literal(load_date)}")
+        _store(warehouse, load, stamp_deliveries(batch))
+        load, table_rows = run_together(
+            warehouse.spark,
+            lambda: _measured(load, _each_delivery_once(batch)),
+            lambda: warehouse.raw.read().count(),
+        )
+        load = replace(load, rows_skipped=deliveries - load.rows_taken, table_rows=table_rows)
+        return warehouse.load_log.record(load, "completed")
+
+
+def _each_delivery_once(feed: DataFrame) -> DataFrame:
+    return feed.select("delivery_id", KEY, "updated_date").distinct()
+
+
+def _measured(load: Load, batch: DataFrame) -> Load:
+    """`load` with the counts of its batch and the cursor that follows it."""
     found = figures(
         batch,
         f"count({KEY}) AS rows_taken",
         f"count_if({KEY} IS NULL) AS rows_without_key",
-        f"""coalesce(max(updated_date) FILTER (WHERE {KEY} IS NOT NULL),
+        f"""greatest(max(updated_date) FILTER (WHERE {KEY} IS NOT NULL),
                      {literal(load.cursor_before)}) AS cursor_value""",
     )
     return replace(load, **found)

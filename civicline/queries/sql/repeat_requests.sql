@@ -10,7 +10,8 @@ WITH located AS (
 SELECT located.row_id, located.unique_key, located.bbl, located.complaint_type,
        closures.row_id AS previous_row_id,
        closures.unique_key AS previous_key,
-       date_sub('hour', closures.closed_at, located.created_at) AS hours_since_closed
+       date_sub('hour', closures.closed_at::TIMESTAMP, located.created_at::TIMESTAMP)
+           AS hours_since_closed
 FROM located
 ASOF JOIN closures
        ON closures.bbl = located.bbl AND closures.complaint_type = located.complaint_type

@@ -1,5 +1,5 @@
 SELECT as_of, max_updated_at,
-       date_sub('second', max_updated_at, as_of) AS age_seconds,
+       date_sub('second', max_updated_at::TIMESTAMP, as_of::TIMESTAMP) AS age_seconds,
        CASE WHEN age_seconds <= 25 * 3600 THEN 'pass'
             WHEN age_seconds <= 48 * 3600 THEN 'warn'
             ELSE 'error' END AS status

@@ -5,7 +5,8 @@ WITH spells AS (
     QUALIFY row_number() OVER timeline = 1 OR status IS DISTINCT FROM lag(status) OVER timeline
 ), moves AS (
     SELECT unique_key, agency, lag(status) OVER timeline AS from_status, status AS to_status,
-           date_sub('hour', lag(updated_date) OVER timeline, updated_date) AS hours
+           date_sub('hour', lag(updated_date::TIMESTAMP) OVER timeline, updated_date::TIMESTAMP)
+               AS hours
     FROM spells
     WINDOW timeline AS (PARTITION BY unique_key ORDER BY updated_date)
 )

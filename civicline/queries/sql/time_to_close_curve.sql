@@ -2,8 +2,8 @@
 WITH lives AS (
     SELECT complaint_type,
            (status = 'CLOSED' AND closed_at <= '2025-07-01 05:00') IS TRUE AS is_closure,
-           date_sub('hour', created_at, if(is_closure, closed_at, '2025-07-01 05:00')) // 24
-               AS age_days
+           if(is_closure, closed_at, '2025-07-01 05:00') AS lasted_until,
+           date_sub('hour', created_at::TIMESTAMP, lasted_until::TIMESTAMP) // 24 AS age_days
     FROM stage_requests
     WHERE created_at BETWEEN '2025-01-01' AND '2025-07-01 05:00'
       AND (status IS DISTINCT FROM 'CLOSED' OR closed_at > created_at)

@@ -32,9 +32,10 @@ _UP_TO_BLURRED_VALUE = (
     rf'(?:({_NUMBER})|"({_STRING_CONTENT})")'
 )
 
-# Spark ignores text that follows a JSON value. Parsing the body inside an envelope, whose last
-# field has to be reached, makes it notice.
-_ENVELOPE = "records array<map<string, string>>, end_of_page boolean, unparsed string"
+# Spark ignores text that follows a JSON value. So the body is parsed as the first of two parts in
+# an envelope: only if it is exactly one value does the end marker come out as the second.
+_ENVELOPE = "parts array<array<map<string, string>>>, unparsed string"
+_BEFORE_BODY, _AFTER_BODY = '{"parts":[', f',[{{"end":"{VERBATIM_MARK}"}}]]}}'
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'unparsed')"
@@ -51,20 +52,22 @@ def as_written(value: str) -> str:
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """One row per page, with `records` (maps of text) if it is good and a `fault` if not."""
+    """One row per page, with `records` (maps of text) if good, else its `fault` and `bad_body`."""
     marked = literal(f'$1"{VERBATIM_MARK}$2$3"')
     body = (
         f"IF(body RLIKE {literal(_MAY_HOLD_BLURRED_VALUE)},"
         f" regexp_replace(body, {literal(_UP_TO_BLURRED_VALUE)}, {marked}), body)"
     )
-    envelope = f"""concat('{{"records":', {body}, ',"end_of_page":true}}')"""
+    envelope = f"concat({literal(_BEFORE_BODY)}, {body}, {literal(_AFTER_BODY)})"
     parsed = f"from_json(IF(http_status = 200, {envelope}, NULL), '{_ENVELOPE}', {_STRICT_JSON})"
-    is_good = "end_of_page AND unparsed IS NULL AND forall(records, item -> item IS NOT NULL)"
+    is_good = f"""unparsed IS NULL AND size(parts) = 2
+                  AND get(parts[1], 0)['end'] = {literal(VERBATIM_MARK)}
+                  AND forall(parts[0], item -> item IS NOT NULL)"""
     # Behind a generator the parse runs once; behind an alias every filter would repeat it.
     return pages.selectExpr("*", f"inline(array({parsed}))").selectExpr(
         *_PAGE_COLUMNS,
-        "body",
-        f"IF({is_good}, records, NULL) AS records",
+        f"IF({is_good}, parts[0], NULL) AS records",
+        f"IF({is_good}, NULL, body) AS bad_body",
         f"""CASE WHEN {is_good} THEN NULL
                  WHEN http_status = 200 THEN 'bad_body'
                  ELSE 'http_error' END AS fault""",
@@ -81,7 +84,7 @@ def page_entries(pages: DataFrame) -> DataFrame:
     entries = parse_pages(pages).selectExpr(
         *_PAGE_COLUMNS,
         "fault",
-        "IF(fault IS NULL, NULL, body) AS bad_body",
+        "bad_body",
         "posexplode_outer(records) AS (record_no, record)",
     )
     texts = entries.selectExpr("*", *(f"{_field(name)} AS {name}_text" for name in SOURCE_FIELDS))

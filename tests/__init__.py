@@ -1,0 +1 @@
+"""Tests of the library. Every request, page and token that they build is made up."""
