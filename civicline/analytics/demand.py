@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicline.city import HISTORY_START
-from civicline.functions.sketches import distinct_estimate, distinct_sketch
+from civicline.functions.sketches import distinct_estimate, distinct_sketch, fingerprint
 from civicline.functions.sql import exprs, literal
 from civicline.functions.text import HAS_BOROUGH
 from civicline.functions.times import days_before, month_start
@@ -108,8 +108,9 @@ def rolling_distinct_addresses(
     return (
         staged.where(f"created_at >= {literal(earliest)} AND created_at < {literal(after_last)}")
         .where("address != ''")
-        .groupBy(*exprs("borough", "to_date(created_at) AS day"))
-        .agg(*exprs("count(*) AS requests", f"{distinct_sketch(address)} AS addresses"))
+        .selectExpr("borough", "to_date(created_at) AS day", f"{fingerprint(address)} AS place")
+        .groupBy("borough", "day")
+        .agg(*exprs("count(*) AS requests", f"{distinct_sketch('place')} AS addresses"))
         .selectExpr("*", f"explode({window_ends}) AS window_end")
         .groupBy("window_end", "borough")
         .agg(

@@ -1,21 +1,24 @@
 """What the change feed tells about the course of each request."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from civicline.functions.sql import exprs
 from civicline.functions.times import hours_between, time_slot
 from civicline.operators.merge import latest_per_key
-from civicline.operators.sequences import SLOT_WIDTH, runs
+from civicline.operators.sequences import SLOT_WIDTH, crowded_keys, runs
 from civicline.operators.staging import stage_versions
 from civicline.schema import KEY
 
 TRACKED_STATE = ("status", "complaint_type", "agency", "borough")
 
+_SPELL_HOURS = hours_between("head.updated_at", "next_head.updated_at")
+
 
 def request_history(feed: DataFrame) -> DataFrame:
     """One row per interval in which a request kept its status, type, agency and borough."""
-    versions = _timeline(feed, *TRACKED_STATE)
-    return runs(versions, [KEY], ["updated_at"], TRACKED_STATE, numbered=True).selectExpr(
+    return _spells(feed, TRACKED_STATE).selectExpr(
         KEY,
         "run_no AS interval_no",
         *(f"head.{name}" for name in TRACKED_STATE),
@@ -31,16 +34,15 @@ def status_transitions(feed: DataFrame) -> DataFrame:
 
     A move is credited to the agency that holds the request when it enters the new status.
     """
-    versions = _timeline(feed, "status", "agency")
     return (
-        runs(versions, [KEY], ["updated_at"], ["status"], carry=["agency"])
+        _spells(feed, ["status"], carry=["agency"])
         .where("next_head IS NOT NULL")
         .selectExpr(
             KEY,
             "next_head.agency",
             "head.status AS from_status",
             "next_head.status AS to_status",
-            f"{hours_between('head.updated_at', 'next_head.updated_at')} AS wait",
+            f"{_SPELL_HOURS} AS wait",
         )
         .groupBy("agency", "from_status", "to_status")
         .agg(
@@ -54,6 +56,26 @@ def status_transitions(feed: DataFrame) -> DataFrame:
     )
 
 
+def agency_handoffs(feed: DataFrame) -> DataFrame:
+    """How many requests each agency passes to each other one, and how long it held them first.
+
+    A route that is both frequent and slow points to requests being misdirected at intake. Versions
+    that name no agency are passed over.
+    """
+    return (
+        _spells(feed.where("trim(agency) != ''"), ["agency"])
+        .where("next_head IS NOT NULL")
+        .groupBy(*exprs("head.agency AS from_agency", "next_head.agency AS to_agency"))
+        .agg(
+            *exprs(
+                "count(*) AS handoffs",
+                f"count(DISTINCT {KEY}) AS requests",
+                f"avg({_SPELL_HOURS}) AS avg_hours_held",
+            )
+        )
+    )
+
+
 def open_and_close_events(feed: DataFrame) -> DataFrame:
     """When each request was published as open or as closed; `feed` may be a stream."""
     return (
@@ -91,6 +113,9 @@ def reopenings(events: DataFrame) -> DataFrame:
     )
 
 
-def _timeline(feed: DataFrame, *columns: str) -> DataFrame:
-    """One cleaned version per key and update time: the one that was delivered last."""
-    return latest_per_key(stage_versions(feed, *columns), [KEY, "updated_at"], ["delivery_id"])
+def _spells(feed: DataFrame, state: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """Each request's runs of one `state`. Of versions with equal times, the last delivered counts."""
+    versions = stage_versions(feed, *state, *carry)
+    timeline = latest_per_key(versions, [KEY, "updated_at"], ["delivery_id"])
+    crowded = crowded_keys(versions, [KEY])
+    return runs(timeline, [KEY], ["updated_at"], state, carry=carry, crowded=crowded)

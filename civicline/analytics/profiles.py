@@ -3,30 +3,91 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicline.functions.sketches import distinct_estimate, distinct_sketch
+from civicline.functions.sketches import distinct_estimate, distinct_sketch, fingerprint
+from civicline.functions.sql import exprs
 from civicline.functions.times import month_start
-from civicline.operators.sequences import runs
-from civicline.schema import SOURCE_FIELDS, TEXT
+from civicline.operators.sequences import crowded_keys, runs
+from civicline.schema import KEY, SOURCE_FIELDS, TEXT
+from civicline.sources import drift
+from civicline.sources.files import materialize
+from civicline.sources.pages import page_entries
 
 
 def column_profile(feed: DataFrame) -> DataFrame:
     """Exact null and blank counts, and estimated variety, of each field in each month of loads."""
+    texts = [name for name, kind in SOURCE_FIELDS.items() if kind == TEXT]
+    values = feed.selectExpr(
+        f"{month_start('received_at')} AS load_month",
+        *(f"{fingerprint(name)} AS {name}_hash" for name in SOURCE_FIELDS),
+        *(f"trim({name}) = '' AS {name}_is_blank" for name in texts),
+    )
     profiles = (
         f"""struct(
             '{name}' AS column_name,
             count(*) AS row_count,
-            count(*) - count({name}) AS null_count,
-            {f"count_if(trim({name}) = '')" if kind == TEXT else "0L"} AS blank_count,
-            {distinct_estimate(distinct_sketch(name))} AS approx_distinct)"""
-        for name, kind in SOURCE_FIELDS.items()
+            count(*) - count({name}_hash) AS null_count,
+            {f"count_if({name}_is_blank)" if name in texts else "0L"} AS blank_count,
+            {distinct_estimate(distinct_sketch(f"{name}_hash"))} AS approx_distinct)"""
+        for name in SOURCE_FIELDS
     )
     return (
-        feed.groupBy(F.expr(f"{month_start('received_at')} AS load_month"))
+        values.groupBy("load_month")
         .agg(F.expr(f"array({', '.join(profiles)}) AS profiles"))
         .selectExpr("load_month", "inline(profiles)")
     )
 
 
+def field_arrivals(pages: DataFrame) -> DataFrame:
+    """When each undeclared field first and last carried a value, and in how many records.
+
+    It tells which of the columns that loads add by themselves are worth declaring.
+    """
+    entries = materialize(page_entries(pages).select("load_id", "fetched_at", "undeclared"))
+    fields = drift.undeclared_fields(entries)
+    widened = entries.selectExpr("load_id", "fetched_at", *drift.undeclared_columns(fields))
+    return (
+        drift.undeclared_values(widened, fields, keep=["load_id", "fetched_at"])
+        .groupBy("column_name")
+        .agg(
+            *exprs(
+                "min(fetched_at) AS first_seen_at",
+                "max(fetched_at) AS last_seen_at",
+                "count(DISTINCT load_id) AS loads",
+                "count(*) AS records",
+            )
+        )
+    )
+
+
+def field_revisions(feed: DataFrame) -> DataFrame:
+    """For each field, how many requests had its value changed, and how many had it set or cleared.
+
+    A field that is revised after the fact restates every figure that is grouped by it. Comparing
+    the least and greatest hash of a request's values needs no ordering of its versions.
+    """
+    fields = [name for name in SOURCE_FIELDS if name != KEY]
+    flags = (
+        f"""struct(min({name}) != max({name}) AS changed,
+                   count({name}) BETWEEN 1 AND count(*) - 1 AS toggled) AS {name}"""
+        for name in fields
+    )
+    totals = (
+        f"""struct('{name}' AS column_name,
+                   count(*) AS requests,
+                   count_if({name}.changed) AS changed_requests,
+                   count_if({name}.toggled) AS set_or_cleared_requests)"""
+        for name in fields
+    )
+    return (
+        feed.where(f"{KEY} IS NOT NULL")
+        .selectExpr(KEY, *(f"{fingerprint(name)} AS {name}" for name in fields))
+        .groupBy(KEY)
+        .agg(*exprs(*flags))
+        .selectExpr(f"array({', '.join(totals)}) AS totals")
+        .selectExpr("inline(totals)")
+    )
+
+
 def frequent_lots(feed: DataFrame, min_share: float = 0.001) -> DataFrame:
     """The lots that hold at least `min_share` of the feed's rows with a lot.
 
@@ -49,13 +110,15 @@ def check_failure_streaks(history: DataFrame) -> DataFrame:
         "detected_at",
         "failures",
         "status != 'pass' AS is_failing",
-    ).distinct()
+    )
+    check = ["model", "test_name"]
     spells = runs(
-        results,
-        key=["model", "test_name"],
+        results.distinct(),
+        key=check,
         order=["detected_at", "result_id"],
         state=["is_failing"],
         peaks=["detected_at", "failures"],
+        crowded=crowded_keys(results, check),
     )
     return spells.where("head.is_failing").selectExpr(
         "model",

@@ -20,7 +20,7 @@ from civicline.functions.times import (
 from civicline.operators.calendar import fill_days
 from civicline.operators.marts import HOURS_TO_CLOSE, created_since, is_resolved, resolved_requests
 from civicline.operators.quantiles import nearest_rank, ranked_histogram
-from civicline.operators.sequences import latest_before
+from civicline.operators.sequences import crowded_keys, latest_before
 
 CLOSED_ON_TIME = "coalesce(status = 'CLOSED' AND closed_at <= due_at, false)"
 
@@ -153,8 +153,9 @@ def repeat_requests(staged: DataFrame, within: timedelta = timedelta(days=30)) -
     closures = rows.where("status = 'CLOSED' AND closed_at > created_at").selectExpr(
         *place, "closed_at", "row_id", "unique_key"
     )
+    order, crowded = ["closed_at", "row_id"], crowded_keys(rows, place)
     return (
-        latest_before(requests, "created_at", closures, ["closed_at", "row_id"], place)
+        latest_before(requests, "created_at", closures, order, place, crowded=crowded)
         .where(f"{micros_between('previous.closed_at', 'created_at')} <= {micros(within)}")
         .selectExpr(
             "row_id",

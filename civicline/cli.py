@@ -5,7 +5,7 @@ import logging
 import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,10 +96,10 @@ def _build(spark: SparkSession, args: Namespace) -> None:
 def _check(spark: SparkSession, args: Namespace) -> bool:
     """Run all checks and store results and failing rows; fails if any check does."""
     warehouse = Warehouse(spark, args.warehouse)
-    results = quality.run_checks(warehouse, _models(warehouse), _suite(args), args.as_of)
-    for result in results:
+    run = quality.run_checks(warehouse, _models(warehouse), _suite(args), args.as_of)
+    for result in run.results:
         print(f"{result.status:4}  {result.model}.{result.test_name}: {result.failures}")
-    return all(result.status != "fail" for result in results)
+    return not run.failed
 
 
 def _monitor(spark: SparkSession, args: Namespace) -> None:
@@ -171,7 +171,12 @@ def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _window(args: Namespace) -> dict[str, object]:
-    return {"start": args.start, "end": args.end, "full_refresh": args.full_refresh}
+    return {
+        "start": args.start,
+        "end": args.end,
+        "full_refresh": args.full_refresh,
+        "lookback": timedelta(hours=args.lookback_hours),
+    }
 
 
 def _suite(args: Namespace) -> suite.Suite:
@@ -198,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
         "start": {"type": _instant, "default": HISTORY_START, "help": "where history begins"},
         "end": {"type": _instant, "help": "backfill the updates from --start to this time"},
         "full-refresh": {"action": "store_true", "help": "replace the raw table"},
+        "lookback-hours": {"type": float, "default": 0, "help": "start this far before the cursor"},
         "max-requests": {"type": int, "default": suite.MAX_REQUESTS, "help": "row count check"},
         "files-per-batch": {"type": int, "default": 1000, "help": "size of a micro-batch"},
         "after": {"type": day, "help": "last date that is already loaded"},
@@ -223,7 +229,7 @@ def _parser() -> argparse.ArgumentParser:
             for flag in item.split("|"):
                 group.add_argument(flag, **arguments[flag.removeprefix("--")])
 
-    loading = "--lanes --as-of --start --end --full-refresh"
+    loading = "--lanes --as-of --start --end --full-refresh --lookback-hours"
     add("run", _run, f"warehouse --endpoint|--pages {loading} --max-requests")
     add("load", _load, f"warehouse --endpoint|--pages|--feed {loading}")
     add("catch-up", _catch_up, "warehouse feed after")

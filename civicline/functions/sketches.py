@@ -4,10 +4,17 @@
 _REGISTER_BITS = 14
 
 
-def distinct_sketch(value: str) -> str:
-    """Aggregate: a HyperLogLog sketch of the non-null values, of any type."""
-    # Hashing first also makes the empty string count, which the sketch would pass over.
-    return f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {_REGISTER_BITS})"
+def fingerprint(value: str) -> str:
+    """A 64-bit hash of a value of any type, the empty string included; null stays null.
+
+    Compute it in a projection ahead of the aggregate, where Spark compiles it.
+    """
+    return f"IF({value} IS NULL, NULL, xxhash64({value}))"
+
+
+def distinct_sketch(fingerprints: str) -> str:
+    """Aggregate: a HyperLogLog sketch of a column of fingerprints."""
+    return f"hll_sketch_agg({fingerprints}, {_REGISTER_BITS})"
 
 
 def distinct_estimate(sketch: str) -> str:

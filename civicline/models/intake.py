@@ -6,6 +6,8 @@ solver's passes no longer grow with the table. A trait that training never saw h
 every request can be scored. The fitted pipelines take the cleaned view as it is.
 """
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, SQLTransformer
@@ -19,6 +21,8 @@ from civicline.city import MAX_RESOLUTION_HOURS
 from civicline.functions.sql import exprs
 from civicline.session import cached
 
+logger = logging.getLogger(__name__)
+
 # Only this many of the most common traits get a coefficient, which bounds the model's size.
 MAX_TRAITS = 2048
 
@@ -36,9 +40,8 @@ _INTAKE_TRAITS = {
 # The time allowed, in doublings of hours.
 _ALLOWANCE = "floor(log2(1 + greatest(timestampdiff(HOUR, created_at, due_at), 0)))"
 
-
-class NoTrainingDataError(ValueError):
-    """There is not a single row to learn from."""
+# Stands in for missing training data: one trait that no request has, with either label.
+_EVEN_PRIOR = "SELECT array('') AS traits, explode(array(0D, 1D)) AS label, 1D AS weight"
 
 
 def fit_resolution_time(resolved: DataFrame) -> PipelineModel:
@@ -91,6 +94,7 @@ def _fit(
     encode = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS)
     with cached(examples):
         if examples.isEmpty():
-            raise NoTrainingDataError("the training period has no usable requests")
+            logger.warning("there are no requests to learn from; the model will be a constant")
+            examples = examples.sparkSession.sql(_EVEN_PRIOR)
         fitted = Pipeline(stages=[encode, learner]).fit(examples)
     return PipelineModel([describe, *fitted.stages])

@@ -1,8 +1,8 @@
 """Declarative data checks.
 
-However many checks a table has, it is scanned at most twice: once for all checks that count rows
-and once for all that count distinct values. Outcomes are data, and the caller decides what a
-failure means.
+All checks on a table share one aggregate, and so one scan. Only uniqueness needs a grouping of its
+own, which does not shuffle a table that is bucketed by the column. Outcomes are data, and the
+caller decides what a failure means.
 """
 
 from collections.abc import Sequence
@@ -86,11 +86,14 @@ class Unique(_ColumnCheck):
     """Each non-null value that occurs more than once is one failure."""
 
     kind = "unique"
-    allowed_occurrences: ClassVar[int] = 1
 
-    @property
-    def suspect(self) -> str:
-        return self.column
+    def repeated_values(self, rows: DataFrame) -> DataFrame:
+        counts = rows.groupBy(self.column).agg(F.expr(f"count({self.column}) AS holders"))
+        return counts.where("holders > 1")
+
+    def outcome(self) -> str:
+        """An aggregate over `repeated_values`, not over the table."""
+        return _outcome(self, failures="count(*)", failing_rows="coalesce(sum(holders), 0)")
 
 
 @dataclass(frozen=True)
@@ -98,51 +101,52 @@ class AcceptedValues(_ColumnCheck):
     """Each distinct non-null value outside the list is one failure; comparison is exact."""
 
     kind = "accepted_values"
-    allowed_occurrences: ClassVar[int] = 0
     values: tuple[str, ...]
 
     @property
     def violation(self) -> str:
         return f"NOT {one_of(self.column, self.values)}"
 
-    @property
-    def suspect(self) -> str:
-        return f"IF({self.violation}, {self.column}, NULL)"
+    def outcome(self) -> str:
+        return _outcome(
+            self,
+            checked=f"count({self.column})",
+            failures=f"count(DISTINCT IF({self.violation}, {self.column}, NULL))",
+            failing_rows=f"count_if({self.violation})",
+        )
 
 
-Check = NotNull | Between | RowCount | Unique | AcceptedValues
-_ValueCheck = Unique | AcceptedValues
+RowCheck = NotNull | Between | AcceptedValues
+Check = RowCheck | RowCount | Unique
 
 
 def evaluate(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check: test_name, column_name, checked, failures, failing_rows and status."""
-    by_value = [check for check in checks if isinstance(check, _ValueCheck)]
-    by_row = [check for check in checks if not isinstance(check, _ValueCheck)]
-    results = []
-    if by_row:
-        results.append(_one_row_each(rows, [check.outcome() for check in by_row]))
-    if by_value:
-        results.append(_evaluate_by_value(rows, by_value))
+    fused = [check.outcome() for check in checks if not isinstance(check, Unique)]
+    results = [_one_row_each(rows, fused)] if fused else []
+    for check in checks:
+        if isinstance(check, Unique):
+            results.append(_one_row_each(check.repeated_values(rows), [check.outcome()]))
     return union_all(*results)
 
 
 def failing_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Each whole row once for every check that it breaks, with that check's `test_name`."""
     found = [rows.limit(0).selectExpr("*", "string(NULL) AS test_name")]
-    by_row = [check for check in checks if isinstance(check, NotNull | Between | AcceptedValues)]
+    by_row = [check for check in checks if isinstance(check, RowCheck)]
     if by_row:
         breaks_any = " OR ".join(check.violation for check in by_row)
         names = f"explode({broken_checks(by_row)}) AS test_name"
         found.append(rows.where(breaks_any).selectExpr("*", names))
     for check in checks:
         if isinstance(check, Unique):
-            repeated = materialize(rows.groupBy(check.column).count().where("count > 1"))
+            repeated = materialize(check.repeated_values(rows))
             holders = rows.join(repeated, check.column, "left_semi")
             found.append(holders.withColumn("test_name", F.lit(check.name)))
     return union_all(*found)
 
 
-def broken_checks(checks: Sequence[NotNull | Between | AcceptedValues]) -> str:
+def broken_checks(checks: Sequence[RowCheck]) -> str:
     """An array of the names of the checks that a row breaks."""
     names = (f"IF({check.violation}, {literal(check.name)}, NULL)" for check in checks)
     return f"array_compact(array({', '.join(names)}))"
@@ -169,22 +173,6 @@ def source_freshness(
     )
 
 
-def _evaluate_by_value(rows: DataFrame, checks: Sequence[_ValueCheck]) -> DataFrame:
-    suspects = ", ".join(f"string({check.suspect})" for check in checks)
-    occurrences = (
-        rows.selectExpr(f"posexplode(array({suspects})) AS (check_no, suspect)")
-        .where("suspect IS NOT NULL")
-        .groupBy("check_no", "suspect")
-        .agg(F.expr("count(*) AS occurrences"))
-    )
-    outcomes = []
-    for check_no, check in enumerate(checks):
-        is_failure = f"check_no = {check_no} AND occurrences > {check.allowed_occurrences}"
-        holders = f"coalesce(sum(occurrences) FILTER (WHERE {is_failure}), 0)"
-        outcomes.append(_outcome(check, failures=f"count_if({is_failure})", failing_rows=holders))
-    return _one_row_each(occurrences, outcomes)
-
-
 def _one_row_each(rows: DataFrame, outcomes: Sequence[str]) -> DataFrame:
     totals = rows.selectExpr(f"array({', '.join(outcomes)}) AS outcomes")
     return totals.selectExpr("inline(outcomes)")

@@ -1,13 +1,15 @@
 """Connected components by randomized contraction.
 
-Each pass merges every node into the neighbour that a fresh hash ranks first, which removes a
-constant share of the nodes whatever the shape of the graph (Bögeholz, Brand and Todor,
-"In-database connected component analysis", 2020). Long chains therefore take a logarithmic number
-of passes, and a hub costs only a partial aggregate. Once the remaining edges have been counted and
-are few, one task finishes them.
+In each pass the tasks first join up what they can see in bounded chunks of their own edges. Every
+node is then merged into the member that a fresh hash ranks first among all it was joined with.
+That removes a constant share of the nodes whatever the shape of the graph (Bögeholz, Brand and
+Todor, "In-database connected component analysis", 2020), and far more when neighbouring edges are
+stored together. Long chains take a logarithmic number of passes, and a hub costs only a partial
+aggregate.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,23 +18,27 @@ from pyspark.sql import functions as F
 
 from civicline.sources.files import materialize
 
-# At most this many edges, some tens of megabytes, are ever held by one task.
-MAX_EDGES_IN_TASK = 1_000_000
+# A task holds about this many edges at a time, some megabytes.
+CHUNK_EDGES = 100_000
 
 
-def connected_components(edges: DataFrame, max_edges_in_task: int = MAX_EDGES_IN_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
     """One row per `node` that has an edge to another, with a member that names its `component`.
 
     `edges` has two non-null columns of one atomic type; direction and repeats don't matter.
     """
     remaining = materialize(edges.toDF("a", "b").where("a != b"))
     merges: list[DataFrame] = []
-    while remaining.count() > max_edges_in_task:
-        merges.append(materialize(_pick_representatives(remaining, seed=len(merges))))
-        remaining = materialize(_contract(remaining, merges[-1]))
+    while remaining.count() > chunk_edges:
+        seed = len(merges)
+        stars = materialize(_stars(remaining, seed, chunk_edges))
+        first = F.expr(f"min_by(b, {_rank('b', seed)})")
+        merges.append(materialize(stars.groupBy("a").agg(first).toDF("node", "representative")))
+        remaining = materialize(_contract(stars, merges[-1]))
 
-    schema = remaining.toDF("node", "component").schema
-    components = materialize(remaining.coalesce(1).mapInArrow(_label_small_graph, schema))
+    # What remains has been counted and is a single chunk, so its stars are its components.
+    last_stars = _stars(remaining.coalesce(1), len(merges), chunk_edges)
+    components = materialize(last_stars.toDF("node", "component"))
     for merge in reversed(merges):
         later = components.toDF("representative", "component")
         components = materialize(
@@ -43,14 +49,14 @@ def connected_components(edges: DataFrame, max_edges_in_task: int = MAX_EDGES_IN
     return components
 
 
-def _pick_representatives(edges: DataFrame, seed: int) -> DataFrame:
-    rank = f"xxhash64({seed}, {{}})".format
-    first_end = f"IF({rank('a')} <= {rank('b')}, a, b) AS candidate"
-    return (
-        edges.selectExpr("explode(array(a, b)) AS node", first_end)
-        .groupBy("node")
-        .agg(F.expr(f"min_by(candidate, {rank('candidate')}) AS representative"))
-    )
+def _rank(node: str, seed: int) -> str:
+    return f"xxhash64({seed}, {node})"
+
+
+def _stars(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
+    """Edges from each node `a` of a chunk to the first-ranked node `b` that it reaches there."""
+    ranked = edges.selectExpr("a", "b", *(f"{_rank(end, seed)} AS rank_{end}" for end in "ab"))
+    return ranked.mapInArrow(partial(_stars_by_chunk, chunk_edges=chunk_edges), edges.schema)
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
@@ -63,18 +69,34 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     )
 
 
-def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Vectorized union-find: hook each root under its least neighbouring root, then flatten."""
-    batches = list(batches)
-    if not batches:
-        return
-    ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches]).dictionary_encode()
-    a, b = np.split(ends.indices.to_numpy(), 2)
-    root = np.arange(len(ends.dictionary))
+def _stars_by_chunk(
+    batches: Iterator[pa.RecordBatch], chunk_edges: int
+) -> Iterator[pa.RecordBatch]:
+    chunk: list[pa.RecordBatch] = []
+    for batch in batches:
+        chunk.append(batch)
+        if sum(map(len, chunk)) >= chunk_edges:
+            yield _union_find(chunk)
+            chunk = []
+    if chunk:
+        yield _union_find(chunk)
+
+
+def _union_find(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Number the nodes by rank, then keep hooking each root under its least neighbouring root."""
+    ends = pa.concat_arrays([batch[end] for end in "ab" for batch in chunk]).dictionary_encode()
+    codes = ends.indices.to_numpy()
+    ranks = np.empty(len(ends.dictionary), np.int64)
+    ranks[codes] = np.concatenate([batch[f"rank_{end}"] for end in "ab" for batch in chunk])
+    by_rank = ranks.argsort()
+    nodes = ends.dictionary.take(by_rank)
+
+    a, b = np.split(by_rank.argsort()[codes], 2)
+    root = np.arange(len(nodes))
     while a.size:
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(root, root[root]):
             root = root[root]
         apart = root[a] != root[b]
         a, b = root[a][apart], root[b][apart]
-    yield pa.record_batch([ends.dictionary, ends.dictionary.take(root)], ["node", "component"])
+    return pa.record_batch([nodes, nodes.take(root)], ["a", "b"])

@@ -1,8 +1,11 @@
 """Operators that follow a key's events in time order without gathering them in one task.
 
-A plain window per key would send all rows of a hot key to one task. Here each key's timeline is
-cut into slots that are processed side by side. Only what a slot passes on to its neighbours, one
-or two rows, meets in a window per key, whose size the calendar bounds.
+A plain window per key would send all rows of a hot key to one task. Here the timeline of a crowded
+key is cut into slots that are processed side by side. Only what a slot passes on to its
+neighbours, one or two rows, meets in a window per key, whose size the calendar bounds. All other
+keys take the plain window, which needs a single shuffle.
+
+Which keys count as crowded changes only the cost, never the result.
 """
 
 from collections.abc import Sequence
@@ -11,10 +14,28 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicline.functions.sql import exprs, union_all
+from civicline.functions.sql import exprs, one_of, union_all
 from civicline.functions.times import time_slot
+from civicline.sources.files import materialize
+
+SLOT_WIDTH = timedelta(minutes=10)
+
+EVERY_KEY, NO_KEY = "true", "false"
 
-SLOT_WIDTH = timedelta(hours=1)
+_HASH_BUCKETS = 65_536
+_MAX_CROWDED_BUCKETS = 2_000
+
+
+def crowded_keys(rows: DataFrame, key: Sequence[str], min_rows: int = 50_000) -> str:
+    """A condition on the key that holds for the heaviest keys with at least `min_rows` rows.
+
+    Rows are counted per hash bucket, so the pass reads only the key and shuffles next to nothing.
+    A light key that shares the bucket of a heavy one is taken along.
+    """
+    bucket = f"pmod(xxhash64({', '.join(key)}), {_HASH_BUCKETS})"
+    heavy = rows.groupBy(F.expr(bucket)).count().where(f"count >= {min_rows}")
+    heaviest = heavy.orderBy(F.desc("count")).take(_MAX_CROWDED_BUCKETS)
+    return one_of(bucket, [number for number, _ in heaviest]) if heaviest else NO_KEY
 
 
 def runs(
@@ -25,67 +46,29 @@ def runs(
     *,
     carry: Sequence[str] = (),
     peaks: Sequence[str] = (),
-    numbered: bool = False,
+    crowded: str = EVERY_KEY,
     slot_width: timedelta = SLOT_WIDTH,
 ) -> DataFrame:
     """One row per longest stretch of a key's consecutive events with the same `state`.
 
     `order` starts with a non-null timestamp and must tell a key's events apart. Null equals null
-    in both key and state. A run has:
+    in both key and state. Beside its key, a run has:
 
+    - `run_no`: its position, from 1
     - `head`: a struct of the `order`, `state` and `carry` columns of its first event
     - `next_head`: the head of the key's next run, or null
     - `length`: its number of events
     - `max_<name>`: the greatest value of each column in `peaks`
-    - `run_no`: its position from 1, only if `numbered`, which costs a join
     """
-    slotted = events.selectExpr(
-        *key,
-        *peaks,
-        f"{time_slot(order[0], slot_width)} AS slot",
-        f"struct({', '.join([*order, *state, *carry])}) AS head",
-    )
-    in_slot = f"OVER (PARTITION BY {', '.join(key)}, slot ORDER BY head)"
-    pieces = (
-        slotted.selectExpr("*", f"{_state_changes(state, in_slot)} AS is_start")
-        .selectExpr("*", f"count_if(is_start) {in_slot} AS piece_no")
-        .groupBy(*key, "slot", "piece_no")
-        .agg(
-            *exprs("min(head) AS head", "count(*) AS length"),
-            *exprs(*(f"max({name}) AS max_{name}" for name in peaks)),
-        )
-        .selectExpr("*", f"lead(head) {in_slot} AS next_head")
-    )
-
-    # A piece between two others of its slot is a whole run. The first and last may go on next door.
-    is_enclosed = "piece_no > 1 AND next_head IS NOT NULL"
-    enclosed = pieces.where(is_enclosed)
-    in_key = f"OVER (PARTITION BY {', '.join(key)} ORDER BY head)"
-    runs_begun = f"IF(piece_no > 1, piece_no - 1, bigint({_state_changes(state, in_key)}))"
-    borders = (
-        pieces.where(f"NOT ({is_enclosed})")
-        .selectExpr(
-            "*",
-            f"{runs_begun} AS runs_begun",
-            f"coalesce(next_head, lead(head) {in_key}) AS following",
-        )
-        .selectExpr("*", f"sum(runs_begun) {in_key} AS run_no")
-    )
-    stitched = borders.groupBy(*key, "run_no").agg(
-        *exprs("min(head) AS head", "max_by(following, head) AS next_head"),
-        *exprs("sum(length) AS length", *(f"max(max_{name}) AS max_{name}" for name in peaks)),
-    )
-
-    if not numbered:
-        return union_all(stitched, enclosed).drop("slot", "piece_no", "run_no")
-    offsets = borders.where("piece_no > 2").selectExpr(*key, "slot", "run_no - piece_no AS shift")
-    same_slot = F.expr(" AND ".join(f"piece.{name} <=> base.{name}" for name in [*key, "slot"]))
-    enclosed = (
-        enclosed.alias("piece")
-        .join(offsets.alias("base"), same_slot)
-        .selectExpr("piece.*", "piece_no + shift AS run_no")
-    )
-    return union_all(stitched, enclosed).drop("slot", "piece_no")
+    head = f"struct({', '.join([*order, *state, *carry])}) AS head"
+    events = events.selectExpr(*key, *peaks, head)
+    plain = _runs_within(events.where(f"NOT ({crowded})"), key, state, peaks)
+    if crowded == NO_KEY:
+        return plain
+    slot = time_slot(f"head.{order[0]}", slot_width)
+    slotted = events.where(crowded).selectExpr("*", f"{slot} AS slot")
+    pieces = _runs_within(slotted, [*key, "slot"], state, peaks)
+    return union_all(plain, _stitch(materialize(pieces), key, state, peaks))
 
 
 def latest_before(
@@ -94,6 +77,8 @@ def latest_before(
     candidates: DataFrame,
     order: Sequence[str],
     key: Sequence[str],
+    *,
+    crowded: str = EVERY_KEY,
     slot_width: timedelta = SLOT_WIDTH,
 ) -> DataFrame:
     """As-of join: add to each row, as `previous`, its key's last candidate strictly before `time`.
@@ -107,7 +92,7 @@ def latest_before(
         *key, f"{order[0]} AS _time", f"struct({', '.join([*order, *others])}) AS _offer"
     )
     timeline = union_all(askers, offers).selectExpr(
-        "*", f"{time_slot('_time', slot_width)} AS _slot"
+        "*", f"IF({crowded}, {time_slot('_time', slot_width)}, 0) AS _slot"
     )
 
     # Each slot in which a row asks is seeded with the best offer of all earlier slots.
@@ -116,7 +101,8 @@ def latest_before(
         " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
     seeds = (
-        timeline.groupBy(*key, "_slot")
+        timeline.where(crowded)
+        .groupBy(*key, "_slot")
         .agg(*exprs("max(_offer) AS best", "any(_asks) AS is_asked"))
         .selectExpr(*key, "_slot", "is_asked", f"max(best) {earlier_slots} AS _offer")
         .where("is_asked AND _offer IS NOT NULL")
@@ -135,6 +121,60 @@ def latest_before(
     )
 
 
+def _runs_within(
+    events: DataFrame, group: Sequence[str], state: Sequence[str], peaks: Sequence[str]
+) -> DataFrame:
+    partition = f"PARTITION BY {', '.join(group)}"
+    in_order = f"OVER ({partition} ORDER BY head)"
+    so_far = f"OVER ({partition} ORDER BY head ROWS UNBOUNDED PRECEDING)"
+    return (
+        events.selectExpr("*", f"{_state_changes(state, in_order)} AS is_start")
+        .selectExpr("*", f"count_if(is_start) {so_far} AS run_no")
+        .groupBy(*group, "run_no")
+        .agg(
+            *exprs("min(head) AS head", "count(*) AS length"),
+            *exprs(*(f"max({name}) AS max_{name}" for name in peaks)),
+        )
+        .selectExpr("*", f"lead(head) OVER ({partition} ORDER BY run_no) AS next_head")
+    )
+
+
+def _stitch(
+    pieces: DataFrame, key: Sequence[str], state: Sequence[str], peaks: Sequence[str]
+) -> DataFrame:
+    """Turn the runs within each slot, here called pieces, into the runs of the whole timeline."""
+    pieces = pieces.withColumnRenamed("run_no", "piece_no")
+    # A piece between two others of its slot is a whole run. The first and last may go on next door.
+    is_enclosed = "piece_no > 1 AND next_head IS NOT NULL"
+
+    in_key = f"OVER (PARTITION BY {', '.join(key)} ORDER BY slot, piece_no)"
+    runs_begun = f"IF(piece_no > 1, piece_no - 1, bigint({_state_changes(state, in_key)}))"
+    borders = (
+        pieces.where(f"NOT ({is_enclosed})")
+        .selectExpr(
+            "*",
+            f"{runs_begun} AS runs_begun",
+            f"coalesce(next_head, lead(head) {in_key}) AS following",
+        )
+        .selectExpr("*", f"sum(runs_begun) {in_key} AS run_no")
+    )
+    stitched = borders.groupBy(*key, "run_no").agg(
+        *exprs("min(head) AS head", "max_by(following, head) AS next_head"),
+        *exprs("sum(length) AS length", *(f"max(max_{name}) AS max_{name}" for name in peaks)),
+    )
+
+    # Enclosed pieces are numbered backwards from the last piece of their slot.
+    shifts = borders.where("piece_no > 2").selectExpr(*key, "slot", "run_no - piece_no AS shift")
+    same_slot = F.expr(" AND ".join(f"piece.{name} <=> last.{name}" for name in [*key, "slot"]))
+    enclosed = (
+        pieces.where(is_enclosed)
+        .alias("piece")
+        .join(shifts.alias("last"), same_slot)
+        .selectExpr("piece.*", "piece_no + shift AS run_no")
+    )
+    return union_all(stitched, enclosed.drop("slot", "piece_no"))
+
+
 def _state_changes(state: Sequence[str], window: str) -> str:
     values = f"struct({', '.join(f'head.{name}' for name in state)})"
     return f"({values} IS DISTINCT FROM lag({values}) {window})"

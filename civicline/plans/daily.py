@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,15 +69,19 @@ def daily_run(
     start: datetime = HISTORY_START,
     end: datetime | None = None,
     full_refresh: bool = False,
+    lookback: timedelta = timedelta(0),
     suite: Suite | None = None,
 ) -> RunReport:
     """Load `pages`, check freshness, rebuild and test the marts, monitor and publish.
 
-    `start`, `end` and `full_refresh` choose the load, as in `load_pages`; they never shorten the
-    marts. A stale source or a failed check stops the run and leaves the last publication in
-    place, while what earlier steps wrote stays. Running again with the same `as_of` is safe.
+    `start`, `end`, `full_refresh` and `lookback` choose the load, as in `load_pages`; they never
+    shorten the marts. A stale source or a failed check stops the run and leaves the last
+    publication in place, while what earlier steps wrote stays. Running again with the same `as_of`
+    is safe.
     """
-    load_pages(warehouse, pages, as_of, start=start, end=end, full_refresh=full_refresh)
+    load_pages(
+        warehouse, pages, as_of, start=start, end=end, full_refresh=full_refresh, lookback=lookback
+    )
     outcomes = _outcomes(warehouse, as_of, declared_checks(as_of) if suite is None else suite)
     report = RunReport([])
     for step_no, name in enumerate(STEPS, 1):
@@ -110,8 +114,8 @@ def _outcomes(warehouse: Warehouse, as_of: datetime, suite: Suite) -> Iterator[_
         yield "ok", rows
 
     models = models_over(raw, marts)
-    failed = sum(result.status == "fail" for result in run_checks(warehouse, models, suite, as_of))
-    yield "failed" if failed else "ok", failed
+    failed = run_checks(warehouse, models, suite, as_of).failed
+    yield "failed" if failed else "ok", len(failed)
 
     yield _monitor(warehouse, models, as_of)
 

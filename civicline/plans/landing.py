@@ -1,5 +1,6 @@
 """The extract step: fetch what the next load needs from the live endpoint and land it."""
 
+import uuid
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -28,13 +29,14 @@ def land_pages(
     """Land the pages for the load with the same arguments, and return them as stored.
 
     The load is logged as landed, which does not move the cursor. Failed calls are landed too, as
-    a record of what happened. Another attempt with the same `started_at` replaces the pages.
+    a record of what happened. Another attempt lands and returns pages of its own.
     """
     load = plan_load(warehouse, started_at, start, end, full_refresh, lookback)
     with warehouse.load_log.attempt(load):
         calls = fetch_pages(warehouse.spark, endpoint, load.started_at, load.reads_after, end)
-        warehouse.landing.append(calls, tag=load.load_id)
-        pages = warehouse.landing.read(tag=load.load_id)
+        attempt = uuid.uuid4().hex
+        warehouse.landing.append(calls, tag=attempt)
+        pages = warehouse.landing.read(tag=attempt)
         if not load_summary(pages).where("status = 'failed'").isEmpty():
             raise IncompleteExtractError(f"load {load.load_id} has pages that kept failing")
         warehouse.load_log.record(load, "landed")

@@ -40,17 +40,17 @@ def load_pages(
     """Load landed pages: quarantine what is unusable, archive the batch and merge it."""
     load = plan_load(warehouse, started_at, start, end, full_refresh, lookback)
     with warehouse.load_log.attempt(load), cached(page_entries(pages)) as entries:
-        load = replace(load, **figures(entries, "count(fault) AS unreadable_pages"))
         records = stamp_records(entries, drift.undeclared_fields(entries))
         batch = updated_between(records, load.reads_after, end)
-        load, *_ = run_together(
+        load, faults, *_ = run_together(
             warehouse.spark,
             lambda: _measured(load, batch),
+            lambda: figures(entries, "count(fault) AS unreadable_pages"),
             lambda: quarantine(warehouse, entries),
             lambda: archive_rows(warehouse.archive, batch),
         )
         _store(warehouse, load, batch)
-        return warehouse.load_log.record(load, "completed")
+        return warehouse.load_log.record(replace(load, **faults), "completed")
 
 
 def load_feed(
@@ -78,8 +78,11 @@ def load_feed(
 
 def merge_feed(warehouse: Warehouse, feed: DataFrame) -> None:
     """Merge every delivery, whatever its update time. The log and its cursor are not involved."""
-    _set_aside_keyless(warehouse, feed)
-    warehouse.raw.upsert(stamp_deliveries(feed).drop("load_date"))
+    run_together(
+        warehouse.spark,
+        lambda: _set_aside_keyless(warehouse, feed),
+        lambda: warehouse.raw.upsert(stamp_deliveries(feed).drop("load_date")),
+    )
 
 
 def catch_up(

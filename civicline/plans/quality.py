@@ -26,9 +26,19 @@ class CheckResult:
     failures: int
 
 
-def run_checks(
-    warehouse: Warehouse, models: Models, suite: Suite, as_of: datetime
-) -> list[CheckResult]:
+@dataclass(frozen=True)
+class CheckRun:
+    """The results of one test run."""
+
+    results: list[CheckResult]
+
+    @property
+    def failed(self) -> list[CheckResult]:
+        """The checks that failed; a warning is not a failure."""
+        return [result for result in self.results if result.status == "fail"]
+
+
+def run_checks(warehouse: Warehouse, models: Models, suite: Suite, as_of: datetime) -> CheckRun:
     """Evaluate the suite and the volume monitors, store the failing rows and record the results.
 
     A failing check never keeps another from running. The run is identified by `as_of`: repeating
@@ -51,7 +61,7 @@ def run_checks(
     )
     recorded = small_frame(warehouse.spark, rows, CHECK_RESULTS).coalesce(1)
     warehouse.check_results.append(recorded, tag=_run_tag(as_of))
-    return results
+    return CheckRun(results)
 
 
 def recorded_results(warehouse: Warehouse, as_of: datetime) -> DataFrame:

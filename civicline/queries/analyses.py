@@ -26,6 +26,11 @@ def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return lifecycle.status_transitions(Dataset(spark, folder).read("request_feed"))
 
 
+def agency_handoffs(spark: SparkSession, folder: str) -> DataFrame:
+    """How often requests are passed from one agency to another, and after how long."""
+    return lifecycle.agency_handoffs(Dataset(spark, folder).read("request_feed"))
+
+
 def backlog_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Each agency's daily inflow, outflow and unresolved backlog."""
     staged = Dataset(spark, folder).staged()

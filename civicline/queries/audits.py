@@ -53,6 +53,16 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.column_profile(Dataset(spark, folder).read("request_feed"))
 
 
+def field_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """When each undeclared field of the pages appeared, and how many records carry it."""
+    return profiles.field_arrivals(Dataset(spark, folder).read("feed_pages"))
+
+
+def field_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """How many requests had each field changed, set or cleared by a later version."""
+    return profiles.field_revisions(Dataset(spark, folder).read("request_feed"))
+
+
 def frequent_lots(spark: SparkSession, folder: str) -> DataFrame:
     """The lots with a thousandth or more of the feed's traffic."""
     return profiles.frequent_lots(Dataset(spark, folder).read("request_feed"))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from civicline.functions.times import as_utc, epoch_micros
+from civicline.functions.times import as_utc
 from civicline.operators.extract import load_id_at
 from civicline.schema import FEED_PAGES
 
@@ -93,10 +93,11 @@ def fetch_pages(
     """One row per call for the updates after `after`, failed calls and their retries included.
 
     Every action on the result calls the endpoint again, so write it once and read the copy. Page
-    and fetch ids count up from the start time in nanoseconds, so later loads have greater ones.
+    and fetch ids count up from the present time in nanoseconds. A later load or attempt, which may
+    get other answers, therefore has greater ones.
     """
     slices = cut_slices(after, until, started_at, endpoint.slice_width)
-    first_id = epoch_micros(started_at) * 1000
+    first_id = time.time_ns()
     load = {"load_id": load_id_at(started_at), "page_limit": endpoint.page_size}
     schema = to_arrow_schema(FEED_PAGES)
 

@@ -15,6 +15,8 @@ from civicline.sources.pages import as_written
 # that far would ruin it, so the load fails instead.
 MAX_UNDECLARED_FIELDS = 5_000
 
+_LEVELS_PER_PASS = 3
+
 _RESERVED = {
     *SOURCE_FIELDS,
     *LINEAGE,
@@ -33,26 +35,23 @@ class SchemaDriftError(ValueError):
 def undeclared_fields(entries: DataFrame, limit: int = MAX_UNDECLARED_FIELDS) -> Fields:
     """Every undeclared field of any entry; nested ones are named `parent__child`.
 
-    All entries are read, once per level of nesting, so `entries` should be cached.
+    All entries are read, and read again if they nest unusually deep, so they should be cached.
     """
-    level = entries.selectExpr("explode(undeclared) AS (name, text)").selectExpr(
+    values = entries.selectExpr("explode(undeclared) AS (name, text)").selectExpr(
         "array(name) AS path", "text"
     )
-    leaves: list[tuple[str, ...]] = []
     while True:
-        shapes = level.selectExpr("path", f"{_is_object('text')} <=> true AS is_object").distinct()
+        for _ in range(_LEVELS_PER_PASS):
+            values = _one_level_down(values)
+        shapes = values.selectExpr("path", f"{_is_object('text')} AS nests").distinct()
         found = shapes.take(limit + 1)
-        if len(leaves) + len(found) > limit:
+        if len(found) > limit:
             raise SchemaDriftError(f"the records hold more than {limit} undeclared fields")
-        leaves += [tuple(shape.path) for shape in found if not shape.is_object]
-        if not any(shape.is_object for shape in found):
+        if not any(value.nests for value in found):
             break
-        level = level.selectExpr("path", f"explode({_members('text')}) AS (name, text)").selectExpr(
-            "array_append(path, name) AS path", "text"
-        )
 
     fields = defaultdict(list)
-    for path in sorted(leaves):
+    for path in sorted(tuple(value.path) for value in found):
         fields["__".join(path)].append(path)
     return dict(fields)
 
@@ -85,7 +84,16 @@ def undeclared_values(table: DataFrame, fields: Fields, keep: Sequence[str]) ->
 
 
 def _is_object(text: str) -> str:
-    return f"startswith({text}, '{{')"
+    return f"(startswith({text}, '{{') <=> true)"
+
+
+def _one_level_down(values: DataFrame) -> DataFrame:
+    """Replace each object by its members. Of any other value only the path is kept."""
+    return (
+        values.selectExpr("*", f"explode_outer({_members('text')}) AS (name, member)")
+        .where(f"name IS NOT NULL OR NOT {_is_object('text')}")
+        .selectExpr("IF(name IS NULL, path, array_append(path, name)) AS path", "member AS text")
+    )
 
 
 def _members(text: str) -> str:

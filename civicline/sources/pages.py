@@ -64,7 +64,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
                   AND get(parts[1], 0)['end'] = {literal(VERBATIM_MARK)}
                   AND forall(parts[0], item -> item IS NOT NULL)"""
     # Behind a generator the parse runs once; behind an alias every filter would repeat it.
-    return pages.selectExpr("*", f"inline(array({parsed}))").selectExpr(
+    enveloped = _spread(pages).selectExpr("*", f"inline(array({parsed}))")
+    return enveloped.selectExpr(
         *_PAGE_COLUMNS,
         f"IF({is_good}, parts[0], NULL) AS records",
         f"IF({is_good}, NULL, body) AS bad_body",
@@ -165,6 +166,17 @@ def scan_fetches(pages: DataFrame, fields: Sequence[str] = tuple(SOURCE_FIELDS))
     )
 
 
+def _spread(pages: DataFrame) -> DataFrame:
+    """Deal the pages of a small scan out to all cores; a large one is parsed where it is read.
+
+    JSON compresses so well that minutes of parsing can hide in a single row group.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.isStreaming or pages.rdd.getNumPartitions() > 2 * cores:
+        return pages
+    return pages.repartition(cores, "page_id")
+
+
 def _field(name: str) -> str:
     return as_written(f"record[{literal(name)}]")
 

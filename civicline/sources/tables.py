@@ -20,6 +20,13 @@ from civicline.operators.merge import latest_per_key, split_upsert
 from civicline.session import shuffle_partitions
 from civicline.sources.files import Folder
 
+# Parquet pages carry checksums of their own. Without Hadoop's side files, a table with hundreds of
+# dates is written to a local disk in half the time. Other file systems are not affected.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class TableNotFoundError(LookupError):
     """Nothing has been written to the table yet."""
@@ -170,7 +177,8 @@ class Table(_StoredTable):
 
     def _write(self, current: _Commit, rows: DataFrame) -> str:
         part = self._new_part(current)
-        rows.write.parquet(f"{self.path}/{part}", partitionBy=self.partition_by)
+        writer = rows.write.options(**_NO_CHECKSUM_FILES)
+        writer.parquet(f"{self.path}/{part}", partitionBy=self.partition_by)
         return part
 
 
@@ -254,15 +262,18 @@ class KeyedTable(_StoredTable):
             self.compact()
 
     def compact(self) -> None:
-        """Fold pending changes, or adopted files, into a new snapshot."""
+        """Fold pending changes, or adopted files, into a new snapshot.
+
+        If the session has more shuffle partitions than the table has buckets, it is bucketed anew.
+        """
         current = self._required()
-        if current.adopted:
-            self.replace(self.read())
+        last_tag = next(reversed(current.parts.values()), None)
+        if current.adopted or current.buckets < shuffle_partitions(self.spark):
+            self.replace(self.read(), last_tag)
         elif len(current.parts) > 1:
             # Untouched rows go from their old bucket straight to the new one.
             untouched, changed = self._overlay(current)
             rows = union_all(untouched, changed.repartition(current.buckets, *self.key))
-            *_, last_tag = current.parts.values()
             self._write_snapshot(current, rows, current.buckets, last_tag)
 
     def _winners(self, *layers: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from civicline.functions.text import label
 from civicline.functions.times import micros, micros_between, time_slot
 from civicline.schema import KEY
 from civicline.session import cached
+from civicline.sources.files import materialize
 from civicline.sources.tables import Table
 from civicline.streaming.runner import (
     LiveTable,
@@ -82,8 +83,11 @@ def reopen_alerts(feed: DataFrame, folder: str) -> DataFrame:
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         history.append(batch.distinct(), batch_tag(batch_id))
-        touched = history.read(batch_tag(batch_id)).select(KEY)
-        alerts.apply(reopenings(history.read().join(touched, KEY, "left_semi")), batch_id)
+        events = history.read()
+        if alerts.exists():
+            touched = materialize(history.read(batch_tag(batch_id)).select(KEY).distinct())
+            events = events.join(touched, KEY, "left_semi")
+        alerts.apply(reopenings(events), batch_id)
 
     for_each_batch(open_and_close_events(feed), folder, revise)
     return alerts.read()

@@ -24,6 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "20",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.codegen.cache.maxEntries": "1000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
         }

@@ -9,10 +9,23 @@ import pytest
 from civicline.analytics.hotspots import hotspot_regions
 from civicline.analytics.incidents import incident_clusters
 from civicline.functions.sql import small_frame
-from civicline.operators.components import MAX_EDGES_IN_TASK, connected_components
+from civicline.operators.components import CHUNK_EDGES, connected_components
 from civicline.schema import TEXT, struct_of
 from tests.brute_force import groups_of, meters_apart
-from tests.builders import AS_OF, HOUR, MINUTE, SECOND, bag, mapping, raw_rows, staged_of, tuples
+from tests.builders import (
+    AS_OF,
+    HOUR,
+    MINUTE,
+    SECOND,
+    bag,
+    mapping,
+    raw_rows,
+    setting,
+    staged_of,
+    tuples,
+)
+
+EDGES = struct_of(a=TEXT, b=TEXT)
 
 
 def grouped(frame, member, label):
@@ -22,8 +35,8 @@ def grouped(frame, member, label):
     return set(map(frozenset, groups.values()))
 
 
-@pytest.mark.parametrize("max_edges_in_task", [0, 60, MAX_EDGES_IN_TASK])
-def test_components_of_chains_hubs_and_scattered_edges(spark, max_edges_in_task):
+@pytest.mark.parametrize("chunk_edges", [0, 60, CHUNK_EDGES])
+def test_components_of_chains_hubs_and_scattered_edges(spark, chunk_edges):
     rng = random.Random(4)
     edges = [(f"chain {n}", f"chain {n + 1}") for n in range(40)]
     edges += [(f"spoke {n}", "hub") for n in range(50)]
@@ -31,7 +44,9 @@ def test_components_of_chains_hubs_and_scattered_edges(spark, max_edges_in_task)
     rng.shuffle(edges)
     rows = [{"a": a, "b": b} for a, b in [*edges, *edges[:9], ("alone", "alone")]]
 
-    found = connected_components(small_frame(spark, rows, struct_of(a=TEXT, b=TEXT)), max_edges_in_task)
+    # Small batches keep the chunks small, so that many passes are needed.
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "8"):
+        found = connected_components(small_frame(spark, rows, EDGES), chunk_edges)
 
     assert grouped(found, "node", "component") == groups_of(itertools.chain(*edges), edges)
 

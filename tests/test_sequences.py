@@ -7,12 +7,18 @@ from collections import Counter
 import pytest
 
 from civicline.functions.sql import small_frame
-from civicline.operators.sequences import latest_before, runs
+from civicline.operators.sequences import EVERY_KEY, NO_KEY, crowded_keys, latest_before, runs
 from civicline.schema import LONG, TEXT, TIME, struct_of
 from tests.builders import AS_OF, DAY, HOUR, MINUTE, bag, mapping
 
 SCHEMA = struct_of(k=TEXT, time=TIME, id=LONG, state=TEXT)
-WIDTHS = [MINUTE, HOUR, 1000 * DAY]
+CUTS = [
+    {"crowded": EVERY_KEY, "slot_width": MINUTE},
+    {"crowded": EVERY_KEY, "slot_width": HOUR},
+    {"crowded": EVERY_KEY, "slot_width": 1000 * DAY},
+    {"crowded": "k <=> 'hot'"},
+    {"crowded": NO_KEY},
+]
 
 
 def random_events(seed):
@@ -29,8 +35,8 @@ def random_events(seed):
     return events + [{"k": "steady", "time": AS_OF + n * HOUR, "id": -n - 1} for n in range(5)]
 
 
-@pytest.mark.parametrize("width", WIDTHS)
-def test_runs_match_a_sequential_pass(spark, width):
+@pytest.mark.parametrize("cut", CUTS)
+def test_runs_match_a_sequential_pass(spark, cut):
     events = random_events(1)
     expected = Counter()
     for key in {event["k"] for event in events}:
@@ -46,14 +52,13 @@ def test_runs_match_a_sequential_pass(spark, width):
         order=["time", "id"],
         state=["state"],
         peaks=["id"],
-        numbered=True,
-        slot_width=width,
+        **cut,
     )
     assert bag(found, "k", "run_no", "head.id", "next_head.id", "length", "max_id") == expected
 
 
-@pytest.mark.parametrize("width", WIDTHS)
-def test_the_as_of_join_matches_a_search_of_all_candidates(spark, width):
+@pytest.mark.parametrize("cut", CUTS)
+def test_the_as_of_join_matches_a_search_of_all_candidates(spark, cut):
     rows, candidates = random_events(2), random_events(3)[::3]
 
     def latest(row):
@@ -61,5 +66,11 @@ def test_the_as_of_join_matches_a_search_of_all_candidates(spark, width):
         return max(((c["time"], c["id"]) for c in earlier), default=(None, None))[1]
 
     frames = small_frame(spark, rows, SCHEMA), small_frame(spark, candidates, SCHEMA)
-    joined = latest_before(frames[0], "time", frames[1], ["time", "id"], ["k"], width)
+    joined = latest_before(frames[0], "time", frames[1], ["time", "id"], ["k"], **cut)
     assert mapping(joined, "id", "previous.id") == {row["id"]: latest(row) for row in rows}
+
+
+def test_only_keys_with_many_rows_are_crowded(spark):
+    events = small_frame(spark, random_events(1), SCHEMA)
+    assert set(bag(events.where(crowded_keys(events, ["k"], min_rows=30)), "k")) == {("hot",), (None,)}
+    assert crowded_keys(events, ["k"]) == NO_KEY
