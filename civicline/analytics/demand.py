@@ -123,4 +123,5 @@ def rolling_distinct_addresses(
 
 
 def _type_rank(within: str, by: str) -> str:
-    return f"row_number() OVER (PARTITION BY {within} ORDER BY {by} DESC, complaint_type NULLS LAST)"
+    order = f"{by} DESC, complaint_type NULLS LAST"
+    return f"row_number() OVER (PARTITION BY {within} ORDER BY {order})"

@@ -114,7 +114,7 @@ def reopenings(events: DataFrame) -> DataFrame:
 
 
 def _spells(feed: DataFrame, state: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
-    """Each request's runs of one `state`. Of versions with equal times, the last delivered counts."""
+    """Each request's runs of one `state`. At equal times, the version delivered last counts."""
     versions = stage_versions(feed, *state, *carry)
     timeline = latest_per_key(versions, [KEY, "updated_at"], ["delivery_id"])
     crowded = crowded_keys(versions, [KEY])

@@ -58,12 +58,11 @@ def paging_audit(pages: DataFrame) -> DataFrame:
         .groupBy("fetch_id", KEY)
         .agg(*exprs("count(*) AS records", f"bigint(count({KEY}) > 1) AS repeated_keys"))
     )
+    next_offset = "IF(page_limit > 0, page_offset + page_limit, NULL) AS offset"
     links = union_all(
         texts.select("fetch_id").distinct().selectExpr("*", "0L AS offset", "1 AS claims"),
         used.selectExpr("fetch_id", "page_offset AS offset", "-1 AS claims"),
-        used.where("size(records) > 0").selectExpr(
-            "fetch_id", "IF(page_limit > 0, page_offset + page_limit, NULL) AS offset", "1 AS claims"
-        ),
+        used.where("size(records) > 0").selectExpr("fetch_id", next_offset, "1 AS claims"),
     )
     breaks = links.groupBy("fetch_id", "offset").agg(F.expr("sum(claims) != 0 AS is_break"))
     counts = ("calls", "failed_calls", "records", "repeated_keys")
@@ -85,12 +84,11 @@ def late_row_audit(
         "delivery_id", KEY, "updated_date", "to_date(received_at) AS load_date"
     )
     earlier_loads = "OVER (ORDER BY load_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    cursor = f"greatest(max(reached) {earlier_loads}, {literal(start)})"
     cursors = (
         rows.groupBy("load_date")
         .agg(F.expr("max(updated_date) AS reached"))
-        .selectExpr(
-            "load_date", f"greatest(max(reached) {earlier_loads}, {literal(start)}) AS cursor_before"
-        )
+        .selectExpr("load_date", f"{cursor} AS cursor_before")
     )
     deliveries = rows.drop(KEY).distinct()
     first_arrivals = rows.groupBy(KEY, "updated_date").agg(F.expr("min(load_date) AS load_date"))
@@ -142,7 +140,7 @@ def raw_reconciliation(
 
 
 def merge_audit(raw: DataFrame, batch: DataFrame) -> DataFrame:
-    """What merging `batch` would do to each of its keys, and which fields an update would change."""
+    """What merging `batch` would do to each of its keys, and which fields would change."""
     pending = materialize(latest_per_key(batch, [KEY], FEED_PRECEDENCE))
     stored = latest_per_key(raw.join(pending, KEY, "left_semi"), [KEY], ["updated_date", "row_id"])
     differing = (f"IF(new.{name} <=> old.{name}, NULL, '{name}')" for name in sorted(SOURCE_FIELDS))

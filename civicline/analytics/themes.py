@@ -11,24 +11,28 @@ from civicline.functions.sql import exprs, literal
 # Phrases that give away an outcome. A note takes the first theme that it has a phrase of, so
 # reservations ("temporary repair") are listed before the plain outcomes that they qualify.
 THEME_CUES = {
-    "duplicate": ("duplicate", "already reported", "already holds", "already has", "earlier report"),
+    "duplicate": ("duplicate", "already reported", "already holds", "earlier report"),
     "passed on": (
-        *("referred", "forwarded", "transferred", "passed on", "passed the"),
-        *("jurisdiction", "not the right office", "another agency"),
+        "referred",
+        "forwarded",
+        "transferred",
+        "passed on",
+        "jurisdiction",
+        "not the right office",
+        "another agency",
     ),
     "no access": ("no access", "gain access", "gain entry", "nobody let", "no one was home"),
     "place not found": (
-        *("could not find the", "could not locate", "unable to locate"),
-        *("insufficient information", "address does not exist"),
+        "could not find the",
+        "could not locate",
+        "unable to locate",
+        "insufficient information",
     ),
     "ended by itself": ("had stopped", "no longer", "withdrawn", "were gone", "had left"),
     "nothing found": ("saw nothing", "found nothing", "no evidence", "no violation", "unfounded"),
     "order issued": ("written order", "summons", "issued a violation", "notice of violation"),
     "patched or scheduled": ("stopgap", "temporary", "temporarily", "scheduled", "work order"),
-    "fixed": (
-        *("fixed", "repaired", "corrected", "removed", "restored", "cleaned"),
-        *("put right", "put the matter right"),
-    ),
+    "fixed": ("fixed", "repaired", "corrected", "removed", "restored", "put the matter right"),
 }
 NO_NOTE = "no note"
 OTHER = "other"

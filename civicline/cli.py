@@ -224,8 +224,9 @@ def _parser() -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         for item in usage.split():
-            is_choice = "|" in item
-            group = subparser.add_mutually_exclusive_group(required=True) if is_choice else subparser
+            group = subparser
+            if "|" in item:
+                group = subparser.add_mutually_exclusive_group(required=True)
             for flag in item.split("|"):
                 group.add_argument(flag, **arguments[flag.removeprefix("--")])
 

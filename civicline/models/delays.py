@@ -24,7 +24,9 @@ def board_delay_factors(staged: DataFrame) -> DataFrame:
         .where("complaint_type IS NOT NULL AND community_board IS NOT NULL")
         .groupBy(*exprs("complaint_type", "upper(community_board) AS community_board"))
         .agg(*exprs("count(*) AS requests", "avg(ln(1 + hours)) AS label"))
-        .selectExpr("*", "'type ' || complaint_type AS type", "'board ' || community_board AS board")
+        .selectExpr(
+            "*", "'type ' || complaint_type AS type", "'board ' || community_board AS board"
+        )
     )
     components = connected_components(cells.select("type", "board")).toDF("board", "component")
 
@@ -33,8 +35,8 @@ def board_delay_factors(staged: DataFrame) -> DataFrame:
                                    nullif(board, min(board) OVER (PARTITION BY component))))"""
     design = materialize(cells.join(components, "board").selectExpr("*", f"{terms} AS terms"))
 
-    connected = "OVER (PARTITION BY component)"
-    mean_effect = f"sum(effect * resolved_requests) {connected} / sum(resolved_requests) {connected}"
+    in_set = "OVER (PARTITION BY component)"
+    mean_effect = f"sum(effect * resolved_requests) {in_set} / sum(resolved_requests) {in_set}"
     return (
         design.join(_fit_effects(design).toDF("board", "effect"), "board", "left")
         .groupBy("community_board", "component")

@@ -25,7 +25,8 @@ def volume_forecast(staged: DataFrame, first: date, last: date, horizon: int = 1
     end = last + timedelta(days=horizon)
     counts = (
         staged.selectExpr("borough", "to_date(created_at) AS day")
-        .where(f"{one_of('borough', BOROUGHS)} AND day >= {literal(first)} AND day <= {literal(end)}")
+        .where(one_of("borough", BOROUGHS))
+        .where(f"day >= {literal(first)} AND day <= {literal(end)}")
         .groupBy("borough", "day")
         .agg(F.expr("count(*) AS requests"))
     )
@@ -37,7 +38,7 @@ def volume_forecast(staged: DataFrame, first: date, last: date, horizon: int = 1
     known = f"IF(day <= {literal(last)}, requests, NULL)"
     nearby = "OVER (ORDER BY day RANGE BETWEEN 14 PRECEDING AND 14 FOLLOWING)"
     tolerance = f"greatest({_UNUSUAL_SHARE} * usual, {_UNUSUAL_DEVIATIONS} * sqrt(usual + 1))"
-    weekday_mean = "avg(ordinary) OVER (PARTITION BY dayofweek(day))"
+    rhythm = "try_divide(avg(ordinary) OVER (PARTITION BY dayofweek(day)), avg(ordinary) OVER ())"
     in_borough = "OVER (PARTITION BY borough)"
     level = "try_divide(ordinary, rhythm)"
     trend = f"""coalesce(
@@ -53,14 +54,12 @@ def volume_forecast(staged: DataFrame, first: date, last: date, horizon: int = 1
         )
         .selectExpr("*", f"percentile(citywide, 0.5) {nearby} AS usual")
         .selectExpr("*", f"IF(abs(citywide - usual) <= {tolerance}, requests, NULL) AS ordinary")
-        .selectExpr("*", f"coalesce(try_divide({weekday_mean}, avg(ordinary) OVER ()), 1) AS rhythm")
-        .select(
-            *exprs(
-                "borough",
-                "day AS forecast_date",
-                "requests AS actual_requests",
-                f"greatest(rhythm * {trend}, 0) AS predicted_requests",
-            )
+        .selectExpr("*", f"coalesce({rhythm}, 1) AS rhythm")
+        .selectExpr(
+            "borough",
+            "day AS forecast_date",
+            "requests AS actual_requests",
+            f"greatest(rhythm * {trend}, 0) AS predicted_requests",
         )
         .where(f"forecast_date > {literal(last)}")
     )

@@ -30,7 +30,7 @@ def retained_loads(archive: Table, today: date, keep_days: int = RETENTION_DAYS)
 def restore(
     archive: Table, path: str, known_on: date, today: date, keep_days: int = RETENTION_DAYS
 ) -> KeyedTable:
-    """Write to the new location `path` the raw table that the retained loads give for a past day."""
+    """Write to a new `path` the raw table that the retained loads give for a past day."""
     restored = raw_table(archive.spark, path)
     if restored.exists():
         raise FileExistsError(f"{path} already holds a table")

@@ -117,8 +117,9 @@ def health_verdict(
         ),
         _condition(evaluate_suite(models, suite), "checks", f"{failed_checks} = 0", failed_checks),
     )
-    overall = """struct(
-        'overall' AS criterion, every(passed) AS passed, double(count_if(NOT passed)) AS observed)"""
+    overall = """struct('overall' AS criterion,
+                        every(passed) AS passed,
+                        double(count_if(NOT passed)) AS observed)"""
     return conditions.selectExpr(
         f"array_append(collect_list(struct(*)), {overall}) AS verdict"
     ).selectExpr("inline(verdict)")

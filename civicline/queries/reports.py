@@ -101,7 +101,9 @@ def rebuild_from_feed(spark: SparkSession, folder: str) -> DataFrame:
         "channel_mix": "channel_type",
     }
     totals = (
-        published[name].rows.selectExpr(f"'{name}' AS report", f"{label} AS label", "total_requests")
+        published[name].rows.selectExpr(
+            f"'{name}' AS report", f"{label} AS label", "total_requests"
+        )
         for name, label in labels.items()
     )
     return union_all(*totals)

@@ -8,7 +8,7 @@ WITH deliveries AS (
     FROM deliveries
     GROUP BY load_date
     WINDOW earlier AS (ORDER BY load_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-), judged AS (
+), flagged AS (
     SELECT *, updated_date <= cursor_before AS is_late
     FROM deliveries JOIN cursors USING (load_date)
 )
@@ -19,5 +19,5 @@ SELECT load_date, cursor_before,
        count(DISTINCT (unique_key, updated_date))
            FILTER (is_late AND is_new AND updated_date > cursor_before - INTERVAL 24 HOURS)
            AS recoverable_versions
-FROM judged
+FROM flagged
 GROUP BY ALL

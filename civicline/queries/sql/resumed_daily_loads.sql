@@ -14,17 +14,17 @@ WITH deliveries AS (
            greatest(newest, cursor_before) AS cursor_after
     FROM reached
     WINDOW earlier AS (ORDER BY load_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-), judged AS (
+), flagged AS (
     SELECT *, (unique_key IS NOT NULL AND updated_date > cursor_before) IS TRUE AS is_taken
     FROM deliveries JOIN cursors USING (load_date)
 ), stored (unique_key, since) AS (
     SELECT unique_key, DATE '2025-07-01' FROM requests
-    UNION ALL SELECT unique_key, load_date FROM judged WHERE is_taken
+    UNION ALL SELECT unique_key, load_date FROM flagged WHERE is_taken
 )
 SELECT load_date, cursor_before,
        count(*) FILTER (is_taken) AS rows_taken,
        count(*) FILTER (NOT is_taken) AS rows_skipped,
        cursor_after,
        (SELECT count(DISTINCT unique_key) FROM stored WHERE since <= load_date) AS table_rows
-FROM judged
+FROM flagged
 GROUP BY load_date, cursor_before, cursor_after

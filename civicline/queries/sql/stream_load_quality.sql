@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH flagged AS (
     SELECT DISTINCT *,
            borough NOT IN ('BROOKLYN', 'BRONX', 'MANHATTAN', 'QUEENS', 'STATEN ISLAND',
                            'Unspecified') AS has_bad_borough
@@ -13,5 +13,5 @@ SELECT load_id,
        count(*) FILTER (has_bad_borough) AS bad_boroughs,
        count(*) FILTER (has_bad_borough OR unique_key IS NULL OR created_date IS NULL
                         OR updated_date IS NULL OR complaint_type IS NULL) AS failing_deliveries
-FROM judged
+FROM flagged
 GROUP BY ALL

@@ -118,12 +118,12 @@ def typed_records(entries: DataFrame) -> DataFrame:
 
 def rejects(entries: DataFrame) -> DataFrame:
     """One row per failed call, broken body, missing key and malformed value."""
-    problems = f"""
-        CASE WHEN fault IS NOT NULL THEN array({_problem("string(NULL)", "fault")})
-        ELSE concat(
-            IF({KEY} IS NULL, array({_problem(literal(KEY), "'null_key'")}), array()),
-            transform(malformed, bad -> {_problem("bad.field_name", "'malformed'", "bad.raw_value")})
-        ) END"""
+    bad_page = _problem("string(NULL)", "fault")
+    no_key = _problem(literal(KEY), "'null_key'")
+    bad_value = _problem("bad.field_name", "'malformed'", "bad.raw_value")
+    problems = f"""CASE WHEN fault IS NOT NULL THEN array({bad_page})
+                        ELSE concat(IF({KEY} IS NULL, array({no_key}), array()),
+                                    transform(malformed, bad -> {bad_value})) END"""
     return entries.where("fault IS NOT NULL OR record_no IS NOT NULL").selectExpr(
         "page_id", "record_no", f"inline({problems})", "load_id", "raw_content"
     )

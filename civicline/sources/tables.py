@@ -128,7 +128,7 @@ class Table(_StoredTable):
         self._commit(self._current(), schema, {})
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Add `rows`, in place of an earlier write with the same tag. New columns widen the table."""
+        """Add `rows`, in place of any write with the same tag. New columns widen the table."""
         current = self._current()
         parts = {part: old for part, old in current.parts.items() if tag is None or old != tag}
         parts[self._write(current, rows)] = tag
@@ -304,7 +304,9 @@ class KeyedTable(_StoredTable):
             )
             return self.spark.table(name)
 
-    def _write_snapshot(self, base: _Commit, rows: DataFrame, buckets: int, tag: str | None) -> None:
+    def _write_snapshot(
+        self, base: _Commit, rows: DataFrame, buckets: int, tag: str | None
+    ) -> None:
         part = self._new_part(base)
         with self._catalog_entry() as name:
             writer = rows.write.format("parquet").bucketBy(buckets, *self.key)
@@ -313,7 +315,7 @@ class KeyedTable(_StoredTable):
 
     @contextmanager
     def _catalog_entry(self) -> Iterator[str]:
-        """A short-lived name for an external table: Spark knows buckets only through its catalog."""
+        """A short-lived external table's name: Spark knows buckets only through its catalog."""
         name = f"civicline_{uuid.uuid4().hex}"
         try:
             yield name

@@ -82,11 +82,12 @@ def load_quality(feed: DataFrame, folder: str) -> DataFrame:
     spark = feed.sparkSession
     counts, failing = Table(spark, f"{folder}/counts"), failing_deliveries(spark, folder)
     # Only a failing delivery carries its content through the shuffle and into the state.
+    content = f"struct(received_at, {', '.join(SOURCE_FIELDS)})"
     verdicts = feed.selectExpr(
         "delivery_id",
         "load_id",
         f"{broken_checks(list(DELIVERY_CHECKS.values()))} AS broken_checks",
-        f"IF(size(broken_checks) > 0, struct(received_at, {', '.join(SOURCE_FIELDS)}), NULL) AS row",
+        f"IF(size(broken_checks) > 0, {content}, NULL) AS row",
     )
 
     def record(batch: DataFrame, batch_id: int) -> None:

@@ -24,9 +24,10 @@ _TIMES_OF_DAY = (0 * HOUR, _TICK, 10 * MINUTE, 30 * MINUTE, HOUR, 2 * HOUR, 4 *
 _DURATIONS = (-HOUR, 0 * HOUR, HOUR - _TICK, HOUR, 30 * HOUR, 7 * DAY, 365 * DAY - _TICK, 365 * DAY)
 _LOAD_DAYS = ("2025-04-09", "2025-04-10", "2025-06-15", "2025-07-01", "2025-07-02", "2025-07-04")
 
+_KEYS = ("", "07", *map(str, range(150)))
 _POOLS = {
     "agency": ("CPW", " cpw", "HSB", ""),
-    "complaint_type": ("Noise", "NOISE ", "Noise\t", "Façade", "", "Rats "),
+    "complaint_type": ("Noise", "NOISE ", "Noise\t", "Façade", "", "Rats\xa0"),
     "status": ("Open", " OPEN", "Closed", "closed ", "Closed", "In Progress", "Pending"),
     "borough": ("QUEENS", "queens", "BRONX", "Unspecified", "", "Atlantis"),
     "open_data_channel_type": ("PHONE", " PHONE ", "Phone", ""),
@@ -81,7 +82,7 @@ def _instant(rng: random.Random) -> datetime:
 def _version(rng: random.Random) -> Record:
     created = _instant(rng)
     fields = {
-        "unique_key": "7" if rng.random() < 1 / 3 else rng.choice(["", "07", *map(str, range(150))]),
+        "unique_key": "7" if rng.random() < 1 / 3 else rng.choice(_KEYS),
         "created_date": created,
         "closed_date": created + rng.choice(_DURATIONS),
         "due_date": created + rng.choice(_DURATIONS),

@@ -26,11 +26,11 @@ def test_cleaning_trims_only_spaces_and_keeps_repeated_keys(spark):
     rows = [
         {"unique_key": None},
         {"unique_key": "a", "status": " open ", "open_data_channel_type": " Phone ", "agency": " "},
-        {"unique_key": "a", "status": "é\t", "open_data_channel_type": "x ", "agency": None},
+        {"unique_key": "a", "status": "é\t", "open_data_channel_type": "x\xa0", "agency": None},
     ]
     assert bag(staged_of(spark, rows), "unique_key", "status", "channel_type", "agency") == {
         ("a", "OPEN", "Phone", ""): 1,
-        ("a", "É\t", "x ", None): 1,
+        ("a", "É\t", "x\xa0", None): 1,
     }
 
 

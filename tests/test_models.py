@@ -1,4 +1,4 @@
-"""Models are judged on held-out rows, or against a direct solution."""
+"""Models are measured on held-out rows, or against a direct solution."""
 
 import math
 import random
@@ -14,6 +14,7 @@ from civicline.models import boroughs, delays, forecast, intake, zones
 from civicline.operators.marts import resolved_requests
 from civicline.queries import models
 from civicline.queries.catalog import sql_for
+from civicline.queries.dataset import Dataset
 from tests.brute_force import meters_apart
 from tests.builders import DAY, HOUR, PLAIN_REQUEST, at, mapping, records, staged_of, tuples
 from tests.comparison import connect
@@ -22,8 +23,9 @@ UNKNOWN_REQUESTS = [dict.fromkeys(PLAIN_REQUEST), {"complaint_type": "never seen
 
 
 def select(folder, columns, view, condition):
+    statement = f"SELECT {columns} FROM ({sql_for(view)}) WHERE {condition}"
     with connect(folder) as connection:
-        return connection.sql(f"SELECT {columns} FROM ({sql_for(view)}) WHERE {condition}").fetchall()
+        return connection.sql(statement).fetchall()
 
 
 def closed_after(hours, **fields):
@@ -60,11 +62,12 @@ def test_overdue_risk_ranks_missed_deadlines_first(spark, sample):
 def test_a_saved_time_model_scores_any_new_request(spark, tmp_path):
     rows = [closed_after(2, complaint_type="quick"), closed_after(200, complaint_type="slow")] * 20
     intake.fit_resolution_time(resolved_requests(staged_of(spark, rows))).save(f"{tmp_path}/model")
-    new = staged_of(spark, [{"complaint_type": "quick"}, {"complaint_type": "slow"}, *UNKNOWN_REQUESTS])
+    known = [{"complaint_type": "quick"}, {"complaint_type": "slow"}]
+    new = staged_of(spark, known + UNKNOWN_REQUESTS)
 
     scored = intake.predict_resolution_time(PipelineModel.load(f"{tmp_path}/model"), new)
 
-    quick, slow, *unknown = [hours for (hours,) in tuples(scored.orderBy("row_id"), "predicted_hours")]
+    quick, slow, *unknown = mapping(scored.orderBy("row_id"), "row_id", "predicted_hours").values()
     assert (quick, slow) == pytest.approx((2, 200), rel=0.1)
     assert all(quick < hours < slow for hours in unknown)
 
@@ -113,15 +116,17 @@ def test_imputed_boroughs_are_right_for_held_out_requests(spark, sample):
     expected_ids = select(sample, "row_id", "stage_requests", is_target)
     assert sorted((row["row_id"],) for row in found) == sorted(expected_ids)
     assert {row["predicted_borough"] for row in found} == set(BOROUGHS)
-    hits = [row["predicted_borough"] == row["known_borough"] for row in found if row["known_borough"]]
-    assert np.mean(hits) >= 0.95
+    known = [row for row in found if row["known_borough"]]
+    assert np.mean([row["predicted_borough"] == row["known_borough"] for row in known]) >= 0.95
 
 
 def test_a_place_far_from_all_training_rows_still_gets_the_nearer_borough(spark):
-    north, south = {"latitude": 40.94, "borough": "bronx"}, {"latitude": 40.5, "borough": "BROOKLYN"}
+    north = {"latitude": 40.94, "borough": "bronx"}
+    south = {"latitude": 40.5, "borough": "BROOKLYN"}
     training = boroughs.located_requests(staged_of(spark, [north, south, south]))
-    targets = [{"latitude": latitude, "borough": None} for latitude in (40.9, 40.4, 0.0)]
-    predicted = boroughs.predict_boroughs(training, boroughs.located_requests(staged_of(spark, targets)))
+    rows = [{"latitude": latitude, "borough": None} for latitude in (40.9, 40.4, 0.0)]
+    targets = boroughs.located_requests(staged_of(spark, rows))
+    predicted = boroughs.predict_boroughs(training, targets)
     assert mapping(predicted, "latitude", "predicted_borough") == {40.9: "BRONX", 40.4: "BROOKLYN"}
 
 
@@ -143,7 +148,7 @@ def assert_sound_zones(zoned, expected_zones):
 
 
 def test_the_backlog_falls_into_twenty_compact_zones(spark, sample):
-    places = spark.read.parquet(f"{sample}/requests.parquet").select("row_id", "latitude", "longitude")
+    places = Dataset(spark, sample).staged().select("row_id", "latitude", "longitude")
     zoned = models.service_zones(spark, sample).join(places, "row_id")
     in_city = "latitude BETWEEN 40.4 AND 40.95 AND longitude BETWEEN -74.3 AND -73.7"
     assert [(zoned.count(),)] == select(sample, "count(*)", "open_requests", in_city)

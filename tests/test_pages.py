@@ -63,10 +63,11 @@ def test_times_must_be_spelled_in_full(spark):
 
 
 def test_coordinates_must_be_or_spell_json_numbers(spark):
-    values = ["40.5", "40.50", '"40.5"', '"4.05e1"', '"NaN"', '" 40.5"', '"+1"', '"1d"', "true", '""']
-    body = "[" + ",".join(f'{{"latitude": {value}}}' for value in values) + "]"
+    valid = ["40.5", "40.50", '"40.5"', '"4.05e1"']
+    malformed = ['"NaN"', '" 40.5"', '"+1"', '"1d"', "true", '""']
+    body = "[" + ",".join(f'{{"latitude": {value}}}' for value in valid + malformed) + "]"
     typed = typed_records(entries_of(spark, body)).orderBy("record_no")
-    assert tuples(typed, "latitude") == [(40.5,)] * 4 + [(None,)] * 6
+    assert tuples(typed, "latitude") == [(40.5,)] * len(valid) + [(None,)] * len(malformed)
 
 
 def test_text_is_kept_as_it_was_sent(spark):

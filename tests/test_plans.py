@@ -78,8 +78,9 @@ def test_uniqueness_of_the_stored_key_is_checked_without_a_shuffle_by_key(spark,
 
 def test_a_stored_mart_is_pruned_by_date_and_clustered_within_it(spark, warehouse):
     rows = [{"borough": b, "complaint_type": t} for t in "zay" for b in ("QUEENS", "BRONX")]
+    rows.append({"created_date": AS_OF - 99 * DAY})
     mart = warehouse.mart("complaints_daily")
-    store_mart(mart, complaints_daily(staged_of(spark, [*rows, {"created_date": AS_OF - 99 * DAY}])))
+    store_mart(mart, complaints_daily(staged_of(spark, rows)))
 
     _, latest_file = sorted(mart.read().inputFiles())
     stored = tuples(spark.read.parquet(latest_file), "borough", "complaint_type")

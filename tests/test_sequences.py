@@ -72,5 +72,6 @@ def test_the_as_of_join_matches_a_search_of_all_candidates(spark, cut):
 
 def test_only_keys_with_many_rows_are_crowded(spark):
     events = small_frame(spark, random_events(1), SCHEMA)
-    assert set(bag(events.where(crowded_keys(events, ["k"], min_rows=30)), "k")) == {("hot",), (None,)}
+    crowded = events.where(crowded_keys(events, ["k"], min_rows=30))
+    assert set(bag(crowded, "k")) == {("hot",), (None,)}
     assert crowded_keys(events, ["k"]) == NO_KEY

@@ -40,7 +40,8 @@ class Landing:
         self.stream = read_landed(spark, str(self.folder), schema, max_files_per_batch=1)
 
     def land(self, rows):
-        write_parquet(self.folder / f"{len(list(self.folder.iterdir()))}.parquet", rows, self.schema)
+        landed = len(list(self.folder.iterdir()))
+        write_parquet(self.folder / f"{landed}.parquet", rows, self.schema)
 
 
 def in_three_pieces(frame):
@@ -105,7 +106,8 @@ def test_a_failing_delivery_is_stored_once_with_the_checks_it_broke(spark, tmp_p
     rows = feed_rows([{}, {"unique_key": None, "borough": "queens"}])
     landing.land(rows)
     landing.land(rows)
-    assert tuples(ingest.load_quality(landing.stream, str(tmp_path))) == [("fed", 2, 1, 0, 0, 0, 1, 1)]
+    counts = ingest.load_quality(landing.stream, str(tmp_path))
+    assert tuples(counts) == [("fed", 2, 1, 0, 0, 0, 1, 1)]
     stored = ingest.failing_deliveries(spark, str(tmp_path)).read()
     assert tuples(stored, "delivery_id", "borough", "broken_checks") == [
         (1, "queens", ["not_null_unique_key", "accepted_values_borough"])

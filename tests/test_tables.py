@@ -23,7 +23,7 @@ def numbers(table):
 
 
 def dated(spark, *days):
-    return spark.sql(f"SELECT id, make_date(2025, 1, id) AS day FROM explode(array{days}) days (id)")
+    return spark.sql(f"SELECT id, make_date(2025, 1, id) AS day FROM explode(array{days}) t (id)")
 
 
 @pytest.fixture
@@ -46,8 +46,9 @@ def test_a_table_does_not_exist_before_its_first_commit(spark, table):
 
 def test_a_failed_write_leaves_the_old_rows(spark, table):
     table.replace(spark.range(3))
+    doomed = spark.range(9).selectExpr("IF(id < 8, id, raise_error('disk on fire')) AS id")
     with pytest.raises(Exception, match="disk on fire"):
-        table.replace(spark.range(9).selectExpr("IF(id < 8, id, raise_error('disk on fire')) AS id"))
+        table.replace(doomed)
     assert numbers(table) == [0, 1, 2]
 
 
@@ -132,7 +133,8 @@ def test_upserts_in_any_order_give_the_same_table_before_and_after_folding(spark
 
 
 def test_a_small_upsert_neither_rewrites_nor_shuffles_the_snapshot(spark, keyed):
-    keyed.replace(spark.range(5000).selectExpr("string(id) AS k", "1L AS version", "md5(k) AS value"))
+    many = spark.range(5000).selectExpr("string(id) AS k", "1L AS version", "md5(k) AS value")
+    keyed.replace(many)
     snapshot_files = set(keyed.read().inputFiles())
 
     keyed.upsert(versions(spark, ("7", 2, "revised")).selectExpr("*", "'new' AS extra"))
