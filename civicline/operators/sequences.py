@@ -11,7 +11,7 @@ Which keys count as crowded changes only the cost, never the result.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicline.functions.sql import exprs, one_of, union_all
@@ -87,34 +87,49 @@ def latest_before(
     candidate's columns other than the key, or null. Both timestamps must be non-null.
     """
     others = [name for name in candidates.columns if name not in (*key, *order)]
-    askers = rows.selectExpr("*", f"{time} AS _time", "true AS _asks")
     offers = candidates.selectExpr(
-        *key, f"{order[0]} AS _time", f"struct({', '.join([*order, *others])}) AS _offer"
-    )
-    timeline = union_all(askers, offers).selectExpr(
-        "*", f"IF({crowded}, {time_slot('_time', slot_width)}, 0) AS _slot"
+        *key, f"{order[0]} AS {time}", f"struct({', '.join([*order, *others])}) AS _offer"
     )
+    is_quiet = f"NOT ({crowded})"
+    plain = _best_offer_so_far(rows.where(is_quiet), offers.where(is_quiet), key, time)
+    if crowded == NO_KEY:
+        return plain
 
-    # Each slot in which a row asks is seeded with the best offer of all earlier slots.
+    # Rows of one key and time share their answer, however many of them there are.
+    slot = f"{time_slot(time, slot_width)} AS _slot"
+    moments = rows.where(crowded).select(*key, time).distinct().selectExpr("*", slot)
+    offers = offers.where(crowded).groupBy(*key, time).agg(_best_offer()).selectExpr("*", slot)
+
+    # Each slot is seeded with the best offer of all earlier slots. A seed has no time.
     earlier_slots = (
         f"OVER (PARTITION BY {', '.join(key)} ORDER BY _slot"
         " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
     seeds = (
-        timeline.where(crowded)
+        union_all(moments, offers)
         .groupBy(*key, "_slot")
-        .agg(*exprs("max(_offer) AS best", "any(_asks) AS is_asked"))
-        .selectExpr(*key, "_slot", "is_asked", f"max(best) {earlier_slots} AS _offer")
-        .where("is_asked AND _offer IS NOT NULL")
-        .drop("is_asked")
+        .agg(_best_offer())
+        .selectExpr(*key, "_slot", f"max(_offer) {earlier_slots} AS _offer")
     )
-    # Seeds have no time and come first. At equal times rows come before offers, which they miss.
+    answers = _best_offer_so_far(moments, union_all(offers, seeds), [*key, "_slot"], time)
+    answered = _join_alike(rows.where(crowded), materialize(answers.drop("_slot")), [*key, time])
+    return union_all(plain, answered)
+
+
+def _best_offer() -> Column:
+    return F.expr("max(_offer) AS _offer")
+
+
+def _best_offer_so_far(
+    rows: DataFrame, offers: DataFrame, group: Sequence[str], time: str
+) -> DataFrame:
+    # At equal times rows come before offers, and so do not see them.
     so_far = (
-        f"OVER (PARTITION BY {', '.join(key)}, _slot"
-        " ORDER BY _time NULLS FIRST, _asks NULLS LAST ROWS UNBOUNDED PRECEDING)"
+        f"OVER (PARTITION BY {', '.join(group)}"
+        f" ORDER BY {time} NULLS FIRST, _asks NULLS LAST ROWS UNBOUNDED PRECEDING)"
     )
     return (
-        union_all(timeline, seeds)
+        union_all(rows.selectExpr("*", "true AS _asks"), offers)
         .selectExpr(*rows.columns, "_asks", f"max(_offer) {so_far} AS previous")
         .where("_asks")
         .drop("_asks")
@@ -165,14 +180,16 @@ def _stitch(
 
     # Enclosed pieces are numbered backwards from the last piece of their slot.
     shifts = borders.where("piece_no > 2").selectExpr(*key, "slot", "run_no - piece_no AS shift")
-    same_slot = F.expr(" AND ".join(f"piece.{name} <=> last.{name}" for name in [*key, "slot"]))
-    enclosed = (
-        pieces.where(is_enclosed)
-        .alias("piece")
-        .join(shifts.alias("last"), same_slot)
-        .selectExpr("piece.*", "piece_no + shift AS run_no")
-    )
-    return union_all(stitched, enclosed.drop("slot", "piece_no"))
+    enclosed = _join_alike(pieces.where(is_enclosed), shifts, [*key, "slot"])
+    numbered = enclosed.selectExpr("*", "piece_no + shift AS run_no")
+    return union_all(stitched, numbered.drop("slot", "piece_no", "shift"))
+
+
+def _join_alike(rows: DataFrame, extras: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join on named columns in which null equals null."""
+    alike = F.expr(" AND ".join(f"_rows.{name} <=> _extras.{name}" for name in on))
+    added = [name for name in extras.columns if name not in on]
+    return rows.alias("_rows").join(extras.alias("_extras"), alike).selectExpr("_rows.*", *added)
 
 
 def _state_changes(state: Sequence[str], window: str) -> str:

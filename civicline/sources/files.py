@@ -25,9 +25,11 @@ class Folder:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
+        location = self._hadoop_path(path)
+        self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        # Spelled in full, as the catalog and later runs would resolve a relative path differently.
+        self.path = self._files.makeQualified(location).toString()
 
     def children(self, subfolder: str, pattern: str = "*") -> list[str]:
         """Names in `subfolder` that match a glob pattern, in order."""

@@ -178,7 +178,8 @@ def _spread(pages: DataFrame) -> DataFrame:
 
 
 def _field(name: str) -> str:
-    return as_written(f"record[{literal(name)}]")
+    # Plainer than `as_written`, which 26 times over makes a method too long for the JIT compiler.
+    return f"replace(record[{literal(name)}], {literal(VERBATIM_MARK)})"
 
 
 def _typed(name: str) -> str:

@@ -8,7 +8,7 @@ retention rule may expire. Each table takes one writer at a time.
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,7 +60,7 @@ class _StoredTable:
     def adopt(self, path: str) -> None:
         """Start the table from existing Parquet files, which are neither copied nor changed."""
         schema = self.spark.read.parquet(path).schema
-        self._commit(_Commit(), schema, {}, adopted=path)
+        self._commit(_Commit(), schema, {}, adopted=Folder(self.spark, path).path)
 
     def superseded(self) -> list[str]:
         """Folders of earlier or abandoned writes from which nothing is read any more."""
@@ -250,31 +250,35 @@ class KeyedTable(_StoredTable):
             return
         part = self._new_part(current)
         latest_per_key(changes, self.key, self.precedence).write.parquet(f"{self.path}/{part}")
-        parts = {**current.parts, part: tag}
         schema = _widened(current.schema, changes.schema)
-        self._commit(current, schema, parts, buckets=current.buckets)
+        extended = replace(current, schema=schema, parts={**current.parts, part: tag})
 
-        snapshot_size, *pending_sizes = map(self._folder.size_of, parts)
+        snapshot_size, *pending_sizes = map(self._folder.size_of, extended.parts)
         if (
             len(pending_sizes) >= self.MAX_PENDING_WRITES
             or sum(pending_sizes) > self.MAX_PENDING_SHARE * snapshot_size
         ):
-            self.compact()
+            self._fold(extended)
+        else:
+            self._commit(current, schema, extended.parts, buckets=current.buckets)
 
     def compact(self) -> None:
-        """Fold pending changes, or adopted files, into a new snapshot.
+        """Fold pending changes, or adopted files, into a new snapshot now."""
+        self._fold(self._required())
 
-        If the session has more shuffle partitions than the table has buckets, it is bucketed anew.
-        """
-        current = self._required()
+    def _fold(self, current: _Commit) -> None:
+        """A table with fewer buckets than the session has shuffle partitions is bucketed anew."""
         last_tag = next(reversed(current.parts.values()), None)
-        if current.adopted or current.buckets < shuffle_partitions(self.spark):
-            self.replace(self.read(), last_tag)
+        if current.adopted:
+            self.replace(self.read())
         elif len(current.parts) > 1:
-            # Untouched rows go from their old bucket straight to the new one.
             untouched, changed = self._overlay(current)
-            rows = union_all(untouched, changed.repartition(current.buckets, *self.key))
-            self._write_snapshot(current, rows, current.buckets, last_tag)
+            if current.buckets < shuffle_partitions(self.spark):
+                self.replace(union_all(untouched, changed), last_tag)
+            else:
+                # Untouched rows go from their old bucket straight to the new one.
+                rows = union_all(untouched, changed.repartition(current.buckets, *self.key))
+                self._write_snapshot(current, rows, current.buckets, last_tag)
 
     def _winners(self, *layers: DataFrame) -> DataFrame:
         rows = union_all(*layers)

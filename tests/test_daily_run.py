@@ -95,7 +95,7 @@ def test_a_failed_check_keeps_the_marts_and_holds_back_the_reports(spark, wareho
 def test_the_run_over_the_sample_agrees_with_the_sql_of_its_steps(spark, sample):
     with connect(sample) as connection:
         connection.sql(f"CREATE TABLE merged AS {sql_for('incremental_load')}")
-        connection.sql("CREATE OR REPLACE VIEW requests AS SELECT unique_key AS row_id, * FROM merged")
+        connection.sql("CREATE OR REPLACE VIEW requests AS SELECT 0 AS row_id, * FROM merged")
 
         def figure(value, name):
             a_week_later = sql_for(name).replace("2025-07-01 05:00", "2025-07-08 05:00")

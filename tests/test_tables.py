@@ -1,5 +1,6 @@
 """Stored tables: atomic writes, idempotent appends and keyed merges."""
 
+import os
 import random
 from datetime import date
 from pathlib import Path
@@ -10,7 +11,7 @@ from civicline.functions.sql import small_frame
 from civicline.schema import LONG, TEXT, struct_of
 from civicline.sources.files import ConcurrentWriteError, Folder, materialize
 from civicline.sources.tables import KeyedTable, Table, TableNotFoundError
-from tests.builders import bag, mapping, plan_of, stopped_before_commit, tuples
+from tests.builders import bag, mapping, plan_of, setting, stopped_before_commit, tuples
 
 
 def versions(spark, *rows):
@@ -150,3 +151,21 @@ def test_a_small_upsert_neither_rewrites_nor_shuffles_the_snapshot(spark, keyed)
 def test_scratch_data_goes_to_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+
+
+def test_a_relative_path_means_the_same_folder_to_the_catalog(spark, tmp_path):
+    keyed = KeyedTable(spark, os.path.relpath(tmp_path), ["k"], ["version"])
+    keyed.replace(versions(spark, ("a", 1, "x")))
+    assert tuples(keyed.read()) == [("a", 1, "x")]
+    assert list(tmp_path.glob("data/*/*.parquet"))
+
+
+def test_a_table_gains_buckets_when_the_session_has_grown(spark, keyed):
+    rows = [(str(n), 1, "x") for n in range(200)]
+    keyed.replace(versions(spark, *rows))
+    with setting(spark, "spark.sql.shuffle.partitions", "7"):
+        keyed.upsert(versions(spark, ("0", 2, "y")))
+        keyed.compact()
+    assert len(keyed.read().inputFiles()) == 7
+    keyed.upsert(versions(spark, ("1", 2, "y")))
+    assert bag(keyed.read(), "value") == {("x",): 198, ("y",): 2}
