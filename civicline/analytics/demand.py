@@ -35,7 +35,11 @@ def top_types_by_zip(staged: DataFrame, k: int = 3, start: datetime = HISTORY_ST
         .where(f"type_rank <= {k}")
         .join(citywide, "complaint_type")
         .selectExpr(
-            *("zip_code", "type_rank", "complaint_type", "requests", "share"),
+            "zip_code",
+            "type_rank",
+            "complaint_type",
+            "requests",
+            "share",
             "share / city_share AS lift",
         )
     )
@@ -58,7 +62,10 @@ def trending_types(staged: DataFrame, as_of: datetime, k: int = 5) -> DataFrame:
         .selectExpr(
             "borough",
             f"{_type_rank('borough', 'increase')} AS type_rank",
-            *("complaint_type", "this_week", "last_week", "increase"),
+            "complaint_type",
+            "this_week",
+            "last_week",
+            "increase",
             "try_divide(100 * increase, last_week) AS growth_pct",
         )
         .where(f"type_rank <= {k}")

@@ -90,7 +90,7 @@ def _freshness(spark: SparkSession, args: Namespace) -> bool:
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the four marts from the raw table."""
     warehouse = Warehouse(spark, args.warehouse)
-    transform.build_marts(warehouse, warehouse.raw.read(), args.as_of, args.start)
+    transform.build_marts(warehouse, warehouse.raw.read(repeatedly=True), args.as_of, args.start)
 
 
 def _check(spark: SparkSession, args: Namespace) -> bool:
@@ -122,6 +122,7 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the reports from the stored marts and check history."""
     publication = publish.publish_reports(Warehouse(spark, args.warehouse), args.as_of)
     publication.row_counts().show(truncate=False)
+    print(publication.location())
 
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
@@ -135,6 +136,14 @@ def _restore(spark: SparkSession, args: Namespace) -> None:
     archive.restore(loaded, args.output, args.known_on, today=args.as_of.date())
 
 
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    """Retire old loads from the archive and list all folders that may now be deleted."""
+    warehouse = Warehouse(spark, args.warehouse)
+    archive.expire_loads(warehouse.archive, today=args.as_of.date())
+    for path in warehouse.superseded():
+        print(path)
+
+
 def _stream_pages(spark: SparkSession, args: Namespace) -> None:
     """Merge the page files that have landed since the last run into the raw table."""
     pages = read_landed(spark, args.pages, FEED_PAGES, args.files_per_batch)
@@ -184,7 +193,7 @@ def _suite(args: Namespace) -> suite.Suite:
 
 
 def _models(warehouse: Warehouse) -> suite.Models:
-    return suite.models_over(warehouse.raw.read(), transform.stored_marts(warehouse))
+    return suite.models_over(warehouse.raw.read(repeatedly=True), transform.stored_marts(warehouse))
 
 
 def _instant(text: str) -> datetime:
@@ -209,7 +218,7 @@ def _parser() -> argparse.ArgumentParser:
         "after": {"type": day, "help": "last date that is already loaded"},
         "known_on": {"type": day, "help": "last load date to use"},
         "job": {"choices": _FEED_STREAMS},
-        "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "%(choices)s"},
+        "name": {"choices": all_queries(), "metavar": "name", "help": "one of those below"},
         "data": {"help": "folder of the data set"},
         "output": {"help": "new folder to write to"},
         "requests": {"help": "Parquet files of the raw table"},
@@ -219,7 +228,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="civicline", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: _Command, usage: str) -> None:
+    def add(name: str, command: _Command, usage: str) -> argparse.ArgumentParser:
         """`usage` lists the command's arguments; exactly one of `--a|--b` must be given."""
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
@@ -229,6 +238,7 @@ def _parser() -> argparse.ArgumentParser:
                 group = subparser.add_mutually_exclusive_group(required=True)
             for flag in item.split("|"):
                 group.add_argument(flag, **arguments[flag.removeprefix("--")])
+        return subparser
 
     loading = "--lanes --as-of --start --end --full-refresh --lookback-hours"
     add("run", _run, f"warehouse --endpoint|--pages {loading} --max-requests")
@@ -244,7 +254,12 @@ def _parser() -> argparse.ArgumentParser:
     add("publish", _publish, "warehouse --as-of")
     add("archive", _archive, "warehouse feed")
     add("restore", _restore, "warehouse known_on output --as-of")
+    add("expire", _expire, "warehouse --as-of")
     add("stream-pages", _stream_pages, "warehouse pages --files-per-batch")
     add("stream-feed", _stream_feed, "warehouse feed job --files-per-batch --as-of")
-    add("query", _query, "name data --output")
+    query = add("query", _query, "name data --output")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(
+        f"{name}\n    {function.__doc__}" for name, function in all_queries().items()
+    )
     return parser

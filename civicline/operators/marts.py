@@ -132,8 +132,18 @@ def open_requests(
         created_since(staged, start)
         .where("status = 'OPEN'")
         .selectExpr(
-            *("unique_key", "complaint_type", "borough", "agency", "zip_code", "address"),
-            *("latitude", "longitude", "created_at", "due_at", "updated_at", "channel_type"),
+            "unique_key",
+            "complaint_type",
+            "borough",
+            "agency",
+            "zip_code",
+            "address",
+            "latitude",
+            "longitude",
+            "created_at",
+            "due_at",
+            "updated_at",
+            "channel_type",
             "resolution_description",
             f"{hours_between('created_at', literal(as_of))} AS age_hours",
             f"CASE {bucket} END AS age_bucket",

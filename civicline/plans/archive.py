@@ -27,6 +27,12 @@ def retained_loads(archive: Table, today: date, keep_days: int = RETENTION_DAYS)
     return archive.read().where(f"load_date > {literal(today - timedelta(days=keep_days))}")
 
 
+def expire_loads(archive: Table, today: date, keep_days: int = RETENTION_DAYS) -> None:
+    """Take the loads that are no longer retained out of the archive, so their files can go."""
+    if archive.exists():
+        archive.forget_dates_until(today - timedelta(days=keep_days))
+
+
 def restore(
     archive: Table, path: str, known_on: date, today: date, keep_days: int = RETENTION_DAYS
 ) -> KeyedTable:

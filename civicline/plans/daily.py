@@ -102,7 +102,7 @@ def rebuild_from_feed(
 
 def _outcomes(warehouse: Warehouse, as_of: datetime, suite: Suite) -> Iterator[_Outcome]:
     """The outcome of each of `STEPS` after the load. A step runs only when it is asked for."""
-    raw = warehouse.raw.read()
+    raw = warehouse.raw.read(repeatedly=True)
     yield "ok", raw.count()
 
     freshness = source_freshness(raw, [as_of]).first()

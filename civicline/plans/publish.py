@@ -1,6 +1,5 @@
 """Publishing the report data sets that the dashboard shows."""
 
-import uuid
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -39,14 +38,14 @@ class Publication:
     def publish(self, contents: list[Report]) -> None:
         """Write `contents` and make them the current release."""
         version = (self._folder.last_commit() or {"version": 0})["version"] + 1
-        release = f"releases/{version:010d}-{uuid.uuid4().hex[:8]}"
+        release = self._folder.new_part(version)
         writes = (
             partial(report.rows.write.parquet, self._path(release, report.page, report.name))
             for report in contents
         )
         run_together(self.spark, *writes)
         index = [[report.page, report.name, report.rows.schema.jsonValue()] for report in contents]
-        self._folder.commit(version, release=release, reports=index)
+        self._folder.commit(version, parts=[release], reports=index)
 
     def read(self) -> dict[str, Report]:
         """The reports of the current release by name; none before the first."""
@@ -54,10 +53,15 @@ class Publication:
         published = {}
         for page, name, schema in current["reports"]:
             reader = self.spark.read.schema(StructType.fromJson(schema))
-            rows = reader.parquet(self._path(current["release"], page, name))
+            rows = reader.parquet(self._path(current["parts"][0], page, name))
             published[name] = Report(page, name, rows)
         return published
 
+    def location(self) -> str | None:
+        """The folder of the current release, for tools that read the files themselves."""
+        current = self._folder.last_commit()
+        return current and f"{self._folder.path}/{current['parts'][0]}"
+
     def row_counts(self) -> DataFrame:
         """The number of rows in each published report, counted from its files."""
         return union_all(

@@ -151,7 +151,12 @@ def anomaly_alerts(models: Models, as_of: datetime) -> DataFrame:
     """The days that some monitor flags, each as a spike or a drop."""
     flagged = score_monitors(models, as_of).where("is_anomaly")
     return flagged.selectExpr(
-        *("test_name", "model", "complaint_type", "bucket_date"),
-        *("row_count", "mean_count", "z_score"),
+        "test_name",
+        "model",
+        "complaint_type",
+        "bucket_date",
+        "row_count",
+        "mean_count",
+        "z_score",
         "IF(z_score > 0, 'spike', 'drop') AS direction",
     )

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from civicline.plans.load_log import LoadLog
 from civicline.schema import KEY, RAW_PRECEDENCE
+from civicline.sources.files import Folder
 from civicline.sources.tables import KeyedTable, Table
 
 MARTS = ("complaints_daily", "resolution_time", "open_requests", "daily_health")
@@ -102,5 +103,15 @@ class Warehouse:
         """Holds a stream's progress together with its own tables, as neither is valid alone."""
         return f"{self.root}/streams/{name}"
 
+    def superseded(self) -> list[str]:
+        """The folders, of any table, stream or release, that nothing current is read from."""
+        root = Folder(self.spark, self.root)
+        owners = (
+            Folder(self.spark, f"{self.root}/{commits.removesuffix('/_commits')}")
+            for depth in (1, 2, 3)
+            for commits in root.glob("*/" * depth + "_commits")
+        )
+        return [path for owner in owners for path in owner.superseded()]
+
     def _table(self, name: str, partition_by: str | None = None) -> Table:
         return Table(self.spark, f"{self.root}/{name}", partition_by)

@@ -107,8 +107,12 @@ def resumed_daily_loads(spark: SparkSession, folder: str) -> DataFrame:
     loads.catch_up(warehouse, data.read("request_feed"), after=STORED_AS_OF.date())
     entries = warehouse.load_log.read().where("load_date IS NOT NULL AND status = 'completed'")
     return entries.selectExpr(
-        *("load_date", "cursor_before", "rows_taken", "rows_skipped"),
-        *("cursor_value AS cursor_after", "table_rows"),
+        "load_date",
+        "cursor_before",
+        "rows_taken",
+        "rows_skipped",
+        "cursor_value AS cursor_after",
+        "table_rows",
     )
 
 

@@ -21,7 +21,11 @@ _RESERVED = {
     *SOURCE_FIELDS,
     *LINEAGE,
     *FEED_PAGES.names,
-    *("load_date", "fault", "malformed", "undeclared", "raw_content"),
+    "load_date",
+    "fault",
+    "malformed",
+    "undeclared",
+    "raw_content",
 }
 
 # A flattened field name, with the paths through nested objects that lead to it.
@@ -80,7 +84,8 @@ def undeclared_values(table: DataFrame, fields: Fields, keep: Sequence[str]) ->
     """The non-null values of `fields` in a widened table, as `column_name` and `value_text`."""
     pairs = ", ".join(f"{literal(field)}, `{column_for(field)}`" for field in fields)
     values = f"explode(CAST(map({pairs}) AS map<string, string>)) AS (column_name, value_text)"
-    return table.selectExpr(*keep, values).where("value_text IS NOT NULL")
+    filled = table.dropna("all", subset=[column_for(field) for field in fields])
+    return filled.selectExpr(*keep, values).where("value_text IS NOT NULL")
 
 
 def _is_object(text: str) -> str:

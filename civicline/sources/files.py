@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicline.session import is_local
 
+# Spark takes this level for a partition column, which lets it read several parts as one table.
+_PART_PREFIX = "data/_write="
+
 _checkpoint_dir_lock = threading.Lock()
 
 
@@ -31,10 +34,11 @@ class Folder:
         # Spelled in full, as the catalog and later runs would resolve a relative path differently.
         self.path = self._files.makeQualified(location).toString()
 
-    def children(self, subfolder: str, pattern: str = "*") -> list[str]:
-        """Names in `subfolder` that match a glob pattern, in order."""
-        matches = self._files.globStatus(self._at(f"{subfolder}/{pattern}")) or []
-        return [status.getPath().getName() for status in matches]
+    def glob(self, pattern: str) -> list[str]:
+        """The paths that match `pattern`, in order; both are relative to this folder."""
+        matches = self._files.globStatus(self._at(pattern)) or []
+        depth = pattern.count("/") + 1
+        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
 
     def size_of(self, subfolder: str) -> int:
         """Bytes stored under `subfolder`."""
@@ -51,8 +55,20 @@ class Folder:
         finally:
             stream.close()
 
+    def new_part(self, version: int) -> str:
+        """A fresh subfolder for data that commit number `version` is going to name."""
+        return f"{_PART_PREFIX}{version:010d}-{uuid.uuid4().hex[:8]}"
+
+    def superseded(self) -> list[str]:
+        """Full paths of the earlier or abandoned writes that the last commit does not read from."""
+        current = self.last_commit() or {"version": 0, "parts": []}
+        in_use = {"/".join(part.split("/")[:2]) for part in current["parts"]}
+        under_way = f"{_PART_PREFIX}{current['version'] + 1:010d}"
+        unused = set(self.glob(f"{_PART_PREFIX}*")) - in_use
+        return sorted(f"{self.path}/{part}" for part in unused if part < under_way)
+
     def commit(self, version: int, **content: Any) -> None:
-        """Publish commit number `version`, which must not exist yet."""
+        """Publish commit number `version`. Its `parts` name the subfolders that are in use."""
         draft = self._at(f"_commits/{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:

@@ -6,7 +6,7 @@ retention rule may expire. Each table takes one writer at a time.
 """
 
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import date
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from civicline.functions.sql import figures, literal, union_all
 from civicline.operators.merge import latest_per_key, split_upsert
 from civicline.session import shuffle_partitions
-from civicline.sources.files import Folder
+from civicline.sources.files import Folder, materialize
 
 # Parquet pages carry checksums of their own. Without Hadoop's side files, a table with hundreds of
 # dates is written to a local disk in half the time. Other file systems are not affected.
@@ -64,14 +64,7 @@ class _StoredTable:
 
     def superseded(self) -> list[str]:
         """Folders of earlier or abandoned writes from which nothing is read any more."""
-        current = self._current()
-        in_use = {part.split("/")[1] for part in current.parts}
-        next_write = f"_write={current.version + 1:010d}"
-        return [
-            f"{self.path}/data/{name}"
-            for name in self._folder.children("data")
-            if name not in in_use and name < next_write
-        ]
+        return self._folder.superseded()
 
     def _current(self) -> _Commit:
         stored = self._folder.last_commit()
@@ -94,10 +87,6 @@ class _StoredTable:
         paths = [f"{self.path}/{part}" for part in parts] + ([adopted] if adopted else [])
         return self.spark.read.schema(schema).options(**options).parquet(*paths)
 
-    @staticmethod
-    def _new_part(base: _Commit) -> str:
-        return f"data/_write={base.version + 1:010d}-{uuid.uuid4().hex[:8]}"
-
 
 class Table(_StoredTable):
     """A table of plain rows, optionally with one subfolder per value of a column.
@@ -159,24 +148,28 @@ class Table(_StoredTable):
         A listed date without rows disappears. `rows` must hold no other dates.
         """
         current = self._required()
-        replaced = {f"{self.partition_by}={day.isoformat()}" for day in dates}
-        parts = {
-            folder: tag
-            for part, tag in current.parts.items()
-            for folder in self._date_folders(part)
-            if folder.rpartition("/")[2] not in replaced
-        }
+        replaced = set(dates)
+        parts = self._parts_without(current, lambda day: day in replaced)
         parts[self._write(current, rows)] = None
         self._commit(current, current.schema, parts)
 
-    def _date_folders(self, part: str) -> list[str]:
+    def forget_dates_until(self, last: date) -> None:
+        """Take the dates up to and including `last` out of the table; their files stay."""
+        current = self._required()
+        self._commit(current, current.schema, self._parts_without(current, lambda day: day <= last))
+
+    def _parts_without(self, current: _Commit, is_dropped: Callable[[date], bool]) -> dict:
+        """The table's parts, spelled out date by date, less some dates."""
         prefix = f"{self.partition_by}="
-        if prefix in part:
-            return [part]
-        return [f"{part}/{name}" for name in self._folder.children(part, f"{prefix}*")]
+        return {
+            folder: tag
+            for part, tag in current.parts.items()
+            for folder in ([part] if prefix in part else self._folder.glob(f"{part}/{prefix}*"))
+            if not is_dropped(date.fromisoformat(folder.rpartition(prefix)[2]))
+        }
 
     def _write(self, current: _Commit, rows: DataFrame) -> str:
-        part = self._new_part(current)
+        part = self._folder.new_part(current.version + 1)
         writer = rows.write.options(**_NO_CHECKSUM_FILES)
         writer.parquet(f"{self.path}/{part}", partitionBy=self.partition_by)
         return part
@@ -187,7 +180,8 @@ class KeyedTable(_StoredTable):
 
     It is a snapshot, bucketed by key, plus the changes written since. An upsert writes only its
     own rows, and readers lay them over the snapshot with a join that needs no shuffle of the
-    snapshot. Changes are folded into a new snapshot once they are many or large.
+    snapshot. Changes are folded into a new snapshot once they are many or large. A table that
+    is looked up by only some of its key columns names those in `bucket_by`.
 
     The winner of a key does not depend on the order of upserts, and repeating one is harmless.
     A winner whose `tombstone` column is true deletes its key. Deletions are forgotten when they
@@ -204,20 +198,26 @@ class KeyedTable(_StoredTable):
         key: Sequence[str],
         precedence: Sequence[str],
         tombstone: str | None = None,
+        bucket_by: Sequence[str] | None = None,
     ):
         super().__init__(spark, path)
         self.key = list(key)
         self.precedence = list(precedence)
         self.tombstone = tombstone
+        self.bucket_by = list(bucket_by or key)
+
+    def read(self, repeatedly: bool = False) -> DataFrame:
+        """The current rows. Adopted files are returned as they are until the first upsert.
 
-    def read(self) -> DataFrame:
-        """The current rows. Adopted files are returned as they are until the first upsert."""
+        For a frame that is going to be scanned `repeatedly`, changed keys are settled only once.
+        """
         current = self._required()
         if current.adopted:
             return self._scan(current.schema, [], current.adopted)
         if len(current.parts) == 1:
             return self._snapshot(current)
-        return union_all(*self._overlay(current))
+        untouched, changed = self._overlay(current)
+        return union_all(untouched, materialize(changed) if repeatedly else changed)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows that match `keys` in its columns, which are some or all of the key."""
@@ -239,7 +239,7 @@ class KeyedTable(_StoredTable):
         """Make the winners among `rows` the whole content."""
         # With as many buckets as shuffle partitions, one shuffle both ranks and buckets the rows.
         buckets = shuffle_partitions(self.spark)
-        winners = self._winners(rows).repartition(buckets, *self.key)
+        winners = self._winners(rows).repartition(buckets, *self.bucket_by)
         self._write_snapshot(self._current(), winners, buckets, tag)
 
     def upsert(self, changes: DataFrame, tag: str | None = None) -> None:
@@ -248,7 +248,7 @@ class KeyedTable(_StoredTable):
         if not current.buckets:
             self.replace(union_all(self.read(), changes) if current.adopted else changes, tag)
             return
-        part = self._new_part(current)
+        part = self._folder.new_part(current.version + 1)
         latest_per_key(changes, self.key, self.precedence).write.parquet(f"{self.path}/{part}")
         schema = _widened(current.schema, changes.schema)
         extended = replace(current, schema=schema, parts={**current.parts, part: tag})
@@ -277,7 +277,7 @@ class KeyedTable(_StoredTable):
                 self.replace(union_all(untouched, changed), last_tag)
             else:
                 # Untouched rows go from their old bucket straight to the new one.
-                rows = union_all(untouched, changed.repartition(current.buckets, *self.key))
+                rows = union_all(untouched, changed.repartition(current.buckets, *self.bucket_by))
                 self._write_snapshot(current, rows, current.buckets, last_tag)
 
     def _winners(self, *layers: DataFrame) -> DataFrame:
@@ -288,7 +288,9 @@ class KeyedTable(_StoredTable):
 
     def _overlay(self, current: _Commit, *changes: DataFrame) -> tuple[DataFrame, DataFrame]:
         batch = union_all(self._pending(current), *changes)
-        untouched, changed = split_upsert(self._snapshot(current), batch, self.key, self.precedence)
+        untouched, changed = split_upsert(
+            self._snapshot(current), batch, self.key, self.precedence, self.bucket_by
+        )
         return untouched, self._alive(changed)
 
     def _alive(self, rows: DataFrame) -> DataFrame:
@@ -303,7 +305,7 @@ class KeyedTable(_StoredTable):
         with self._catalog_entry() as name:
             self.spark.sql(
                 f"CREATE TABLE {name} ({current.schema.toNullable().toDDL()}) USING parquet"
-                f" CLUSTERED BY ({', '.join(self.key)}) INTO {current.buckets} BUCKETS"
+                f" CLUSTERED BY ({', '.join(self.bucket_by)}) INTO {current.buckets} BUCKETS"
                 f" LOCATION {literal(f'{self.path}/{snapshot}')}"
             )
             return self.spark.table(name)
@@ -311,9 +313,9 @@ class KeyedTable(_StoredTable):
     def _write_snapshot(
         self, base: _Commit, rows: DataFrame, buckets: int, tag: str | None
     ) -> None:
-        part = self._new_part(base)
+        part = self._folder.new_part(base.version + 1)
         with self._catalog_entry() as name:
-            writer = rows.write.format("parquet").bucketBy(buckets, *self.key)
+            writer = rows.write.format("parquet").bucketBy(buckets, *self.bucket_by)
             writer.saveAsTable(name, path=f"{self.path}/{part}")
         self._commit(base, rows.schema, {part: tag}, buckets=buckets)
 

@@ -78,10 +78,15 @@ def add_to_totals(table: Table, rows: DataFrame, key: Sequence[str], batch_id: i
 
 
 class LiveTable:
-    """A stream's keyed output, in which each batch inserts, updates and deletes rows."""
+    """A stream's keyed output, in which each batch inserts, updates and deletes rows.
+
+    It is bucketed by the first key column, so a lookup by that column does not shuffle it.
+    """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
-        self._table = KeyedTable(spark, path, key, ["_batch_id"], tombstone="_deleted")
+        self._table = KeyedTable(
+            spark, path, key, ["_batch_id"], tombstone="_deleted", bucket_by=key[:1]
+        )
 
     def exists(self) -> bool:
         """Whether any batch has been applied."""

@@ -4,10 +4,10 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from civicline.analytics.lifecycle import open_and_close_events, reopenings
 from civicline.functions.sql import exprs, union_all
 from civicline.functions.text import label
-from civicline.functions.times import micros, micros_between, time_slot
+from civicline.functions.times import hours_between, micros, micros_between, time_slot
+from civicline.operators.staging import stage_versions
 from civicline.schema import KEY
 from civicline.session import cached
 from civicline.sources.files import materialize
@@ -74,25 +74,47 @@ def lot_bursts(
 def reopen_alerts(feed: DataFrame, folder: str) -> DataFrame:
     """Keep one alert per request that was open again after being closed; return the alerts.
 
-    A late closing version can turn any earlier open one into the reopening, so the times of both
-    kinds are kept in a table, and the alerts of a batch's requests are worked out from it anew.
+    Each request's first closing and last opening tell whether it was reopened. When that happened
+    depends on all its openings, as a late closing version can turn any of them into the first
+    reopening. So they are kept in a table, which is searched only for the few reopened requests.
     """
     spark = feed.sparkSession
-    history = Table(spark, f"{folder}/events")
+    openings = Table(spark, f"{folder}/openings")
+    summaries = LiveTable(spark, f"{folder}/summaries", [KEY])
     alerts = LiveTable(spark, f"{folder}/alerts", [KEY])
+    events = (
+        stage_versions(feed, "status")
+        .where("updated_at IS NOT NULL AND status IN ('OPEN', 'CLOSED')")
+        .selectExpr(
+            KEY,
+            "IF(status = 'CLOSED', updated_at, NULL) AS closed_at",
+            "IF(status = 'OPEN', updated_at, NULL) AS opened_at",
+        )
+    )
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        history.append(batch.distinct(), batch_tag(batch_id))
-        events = history.read()
-        if alerts.exists():
-            touched = materialize(history.read(batch_tag(batch_id)).select(KEY).distinct())
-            events = events.join(touched, KEY, "left_semi")
-        alerts.apply(reopenings(events), batch_id)
-
-    for_each_batch(open_and_close_events(feed), folder, revise)
+        openings.append(batch.select(KEY, "opened_at").dropna().distinct(), batch_tag(batch_id))
+        known = [summaries.lookup(batch.select(KEY).distinct())] if summaries.exists() else []
+        extremes = exprs("min(closed_at) AS closed_at", "max(opened_at) AS opened_at")
+        with cached(union_all(batch, *known).groupBy(KEY).agg(*extremes)) as revised:
+            summaries.apply(revised, batch_id)
+            reopened = materialize(revised.where("opened_at > closed_at").drop("opened_at"))
+        alerts.apply(_first_reopenings(openings.read(), reopened), batch_id)
+
+    for_each_batch(events, folder, revise)
     return alerts.read()
 
 
+def _first_reopenings(openings: DataFrame, closings: DataFrame) -> DataFrame:
+    return (
+        openings.join(closings, KEY)
+        .where("opened_at > closed_at")
+        .groupBy(*exprs(KEY, "closed_at AS first_closed_at"))
+        .agg(*exprs("min(opened_at) AS reopened_at"))
+        .selectExpr("*", f"{hours_between('first_closed_at', 'reopened_at')} AS hours_closed")
+    )
+
+
 def _spans(reports: DataFrame, gap: timedelta) -> DataFrame:
     """Reports in one slot of width `gap` surely share a run, so a busy lot shrinks to its slots."""
     return (

@@ -51,3 +51,9 @@ def test_a_load_needs_exactly_one_source(arguments):
     with pytest.raises(SystemExit) as stop:
         main(arguments)
     assert stop.value.code == 2
+
+
+def test_the_help_says_what_each_query_answers(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "anomaly_days\n    The latest ten days whose volume" in capsys.readouterr().out

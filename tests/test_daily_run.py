@@ -129,6 +129,8 @@ def test_a_release_replaces_all_reports_at_once(spark, warehouse):
     assert mapping(publication.row_counts(), "report", "row_count") == {"one": 1, "dropped": 1}
     publication.publish([Report("page", "one", spark.range(3))])
     assert mapping(publication.row_counts(), "report", "row_count") == {"one": 3}
+    assert spark.read.parquet(f"{publication.location()}/page/one").count() == 3
+    assert len(warehouse.superseded()) == 2
 
 
 def test_a_refresh_rewrites_only_the_dates_that_requests_enter_or_leave(spark, warehouse):

@@ -183,3 +183,18 @@ def test_the_archive_takes_each_delivery_once_and_restores_a_past_day(spark, war
     assert tuples(restored.read(), "city") == [("retained",)]
     with pytest.raises(FileExistsError):
         archive.restore(warehouse.archive, target, today, today)
+
+
+def test_an_expired_load_is_listed_for_deletion_and_no_longer_read(spark, warehouse):
+    rows = [version("a", CURSOR, "old", received_at=AS_OF - 90 * DAY), version("b", CURSOR, "new")]
+    archive.archive_feed(warehouse.archive, feed_of(spark, rows[:1]))
+    (old_file,) = warehouse.archive.read().inputFiles()
+    archive.archive_feed(warehouse.archive, feed_of(spark, rows))
+    assert warehouse.superseded() == []
+
+    archive.expire_loads(warehouse.archive, AS_OF.date())
+
+    (folder,) = warehouse.superseded()
+    assert folder.rpartition("/")[2] in old_file
+    assert tuples(warehouse.archive.read(), "city") == [("new",)]
+    assert spark.read.parquet(old_file).count() == 1
