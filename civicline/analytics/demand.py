@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civicline.city import HISTORY_START
 from civicline.functions.sketches import distinct_estimate, distinct_sketch, fingerprint
-from civicline.functions.sql import exprs, literal
+from civicline.functions.sql import exprs, literal, union_all
 from civicline.functions.text import HAS_BOROUGH
 from civicline.functions.times import days_before, month_start
 from civicline.operators.marts import created_since
@@ -76,26 +76,40 @@ def volume_rollup(staged: DataFrame, start: datetime = HISTORY_START) -> DataFra
     """Totals and distinct lots for every combination of month, borough and agency.
 
     `staged` must carry `bbl`. `rolled_up` adds 4, 2 and 1 for the three dimensions being summed
-    over. Requests are reduced to lots first, so only those are multiplied by the cube.
+    over. A cube with a distinct count would shuffle every lot eight times. Instead each lot is
+    shuffled once, to gather the few combinations of labels that it occurs in, and then adds 1 to
+    each different total that those fall under.
     """
-    dimensions = ("created_month", "borough", "agency")
-    lots = (
-        created_since(staged, start)
-        .selectExpr("*", f"{month_start('created_at')} AS created_month")
-        .groupBy(*dimensions, "bbl")
+    dimensions = {"created_month": 4, "borough": 2, "agency": 1}
+    requests = created_since(staged, start).selectExpr(
+        "*", f"{month_start('created_at')} AS created_month"
+    )
+    totals = (
+        requests.groupBy(*dimensions)
         .agg(*exprs("count(*) AS requests", "count_if(status = 'CLOSED') AS closed"))
+        .selectExpr(f"array(struct({', '.join(dimensions)})) AS cells", "requests", "closed")
+    )
+    lots = (
+        requests.where("bbl IS NOT NULL")
+        .groupBy("bbl")
+        .agg(F.expr(f"collect_set(struct({', '.join(dimensions)})) AS cells"))
+    )
+    kept = ", ".join(
+        f"IF(rolled_up & {bit} = 0, cell.{name}, NULL) AS {name}"
+        for name, bit in dimensions.items()
     )
     return (
-        lots.cube(*dimensions)
+        union_all(totals, lots)
+        .selectExpr("*", f"explode(sequence(0, {sum(dimensions.values())})) AS rolled_up")
+        .selectExpr("*", f"inline(array_distinct(transform(cells, cell -> struct({kept}))))")
+        .groupBy("rolled_up", *dimensions)
         .agg(
             *exprs(
-                "int(grouping_id()) AS rolled_up",
                 "sum(requests) AS total_requests",
                 "sum(closed) AS closed_requests",
-                "count(DISTINCT bbl) AS distinct_lots",
+                "count(bbl) AS distinct_lots",
             )
         )
-        .selectExpr("rolled_up", *dimensions, "total_requests", "closed_requests", "distinct_lots")
     )
 
 

@@ -8,7 +8,7 @@ from civicline.functions.sql import exprs
 from civicline.functions.times import hours_between
 from civicline.operators.merge import latest_per_key
 from civicline.operators.sequences import crowded_keys, runs
-from civicline.operators.staging import stage_versions
+from civicline.operators.staging import STAGED_COLUMNS, stage_versions
 from civicline.schema import KEY
 
 TRACKED_STATE = ("status", "complaint_type", "agency", "borough")
@@ -56,16 +56,16 @@ def status_transitions(feed: DataFrame) -> DataFrame:
     )
 
 
-def agency_handoffs(feed: DataFrame) -> DataFrame:
-    """How many requests each agency passes to each other one, and how long it held them first.
+def handoffs(feed: DataFrame, owner: str = "agency") -> DataFrame:
+    """How many requests pass from one value of `owner` to another, and how long the first had them.
 
     A route that is both frequent and slow points to requests being misdirected at intake. Versions
-    that name no agency are passed over.
+    with no value are passed over.
     """
     return (
-        _spells(feed.where("trim(agency) != ''"), ["agency"])
+        _spells(feed.where(f"{STAGED_COLUMNS[owner]} != ''"), [owner])
         .where("next_head IS NOT NULL")
-        .groupBy(*exprs("head.agency AS from_agency", "next_head.agency AS to_agency"))
+        .groupBy(*exprs(f"head.{owner} AS from_{owner}", f"next_head.{owner} AS to_{owner}"))
         .agg(
             *exprs(
                 "count(*) AS handoffs",

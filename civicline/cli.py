@@ -19,6 +19,7 @@ from civicline.queries.catalog import all_queries
 from civicline.schema import FEED_PAGES, REQUEST_FEED
 from civicline.session import get_session
 from civicline.sources.api import Endpoint
+from civicline.sources.tables import TableNotFoundError
 from civicline.streaming import ingest, signals, views
 from civicline.streaming.runner import read_landed
 
@@ -43,8 +44,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("civicline").setLevel(logging.INFO)
-    return 1 if args.command(get_session(), args) is False else 0
+    logger = logging.getLogger("civicline")
+    logger.setLevel(logging.INFO)
+    try:
+        return 1 if args.command(get_session(), args) is False else 0
+    except (TableNotFoundError, landing.IncompleteExtractError) as error:
+        logger.error("%s", error)
+        return 1
 
 
 def _run(spark: SparkSession, args: Namespace) -> bool:
@@ -59,15 +65,14 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     """Load the raw table: incrementally, as a backfill (--end) or afresh (--full-refresh)."""
     warehouse = Warehouse(spark, args.warehouse)
     if args.feed:
-        print(loads.load_feed(warehouse, _feed(spark, args), args.as_of, **_window(args)))
+        loads.load_feed(warehouse, _feed(spark, args), args.as_of, **_window(args))
     else:
-        print(loads.load_pages(warehouse, _pages(warehouse, args), args.as_of, **_window(args)))
+        loads.load_pages(warehouse, _pages(warehouse, args), args.as_of, **_window(args))
 
 
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Run the outstanding daily loads of the feed in order."""
-    for load in loads.catch_up(Warehouse(spark, args.warehouse), _feed(spark, args), args.after):
-        print(load)
+    loads.catch_up(Warehouse(spark, args.warehouse), _feed(spark, args), args.after)
 
 
 def _rebuild(spark: SparkSession, args: Namespace) -> None:

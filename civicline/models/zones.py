@@ -4,6 +4,8 @@ Every pass of Lloyd's algorithm is one aggregate over the distinct locations, we
 requests. To need few passes, it starts from the best of several trial runs on a coarse map.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,9 @@ _CENTROID = (
     "sum(latitude * weight) / sum(weight) AS latitude",
     "sum(longitude * weight) / sum(weight) AS longitude",
 )
+_OUTLIER = """struct(max(squared_distance),
+                     max_by(latitude, squared_distance),
+                     max_by(longitude, squared_distance)) AS outlier"""
 
 Center = tuple[float, float]
 
@@ -43,8 +48,7 @@ def fit_centers(
     points = materialize(located.groupBy("latitude", "longitude").agg(F.expr("count(*) AS weight")))
     centers = _starting_centers(points, zones)
     for _ in range(max_passes if centers else 0):
-        outlier = "max(struct(squared_distance, latitude, longitude)) AS outlier"
-        found = assign_zones(points, centers).groupBy("zone_id").agg(*exprs(*_CENTROID, outlier))
+        found = assign_zones(points, centers).groupBy("zone_id").agg(*exprs(*_CENTROID, _OUTLIER))
         occupied = sorted(found.collect())
         centers = [centers[zone.zone_id] for zone in occupied]
         means = [(zone.latitude, zone.longitude) for zone in occupied]
@@ -61,17 +65,22 @@ def fit_centers(
 
 def assign_zones(located: DataFrame, centers: list[Center]) -> DataFrame:
     """Add the `zone_id`, position and `squared_distance` of the nearest center; no shuffle."""
-    candidates = [
-        f"""struct(
-            {squared_meters(f"latitude - {literal(y)}", f"longitude - ({literal(x)})")}
-                AS squared_distance,
-            {zone_id} AS zone_id,
-            double({literal(y)}) AS center_latitude,
-            double({literal(x)}) AS center_longitude)"""
-        for zone_id, (y, x) in enumerate(centers or [(None, None)])
-    ]
-    nearest = located.selectExpr("*", f"array_min(array({', '.join(candidates)})) AS nearest")
-    return nearest.selectExpr("*", "nearest.*").drop("nearest")
+    distances = (
+        squared_meters(f"latitude - {literal(y)}", f"longitude - ({literal(x)})")
+        for y, x in centers
+    )
+    return located.selectExpr(
+        "*",
+        f"{_doubles(distances)} AS distances",
+        "array_min(distances) AS squared_distance",
+        "int(array_position(distances, squared_distance)) - 1 AS zone_id",
+        f"{_doubles(literal(y) for y, _ in centers)}[zone_id] AS center_latitude",
+        f"{_doubles(literal(x) for _, x in centers)}[zone_id] AS center_longitude",
+    ).drop("distances")
+
+
+def _doubles(items: Iterable[str]) -> str:
+    return f"CAST(array({', '.join(items)}) AS array<double>)"
 
 
 def _starting_centers(points: DataFrame, zones: int) -> list[Center]:

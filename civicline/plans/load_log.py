@@ -1,5 +1,6 @@
 """The loader's saved state: one entry per load, from which the cursor follows."""
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
@@ -16,6 +17,8 @@ from civicline.operators.merge import latest_per_key
 from civicline.schema import LOAD_LOG, LONG, TIME, struct_of
 from civicline.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 _DETAILS = struct_of(
     cursor_before=TIME,
     rows_taken=LONG,
@@ -55,6 +58,12 @@ class Load:
     def reads_after(self) -> datetime:
         return self.cursor_before - self.lookback
 
+    def __str__(self) -> str:
+        outcome = f"{self.load_mode} load {self.load_id} {self.status}"
+        if self.status != "completed":
+            return outcome
+        return f"{outcome}: {self.rows_taken} rows taken, read up to {self.cursor_value}"
+
 
 class LoadLog:
     """The log gains about a row a day, so each change rewrites it as a single file."""
@@ -90,6 +99,7 @@ class LoadLog:
         precedence = ["completed_up_to", "wins_tie"]
         kept = latest_per_key(attempts.coalesce(1), ["load_id", "load_mode"], precedence)
         self.table.replace(kept.drop(*precedence))
+        logger.info("%s", load)
         return load
 
     @contextmanager

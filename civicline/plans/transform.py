@@ -1,5 +1,6 @@
 """Building and refreshing the stored marts."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -34,9 +35,9 @@ def build_marts(
     run_together(warehouse.spark, *writes)
 
 
-def store_mart(table: Table, rows: DataFrame) -> None:
-    """Replace a mart. A dated one gets one file per date, clustered by borough and type."""
-    table.replace(_laid_out(table, rows) if table.partition_by else rows)
+def store_mart(table: Table, rows: DataFrame, cluster_by: Sequence[str] = CLUSTER_BY) -> None:
+    """Replace a mart. A dated one gets one file per date, sorted by `cluster_by`."""
+    table.replace(_laid_out(table, rows, cluster_by) if table.partition_by else rows)
 
 
 def stored_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -85,7 +86,7 @@ def load_and_refresh_daily(
     return dates
 
 
-def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
+def _laid_out(table: Table, rows: DataFrame, cluster_by: Sequence[str] = CLUSTER_BY) -> DataFrame:
     # A date of a mart has one row per combination of labels, so even a storm day fits one task.
     spread = rows.repartition(shuffle_partitions(table.spark), table.partition_by)
-    return spread.sortWithinPartitions(table.partition_by, *CLUSTER_BY)
+    return spread.sortWithinPartitions(table.partition_by, *cluster_by)

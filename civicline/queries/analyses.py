@@ -28,7 +28,12 @@ def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def agency_handoffs(spark: SparkSession, folder: str) -> DataFrame:
     """How often requests are passed from one agency to another, and after how long."""
-    return lifecycle.agency_handoffs(Dataset(spark, folder).read("request_feed"))
+    return lifecycle.handoffs(Dataset(spark, folder).read("request_feed"), "agency")
+
+
+def type_reclassifications(spark: SparkSession, folder: str) -> DataFrame:
+    """How often requests are refiled from one complaint type to another, and after how long."""
+    return lifecycle.handoffs(Dataset(spark, folder).read("request_feed"), "complaint_type")
 
 
 def backlog_by_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,7 @@ def test_commands_share_a_warehouse_and_signal_failure(spark, warehouse, tmp_pat
     def run(command, *arguments):
         return main([command, warehouse.root, *map(str, arguments)])
 
+    assert run("build") == 1
     assert run("adopt", "--requests", legacy) == 0
     assert run("run", "--pages", pages, *TODAY) == 0
     assert run("health", *TODAY, "--max-requests", 1) == 1
