@@ -10,7 +10,7 @@ from civicline.functions.geo import IN_CITY
 from civicline.functions.sql import exprs
 from civicline.operators.components import connected_components
 from civicline.operators.marts import created_since
-from civicline.sources.files import materialize
+from civicline.scratch import materialize
 
 # Cells are numbered row by row, with rows far longer than any map is wide.
 _ROW_LENGTH = 2**31

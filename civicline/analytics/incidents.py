@@ -16,7 +16,7 @@ from civicline.functions.geo import IN_CITY, grid_cell, squared_meters
 from civicline.functions.sql import exprs, union_all
 from civicline.functions.times import micros, micros_between, time_slot
 from civicline.operators.components import connected_components
-from civicline.sources.files import materialize
+from civicline.scratch import materialize
 
 _CELL = ["complaint_type", "slot", "cell_y", "cell_x"]
 

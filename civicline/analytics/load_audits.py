@@ -12,7 +12,7 @@ from civicline.operators.extract import updated_between
 from civicline.operators.merge import latest_per_key
 from civicline.operators.staging import stage_versions
 from civicline.schema import FEED_PRECEDENCE, KEY, SOURCE_FIELDS
-from civicline.sources.files import materialize
+from civicline.scratch import materialize
 from civicline.sources.pages import page_entries, page_texts, used_pages
 
 

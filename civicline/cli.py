@@ -5,6 +5,7 @@ import logging
 import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
@@ -14,6 +15,7 @@ from civicline.city import HISTORY_START
 from civicline.functions.times import as_utc
 from civicline.operators.checks import source_freshness
 from civicline.plans import archive, daily, landing, loads, publish, quality, suite, transform
+from civicline.plans.load_log import Scope
 from civicline.plans.warehouse import Warehouse
 from civicline.queries.catalog import all_queries
 from civicline.schema import FEED_PAGES, REQUEST_FEED
@@ -56,18 +58,17 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _run(spark: SparkSession, args: Namespace) -> bool:
     """The daily run: load, check freshness, build and test the marts, monitor and publish."""
     warehouse = Warehouse(spark, args.warehouse)
-    pages = _pages(warehouse, args)
-    report = daily.daily_run(warehouse, pages, args.as_of, suite=_suite(args), **_window(args))
-    return not report.failed
+    pages, scope = _pages(warehouse, args), asdict(_scope(args))
+    return not daily.daily_run(warehouse, pages, args.as_of, suite=_suite(args), **scope).failed
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load the raw table: incrementally, as a backfill (--end) or afresh (--full-refresh)."""
     warehouse = Warehouse(spark, args.warehouse)
     if args.feed:
-        loads.load_feed(warehouse, _feed(spark, args), args.as_of, **_window(args))
+        loads.load_feed(warehouse, _feed(spark, args), args.as_of, _scope(args))
     else:
-        loads.load_pages(warehouse, _pages(warehouse, args), args.as_of, **_window(args))
+        loads.load_pages(warehouse, _pages(warehouse, args), args.as_of, _scope(args))
 
 
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
@@ -177,20 +178,15 @@ def _pages(warehouse: Warehouse, args: Namespace) -> DataFrame:
     if args.pages:
         return warehouse.spark.read.schema(FEED_PAGES).parquet(args.pages)
     endpoint = Endpoint(args.endpoint, token=os.environ.get(TOKEN_VARIABLE), lanes=args.lanes)
-    return landing.land_pages(warehouse, endpoint, args.as_of, **_window(args))
+    return landing.land_pages(warehouse, endpoint, args.as_of, _scope(args))
 
 
 def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(REQUEST_FEED).parquet(args.feed)
 
 
-def _window(args: Namespace) -> dict[str, object]:
-    return {
-        "start": args.start,
-        "end": args.end,
-        "full_refresh": args.full_refresh,
-        "lookback": timedelta(hours=args.lookback_hours),
-    }
+def _scope(args: Namespace) -> Scope:
+    return Scope(args.start, args.end, args.full_refresh, timedelta(hours=args.lookback_hours))
 
 
 def _suite(args: Namespace) -> suite.Suite:

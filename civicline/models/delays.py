@@ -8,7 +8,7 @@ from civicline.functions.sql import exprs, small_frame
 from civicline.operators.components import connected_components
 from civicline.operators.marts import resolved_requests
 from civicline.schema import DOUBLE, TEXT, struct_of
-from civicline.sources.files import materialize
+from civicline.scratch import materialize
 
 
 def board_delay_factors(staged: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from civicline.city import METERS_PER_LATITUDE, METERS_PER_LONGITUDE
 from civicline.functions.geo import IN_CITY, grid_cell, squared_meters
 from civicline.functions.sql import exprs, literal
-from civicline.sources.files import materialize
+from civicline.scratch import materialize
 
 # The coarse map has fewer than 3,200 cells of this size, however many requests there are.
 _COARSE_METERS = 1000

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from civicline.functions.sql import literal, one_of, union_all
 from civicline.functions.times import whole_units_between
-from civicline.sources.files import materialize
+from civicline.scratch import materialize
 
 
 @dataclass(frozen=True)

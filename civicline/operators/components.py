@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicline.sources.files import materialize
+from civicline.scratch import materialize
 
 # A task holds about this many edges at a time, some megabytes.
 CHUNK_EDGES = 100_000

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from civicline.functions.sql import exprs, one_of, union_all
 from civicline.functions.times import time_slot
-from civicline.sources.files import materialize
+from civicline.scratch import materialize
 
 SLOT_WIDTH = timedelta(minutes=10)
 

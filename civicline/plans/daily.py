@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from civicline.city import HISTORY_START
 from civicline.functions.sql import small_frame
 from civicline.operators.checks import source_freshness
+from civicline.plans.load_log import Scope
 from civicline.plans.loads import load_feed, load_pages
 from civicline.plans.publish import Publication, publish_reports
 from civicline.plans.quality import run_checks, run_monitor
@@ -74,14 +75,12 @@ def daily_run(
 ) -> RunReport:
     """Load `pages`, check freshness, rebuild and test the marts, monitor and publish.
 
-    `start`, `end`, `full_refresh` and `lookback` choose the load, as in `load_pages`; they never
+    `start`, `end`, `full_refresh` and `lookback` choose the load, as `Scope` explains; they never
     shorten the marts. A stale source or a failed check stops the run and leaves the last
     publication in place, while what earlier steps wrote stays. Running again with the same `as_of`
     is safe.
     """
-    load_pages(
-        warehouse, pages, as_of, start=start, end=end, full_refresh=full_refresh, lookback=lookback
-    )
+    load_pages(warehouse, pages, as_of, Scope(start, end, full_refresh, lookback))
     outcomes = _outcomes(warehouse, as_of, declared_checks(as_of) if suite is None else suite)
     report = RunReport([])
     for step_no, name in enumerate(STEPS, 1):
@@ -95,7 +94,7 @@ def rebuild_from_feed(
     warehouse: Warehouse, feed: DataFrame, as_of: datetime, start: datetime = HISTORY_START
 ) -> Publication:
     """Load the whole feed, build the marts and publish. It needs no state and no check stops it."""
-    load_feed(warehouse, feed, as_of, start=start, full_refresh=True)
+    load_feed(warehouse, feed, as_of, Scope(start, full_refresh=True))
     build_marts(warehouse, warehouse.raw.read(), as_of, start)
     return publish_reports(warehouse, as_of)
 

@@ -1,13 +1,12 @@
 """The extract step: fetch what the next load needs from the live endpoint and land it."""
 
 import uuid
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from civicline.analytics.load_audits import load_summary
-from civicline.city import HISTORY_START
-from civicline.plans.loads import plan_load
+from civicline.plans.load_log import INCREMENTAL, Scope
 from civicline.plans.warehouse import Warehouse
 from civicline.sources.api import Endpoint, fetch_pages
 
@@ -17,23 +16,16 @@ class IncompleteExtractError(RuntimeError):
 
 
 def land_pages(
-    warehouse: Warehouse,
-    endpoint: Endpoint,
-    started_at: datetime,
-    *,
-    start: datetime = HISTORY_START,
-    end: datetime | None = None,
-    full_refresh: bool = False,
-    lookback: timedelta = timedelta(0),
+    warehouse: Warehouse, endpoint: Endpoint, started_at: datetime, scope: Scope = INCREMENTAL
 ) -> DataFrame:
     """Land the pages for the load with the same arguments, and return them as stored.
 
     The load is logged as landed, which does not move the cursor. Failed calls are landed too, as
     a record of what happened. Another attempt lands and returns pages of its own.
     """
-    load = plan_load(warehouse, started_at, start, end, full_refresh, lookback)
+    load = warehouse.load_log.plan(started_at, scope)
     with warehouse.load_log.attempt(load):
-        calls = fetch_pages(warehouse.spark, endpoint, load.started_at, load.reads_after, end)
+        calls = fetch_pages(warehouse.spark, endpoint, load.started_at, load.reads_after, scope.end)
         attempt = uuid.uuid4().hex
         warehouse.landing.append(calls, tag=attempt)
         pages = warehouse.landing.read(tag=attempt)

@@ -12,6 +12,7 @@ from pyspark.sql.types import DateType, StructType
 
 from civicline.city import HISTORY_START
 from civicline.functions.sql import literal, small_frame, union_all
+from civicline.functions.times import as_utc
 from civicline.operators.extract import MOVES_CURSOR, load_id_at, saved_cursor
 from civicline.operators.merge import latest_per_key
 from civicline.schema import LOAD_LOG, LONG, TIME, struct_of
@@ -32,6 +33,31 @@ _SCHEMA = StructType([*LOAD_LOG, *_DETAILS])
 _COMPLETED_UP_TO = "IF(status = 'completed', cursor_value, NULL) AS completed_up_to"
 
 
+@dataclass(frozen=True)
+class Scope:
+    """Which updates a load reads.
+
+    - By default it is incremental: everything after the saved cursor, or after `start` if there is
+      none yet. A `lookback` makes it begin that much earlier, to pick up late rows.
+    - With an `end` it is a backfill of the window from `start`, and leaves the cursor alone.
+    - A `full_refresh` reads everything after `start`, replaces the table and resets the cursor.
+    """
+
+    start: datetime = HISTORY_START
+    end: datetime | None = None
+    full_refresh: bool = False
+    lookback: timedelta = timedelta(0)
+
+    def __post_init__(self) -> None:
+        if self.end is not None and as_utc(self.end) <= as_utc(self.start):
+            raise ValueError(f"the window from {self.start} to {self.end} is empty")
+        if self.lookback < timedelta(0):
+            raise ValueError("a negative lookback would skip updates")
+
+
+INCREMENTAL = Scope()
+
+
 @dataclass(frozen=True)
 class Load:
     """An entry of the log. The last three figures are kept only for catch-up loads."""
@@ -80,6 +106,13 @@ class LoadLog:
         """Where the next incremental load begins."""
         return saved_cursor(self.read(), start)
 
+    def plan(self, started_at: datetime, scope: Scope) -> Load:
+        """Settle a load's mode and the update time after which it reads; nothing is stored."""
+        if scope.full_refresh or scope.end is not None:
+            mode = "full" if scope.full_refresh else "backfill"
+            return Load(mode, as_utc(started_at), as_utc(scope.start))
+        return Load("incremental", as_utc(started_at), self.cursor(scope.start), scope.lookback)
+
     def record(self, load: Load, status: str) -> Load:
         """Store the outcome of `load` in place of an earlier attempt at it.
 

@@ -1,24 +1,19 @@
 """Loads into the raw table, from landed JSON pages or from the typed change feed.
 
-A load is incremental (everything after the saved cursor), a backfill (a window from `start` to
-`end`, leaving the cursor alone) or a full refresh (everything after `start`, replacing the table).
-A `lookback` makes an incremental load start that much before the cursor, to pick up late rows.
-
 Each load writes its side tables first, then the raw table, and its log entry last. All these
 writes can be repeated, so a load that stopped anywhere is simply run again.
 """
 
 from dataclasses import replace
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame
 
 from civicline.city import HISTORY_START
 from civicline.functions.sql import exprs, figures, literal
-from civicline.functions.times import as_utc
 from civicline.operators.extract import lineage_columns, stamp_deliveries, updated_between
 from civicline.plans.archive import archive_rows
-from civicline.plans.load_log import Load
+from civicline.plans.load_log import INCREMENTAL, Load, Scope
 from civicline.plans.warehouse import Warehouse
 from civicline.schema import KEY, SOURCE_FIELDS
 from civicline.session import cached, run_together
@@ -28,20 +23,13 @@ from civicline.sources.tables import Table
 
 
 def load_pages(
-    warehouse: Warehouse,
-    pages: DataFrame,
-    started_at: datetime,
-    *,
-    start: datetime = HISTORY_START,
-    end: datetime | None = None,
-    full_refresh: bool = False,
-    lookback: timedelta = timedelta(0),
+    warehouse: Warehouse, pages: DataFrame, started_at: datetime, scope: Scope = INCREMENTAL
 ) -> Load:
     """Load landed pages: quarantine what is unusable, archive the batch and merge it."""
-    load = plan_load(warehouse, started_at, start, end, full_refresh, lookback)
+    load = warehouse.load_log.plan(started_at, scope)
     with warehouse.load_log.attempt(load), cached(page_entries(pages)) as entries:
         records = stamp_records(entries, drift.undeclared_fields(entries))
-        batch = updated_between(records, load.reads_after, end)
+        batch = updated_between(records, load.reads_after, scope.end)
         load, faults, *_ = run_together(
             warehouse.spark,
             lambda: _measured(load, batch),
@@ -54,19 +42,12 @@ def load_pages(
 
 
 def load_feed(
-    warehouse: Warehouse,
-    feed: DataFrame,
-    started_at: datetime,
-    *,
-    start: datetime = HISTORY_START,
-    end: datetime | None = None,
-    full_refresh: bool = False,
-    lookback: timedelta = timedelta(0),
+    warehouse: Warehouse, feed: DataFrame, started_at: datetime, scope: Scope = INCREMENTAL
 ) -> Load:
     """Load the typed change feed: set rows without a key aside and merge the rest."""
-    load = plan_load(warehouse, started_at, start, end, full_refresh, lookback)
+    load = warehouse.load_log.plan(started_at, scope)
     with warehouse.load_log.attempt(load):
-        batch = updated_between(feed, load.reads_after, end)
+        batch = updated_between(feed, load.reads_after, scope.end)
         load, _ = run_together(
             warehouse.spark,
             lambda: _measured(load, _each_delivery_once(batch)),
@@ -136,22 +117,6 @@ def stamp_records(entries: DataFrame, undeclared: drift.Fields) -> DataFrame:
     )
 
 
-def plan_load(
-    warehouse: Warehouse,
-    started_at: datetime,
-    start: datetime,
-    end: datetime | None,
-    full_refresh: bool,
-    lookback: timedelta,
-) -> Load:
-    """Settle a load's mode and the update time after which it reads."""
-    if end is not None and as_utc(end) <= as_utc(start):
-        raise ValueError(f"the window from {start} to {end} is empty")
-    if full_refresh or end is not None:
-        return Load("full" if full_refresh else "backfill", as_utc(started_at), as_utc(start))
-    return Load("incremental", as_utc(started_at), warehouse.load_log.cursor(start), lookback)
-
-
 def _load_date(
     warehouse: Warehouse, feed: DataFrame, load_date: date, deliveries: int, cursor: datetime
 ) -> Load:

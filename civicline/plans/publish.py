@@ -7,12 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from civicline.files import Folder
 from civicline.functions.sql import literal, union_all
 from civicline.operators import reports
 from civicline.plans.transform import stored_marts
 from civicline.plans.warehouse import Warehouse
 from civicline.session import run_together
-from civicline.sources.files import Folder
 
 
 @dataclass(frozen=True)

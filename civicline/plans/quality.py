@@ -12,8 +12,8 @@ from civicline.operators.checks import evaluate, failing_rows, source_freshness
 from civicline.plans.suite import MONITORS, Models, Suite, anomaly_alerts, evaluate_suite
 from civicline.plans.warehouse import Warehouse
 from civicline.schema import CHECK_RESULTS
+from civicline.scratch import materialize
 from civicline.session import run_together
-from civicline.sources.files import materialize
 
 
 @dataclass(frozen=True, order=True)

@@ -11,11 +11,12 @@ from civicline.functions.sql import literal, one_of, union_all
 from civicline.operators.extract import stamp_deliveries, updated_between
 from civicline.operators.marts import all_marts, complaints_daily, daily_groups
 from civicline.operators.staging import stage_requests
+from civicline.plans.load_log import Scope
 from civicline.plans.loads import load_feed
 from civicline.plans.warehouse import MARTS, Warehouse
 from civicline.schema import KEY
+from civicline.scratch import materialize
 from civicline.session import run_together, shuffle_partitions
-from civicline.sources.files import materialize
 from civicline.sources.tables import Table
 
 # Within a date, rows are sorted by these, so that filters on them can skip row groups.
@@ -82,7 +83,7 @@ def load_and_refresh_daily(
     if dates:
         merged = stage_requests(raw.preview(batch)).where(one_of("to_date(created_at)", dates))
         mart.replace_dates(_laid_out(mart, complaints_daily(merged, start)), dates)
-    load_feed(warehouse, feed, started_at, start=start)
+    load_feed(warehouse, feed, started_at, Scope(start))
     return dates
 
 

@@ -4,9 +4,9 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+from civicline.files import Folder
 from civicline.plans.load_log import LoadLog
 from civicline.schema import KEY, RAW_PRECEDENCE
-from civicline.sources.files import Folder
 from civicline.sources.tables import KeyedTable, Table
 
 MARTS = ("complaints_daily", "resolution_time", "open_requests", "daily_health")

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from civicline import schema
 from civicline.operators.staging import stage_requests
 from civicline.plans.warehouse import Warehouse
+from civicline.scratch import scratch_folder
 from civicline.session import configure
-from civicline.sources.files import scratch_folder
 from civicline.streaming.runner import read_landed
 
 # The run that last wrote the stored raw table, and the run at which the feed and the pages end.

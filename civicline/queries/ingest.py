@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicline.operators import extract
 from civicline.plans import archive, loads
+from civicline.plans.load_log import Scope
 from civicline.queries.dataset import FEED_AS_OF, STORED_AS_OF, Dataset, source_columns
 from civicline.schema import SOURCE_FIELDS
+from civicline.scratch import scratch_folder
 from civicline.sources import drift, pages
-from civicline.sources.files import scratch_folder
 from civicline.sources.tables import Table
 
 # The week of updates that the stored raw table largely lacks.
@@ -87,7 +88,7 @@ def full_refresh_load(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table after a fresh load of the whole feed."""
     data = Dataset(spark, folder)
     warehouse = data.warehouse()
-    loads.load_feed(warehouse, data.read("request_feed"), FEED_AS_OF, full_refresh=True)
+    loads.load_feed(warehouse, data.read("request_feed"), FEED_AS_OF, Scope(full_refresh=True))
     return source_columns(warehouse.raw.read())
 
 
@@ -96,7 +97,7 @@ def backfill_load(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     warehouse = data.warehouse("requests", "load_log")
     feed = data.read("request_feed")
-    loads.load_feed(warehouse, feed, FEED_AS_OF, start=OUTAGE_START, end=OUTAGE_END)
+    loads.load_feed(warehouse, feed, FEED_AS_OF, Scope(start=OUTAGE_START, end=OUTAGE_END))
     return source_columns(warehouse.raw.read())
 
 

@@ -9,7 +9,7 @@ from civicline.functions.sql import literal
 from civicline.models import boroughs, delays, forecast, intake, zones
 from civicline.operators.marts import created_since, open_requests, resolved_requests
 from civicline.queries.dataset import STORED_AS_OF, Dataset
-from civicline.sources.files import scratch_folder
+from civicline.scratch import scratch_folder
 
 HOLDOUT_START = datetime(2025, 5, 1, tzinfo=UTC)
 LAST_DAY_BEFORE_FORECAST = date(2025, 6, 15)

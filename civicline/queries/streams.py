@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from civicline.queries.dataset import FEED_AS_OF, Dataset, source_columns
-from civicline.sources.files import scratch_folder
+from civicline.scratch import scratch_folder
 from civicline.streaming import ingest, signals, views
 
 

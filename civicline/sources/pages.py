@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from civicline.functions.sql import exprs, literal, one_of
 from civicline.operators.merge import latest_per_key
 from civicline.schema import DOUBLE, KEY, SOURCE_FIELDS, TIME
-from civicline.sources.files import materialize
+from civicline.scratch import materialize
 
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _TIMESTAMP = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?"

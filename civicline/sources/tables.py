@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from civicline.files import Folder
 from civicline.functions.sql import figures, literal, union_all
 from civicline.operators.merge import latest_per_key, split_upsert
+from civicline.scratch import materialize
 from civicline.session import shuffle_partitions
-from civicline.sources.files import Folder, materialize
 
 # Parquet pages carry checksums of their own. Without Hadoop's side files, a table with hundreds of
 # dates is written to a local disk in half the time. Other file systems are not affected.

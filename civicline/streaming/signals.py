@@ -9,8 +9,8 @@ from civicline.functions.text import label
 from civicline.functions.times import hours_between, micros, micros_between, time_slot
 from civicline.operators.staging import stage_versions
 from civicline.schema import KEY
+from civicline.scratch import materialize
 from civicline.session import cached
-from civicline.sources.files import materialize
 from civicline.sources.tables import Table
 from civicline.streaming.runner import (
     LiveTable,

@@ -12,9 +12,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from civicline import schema
+from civicline.files import Folder
 from civicline.functions.sql import small_frame
 from civicline.operators.staging import stage_requests
-from civicline.sources.files import Folder
 
 HOUR = timedelta(hours=1)
 MINUTE = timedelta(minutes=1)

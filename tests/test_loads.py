@@ -6,7 +6,7 @@ import pytest
 
 from civicline.operators.extract import extract_increment, extract_window, stamp_deliveries
 from civicline.plans import archive, loads
-from civicline.plans.load_log import Load
+from civicline.plans.load_log import Load, Scope
 from civicline.plans.warehouse import Warehouse
 from tests.builders import (
     AS_OF,
@@ -108,7 +108,7 @@ def test_an_empty_batch_keeps_the_cursor(spark, loaded):
 
 def test_a_lookback_picks_up_late_rows_without_moving_the_cursor_back(spark, loaded):
     feed = feed_of(spark, [version("b", CURSOR - HOUR, "late"), version("c", CURSOR - DAY, "lost")])
-    load = loads.load_feed(loaded, feed, AS_OF, lookback=DAY)
+    load = loads.load_feed(loaded, feed, AS_OF, Scope(lookback=DAY))
     assert cities(loaded) == {"a": "stored", "b": "late"}
     assert load.cursor_value == CURSOR
 
@@ -122,21 +122,23 @@ def test_a_backfill_undoes_nothing_and_leaves_the_cursor(spark, loaded):
         version("d", end + HOUR, "beyond"),
         version(None, end, "no key"),
     ]
-    load = loads.load_feed(loaded, feed_of(spark, rows), AS_OF, start=CURSOR - 2 * DAY, end=end)
+    load = loads.load_feed(loaded, feed_of(spark, rows), AS_OF, Scope(CURSOR - 2 * DAY, end))
     assert (load.load_mode, load.rows_taken, load.rows_without_key) == ("backfill", 3, 1)
     assert cities(loaded) == {"a": "stored", "b": "filled in", "c": "at the end"}
     assert tuples(loaded.keyless.read(), "city") == [("no key",)]
     assert loaded.load_log.cursor() == CURSOR
 
 
-def test_a_backfill_needs_a_window(spark, warehouse):
+def test_a_scope_that_would_lose_updates_is_refused():
     with pytest.raises(ValueError, match="empty"):
-        loads.load_feed(warehouse, feed_of(spark, []), AS_OF, start=CURSOR, end=CURSOR)
+        Scope(start=CURSOR, end=CURSOR)
+    with pytest.raises(ValueError, match="negative"):
+        Scope(lookback=-HOUR)
 
 
 def test_a_full_refresh_forgets_the_table_and_can_move_the_cursor_back(spark, loaded):
     rows = [version("c", CURSOR - DAY, "fresh"), version("d", at("2025-01-01"), "too early")]
-    loads.load_feed(loaded, feed_of(spark, rows), AS_OF, full_refresh=True)
+    loads.load_feed(loaded, feed_of(spark, rows), AS_OF, Scope(full_refresh=True))
     assert cities(loaded) == {"c": "fresh"}
     assert loaded.load_log.cursor() == CURSOR - DAY
 

@@ -190,6 +190,52 @@ def test_undeclared_fields_widen_the_table(spark, tmp_path):
     }
 
 
+def random_object(rng, depth):
+    """JSON text with awkward spacing, spellings of numbers, and strings that look like JSON."""
+    numbers = ("0", "-0", "12", "1.5", "1.50", "0.1", "1e3", "-2E-7", "12345678.5", "9" * 30)
+    pieces = ('"', "\\", "{", "}", ":", ",", " ", "1.50", "é", "🚧", "\n", "$1")
+    members = []
+    for name in rng.sample("abc", rng.randrange(4)):
+        text = "".join(rng.choices(pieces, k=rng.randrange(6)))
+        options = [rng.choice(numbers), f"{rng.uniform(-99, 99):.{rng.randint(1, 18)}f}", "null"]
+        options.append(json.dumps(text, ensure_ascii=rng.random() < 0.5))
+        options += [random_object(rng, depth - 1)] * 2 if depth else []
+        gap = rng.choice(("", " ", "\n\t"))
+        members.append(f'"{name}"{gap}:{gap}{rng.choice(options)}{gap}')
+    return "{" + ",".join(members) + "}"
+
+
+def flattened(record, prefix=""):
+    for name, value in record.items():
+        if isinstance(value, dict):
+            yield from flattened(value, f"{prefix}{name}__")
+        elif value is not None:
+            yield prefix + name, value
+
+
+def test_random_records_are_flattened_exactly_as_written(spark, tmp_path):
+    rng = random.Random(9)
+    texts = [random_object(rng, depth=2) for _ in range(2000)]
+    table = Table(spark, str(tmp_path))
+
+    fields = append_pages(table, pages_of(spark, [{"body": f"[{text}]"} for text in texts]))
+
+    assert set(bag(drift.undeclared_values(table.read(), fields, ["landing_id"]))) == {
+        (page_id, *leaf)
+        for page_id, text in enumerate(texts)
+        for leaf in flattened(json.loads(text, parse_int=str, parse_float=str))
+    }
+
+
+def test_nesting_is_followed_to_any_depth(spark, tmp_path):
+    record = "bottom"
+    for _ in range(25):
+        record = {"n": record}
+    table = Table(spark, str(tmp_path))
+    append_pages(table, pages_of(spark, [{"body": [record]}]))
+    assert tuples(table.read(), "__".join("n" * 25)) == [("bottom",)]
+
+
 def test_a_flood_of_field_names_fails_instead_of_being_cut_short(spark):
     entries = entries_of(spark, [{f"visit_{n}": n for n in range(6)}])
     assert len(drift.undeclared_fields(entries, limit=6)) == 6

@@ -7,9 +7,10 @@ from pathlib import Path
 
 import pytest
 
+from civicline.files import ConcurrentWriteError, Folder
 from civicline.functions.sql import small_frame
 from civicline.schema import LONG, TEXT, struct_of
-from civicline.sources.files import ConcurrentWriteError, Folder, materialize
+from civicline.scratch import materialize
 from civicline.sources.tables import KeyedTable, Table, TableNotFoundError
 from tests.builders import bag, mapping, plan_of, setting, stopped_before_commit, tuples
 
