@@ -7,6 +7,7 @@ neighbours, and two cells are joined if any one pair of their reports is linked.
 exactly that of following all links.
 """
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,12 @@ from civicline.functions.times import micros, micros_between, time_slot
 from civicline.operators.components import connected_components
 from civicline.scratch import materialize
 
+# Two cells are searched spot by spot only if one of them has at most this many spots.
+MAX_SEARCHED_SPOTS = 64
+
 _CELL = ["complaint_type", "slot", "cell_y", "cell_x"]
+_CELL_AS_ONE = f"struct({', '.join(_CELL)}) AS cell"
+_LINK = ["node", "other_node"]
 
 # A cell's side as a share of the radius. Its diagonal stays within the radius, and linked reports
 # lie at most two cells apart.
@@ -30,22 +36,47 @@ _REACH = 2
 _BLOCK_CELLS = 8
 _BLOCK_SLOTS = 4
 
+# Each zoom cuts a side into four. A power of two keeps the smaller cells exactly inside the larger
+# ones, and after the last zoom a cell is narrower than the step between two coordinates.
+_ZOOM_FACTOR = 4
+_LAST_ZOOM = 19
+
+
+@dataclass(frozen=True)
+class _Closeness:
+    """When two reports are linked, as conditions on SQL expressions."""
+
+    radius_meters: float
+    window: timedelta
+
+    def within_radius(self, latitude_gap: str, longitude_gap: str) -> str:
+        return f"{squared_meters(latitude_gap, longitude_gap)} <= {self.radius_meters**2}"
+
+    def near(self, one: str, other: str) -> str:
+        return self.within_radius(
+            f"{one}.latitude - {other}.latitude", f"{one}.longitude - {other}.longitude"
+        )
+
+    def soon_after(self, earlier: str, later: str) -> str:
+        return f"{micros_between(earlier, later)} <= {micros(self.window)}"
+
+    def placed(self, reports: DataFrame, zoom: int = 0) -> DataFrame:
+        """`reports` with the columns of their cell."""
+        side = _CELL_SIDE * self.radius_meters / _ZOOM_FACTOR**zoom
+        slot = f"{time_slot('created_at', self.window)} AS slot"
+        return reports.selectExpr("*", slot, *grid_cell(side))
+
 
 def incident_clusters(
     staged: DataFrame, radius_meters: float = 100, window: timedelta = timedelta(minutes=120)
 ) -> DataFrame:
     """Each located request with its incident's least row id, size and earliest creation time."""
-    reports = (
-        staged.where(f"created_at IS NOT NULL AND complaint_type IS NOT NULL AND {IN_CITY}")
-        .selectExpr("row_id", "unique_key", "complaint_type", "created_at", "latitude", "longitude")
-        .selectExpr(
-            "*",
-            f"{time_slot('created_at', window)} AS slot",
-            *grid_cell(_CELL_SIDE * radius_meters),
-        )
-    )
-    cells = materialize(_summarize_cells(reports))
-    components = connected_components(_cell_links(reports, cells, radius_meters, window))
+    close = _Closeness(radius_meters, window)
+    reports = staged.where(
+        f"created_at IS NOT NULL AND complaint_type IS NOT NULL AND {IN_CITY}"
+    ).selectExpr("row_id", "unique_key", "complaint_type", "created_at", "latitude", "longitude")
+    cells = materialize(_summarize_cells(close.placed(reports)))
+    components = connected_components(_cell_links(reports, cells, close))
 
     members = cells.join(components, "node", "left").selectExpr(
         "*", "coalesce(component, node) AS incident"
@@ -58,14 +89,15 @@ def incident_clusters(
         )
     )
     incident_of_cell = members.select(*_CELL, "incident").join(materialize(incidents), "incident")
-    return reports.join(incident_of_cell, _CELL).selectExpr(
+    labelled = close.placed(reports).join(incident_of_cell, _CELL)
+    return labelled.selectExpr(
         "row_id", "unique_key", "complaint_type", "incident_id", "incident_size", "first_created"
     )
 
 
-def _summarize_cells(reports: DataFrame) -> DataFrame:
+def _summarize_cells(placed: DataFrame) -> DataFrame:
     report = "struct(created_at, latitude, longitude)"
-    return reports.groupBy(*_CELL).agg(
+    return placed.groupBy(*_CELL).agg(
         *exprs(
             "min(row_id) AS node",
             "count(*) AS reports",
@@ -77,41 +109,34 @@ def _summarize_cells(reports: DataFrame) -> DataFrame:
     )
 
 
-def _cell_links(
-    reports: DataFrame, cells: DataFrame, radius: float, window: timedelta
-) -> DataFrame:
-    """The pairs of cells between which there is a link."""
-    pairs = materialize(_neighbouring_cells(cells, radius, window))
+def _cell_links(reports: DataFrame, cells: DataFrame, close: _Closeness) -> DataFrame:
+    """The pairs of cells between which there is a link.
 
-    # Where the summaries leave it open, each spot of one cell looks for a partner in the other and
-    # stops at the first. Of the reports at one spot, only the first and last in a slot can matter.
-    spots = reports.groupBy(*_CELL, "latitude", "longitude").agg(
-        *exprs("min(created_at) AS first_at", "max(created_at) AS last_at")
-    )
-    spots = spots.selectExpr(f"struct({', '.join(_CELL)}) AS cell", "*").drop(*_CELL)
-    to_other_box = squared_meters(
-        "greatest(other_box.south - latitude, latitude - other_box.north, 0)",
-        "greatest(other_box.west - longitude, longitude - other_box.east, 0)",
-    )
-    probes = pairs.where("NOT is_sure").join(spots, "cell").where(f"{to_other_box} <= {radius**2}")
-    is_partner = F.expr(
-        f"probe.other_cell = spot.cell AND {_are_near('probe', 'spot', radius)}"
-        f" AND {micros_between('probe.last_at', 'spot.first_at')} <= {micros(window)}"
-    )
-    confirmed = probes.alias("probe").join(spots.alias("spot"), is_partner, "left_semi")
-    return union_all(
-        pairs.where("is_sure").select("node", "other_node"),
-        confirmed.select("node", "other_node").distinct(),
-    )
-
-
-def _neighbouring_cells(cells: DataFrame, radius: float, window: timedelta) -> DataFrame:
-    """Each pair of cells that may be linked, once, with the earlier slot first.
-
-    `is_sure` marks the pairs in which the first cell's latest report is near the other's earliest.
-    That settles all cells with a single address.
+    The cells' summaries settle most pairs, and a pair with a sparse cell is searched. Where both
+    cells are crowded they are cut into smaller ones, whose tighter summaries are tried in turn.
     """
-    homes = cells.selectExpr(
+    pairs = materialize(_neighbouring_cells(cells, close))
+    links = []
+    for zoom in range(_LAST_ZOOM + 1):
+        sure, unsure = pairs.where("is_sure").select(*_LINK), pairs.where("NOT is_sure")
+        if zoom:
+            unsure = unsure.join(sure.distinct(), _LINK, "left_anti")
+        is_sparse = f"fewer_spots <= {MAX_SEARCHED_SPOTS} OR {zoom == _LAST_ZOOM}"
+        links += [sure, _search(unsure.where(is_sparse), close.placed(reports, zoom), close)]
+        crowded = unsure.where(f"NOT ({is_sparse})")
+        if crowded.isEmpty():
+            break
+        involved = crowded.selectExpr("explode(array(cell, other_cell)) AS cell").distinct()
+        in_cells = close.placed(reports, zoom).selectExpr(*reports.columns, _CELL_AS_ONE)
+        reports = materialize(in_cells.join(materialize(involved), "cell").drop("cell"))
+        parts = _summarize_cells(close.placed(reports, zoom + 1))
+        pairs = materialize(_pairs_of_parts(crowded, parts, close))
+    return union_all(*links)
+
+
+def _neighbouring_cells(cells: DataFrame, close: _Closeness) -> DataFrame:
+    """Each pair of cells that may be linked, once, with the earlier slot first."""
+    homes = cells.withColumnRenamed("node", "other_node").selectExpr(
         "*",
         f"floor(slot / {_BLOCK_SLOTS}) AS block_t",
         f"floor(cell_y / {_BLOCK_CELLS}) AS block_y",
@@ -122,25 +147,12 @@ def _neighbouring_cells(cells: DataFrame, radius: float, window: timedelta) -> D
         .selectExpr("*", f"{_blocks('cell_y', _REACH, _REACH, _BLOCK_CELLS)} AS block_y")
         .selectExpr("*", f"{_blocks('cell_x', _REACH, _REACH, _BLOCK_CELLS)} AS block_x")
     )
-    between_boxes = squared_meters(
-        "greatest(a.box.south - b.box.north, b.box.south - a.box.north, 0)",
-        "greatest(a.box.west - b.box.east, b.box.west - a.box.east, 0)",
-    )
-    wait = micros_between("a.latest.created_at", "b.earliest.created_at")
-    return (
+    meetings = (
         visitors.alias("a")
         .join(homes.alias("b"), ["complaint_type", "block_t", "block_y", "block_x"])
-        .where("b.slot = a.slot + 1 OR (b.slot = a.slot AND a.node < b.node)")
-        .where(f"{wait} <= {micros(window)} AND {between_boxes} <= {radius**2}")
-        .selectExpr(
-            "a.node",
-            "b.node AS other_node",
-            "struct(complaint_type, a.slot, a.cell_y, a.cell_x) AS cell",
-            "struct(complaint_type, b.slot, b.cell_y, b.cell_x) AS other_cell",
-            "b.box AS other_box",
-            f"{_are_near('a.latest', 'b.earliest', radius)} AS is_sure",
-        )
+        .where("b.slot = a.slot + 1 OR (b.slot = a.slot AND node < other_node)")
     )
+    return _compare_summaries(meetings, close)
 
 
 def _blocks(position: str, back: int, ahead: int, block_size: int) -> str:
@@ -150,6 +162,62 @@ def _blocks(position: str, back: int, ahead: int, block_size: int) -> str:
     return f"explode(sequence({first}, {last}))"
 
 
-def _are_near(one: str, other: str, radius: float) -> str:
-    gaps = (f"{one}.{axis} - {other}.{axis}" for axis in ("latitude", "longitude"))
-    return f"{squared_meters(*gaps)} <= {radius**2}"
+def _pairs_of_parts(pairs: DataFrame, parts: DataFrame, close: _Closeness) -> DataFrame:
+    """For each pair of cells, those of the 16 x 16 pairs of their parts that may be linked."""
+    whole = f"""struct(complaint_type, slot,
+                       cell_y div {_ZOOM_FACTOR} AS cell_y, cell_x div {_ZOOM_FACTOR} AS cell_x)"""
+    parts = parts.drop("node").selectExpr("*", f"{whole} AS whole")
+    meetings = (
+        pairs.select(*_LINK, "cell", "other_cell")
+        .join(parts.alias("a"), F.expr("a.whole = cell"))
+        .join(parts.alias("b"), F.expr("b.whole = other_cell"))
+    )
+    return _compare_summaries(meetings, close)
+
+
+def _compare_summaries(meetings: DataFrame, close: _Closeness) -> DataFrame:
+    """Keep the pairs of cells `a` and `b` whose boxes and times allow a link.
+
+    `is_sure` marks those in which the latest report of `a` is near the earliest of `b`. That
+    settles all cells with a single address, and all that lie wholly within each other's radius.
+    """
+    boxes_are_near = close.within_radius(
+        "greatest(a.box.south - b.box.north, b.box.south - a.box.north, 0)",
+        "greatest(a.box.west - b.box.east, b.box.west - a.box.east, 0)",
+    )
+    most_spots = "IF({0}.box.south = {0}.box.north AND {0}.box.west = {0}.box.east, 1, {0}.reports)"
+    return (
+        meetings.where(close.soon_after("a.latest.created_at", "b.earliest.created_at"))
+        .where(boxes_are_near)
+        .selectExpr(
+            *_LINK,
+            "struct(a.complaint_type, a.slot, a.cell_y, a.cell_x) AS cell",
+            "struct(a.complaint_type, b.slot, b.cell_y, b.cell_x) AS other_cell",
+            "b.box AS other_box",
+            f"least({most_spots.format('a')}, {most_spots.format('b')}) AS fewer_spots",
+            f"{close.near('a.latest', 'b.earliest')} AS is_sure",
+        )
+    )
+
+
+def _search(pairs: DataFrame, placed: DataFrame, close: _Closeness) -> DataFrame:
+    """The pairs in which some spot of one cell finds a partner in the other; it stops at the first.
+
+    Of the reports at one spot, only the first and the last in a slot can matter.
+    """
+    spots = (
+        placed.groupBy(*_CELL, "latitude", "longitude")
+        .agg(*exprs("min(created_at) AS first_at", "max(created_at) AS last_at"))
+        .selectExpr(_CELL_AS_ONE, "latitude", "longitude", "first_at", "last_at")
+    )
+    reaches_other_box = close.within_radius(
+        "greatest(other_box.south - latitude, latitude - other_box.north, 0)",
+        "greatest(other_box.west - longitude, longitude - other_box.east, 0)",
+    )
+    probes = pairs.join(spots, "cell").where(reaches_other_box)
+    is_partner = F.expr(
+        f"probe.other_cell = spot.cell AND {close.near('probe', 'spot')}"
+        f" AND {close.soon_after('probe.last_at', 'spot.first_at')}"
+    )
+    found = probes.alias("probe").join(spots.alias("spot"), is_partner, "left_semi")
+    return found.select(*_LINK).distinct()

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from civicline.analytics.hotspots import hotspot_regions
-from civicline.analytics.incidents import incident_clusters
+from civicline.analytics.incidents import MAX_SEARCHED_SPOTS, incident_clusters
 from civicline.functions.sql import small_frame
 from civicline.operators.components import CHUNK_EDGES, connected_components
 from civicline.schema import TEXT, struct_of
@@ -51,8 +51,12 @@ def test_components_of_chains_hubs_and_scattered_edges(spark, chunk_edges):
     assert grouped(found, "node", "component") == groups_of(itertools.chain(*edges), edges)
 
 
+@pytest.mark.parametrize("searched_spots", [1, MAX_SEARCHED_SPOTS])
 @pytest.mark.parametrize(("spread_meters", "spread_minutes"), [(1400, 300), (350, 9000)])
-def test_incidents_match_following_every_link(spark, spread_meters, spread_minutes):
+def test_incidents_match_following_every_link(
+    spark, monkeypatch, spread_meters, spread_minutes, searched_spots
+):
+    monkeypatch.setattr("civicline.analytics.incidents.MAX_SEARCHED_SPOTS", searched_spots)
     rng = random.Random(6)
     overrides = []
     for _ in range(230):

@@ -82,3 +82,17 @@ def test_a_crowd_in_one_square_at_one_moment_is_one_incident(events):
     )
     found = figures(incident_clusters(staged), "count(*) AS rows", "min(incident_size) AS size")
     assert found == {"rows": HOT_ROWS, "size": HOT_ROWS}
+
+
+def test_two_crowded_streets_just_out_of_reach_stay_apart(events):
+    north, east = "id div 2 / 150", "id div 2 / 150 + id % 2 * sqrt(2) * 102"
+    staged = events.where("key = 'hot'").selectExpr(
+        "string(id) AS row_id",
+        "key AS unique_key",
+        "'NOISE' AS complaint_type",
+        "TIMESTAMP '2025-07-04 21:00:00' AS created_at",
+        f"40.7D + ({north}) / 111200 AS latitude",
+        f"-73.9D + ({east}) / 84300 AS longitude",
+    )
+    found = bag(incident_clusters(staged), "int(row_id) % 2", "incident_id")
+    assert found == {(0, "0"): HOT_ROWS // 2, (1, "1"): HOT_ROWS // 2}
