@@ -31,9 +31,17 @@ def board_delay_factors(staged: DataFrame) -> DataFrame:
     components = connected_components(cells.select("type", "board")).toDF("board", "component")
 
     # One type overall and one board per connected set are held at zero, so the fit has one answer.
-    terms = """array_compact(array(nullif(type, min(type) OVER ()),
-                                   nullif(board, min(board) OVER (PARTITION BY component))))"""
-    design = materialize(cells.join(components, "board").selectExpr("*", f"{terms} AS terms"))
+    first_boards = (
+        components.where("startswith(board, 'board ')")
+        .groupBy("component")
+        .agg(*exprs("min(board) AS first_board"))
+    )
+    terms = "array_compact(array(nullif(type, first_type), nullif(board, first_board))) AS terms"
+    design = materialize(
+        cells.join(components.join(first_boards, "component"), "board")
+        .withColumn("first_type", cells.selectExpr("min(type)").scalar())
+        .selectExpr("*", terms)
+    )
 
     in_set = "OVER (PARTITION BY component)"
     mean_effect = f"sum(effect * resolved_requests) {in_set} / sum(resolved_requests) {in_set}"

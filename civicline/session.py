@@ -11,6 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 import civicline
 
+# These can be chosen only when a session starts.
+STARTUP_SETTINGS = {
+    "spark.app.name": "civicline",
+    "spark.ui.enabled": "false",
+    # One load or micro-batch compiles more classes than the default of 100 keeps for the next.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording Python call sites costs a dozen calls into the JVM for every column expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Applied only where the session has no value of its own.
 DEFAULT_SETTINGS = {
     # The default, INT96, carries no statistics, so filters on times could not skip row groups.
@@ -30,7 +40,7 @@ DEFAULT_SETTINGS = {
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and resources come from `settings` or spark-submit."""
-    options = {"spark.app.name": "civicline", "spark.ui.enabled": "false", **(settings or {})}
+    options = {**STARTUP_SETTINGS, **(settings or {})}
     return configure(SparkSession.builder.config(map=options).getOrCreate())
 
 

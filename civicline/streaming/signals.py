@@ -133,13 +133,13 @@ def _spans(reports: DataFrame, gap: timedelta) -> DataFrame:
 
 def _join_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
     """The runs that hold a fresh span, and a row of 0 reports for each start that they swallow."""
-    in_lot = "OVER (PARTITION BY bbl ORDER BY first_created, is_fresh"
-    reached = f"max(last_created) {in_lot} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    in_lot = "PARTITION BY bbl ORDER BY first_created, is_fresh"
+    reached = f"max(last_created) OVER ({in_lot} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     stays_close = f"{micros_between('reached', 'first_created')} <= {micros(gap)}"
     in_run = "OVER (PARTITION BY bbl, run_no)"
     return (
         spans.selectExpr("*", f"{reached} AS reached")
-        .selectExpr("*", f"count_if(({stays_close}) IS NOT TRUE) {in_lot}) AS run_no")
+        .selectExpr("*", f"count_if(({stays_close}) IS NOT TRUE) OVER ({in_lot}) AS run_no")
         .selectExpr(
             "bbl",
             "first_created",

@@ -25,8 +25,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "20",
             "spark.sql.maxMetadataStringLength": "1000",
-            "spark.sql.codegen.cache.maxEntries": "1000",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
         }
     )
     session.sparkContext.setLogLevel("ERROR")

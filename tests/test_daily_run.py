@@ -15,6 +15,7 @@ from tests.builders import (
     AS_OF,
     DAY,
     HOUR,
+    PowerCut,
     at,
     bag,
     feed_of,
@@ -71,6 +72,15 @@ def test_a_clean_run_publishes_and_a_retry_repeats_nothing(warehouse, pages):
     assert bag(verdict, "passed") == {(True,): 5}
 
 
+def test_a_breakdown_of_the_monitor_does_not_hold_back_the_reports(warehouse, pages, monkeypatch):
+    def broken_monitor(*_):
+        raise PowerCut
+
+    monkeypatch.setattr(daily, "run_monitor", broken_monitor)
+    *_, monitor, publish = daily.daily_run(warehouse, pages, AS_OF, suite={}).steps
+    assert (monitor.status, monitor.amount, publish.status) == ("warn", None, "ok")
+
+
 def test_a_stale_source_stops_the_run_before_the_marts(warehouse, pages):
     report = daily.daily_run(warehouse, pages, AS_OF + 2 * DAY)
     assert report.failed

@@ -8,6 +8,7 @@ import pytest
 from civicline.queries.catalog import sql_for
 from civicline.queries.dataset import FEED_AS_OF, Dataset, source_columns
 from civicline.schema import FEED_PAGES, REQUEST_FEED
+from civicline.sources.tables import KeyedTable
 from civicline.streaming import ingest, signals, views
 from civicline.streaming.runner import read_landed
 from tests.awkward_data import write_awkward_data, write_parquet
@@ -69,7 +70,11 @@ def forget_last_commit(folder):
         ("stream_reopen_alerts", signals.reopen_alerts, "alerts"),
     ],
 )
-def test_a_shuffled_stopped_and_replayed_feed(spark, awkward, tmp_path, name, job, last_table):
+def test_a_shuffled_stopped_and_replayed_feed(
+    spark, awkward, tmp_path, monkeypatch, name, job, last_table
+):
+    # Tables this small would fold every batch at once, as they do in the other tests.
+    monkeypatch.setattr(KeyedTable, "MAX_PENDING_SHARE", 100)
     first, second, third = in_three_pieces(awkward.read("request_feed"))
     landing = Landing(spark, tmp_path)
     landing.land(first)
@@ -80,6 +85,7 @@ def test_a_shuffled_stopped_and_replayed_feed(spark, awkward, tmp_path, name, jo
     job(landing.stream, str(tmp_path))
     forget_last_commit(tmp_path)
     landing.land(third)
+    landing.land(first)
 
     assert_matches_sql(job(landing.stream, str(tmp_path)), awkward.folder, sql_for(name))
 

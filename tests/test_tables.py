@@ -4,13 +4,14 @@ import os
 import random
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from civicline.files import ConcurrentWriteError, Folder
 from civicline.functions.sql import small_frame
 from civicline.schema import LONG, TEXT, struct_of
-from civicline.scratch import materialize
+from civicline.scratch import materialize, scratch_folder
 from civicline.sources.tables import KeyedTable, Table, TableNotFoundError
 from tests.builders import bag, mapping, plan_of, setting, stopped_before_commit, tuples
 
@@ -170,3 +171,9 @@ def test_a_table_gains_buckets_when_the_session_has_grown(spark, keyed):
     assert len(keyed.read().inputFiles()) == 7
     keyed.upsert(versions(spark, ("1", 2, "y")))
     assert bag(keyed.read(), "value") == {("x",): 198, ("y",): 2}
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
