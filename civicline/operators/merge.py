@@ -26,19 +26,17 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str
 def split_upsert(
     target: DataFrame,
     batch: DataFrame,
+    touched: DataFrame,
     key: Sequence[str],
     precedence: Sequence[str],
-    match_on: Sequence[str] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Merge `batch` into a `target` with unique keys, giving the untouched rows and the others.
 
-    Only the stored rows that match the batch, in the key or in the part of it named `match_on`,
-    are ranked. A target that is bucketed by those columns is neither shuffled nor sorted: each
-    bucket streams past a hash table of its own share of the batch's keys.
+    `touched` holds the batch's values of some or all key columns. Only the stored rows that match
+    it are ranked against the batch; all others pass straight through.
     """
-    keys = batch.select(*(match_on or key)).distinct().hint("shuffle_hash")
-    contested = target.join(keys, keys.columns, "left_semi").selectExpr(*_names(target))
-    untouched = target.join(keys, keys.columns, "left_anti").selectExpr(*_names(target))
+    contested = target.join(touched, touched.columns, "left_semi").selectExpr(*_names(target))
+    untouched = target.join(touched, touched.columns, "left_anti").selectExpr(*_names(target))
     return untouched, latest_per_key(union_all(contested, batch), key, precedence)
 
 

@@ -14,8 +14,6 @@ from civicline.operators.staging import stage_requests
 from civicline.plans.load_log import Scope
 from civicline.plans.loads import load_feed
 from civicline.plans.warehouse import MARTS, Warehouse
-from civicline.schema import KEY
-from civicline.scratch import materialize
 from civicline.session import run_together, shuffle_partitions
 from civicline.sources.tables import Table
 
@@ -76,8 +74,7 @@ def load_and_refresh_daily(
     """
     raw, mart = warehouse.raw, warehouse.mart("complaints_daily")
     batch = stamp_deliveries(updated_between(feed, warehouse.load_log.cursor(start)))
-    keys = materialize(batch.select(KEY).distinct())
-    versions = union_all(raw.lookup(keys), batch)
+    versions = union_all(raw.lookup(batch), batch)
     touched = daily_groups(stage_requests(versions), start).select("complaint_date").distinct()
     dates = sorted(row.complaint_date for row in touched.collect())
     if dates:

@@ -220,14 +220,15 @@ class KeyedTable(_StoredTable):
         untouched, changed = self._overlay(current)
         return union_all(untouched, materialize(changed) if repeatedly else changed)
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows that match `keys` in its columns, which are some or all of the key."""
+    def lookup(self, rows: DataFrame) -> DataFrame:
+        """The current rows that match any of `rows` in the key, or in `bucket_by` if given."""
         current = self._required()
         if current.adopted:
-            layers = [self.read()]
+            layers, keys = [self.read()], materialize(rows.select(*self.bucket_by).distinct())
         else:
             layers = [self._snapshot(current), self._pending(current)]
-        return self._winners(*(layer.join(keys, keys.columns, "left_semi") for layer in layers))
+            keys = self._aligned(current, rows)
+        return self._winners(*(layer.join(keys, self.bucket_by, "left_semi") for layer in layers))
 
     def preview(self, changes: DataFrame) -> DataFrame:
         """The rows that the table would have after an upsert of `changes`."""
@@ -290,10 +291,19 @@ class KeyedTable(_StoredTable):
     def _overlay(self, current: _Commit, *changes: DataFrame) -> tuple[DataFrame, DataFrame]:
         batch = union_all(self._pending(current), *changes)
         untouched, changed = split_upsert(
-            self._snapshot(current), batch, self.key, self.precedence, self.bucket_by
+            self._snapshot(current), batch, self._aligned(current, batch), self.key, self.precedence
         )
         return untouched, self._alive(changed)
 
+    def _aligned(self, current: _Commit, rows: DataFrame) -> DataFrame:
+        """The bucket keys of `rows`, spread like the snapshot.
+
+        In a join with them the snapshot is neither shuffled nor sorted, whatever the session's
+        settings: each bucket streams past a hash table of its own share of the keys.
+        """
+        keys = rows.select(*self.bucket_by).distinct()
+        return keys.repartition(current.buckets, *self.bucket_by).hint("shuffle_hash")
+
     def _alive(self, rows: DataFrame) -> DataFrame:
         return rows.where(f"NOT {self.tombstone}") if self.tombstone else rows
 

@@ -105,6 +105,6 @@ class LiveTable:
         """The current rows."""
         return self._table.read().drop("_batch_id", "_deleted")
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows that match `keys`."""
-        return self._table.lookup(keys).drop("_batch_id", "_deleted")
+    def lookup(self, rows: DataFrame) -> DataFrame:
+        """The current rows that match any of `rows` in the first key column."""
+        return self._table.lookup(rows).drop("_batch_id", "_deleted")

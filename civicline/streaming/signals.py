@@ -63,7 +63,7 @@ def lot_bursts(
             pass_over(batch)
             return
         with cached(_spans(batch, gap)) as fresh:
-            stored = [bursts.lookup(fresh.select("bbl").distinct())] if bursts.exists() else []
+            stored = [bursts.lookup(fresh)] if bursts.exists() else []
             changes = _join_spans(union_all(fresh, *stored), gap)
             bursts.apply(changes, batch_id, delete_if="reports = 0")
 
@@ -94,7 +94,7 @@ def reopen_alerts(feed: DataFrame, folder: str) -> DataFrame:
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         openings.append(batch.select(KEY, "opened_at").dropna().distinct(), batch_tag(batch_id))
-        known = [summaries.lookup(batch.select(KEY).distinct())] if summaries.exists() else []
+        known = [summaries.lookup(batch)] if summaries.exists() else []
         extremes = exprs("min(closed_at) AS closed_at", "max(opened_at) AS opened_at")
         with cached(union_all(batch, *known).groupBy(KEY).agg(*extremes)) as revised:
             summaries.apply(revised, batch_id)

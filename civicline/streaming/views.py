@@ -31,7 +31,7 @@ def complaints_daily(feed: DataFrame, folder: str, start: datetime = HISTORY_STA
     def moves(arrivals: DataFrame) -> DataFrame:
         if not counted.exists():
             return daily_groups(arrivals, start)
-        before = counted.lookup(arrivals.select(KEY))
+        before = counted.lookup(arrivals)
         after = latest_per_key(union_all(before, arrivals), [KEY], _PRECEDENCE)
         return union_all(daily_groups(before, start, sign=-1), daily_groups(after, start))
 

@@ -142,10 +142,12 @@ def test_a_small_upsert_neither_rewrites_nor_shuffles_the_snapshot(spark, keyed)
 
     keyed.upsert(versions(spark, ("7", 2, "revised")).selectExpr("*", "'new' AS extra"))
 
-    merged = keyed.read()
-    assert snapshot_files < set(merged.inputFiles())
-    assert plan_of(merged).count("Bucketed: true") == 2
-    assert "SortMergeJoin" not in plan_of(merged)
+    assert snapshot_files < set(keyed.read().inputFiles())
+    for partitions in ("2", "3", "20"):
+        with setting(spark, "spark.sql.shuffle.partitions", partitions):
+            plans = plan_of(keyed.read()), plan_of(keyed.lookup(many))
+        assert [plan.count("Bucketed: true") for plan in plans] == [2, 1]
+        assert not any("SortMergeJoin" in plan for plan in plans)
     keyed.compact()
     assert bag(keyed.read(), "version", "extra") == {(1, None): 4999, (2, "new"): 1}
 
@@ -177,3 +179,16 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_adopted_files_keep_their_repeats_until_they_are_merged(spark, keyed, tmp_path):
+    legacy = versions(spark, ("a", 1, "old"), ("a", 2, "new"), (None, 1, "no key"))
+    legacy.write.parquet(str(tmp_path / "legacy"))
+    keyed.adopt(str(tmp_path / "legacy"))
+    batch = versions(spark, ("a", 0, "late"), ("b", 1, "added"))
+
+    assert tuples(keyed.lookup(batch)) == [("a", 2, "new")]
+    previewed = bag(keyed.preview(batch))
+    assert bag(keyed.read()) == bag(legacy)
+    keyed.upsert(batch)
+    assert bag(keyed.read()) == previewed == {("a", 2, "new"): 1, ("b", 1, "added"): 1}
