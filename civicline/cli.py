@@ -14,7 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from civicline.city import HISTORY_START
 from civicline.functions.times import as_utc
 from civicline.operators.checks import source_freshness
-from civicline.plans import archive, daily, landing, loads, publish, quality, suite, transform
+from civicline.plans import (
+    archive,
+    daily,
+    landing,
+    loads,
+    publish,
+    quality,
+    scoring,
+    suite,
+    transform,
+)
 from civicline.plans.load_log import Scope
 from civicline.plans.warehouse import Warehouse
 from civicline.queries.catalog import all_queries
@@ -50,7 +60,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     try:
         return 1 if args.command(get_session(), args) is False else 0
-    except (TableNotFoundError, landing.IncompleteExtractError) as error:
+    except (TableNotFoundError, landing.IncompleteExtractError, scoring.NotTrainedError) as error:
         logger.error("%s", error)
         return 1
 
@@ -99,6 +109,12 @@ def _build(spark: SparkSession, args: Namespace) -> None:
     transform.build_marts(warehouse, warehouse.raw.read(repeatedly=True), args.as_of, args.start)
 
 
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Load the feed's new rows and rewrite only the dates of the daily mart that they touch."""
+    warehouse = Warehouse(spark, args.warehouse)
+    transform.load_and_refresh_daily(warehouse, _feed(spark, args), args.as_of, args.start)
+
+
 def _check(spark: SparkSession, args: Namespace) -> bool:
     """Run all checks and store results and failing rows; fails if any check does."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -131,6 +147,16 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     print(publication.location())
 
 
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Fit and save the models of hours to close and of missed due dates."""
+    scoring.train_models(Warehouse(spark, args.warehouse), args.as_of)
+
+
+def _score(spark: SparkSession, args: Namespace) -> None:
+    """Score all unresolved requests with the saved models."""
+    scoring.score_unresolved(Warehouse(spark, args.warehouse))
+
+
 def _archive(spark: SparkSession, args: Namespace) -> None:
     """Add the feed's deliveries to the dated archive."""
     archive.archive_feed(Warehouse(spark, args.warehouse).archive, _feed(spark, args))
@@ -249,10 +275,13 @@ def _parser() -> argparse.ArgumentParser:
     add("adopt", _adopt, "warehouse --requests --load-log --check-results")
     add("freshness", _freshness, "warehouse --as-of")
     add("build", _build, "warehouse --as-of --start")
+    add("refresh", _refresh, "warehouse feed --as-of --start")
     add("check", _check, "warehouse --as-of --max-requests")
     add("monitor", _monitor, "warehouse --as-of")
     add("health", _health, "warehouse --as-of --max-requests")
     add("publish", _publish, "warehouse --as-of")
+    add("train", _train, "warehouse --as-of")
+    add("score", _score, "warehouse")
     add("archive", _archive, "warehouse feed")
     add("restore", _restore, "warehouse known_on output --as-of")
     add("expire", _expire, "warehouse --as-of")

@@ -49,6 +49,10 @@ class Folder:
         finally:
             stream.close()
 
+    def next_version(self) -> int:
+        """The number that the next commit must have."""
+        return (self.last_commit() or {"version": 0})["version"] + 1
+
     def new_part(self, version: int) -> str:
         """A fresh subfolder for data that commit number `version` is going to name."""
         return f"{_PART_PREFIX}{version:010d}-{uuid.uuid4().hex[:8]}"

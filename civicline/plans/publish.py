@@ -37,7 +37,7 @@ class Publication:
 
     def publish(self, contents: list[Report]) -> None:
         """Write `contents` and make them the current release."""
-        version = (self._folder.last_commit() or {"version": 0})["version"] + 1
+        version = self._folder.next_version()
         release = self._folder.new_part(version)
         writes = (
             partial(report.rows.write.parquet, self._path(release, report.page, report.name))

@@ -76,6 +76,11 @@ class Warehouse:
         """The states that each request went through."""
         return self._table("marts/request_history")
 
+    @cached_property
+    def predictions(self) -> Table:
+        """What the intake models expect of each unresolved request."""
+        return self._table("marts/predictions")
+
     @cached_property
     def check_results(self) -> Table:
         """One row per execution of a check."""
@@ -91,6 +96,11 @@ class Warehouse:
         """Where the reports are published."""
         return f"{self.root}/publication"
 
+    @property
+    def models_folder(self) -> str:
+        """Where the fitted intake models are saved."""
+        return f"{self.root}/models"
+
     def mart(self, name: str) -> Table:
         """One of `MARTS`."""
         return self._table(f"marts/{name}", "complaint_date" if name in _DATED_MARTS else None)

@@ -6,12 +6,28 @@ from civicline.cli import main
 from civicline.plans.warehouse import raw_table
 from civicline.schema import FEED_PAGES, REQUEST_FEED, REQUESTS
 from tests.awkward_data import write_parquet
-from tests.builders import AS_OF, DAY, feed_rows, json_record, mapping, page_rows, raw_rows
+from tests.builders import (
+    AS_OF,
+    DAY,
+    HOUR,
+    PLAIN_REQUEST,
+    feed_rows,
+    json_record,
+    mapping,
+    page_rows,
+    raw_rows,
+    records,
+    tuples,
+)
 
 TODAY = ("--as-of", "2025-07-01T05:00")
 TOMORROW = ("--as-of", "2025-07-02T01:00-04:00")
 
 
+def runner(warehouse):
+    return lambda command, *arguments: main([command, warehouse.root, *map(str, arguments)])
+
+
 def test_commands_share_a_warehouse_and_signal_failure(spark, warehouse, tmp_path, capsys):
     legacy, pages, feed = (tmp_path / name for name in ("legacy", "pages", "feed"))
     write_parquet(legacy / "0.parquet", raw_rows([{"unique_key": "a"}]), REQUESTS)
@@ -19,9 +35,7 @@ def test_commands_share_a_warehouse_and_signal_failure(spark, warehouse, tmp_pat
     write_parquet(pages / "0.parquet", page_rows([page]), FEED_PAGES)
     lost = {"unique_key": "a", "status": "Lost", "updated_date": AS_OF, "received_at": AS_OF + DAY}
     write_parquet(feed / "0.parquet", feed_rows([lost]), REQUEST_FEED)
-
-    def run(command, *arguments):
-        return main([command, warehouse.root, *map(str, arguments)])
+    run = runner(warehouse)
 
     assert run("build") == 1
     assert run("adopt", "--requests", legacy) == 0
@@ -42,6 +56,29 @@ def test_commands_share_a_warehouse_and_signal_failure(spark, warehouse, tmp_pat
     assert run("stream-feed", feed, "overdue-requests", *TOMORROW) == 0
 
 
+def test_saved_models_score_a_later_load(warehouse, tmp_path):
+    created = PLAIN_REQUEST["created_date"]
+    quick, slow = ({"complaint_type": kind, "due_date": created + 5 * HOUR} for kind in "QS")
+    closed = [
+        {**quick, "status": "Closed", "closed_date": created + HOUR},
+        {**slow, "status": "Closed", "closed_date": created + 15 * HOUR},
+    ]
+    write_parquet(tmp_path / "legacy/0.parquet", raw_rows(closed * 10), REQUESTS)
+    new = [{**quick, "unique_key": "a"}, {**slow, "unique_key": "b"}, {"unique_key": "c"}]
+    write_parquet(tmp_path / "feed/0.parquet", feed_rows(new), REQUEST_FEED)
+    run = runner(warehouse)
+
+    assert run("adopt", "--requests", tmp_path / "legacy") == 0
+    assert run("score") == 1
+    assert run("build", *TODAY) == run("train", *TODAY) == 0
+    assert run("refresh", tmp_path / "feed", *TOMORROW) == run("score") == 0
+
+    assert tuples(warehouse.mart("complaints_daily").read(), "sum(total_requests)") == [(23,)]
+    a, b, c = records(warehouse.predictions.read().orderBy("unique_key"))
+    assert a["predicted_hours"] < c["predicted_hours"] < b["predicted_hours"]
+    assert a["risk"] < 0.5 < b["risk"] and c["risk"] is None
+
+
 def test_a_query_can_be_written_to_a_folder(spark, sample, tmp_path):
     assert main(["query", "top_complaints", sample, "--output", str(tmp_path / "top")]) == 0
     assert spark.read.parquet(str(tmp_path / "top")).count() == 10
