@@ -1,30 +1,30 @@
 """Operators that follow a key's events in time order without gathering them in one task.
 
 A plain window per key would send all rows of a hot key to one task. Here the timeline of a crowded
-key is cut into slots that are processed side by side. Only what a slot passes on to its
-neighbours, one or two rows, meets in a window per key, whose size the calendar bounds. All other
-keys take the plain window, which needs a single shuffle.
+key is cut into slots of about equally many rows, which are processed side by side. Only what a slot
+passes on to its neighbours, one or two rows, meets in a window per key. All other keys take the
+plain window, which needs a single shuffle.
 
 Which keys count as crowded changes only the cost, never the result.
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicline.functions.sql import exprs, one_of, union_all
-from civicline.functions.times import time_slot
 from civicline.scratch import materialize
-
-SLOT_WIDTH = timedelta(minutes=10)
+from civicline.session import shuffle_partitions
 
 EVERY_KEY, NO_KEY = "true", "false"
 
 _HASH_BUCKETS = 65_536
 _MAX_CROWDED_BUCKETS = 2_000
 
+# Slots are hashed to tasks, and several per task even out the luck of the draw.
+_SLOTS_PER_TASK = 4
+
 
 def crowded_keys(rows: DataFrame, key: Sequence[str], min_rows: int = 50_000) -> str:
     """A condition on the key that holds for the heaviest keys with at least `min_rows` rows.
@@ -47,12 +47,12 @@ def runs(
     carry: Sequence[str] = (),
     peaks: Sequence[str] = (),
     crowded: str = EVERY_KEY,
-    slot_width: timedelta = SLOT_WIDTH,
+    slots: int | None = None,
 ) -> DataFrame:
     """One row per longest stretch of a key's consecutive events with the same `state`.
 
-    `order` starts with a non-null timestamp and must tell a key's events apart. Null equals null
-    in both key and state. Beside its key, a run has:
+    `order` must tell a key's events apart. Null equals null in both key and state. `crowded` is a
+    condition such as `crowded_keys` gives. Beside its key, a run has:
 
     - `run_no`: its position, from 1
     - `head`: a struct of the `order`, `state` and `carry` columns of its first event
@@ -65,8 +65,7 @@ def runs(
     plain = _runs_within(events.where(f"NOT ({crowded})"), key, state, peaks)
     if crowded == NO_KEY:
         return plain
-    slot = time_slot(f"head.{order[0]}", slot_width)
-    slotted = events.where(crowded).selectExpr("*", f"{slot} AS slot")
+    slotted = _in_slots(events.where(crowded), [*key, "head"], slots)
     pieces = _runs_within(slotted, [*key, "slot"], state, peaks)
     return union_all(plain, _stitch(materialize(pieces), key, state, peaks))
 
@@ -79,7 +78,7 @@ def latest_before(
     key: Sequence[str],
     *,
     crowded: str = EVERY_KEY,
-    slot_width: timedelta = SLOT_WIDTH,
+    slots: int | None = None,
 ) -> DataFrame:
     """As-of join: add to each row, as `previous`, its key's last candidate strictly before `time`.
 
@@ -96,24 +95,29 @@ def latest_before(
         return plain
 
     # Rows of one key and time share their answer, however many of them there are.
-    slot = f"{time_slot(time, slot_width)} AS _slot"
-    moments = rows.where(crowded).select(*key, time).distinct().selectExpr("*", slot)
-    offers = offers.where(crowded).groupBy(*key, time).agg(_best_offer()).selectExpr("*", slot)
-
-    # Each slot is seeded with the best offer of all earlier slots. A seed has no time.
-    earlier_slots = (
-        f"OVER (PARTITION BY {', '.join(key)} ORDER BY _slot"
-        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    )
+    timeline = union_all(rows.select(*key, time), offers).where(crowded)
+    moments = _in_slots(timeline.groupBy(*key, time).agg(_best_offer()), [*key, time], slots)
+
+    def best_before(group: Sequence[str], position: str) -> str:
+        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return f"max(_offer) OVER (PARTITION BY {', '.join(group)} ORDER BY {position} {frame})"
+
+    # Each slot is seeded with the best offer of all earlier ones. Having no time, it comes first.
     seeds = (
-        union_all(moments, offers)
-        .groupBy(*key, "_slot")
+        moments.groupBy(*key, "slot")
         .agg(_best_offer())
-        .selectExpr(*key, "_slot", f"max(_offer) {earlier_slots} AS _offer")
+        .selectExpr(*key, "slot", f"{best_before(key, 'slot')} AS _offer")
     )
-    answers = _best_offer_so_far(moments, union_all(offers, seeds), [*key, "_slot"], time)
-    answered = _join_alike(rows.where(crowded), materialize(answers.drop("_slot")), [*key, time])
-    return union_all(plain, answered)
+    previous = f"{best_before([*key, 'slot'], time)} AS previous"
+    answers = materialize(union_all(moments, seeds).selectExpr(*key, time, previous))
+    return union_all(plain, _join_alike(rows.where(crowded), answers, [*key, time]))
+
+
+def _in_slots(rows: DataFrame, order: Sequence[str], slots: int | None) -> DataFrame:
+    """`rows` with a `slot` that rises along `order`. They are stored, to keep the cuts fixed."""
+    slots = slots or _SLOTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    ranges = rows.repartitionByRange(slots, *order)
+    return materialize(ranges.selectExpr("*", "spark_partition_id() AS slot"))
 
 
 def _best_offer() -> Column:

@@ -43,18 +43,20 @@ def test_the_history_of_a_stuck_request(events):
     }
 
 
-def test_one_long_streak_of_a_check_that_runs_all_the_time(events):
+@pytest.mark.parametrize("seconds_apart", [1, 0])
+def test_one_long_streak_of_a_check_that_runs_all_the_time(events, seconds_apart):
     history = events.selectExpr(
         "id AS result_id",
         "key AS test_name",
         "string(NULL) AS model_unique_id",
         f"IF(id BETWEEN 1 AND {HOT_ROWS - 2}, 'fail', 'pass') AS status",
         "id AS failures",
-        "time AS detected_at",
+        f"timestamp_seconds(1740000000 + id * {seconds_apart}) AS detected_at",
     )
-    measures = ("first_result_id", "results", "max_failures", "recovered_at > last_seen_at")
+    recovery = "unix_seconds(recovered_at) - unix_seconds(last_seen_at)"
+    measures = ("first_result_id", "results", "max_failures", recovery)
     streaks = bag(check_failure_streaks(history), *measures)
-    assert streaks == {(1, HOT_ROWS - 2, HOT_ROWS - 2, True): 1}
+    assert streaks == {(1, HOT_ROWS - 2, HOT_ROWS - 2, seconds_apart): 1}
 
 
 def test_every_repeat_at_the_busiest_lot(events):

@@ -9,13 +9,13 @@ import pytest
 from civicline.functions.sql import small_frame
 from civicline.operators.sequences import EVERY_KEY, NO_KEY, crowded_keys, latest_before, runs
 from civicline.schema import LONG, TEXT, TIME, struct_of
-from tests.builders import AS_OF, DAY, HOUR, MINUTE, bag, mapping
+from tests.builders import AS_OF, HOUR, MINUTE, bag, mapping
 
 SCHEMA = struct_of(k=TEXT, time=TIME, id=LONG, state=TEXT)
 CUTS = [
-    {"crowded": EVERY_KEY, "slot_width": MINUTE},
-    {"crowded": EVERY_KEY, "slot_width": HOUR},
-    {"crowded": EVERY_KEY, "slot_width": 1000 * DAY},
+    {"crowded": EVERY_KEY, "slots": 150},
+    {"crowded": EVERY_KEY, "slots": 20},
+    {"crowded": EVERY_KEY, "slots": 1},
     {"crowded": "k <=> 'hot'"},
     {"crowded": NO_KEY},
 ]
