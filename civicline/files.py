@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -84,5 +86,14 @@ class Folder:
         self._files.deleteOnExit(child)
         return child.toString()
 
+    @contextmanager
+    def working_child(self, prefix: str) -> Iterator[str]:
+        """Make a new, uniquely named subfolder that is removed when the block ends."""
+        child = self.temporary_child(prefix)
+        try:
+            yield child
+        finally:
+            self._files.delete(self._hadoop_path(child), True)
+
     def _at(self, relative: str) -> Any:
         return self._hadoop_path(f"{self.path}/{relative}")

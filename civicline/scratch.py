@@ -2,12 +2,19 @@
 
 import tempfile
 import threading
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from civicline.files import Folder
-from civicline.session import is_local
+from civicline.session import is_local, setting
 
+Store = Callable[[DataFrame], DataFrame]
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _checkpoint_dir_lock = threading.Lock()
 
 
@@ -29,6 +36,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def store_result(rows: DataFrame) -> DataFrame:
+    """`materialize` for bulky steps: compress harder, and free the shuffle files at once."""
+    return _store(scratch_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """Gives a function like `store_result` whose tables are removed when the block ends.
+
+    A job of many steps then needs disk for its largest step, not for the sum of them.
+    """
+    with Folder(spark, _checkpoint_dir(spark)).working_child("civicline") as folder:
+        yield partial(_store, folder)
+
+
+def _store(folder: str, rows: DataFrame) -> DataFrame:
+    spark, path = rows.sparkSession, f"{folder}/{uuid.uuid4().hex}"
+    with setting(spark, _RELEASE_SHUFFLES, "true"):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _checkpoint_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _checkpoint_dir_lock:

@@ -1,4 +1,4 @@
-"""The Spark session that the jobs expect, and two helpers for running work on it."""
+"""The Spark session that the jobs expect, and helpers for running work on it."""
 
 import re
 from collections.abc import Callable, Iterator, Mapping
@@ -89,3 +89,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting that the session leaves open a value for the length of a block."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
