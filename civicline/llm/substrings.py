@@ -43,8 +43,8 @@ class PassageRules:
     block_bytes: int = BLOCK_BYTES
 
     def __post_init__(self):
-        if not (0 < self.shingle_words <= self.min_words and 0 < self.min_collisions <= self.hashes):
-            raise ValueError("need 0 < shingle_words <= min_words and 0 < min_collisions <= hashes")
+        if not (0 < self.shingle_words < self.min_words and 0 < self.min_collisions <= self.hashes):
+            raise ValueError("need 0 < shingle_words < min_words and 0 < min_collisions <= hashes")
 
     @property
     def width(self) -> int:
@@ -144,23 +144,25 @@ def _collide(rules: PassageRules, rows: pa.Table) -> Survey:
         starts, stops = windows.starts(rules.width)
 
         def stretches(chosen: np.ndarray, lane: np.ndarray | int, depth: int):
+            """First and last shingles of the passages that `depth` chosen windows agree on."""
             deep_starts, deep_stops = covered(starts[chosen] + lane, stops[chosen] + lane, depth)
-            return covered(deep_starts, deep_stops + rules.width - 1)
+            # Stretches that merely touch are not merged, as they may be in different texts.
+            return covered(deep_starts, deep_stops + rules.width - 2)
 
-        def table(begin: np.ndarray, stop: np.ndarray, source_ids: pa.Array) -> pa.Table:
-            run = first_words[begin], first_words[stop - 1] + rules.shingle_words - 1
+        def table(begin: np.ndarray, end: np.ndarray, source_ids: pa.Array) -> pa.Table:
+            run = first_words[begin], first_words[end] + rules.shingle_words - 1
             found = rows.select(["doc_id", "text_hash"]).take(row[begin])
             found = found.append_column("start", pa.array(words.spans(*run)[0]))
             return found.append_column("text", words.excerpts(*run)).append_column(
                 "source_id", source_ids
             )
 
-        begin, stop = stretches(first < last, 0, rules.hashes)
+        begin, end = stretches(first < last, 0, rules.hashes)
         all_collide = table(begin, stop, pa.nulls(len(begin), pa.int64()))
         # Each source has a lane of its own on the number line, so that one sweep serves them all.
         sources, source_no = np.unique(first[first < holder], return_inverse=True)
-        begin, stop = stretches(first < holder, source_no << 32, rules.min_collisions)
-        nominated = table(begin % (1 << 32), stop % (1 << 32), pa.array(sources[begin >> 32]))
+        begin, end = stretches(first < holder, source_no << 32, rules.min_collisions)
+        nominated = table(begin % (1 << 32), end % (1 << 32), pa.array(sources[begin >> 32]))
         return pa.concat_tables([all_collide, nominated])
 
     return hashes, extremes, candidates
