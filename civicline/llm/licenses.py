@@ -1,9 +1,9 @@
 """Licence scans: recognise notices by TF-IDF cosine, and pass licence files down their folders.
 
-A notice is a whole licence file, or a few lines from any line of any file that has a legal cue.
-Each distinct notice is scored once, by a sparse join of its words and word pairs with those of the
-templates. Inheritance joins the distinct folders' ancestors with the folders that have a licence
-file, so the files themselves are joined only once and without their text.
+A notice is a whole licence file or, anywhere in any file, a sentence with a legal cue or a few
+lines from there on. Each distinct notice is scored once, by a sparse join of its words and word
+pairs with those of the templates. Inheritance joins the distinct folders' ancestors with the
+folders that have a licence file, so the files themselves are joined without their text.
 """
 
 from collections.abc import Sequence
@@ -87,7 +87,9 @@ def _notices(rows: DataFrame) -> DataFrame:
 
     lowered = computed_once(rows, lowered="lower(text)").where(f"declares OR {has_cue('lowered')}")
     excerpts = ", ".join(f"array_join(slice(lines, i + 1, {n}), ' ')" for n in _NOTICE_LINES)
-    headers = f"transform(lines, (line, i) -> IF({has_cue('line')}, array({excerpts}), array()))"
+    sentences = rf"filter(split(line, '(?<=\\.)\\s+'), sentence -> {has_cue('sentence')})"
+    from_line = f"IF({has_cue('line')}, concat({sentences}, array({excerpts})), array())"
+    headers = f"transform(lines, (line, i) -> {from_line})"
     notices = f"array_union(flatten({headers}), IF(declares, array(lowered), array()))"
     return (
         computed_once(lowered, lines="split(lowered, '\\n')")
