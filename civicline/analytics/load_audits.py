@@ -21,23 +21,38 @@ def load_summary(pages: DataFrame) -> DataFrame:
 
     A load has failed if some offset of some fetch was tried and never answered by a good page.
     """
-    is_page = "coalesce(record_no, 0) = 0"
-    offsets = "count(DISTINCT fetch_id, page_offset)"
-    answered = "count(DISTINCT fetch_id, IF(fault IS NULL, page_offset, NULL))"
+    # A page's first entry counts a second time, as the call, so that one grouping serves both
+    # the distinct keys and the distinct offsets without multiplying the records.
+    roles = "IF(coalesce(record_no, 0) = 0, array(false, true), array(false))"
+    of_calls, of_records = "FILTER (WHERE is_call)", "FILTER (WHERE NOT is_call)"
     return (
         page_entries(pages)
+        .selectExpr("*", f"explode({roles}) AS is_call")
+        .groupBy(
+            *exprs(
+                *("load_id", "is_call", f"IF(is_call, NULL, {KEY}) AS request"),
+                *(f"IF(is_call, {name}, NULL)" for name in ("fetch_id", "page_offset")),
+            )
+        )
+        .agg(
+            *exprs(
+                *("count(*) AS entries", "count(fault) AS faults", "count(record_no) AS records"),
+                "count_if(size(malformed) > 0) AS malformed",
+                *("min(updated_date) AS earliest", "max(updated_date) AS latest"),
+            )
+        )
         .groupBy("load_id")
         .agg(
             *exprs(
-                f"count_if({is_page}) AS pages",
-                "count(fault) AS failed_pages",
-                "count(record_no) AS records",
-                f"count(DISTINCT {KEY}) AS distinct_keys",
-                f"count(record_no) - count({KEY}) AS null_key_records",
-                "count_if(size(malformed) > 0) AS malformed_records",
-                "min(updated_date) AS min_updated_date",
-                "max(updated_date) AS max_updated_date",
-                f"IF({answered} < {offsets}, 'failed', 'completed') AS status",
+                f"sum(entries) {of_calls} AS pages",
+                f"sum(faults) {of_calls} AS failed_pages",
+                f"sum(records) {of_records} AS records",
+                "count(request) AS distinct_keys",
+                f"sum(IF(request IS NULL, records, 0)) {of_records} AS null_key_records",
+                f"sum(malformed) {of_records} AS malformed_records",
+                "min(earliest) AS min_updated_date",
+                "max(latest) AS max_updated_date",
+                f"IF(any(faults = entries) {of_calls}, 'failed', 'completed') AS status",
             )
         )
     )

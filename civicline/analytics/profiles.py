@@ -9,7 +9,6 @@ from civicline.functions.times import month_start
 from civicline.operators.sequences import crowded_keys, runs
 from civicline.schema import KEY, SOURCE_FIELDS, TEXT
 from civicline.scratch import materialize
-from civicline.sources import drift
 from civicline.sources.pages import page_entries
 
 
@@ -42,11 +41,10 @@ def field_arrivals(pages: DataFrame) -> DataFrame:
 
     It tells which of the columns that loads add by themselves are worth declaring.
     """
-    entries = materialize(page_entries(pages).select("load_id", "fetched_at", "undeclared"))
-    fields = drift.undeclared_fields(entries)
-    widened = entries.selectExpr("load_id", "fetched_at", *drift.undeclared_columns(fields))
     return (
-        drift.undeclared_values(widened, fields, keep=["load_id", "fetched_at"])
+        page_entries(pages)
+        .selectExpr("load_id", "fetched_at", "inline_outer(undeclared) AS (column_name, text)")
+        .where("text IS NOT NULL")
         .groupBy("column_name")
         .agg(
             *exprs(

@@ -2,20 +2,12 @@
 
 import re
 import zlib
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from civicline.functions.sql import literal
 from civicline.schema import FEED_PAGES, LINEAGE, SOURCE_FIELDS
-from civicline.sources.pages import as_written
-
-# More new fields than this mean that the source puts data in its field names. Widening a table
-# that far would ruin it, so the load fails instead.
-MAX_UNDECLARED_FIELDS = 5_000
-
-_LEVELS_PER_PASS = 3
 
 _RESERVED = {
     *SOURCE_FIELDS,
@@ -28,36 +20,14 @@ _RESERVED = {
     "raw_content",
 }
 
-# A flattened field name, with the paths through nested objects that lead to it.
-Fields = dict[str, list[tuple[str, ...]]]
-
+# Flattened field names; nested ones are spelled `parent__child`.
+Fields = list[str]
 
-class SchemaDriftError(ValueError):
-    """The records hold too many different undeclared fields to be stored as columns."""
 
-
-def undeclared_fields(entries: DataFrame, limit: int = MAX_UNDECLARED_FIELDS) -> Fields:
-    """Every undeclared field of any entry; nested ones are named `parent__child`.
-
-    All entries are read, and read again if they nest unusually deep, so they should be cached.
-    """
-    values = entries.selectExpr("explode(undeclared) AS (name, text)").selectExpr(
-        "array(name) AS path", "text"
-    )
-    while True:
-        for _ in range(_LEVELS_PER_PASS):
-            values = _one_level_down(values)
-        shapes = values.selectExpr("path", f"{_is_object('text')} AS nests").distinct()
-        found = shapes.take(limit + 1)
-        if len(found) > limit:
-            raise SchemaDriftError(f"the records hold more than {limit} undeclared fields")
-        if not any(value.nests for value in found):
-            break
-
-    fields = defaultdict(list)
-    for path in sorted(tuple(value.path) for value in found):
-        fields["__".join(path)].append(path)
-    return dict(fields)
+def undeclared_fields(entries: DataFrame) -> Fields:
+    """Every undeclared field of any entry, however rare and however many there are."""
+    names = entries.selectExpr("explode(undeclared.name)").distinct()
+    return sorted(name for (name,) in names.collect())
 
 
 def column_for(field: str) -> str:
@@ -72,43 +42,27 @@ def column_for(field: str) -> str:
     return f"field_{simplified}_{zlib.crc32(field.encode()):08x}"
 
 
-def undeclared_columns(fields: Fields) -> list[str]:
-    """Select-list items that draw each field's column out of an entry."""
-    return [
-        f"coalesce({', '.join(map(_leaf_at, paths))}) AS `{column_for(field)}`"
-        for field, paths in fields.items()
-    ]
+def widen(entries: DataFrame, fields: Fields) -> DataFrame:
+    """Replace `undeclared` by a column for each field. Of two values, the first non-null counts."""
+    filled = "filter(undeclared, field -> field.text IS NOT NULL)"
+    others = [f"`{name}`" for name in entries.columns if name != "undeclared"]
+    columns = (
+        f"get(_texts, int(array_position(_names, {literal(field)})) - 1) AS `{column_for(field)}`"
+        for field in fields
+    )
+    unzipped = entries.selectExpr(*others, f"{filled}.name AS _names", f"{filled}.text AS _texts")
+    return unzipped.selectExpr(*others, *columns)
 
 
 def undeclared_values(table: DataFrame, fields: Fields, keep: Sequence[str]) -> DataFrame:
     """The non-null values of `fields` in a widened table, as `column_name` and `value_text`."""
-    pairs = ", ".join(f"{literal(field)}, `{column_for(field)}`" for field in fields)
-    values = f"explode(CAST(map({pairs}) AS map<string, string>)) AS (column_name, value_text)"
-    filled = table.dropna("all", subset=[column_for(field) for field in fields])
-    return filled.selectExpr(*keep, values).where("value_text IS NOT NULL")
-
-
-def _is_object(text: str) -> str:
-    return f"(startswith({text}, '{{') <=> true)"
-
-
-def _one_level_down(values: DataFrame) -> DataFrame:
-    """Replace each object by its members. Of any other value only the path is kept."""
+    columns = [column_for(field) for field in fields]
+    names, texts = (
+        f"CAST(array({', '.join(items)}) AS array<string>)"
+        for items in (map(literal, fields), map("`{}`".format, columns))
+    )
     return (
-        values.selectExpr("*", f"explode_outer({_members('text')}) AS (name, member)")
-        .where(f"name IS NOT NULL OR NOT {_is_object('text')}")
-        .selectExpr("IF(name IS NULL, path, array_append(path, name)) AS path", "member AS text")
+        table.selectExpr(f"struct({', '.join(keep)}) AS kept", f"posexplode({texts}) AS (n, text)")
+        .where("text IS NOT NULL")
+        .selectExpr("kept.*", f"{names}[n] AS column_name", "text AS value_text")
     )
-
-
-def _members(text: str) -> str:
-    # Naming `text` only once keeps the expression for a deep path from doubling at every level.
-    return f"from_json(regexp_extract({text}, '(?s)^[{{].*', 0), 'map<string, string>')"
-
-
-def _leaf_at(path: tuple[str, ...]) -> str:
-    first, *rest = path
-    text = f"undeclared[{literal(first)}]"
-    for name in rest:
-        text = f"{_members(text)}[{literal(name)}]"
-    return f"transform(array({text}), it -> IF({_is_object('it')}, NULL, {as_written('it')}))[0]"

@@ -21,21 +21,24 @@ _TYPED_FIELDS = [name for name, kind in SOURCE_FIELDS.items() if kind in _SPELLI
 # Records are parsed as maps of text, which blurs two kinds of value: Spark respells some numbers
 # (1.50 becomes 1.5), and a string that starts with a brace looks like a nested object. The rare
 # pages that have such values get them rewritten as strings behind a mark before parsing. The mark
-# is a noncharacter, which Unicode sets aside for internal use of this kind.
-VERBATIM_MARK = "\ufdd0"
+# starts with a noncharacter; where a body has that itself, it is escaped first and restored later.
+_ESCAPE = "﷐"
+_VERBATIM_MARK, _OWN_ESCAPE = f"{_ESCAPE}v", f"{_ESCAPE}e"
+_SPELLED_ESCAPE = r"\\u[fF][dD][dD]0"
+_ANY_ESCAPE = rf"{_ESCAPE}|(?<!\\)(?:\\\\)*+{_SPELLED_ESCAPE}"
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
-_STABLE_NUMBER = r"(?:0|-?[1-9]\d*|-?[1-9]\d{0,6}\.\d{0,7}[1-9])[\s,}]"
+_STABLE_NUMBER = r"(?:0|-?[1-9]\d*|-?[1-9]\d{0,6}\.\d{0,7}[1-9])[\s,}\]]"
 _BLURRED_VALUE = rf'\s*+(?:(?=[-\d])(?!{_STABLE_NUMBER})|"(?:\{{|\\u007[bB]))'
-_MAY_HOLD_BLURRED_VALUE = rf'"\s*+:{_BLURRED_VALUE}'
+_MAY_HOLD_BLURRED_VALUE = rf'"\s*+:(?:\s*+\[|{_BLURRED_VALUE})'
 _UP_TO_BLURRED_VALUE = (
-    rf'\G((?:"{_STRING_CONTENT}"|[^":]++|:(?!{_BLURRED_VALUE}))*+:\s*+)'
-    rf'(?:({_NUMBER})|"({_STRING_CONTENT})")'
+    rf'\G((?:"{_STRING_CONTENT}"|[^":,\[]++|[:,\[](?!{_BLURRED_VALUE}))*+[:,\[]\s*+)'
+    rf'(?:({_NUMBER})(?=\s*+[,}}\]])|"({_STRING_CONTENT})")'
 )
 
 # Spark ignores text that follows a JSON value. So the body is parsed as the first of two parts in
 # an envelope: only if it is exactly one value does the end marker come out as the second.
 _ENVELOPE = "parts array<array<map<string, string>>>, unparsed string"
-_BEFORE_BODY, _AFTER_BODY = '{"parts":[', f',[{{"end":"{VERBATIM_MARK}"}}]]}}'
+_BEFORE_BODY, _AFTER_BODY = '{"parts":[', f',[{{"end":"{_VERBATIM_MARK}"}}]]}}'
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'unparsed')"
@@ -44,29 +47,30 @@ _STRICT_JSON = (
 _PAGE_COLUMNS = ("page_id", "fetch_id", "load_id", "fetched_at", "page_offset", "page_limit")
 
 
-def as_written(value: str) -> str:
-    """A value of a parsed record, or JSON text holding some, with the verbatim marks undone."""
-    mark = literal(VERBATIM_MARK)
-    marked_number = literal(f'"{VERBATIM_MARK}({_NUMBER})"|{VERBATIM_MARK}')
-    return f"IF(contains({value}, {mark}), regexp_replace({value}, {marked_number}, '$1'), {value})"
-
-
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """One row per page, with `records` (maps of text) if good, else its `fault` and `bad_body`."""
-    marked = literal(f'$1"{VERBATIM_MARK}$2$3"')
+    """One row per page, with `records` (maps of text) if good, else its `fault` and `bad_body`.
+
+    The records of a page that is `marked` may hold marks, which `_as_written` undoes.
+    """
+    needs_marks = f"""body RLIKE {literal(_MAY_HOLD_BLURRED_VALUE)}
+                      OR contains(body, {literal(_ESCAPE)})
+                      OR body RLIKE {literal(_SPELLED_ESCAPE)}"""
+    escaped = f"regexp_replace(body, {literal(_ANY_ESCAPE)}, '$0{_OWN_ESCAPE[1:]}')"
+    mark_value = literal(f'$1"{_VERBATIM_MARK}$2$3"')
     body = (
-        f"IF(body RLIKE {literal(_MAY_HOLD_BLURRED_VALUE)},"
-        f" regexp_replace(body, {literal(_UP_TO_BLURRED_VALUE)}, {marked}), body)"
+        f"IF(marked, regexp_replace({escaped}, {literal(_UP_TO_BLURRED_VALUE)}, {mark_value}), body)"
     )
     envelope = f"concat({literal(_BEFORE_BODY)}, {body}, {literal(_AFTER_BODY)})"
     parsed = f"from_json(IF(http_status = 200, {envelope}, NULL), '{_ENVELOPE}', {_STRICT_JSON})"
     is_good = f"""unparsed IS NULL AND size(parts) = 2
-                  AND get(parts[1], 0)['end'] = {literal(VERBATIM_MARK)}
+                  AND get(parts[1], 0)['end'] = {literal(_VERBATIM_MARK)}
                   AND forall(parts[0], item -> item IS NOT NULL)"""
     # Behind a generator the parse runs once; behind an alias every filter would repeat it.
-    enveloped = _spread(pages).selectExpr("*", f"inline(array({parsed}))")
+    checked = _spread(pages).selectExpr("*", f"{needs_marks} AS marked")
+    enveloped = checked.selectExpr("*", f"inline(array({parsed}))")
     return enveloped.selectExpr(
         *_PAGE_COLUMNS,
+        "marked",
         f"IF({is_good}, parts[0], NULL) AS records",
         f"IF({is_good}, NULL, body) AS bad_body",
         f"""CASE WHEN {is_good} THEN NULL
@@ -79,16 +83,18 @@ def page_entries(pages: DataFrame) -> DataFrame:
     """One row per record, and one with a null `record_no` for each bad or empty page.
 
     Beside the page's own columns and the typed source fields, an entry has the page's `fault`,
-    its `malformed` values, its `undeclared` fields and, if anything is wrong, its `raw_content`.
-    A load derives all it needs from this frame, so that each body is parsed once.
+    its `malformed` values, its `undeclared` fields as flat pairs of `name` and `text` and, if
+    anything is wrong, its `raw_content`. A load derives all it needs from this frame, so that each
+    body is parsed once.
     """
     entries = parse_pages(pages).selectExpr(
         *_PAGE_COLUMNS,
         "fault",
         "bad_body",
+        "marked",
         "posexplode_outer(records) AS (record_no, record)",
-    )
-    texts = entries.selectExpr("*", *(f"{_field(name)} AS {name}_text" for name in SOURCE_FIELDS))
+    ).selectExpr("*", f"{_plain('record')} AS plain")
+    texts = entries.selectExpr("*", *(f"plain['{name}'] AS {name}_text" for name in SOURCE_FIELDS))
     typed = texts.selectExpr("*", *(f"{_typed(name)} AS {name}" for name in SOURCE_FIELDS))
 
     is_malformed = {name: f"{name} IS NULL AND {name}_text IS NOT NULL" for name in _TYPED_FIELDS}
@@ -97,15 +103,16 @@ def page_entries(pages: DataFrame) -> DataFrame:
         for name, condition in is_malformed.items()
     )
     is_rejected = " OR ".join([f"{KEY} IS NULL", *is_malformed.values()])
+    undeclared = f"map_filter(record, (name, text) -> NOT {one_of('name', SOURCE_FIELDS)})"
     return typed.selectExpr(
         *_PAGE_COLUMNS,
         "fault",
         "record_no",
         *SOURCE_FIELDS,
         f"array_compact(array({malformed})) AS malformed",
-        f"map_filter(record, (name, text) -> NOT {one_of('name', SOURCE_FIELDS)}) AS undeclared",
+        f"{_flattened(undeclared)} AS undeclared",
         f"""CASE WHEN record IS NULL THEN bad_body
-                 WHEN {is_rejected} THEN {as_written("to_json(record)")} END AS raw_content""",
+                 WHEN {is_rejected} THEN {_as_written("to_json(record)")} END AS raw_content""",
     )
 
 
@@ -129,12 +136,19 @@ def rejects(entries: DataFrame) -> DataFrame:
     )
 
 
+def gaps(entries: DataFrame) -> DataFrame:
+    """Each offset of a fetch that was tried and never answered by a good page."""
+    calls = entries.where("coalesce(record_no, 0) = 0").groupBy("fetch_id", "page_offset")
+    return calls.agg(*exprs("every(fault IS NOT NULL) AS is_gap")).where("is_gap").drop("is_gap")
+
+
 def page_texts(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Parsed pages whose `records` hold only `fields`, as text; computed once for several uses."""
-    narrow = ", ".join(f"{_field(name)} AS {name}" for name in fields)
+    narrow = ", ".join(f"plain[{literal(name)}] AS {name}" for name in fields)
+    plain = f"transform(records, record -> {_plain('record')})"
     return materialize(
         parse_pages(pages).selectExpr(
-            *_PAGE_COLUMNS, "fault", f"transform(records, record -> struct({narrow})) AS records"
+            *_PAGE_COLUMNS, "fault", f"transform({plain}, plain -> struct({narrow})) AS records"
         )
     )
 
@@ -177,9 +191,29 @@ def _spread(pages: DataFrame) -> DataFrame:
     return pages.repartition(cores, "page_id")
 
 
-def _field(name: str) -> str:
-    # Plainer than `as_written`, which 26 times over makes a method too long for the JIT compiler.
-    return f"replace(record[{literal(name)}], {literal(VERBATIM_MARK)})"
+def _as_written(value: str) -> str:
+    """A name or value of a parsed record, or JSON text holding some, with the marks undone."""
+    marks = literal(f'"{_VERBATIM_MARK}({_NUMBER})"|{_VERBATIM_MARK}')
+    unmarked = f"regexp_replace({value}, {marks}, '$1')"
+    restored = f"replace({unmarked}, {literal(_OWN_ESCAPE)}, {literal(_ESCAPE)})"
+    return f"IF(contains({value}, {literal(_ESCAPE)}), {restored}, {value})"
+
+
+def _plain(record: str) -> str:
+    return f"IF(marked, transform_values({record}, (name, text) -> {_as_written('text')}), {record})"
+
+
+def _flattened(members: str) -> str:
+    """The leaves of a map of members, nested to any depth, as pairs of `name` and `text`."""
+    children = """transform(map_entries(from_json(member.value, 'map<string, string>')),
+        child -> struct(concat(member.key, '__', child.key) AS key, child.value AS value))"""
+    level_down = f"""flatten(transform(found,
+        member -> IF(startswith(member.value, '{{'), {children}, array(member))))"""
+    # An object cannot nest deeper than it has opening braces.
+    levels = "IF(startswith(top.value, '{'), regexp_count(top.value, '[{]'), 0)"
+    leaves = f"aggregate(array_repeat(0, {levels}), array(top), (found, level) -> {level_down})"
+    pair = f"struct({_as_written('leaf.key')} AS name, {_as_written('leaf.value')} AS text)"
+    return f"transform(flatten(transform(map_entries({members}), top -> {leaves})), leaf -> {pair})"
 
 
 def _typed(name: str) -> str:

@@ -7,11 +7,11 @@ from collections import Counter
 import pytest
 
 from civicline.analytics.load_audits import load_summary, paging_audit
-from civicline.plans.loads import append_pages
+from civicline.plans.loads import append_pages, load_pages
 from civicline.sources import drift
 from civicline.sources.pages import page_entries, parse_pages, rejects, scan_fetches, typed_records
 from civicline.sources.tables import Table
-from tests.builders import at, bag, mapping, pages_of, raw_of, records, tuples
+from tests.builders import AS_OF, at, bag, mapping, pages_of, raw_of, records, tuples
 
 
 def entries_of(spark, *bodies):
@@ -190,27 +190,49 @@ def test_undeclared_fields_widen_the_table(spark, tmp_path):
     }
 
 
-def random_object(rng, depth):
+def random_value(rng, depth):
     """JSON text with awkward spacing, spellings of numbers, and strings that look like JSON."""
-    numbers = ("0", "-0", "12", "1.5", "1.50", "0.1", "1e3", "-2E-7", "12345678.5", "9" * 30)
-    pieces = ('"', "\\", "{", "}", ":", ",", " ", "1.50", "é", "🚧", "\n", "$1")
+    numbers = ("0", "-0", "12", "1.5", "1.50", "0.1", "1e3", "-2E-7", "12345678.5", "1e400", "9" * 30)
+    pieces = ('"', "\\", "{", "}", "[", ":", ",", " ", "1.50", "é", "🚧", "\n", "$1")
+    pieces += ("﷐", "﷐v", "﷐e", "ufdd0")
+    text = "".join(rng.choices(pieces, k=rng.randrange(6)))
+    options = [rng.choice(numbers), f"{rng.uniform(-99, 99):.{rng.randint(1, 25)}f}", "null"]
+    options.append(json.dumps(text, ensure_ascii=rng.random() < 0.5))
+    if depth:
+        items = (random_value(rng, depth - 1) for _ in range(rng.randrange(4)))
+        options += [random_object(rng, depth - 1)] * 2 + [f"[{rng.choice((',', ' , ')).join(items)}]"]
+    return rng.choice(options)
+
+
+def random_object(rng, depth):
     members = []
     for name in rng.sample("abc", rng.randrange(4)):
-        text = "".join(rng.choices(pieces, k=rng.randrange(6)))
-        options = [rng.choice(numbers), f"{rng.uniform(-99, 99):.{rng.randint(1, 18)}f}", "null"]
-        options.append(json.dumps(text, ensure_ascii=rng.random() < 0.5))
-        options += [random_object(rng, depth - 1)] * 2 if depth else []
         gap = rng.choice(("", " ", "\n\t"))
-        members.append(f'"{name}"{gap}:{gap}{rng.choice(options)}{gap}')
+        members.append(f'"{name}"{gap}:{gap}{random_value(rng, depth)}{gap}')
     return "{" + ",".join(members) + "}"
 
 
+class Number(str):
+    """A JSON number in its own spelling."""
+
+
+def compact(value):
+    if isinstance(value, list):
+        return f"[{','.join(map(compact, value))}]"
+    if isinstance(value, dict):
+        return "{" + ",".join(f'"{name}":{compact(item)}' for name, item in value.items()) + "}"
+    if isinstance(value, Number):
+        return value
+    # JSON text may spell a character beyond U+FFFF either way, and Spark's escapes it.
+    return json.dumps(value, ensure_ascii=False).replace("🚧", "\\uD83D\\uDEA7")
+
+
 def flattened(record, prefix=""):
     for name, value in record.items():
         if isinstance(value, dict):
             yield from flattened(value, f"{prefix}{name}__")
         elif value is not None:
-            yield prefix + name, value
+            yield prefix + name, compact(value) if isinstance(value, list) else value
 
 
 def test_random_records_are_flattened_exactly_as_written(spark, tmp_path):
@@ -223,7 +245,7 @@ def test_random_records_are_flattened_exactly_as_written(spark, tmp_path):
     assert set(bag(drift.undeclared_values(table.read(), fields, ["landing_id"]))) == {
         (page_id, *leaf)
         for page_id, text in enumerate(texts)
-        for leaf in flattened(json.loads(text, parse_int=str, parse_float=str))
+        for leaf in flattened(json.loads(text, parse_int=Number, parse_float=Number))
     }
 
 
@@ -236,8 +258,22 @@ def test_nesting_is_followed_to_any_depth(spark, tmp_path):
     assert tuples(table.read(), "__".join("n" * 25)) == [("bottom",)]
 
 
-def test_a_flood_of_field_names_fails_instead_of_being_cut_short(spark):
-    entries = entries_of(spark, [{f"visit_{n}": n for n in range(6)}])
-    assert len(drift.undeclared_fields(entries, limit=6)) == 6
-    with pytest.raises(drift.SchemaDriftError):
-        drift.undeclared_fields(entries, limit=5)
+def test_the_character_that_the_parser_marks_with_survives_in_data(spark):
+    body = '[{"unique_key": "a﷐", "latitude": "40\\uFDD0.5", "city": "\\\\ufdd0", "x﷐": 1}]'
+    entries = page_entries(pages_of(spark, [{"body": body}]))
+    assert tuples(entries, "unique_key", "latitude", "city", "undeclared.name") == [
+        ("a﷐", None, "\\ufdd0", ["x﷐"])
+    ]
+    assert tuples(rejects(entries), "reason", "raw_value") == [("malformed", "40﷐.5")]
+
+
+def test_a_flood_of_field_names_is_loaded_beside_the_good_pages(spark, warehouse):
+    flood = {"visits": {f"v{n}": n for n in range(5001)}}
+    update = {"updated_date": "2025-07-01T00:00:00"}
+    bodies = [[{"unique_key": "flood", **update, **flood}], [{"unique_key": "good", **update}]]
+
+    load_pages(warehouse, pages_of(spark, [{"body": body} for body in bodies]), AS_OF)
+
+    raw = warehouse.raw.read()
+    assert sum(name.startswith("visits__") for name in raw.columns) == 5001
+    assert mapping(raw, "unique_key", "visits__v5000") == {"flood": "5000", "good": None}
