@@ -1,10 +1,10 @@
 """How slowly each community board is served, allowing for its mix of complaint types."""
 
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from civicline.functions.sql import exprs, small_frame
+from civicline.models.fitting import fit_linear
 from civicline.operators.components import connected_components
 from civicline.operators.marts import resolved_requests
 from civicline.schema import DOUBLE, TEXT, struct_of
@@ -59,10 +59,8 @@ def _fit_effects(design: DataFrame) -> DataFrame:
     """The coefficient of each term, by normal equations or, for very many terms, by L-BFGS."""
     effects = []
     if not design.where("size(terms) > 0").isEmpty():
-        encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=2**31 - 1)
-        encoding = encoder.fit(design)
-        regression = LinearRegression(weightCol="requests", maxIter=10_000, tol=1e-14)
-        coefficients = regression.fit(encoding.transform(design)).coefficients
-        effects = zip(encoding.vocabulary, coefficients.toArray().tolist(), strict=True)
+        regression = LinearRegression(weightCol="requests", tol=1e-14)
+        encoding, model = fit_linear(regression, design, "terms")
+        effects = zip(encoding.vocabulary, model.coefficients.toArray().tolist(), strict=True)
     rows = ({"term": term, "effect": effect} for term, effect in effects)
     return small_frame(design.sparkSession, rows, struct_of(term=TEXT, effect=DOUBLE))

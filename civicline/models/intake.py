@@ -8,9 +8,9 @@ every request can be scored. The fitted pipelines take the cleaned view as it is
 
 import logging
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, SQLTransformer
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -19,13 +19,11 @@ from pyspark.sql import functions as F
 from civicline.analytics.service_levels import CLOSED_ON_TIME
 from civicline.city import MAX_RESOLUTION_HOURS
 from civicline.functions.sql import exprs
+from civicline.models.fitting import fit_linear
 from civicline.session import cached
 
 logger = logging.getLogger(__name__)
 
-# Only this many of the most common traits get a coefficient, which bounds the model's size.
-MAX_TRAITS = 2048
-
 _INTAKE_TRAITS = {
     "type": "complaint_type",
     "descriptor": "concat(complaint_type, '/', upper(descriptor))",
@@ -91,10 +89,8 @@ def _describer(traits: dict[str, str]) -> SQLTransformer:
 def _fit(
     describe: SQLTransformer, examples: DataFrame, learner: LinearRegression | LogisticRegression
 ) -> PipelineModel:
-    encode = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS)
     with cached(examples):
         if examples.isEmpty():
             logger.warning("there are no requests to learn from; the model will be a constant")
             examples = examples.sparkSession.sql(_EVEN_PRIOR)
-        fitted = Pipeline(stages=[encode, learner]).fit(examples)
-    return PipelineModel([describe, *fitted.stages])
+        return PipelineModel([describe, *fit_linear(learner, examples, "traits")])

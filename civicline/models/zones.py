@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from civicline.city import METERS_PER_LATITUDE, METERS_PER_LONGITUDE
 from civicline.functions.geo import IN_CITY, grid_cell, squared_meters
 from civicline.functions.sql import exprs, literal
+from civicline.models.fitting import NotConvergedError
 from civicline.scratch import materialize
 
 # The coarse map has fewer than 3,200 cells of this size, however many requests there are.
@@ -39,15 +40,18 @@ def service_zones(requests: DataFrame, zones: int = 20) -> DataFrame:
 
 
 def fit_centers(
-    located: DataFrame, zones: int, tolerance_meters: float = 100, max_passes: int = 200
+    located: DataFrame, zones: int, tolerance_meters: float = 100, max_passes: int = 1000
 ) -> list[Center]:
     """`zones` centers, or one per location if there are fewer; none is without requests.
 
-    Fitting ends when every center is within `tolerance_meters` of the mean of its requests.
+    Fitting ends when every center is within `tolerance_meters` of the mean of its requests, and
+    is an error if that takes more than `max_passes`.
     """
     points = materialize(located.groupBy("latitude", "longitude").agg(F.expr("count(*) AS weight")))
     centers = _starting_centers(points, zones)
-    for _ in range(max_passes if centers else 0):
+    if not centers:
+        return []
+    for _ in range(max_passes):
         found = assign_zones(points, centers).groupBy("zone_id").agg(*exprs(*_CENTROID, _OUTLIER))
         occupied = sorted(found.collect())
         centers = [centers[zone.zone_id] for zone in occupied]
@@ -58,9 +62,9 @@ def fit_centers(
         spare = [(y, x) for distance, y, x in outliers if distance > 1e-12][: zones - len(occupied)]
         shifts = np.linalg.norm(np.subtract(means, centers) * _METERS_PER_DEGREE, axis=1)
         if not spare and shifts.max() <= tolerance_meters:
-            break
+            return centers
         centers = means + spare
-    return centers
+    raise NotConvergedError(f"the zones were still moving after {max_passes} passes")
 
 
 def assign_zones(located: DataFrame, centers: list[Center]) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from civicline.city import BOROUGHS
-from civicline.models import boroughs, delays, forecast, intake, zones
+from civicline.models import boroughs, delays, fitting, forecast, intake, zones
 from civicline.operators.marts import resolved_requests
 from civicline.queries import models
 from civicline.queries.catalog import sql_for
@@ -187,3 +187,22 @@ def test_delay_factors_match_a_direct_fit_in_each_connected_set_of_boards(spark)
 def test_a_single_board_is_its_own_average(spark):
     staged = staged_of(spark, [closed_after(5, community_board="01")])
     assert tuples(delays.board_delay_factors(staged)) == [("01", 1, 1.0)]
+
+
+def test_a_rare_trait_has_an_effect_among_thousands_of_common_ones(spark):
+    common = [closed_after(2, descriptor=f"common {n}") for n in range(2100)] * 2
+    rows = staged_of(spark, [*common, closed_after(5000, descriptor="rare")])
+    model = intake.fit_resolution_time(resolved_requests(rows))
+    new = staged_of(spark, [{"descriptor": "rare"}, {"descriptor": "never seen"}])
+    hours = mapping(intake.predict_resolution_time(model, new), "descriptor", "predicted_hours")
+    assert hours["rare"] > 10 * hours["never seen"]
+
+
+def test_a_fit_that_runs_out_of_passes_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(fitting, "MAX_ITERATIONS", 1)
+    due = {"due_date": at("2025-07-01")}
+    rows = staged_of(spark, [closed_after(1, **due), {"agency": "SLOW", "latitude": 40.7001, **due}])
+    with pytest.raises(fitting.NotConvergedError):
+        intake.fit_overdue_risk(intake.with_missed_deadline(rows))
+    with pytest.raises(fitting.NotConvergedError):
+        zones.fit_centers(rows, zones=2, max_passes=1)
