@@ -8,35 +8,58 @@ from pyspark.sql import DataFrame
 from civicline.functions.rounding import rounded_percent
 from civicline.functions.sql import exprs, literal
 
-# Phrases that give away an outcome. A note takes the first theme that it has a phrase of, so
+# Phrases that give away an outcome. A note takes the first theme that it affirms a phrase of, so
 # reservations ("temporary repair") are listed before the plain outcomes that they qualify.
 THEME_CUES = {
-    "duplicate": ("duplicate", "already reported", "already holds", "earlier report"),
+    "duplicate": (
+        *("duplicate", "already reported", "already holds", "earlier report", "earlier ticket"),
+        "joined to",
+    ),
     "passed on": (
-        "referred",
-        "forwarded",
-        "transferred",
-        "passed on",
-        "jurisdiction",
-        "not the right office",
-        "another agency",
+        *("referred", "forwarded", "transferred", "passed on", "passed to", "a matter for"),
+        *("jurisdiction", "not within", "not the right office", "not our", "another agency"),
+    ),
+    "no access": (
+        *("no access", "not gain access", "unable to gain", "not gain entry", "not get in"),
+        *("refused entry", "nobody let", "nobody answered", "no one was home"),
     ),
-    "no access": ("no access", "gain access", "gain entry", "nobody let", "no one was home"),
     "place not found": (
-        "could not find the",
-        "could not locate",
-        "unable to locate",
-        "insufficient information",
+        *("not find the spot", "not find the address", "not find the place", "does not exist"),
+        *("could not locate", "unable to locate", "insufficient information"),
+    ),
+    "ended by itself": (
+        *("had stopped", "no longer", "withdrawn", "cancelled", "were gone", "had left"),
+    ),
+    "nothing found": (
+        *("saw nothing", "found nothing", "no evidence", "no violation", "no sign", "no trace"),
+        *("not seen", "could not find", "unfounded"),
+    ),
+    "order issued": (
+        *("written order", "summons", "citation", "penalty notice", "issued a violation"),
+        "notice of violation",
+    ),
+    "patched or scheduled": (
+        *("stopgap", "temporary", "temporarily", "patched", "for the time being", "scheduled"),
+        "work order",
+    ),
+    "fixed": (
+        *("fixed", "repaired", "corrected", "mended", "remedied", "removed", "restored"),
+        *("put right", "put the matter right"),
     ),
-    "ended by itself": ("had stopped", "no longer", "withdrawn", "were gone", "had left"),
-    "nothing found": ("saw nothing", "found nothing", "no evidence", "no violation", "unfounded"),
-    "order issued": ("written order", "summons", "issued a violation", "notice of violation"),
-    "patched or scheduled": ("stopgap", "temporary", "temporarily", "scheduled", "work order"),
-    "fixed": ("fixed", "repaired", "corrected", "removed", "restored", "put the matter right"),
 }
+# The theme of a note that affirms nothing, by the theme whose phrase it denies.
+DENIED_THEMES = {"fixed": "not fixed", "order issued": "no order issued"}
 NO_NOTE = "no note"
 OTHER = "other"
 
+# Words that deny or put off what follows them, up to the end of their clause.
+_NEGATION = r"(?:\b(?:no|not|never|nothing|nobody|neither|cannot|unable|without|yet)|n['’]t)\b"
+_PROSPECT = r"\b(?:will|to|must|should|may|only)\s+be\b(?!\s+(?:scheduled|referred|forwarded))"
+_CLAUSE_END = r"[.,;:!?]|\b(?:but|so|and|until|because|although|however|instead)\b"
+_DENIED_AFTER = rf"(?isU)(?:{_NEGATION}|{_PROSPECT}).*?(?={_CLAUSE_END}|$)"
+# A phrase is denied as well if it is the subject of a negated verb: "a summons was not served".
+_DENIED_NEXT = r"\s+(?:is|was|were|has|had|will|could|can)\s*not\b"
+
 
 def resolution_themes(
     staged: DataFrame, cues: Mapping[str, Sequence[str]] = THEME_CUES
@@ -46,12 +69,7 @@ def resolution_themes(
     Notes are mostly stock sentences, so each distinct note is read once, whole. The typical note
     of the theme "other" shows which phrases are still missing from `cues`.
     """
-    cases = " ".join(
-        f"WHEN note RLIKE {literal(_any_phrase(phrases))} THEN {literal(theme)}"
-        for theme, phrases in cues.items()
-    )
-    has_words = literal(r"[\p{L}\p{N}]")
-    theme = f"CASE {cases} WHEN note RLIKE {has_words} THEN '{OTHER}' ELSE '{NO_NOTE}' END"
+    theme = theme_of("note", cues)
     share = rounded_percent("requests", "agency_requests", 1)
     return (
         staged.where("status = 'CLOSED'")
@@ -64,7 +82,27 @@ def resolution_themes(
     )
 
 
-def _any_phrase(phrases: Sequence[str]) -> str:
-    """Matches any phrase as whole words, in any case and across line breaks."""
-    spaced = (r"\s+".join(map(re.escape, phrase.split())) for phrase in phrases)
-    return rf"(?iU)\b(?:{'|'.join(spaced)})\b"
+def theme_of(note: str, cues: Mapping[str, Sequence[str]] = THEME_CUES) -> str:
+    """SQL for the theme of the text `note`.
+
+    A phrase counts only outside the denied parts of a note, unless it is a denial itself.
+    """
+    affirmed = f"regexp_replace({note}, {literal(_DENIED_AFTER)}, 'not')"
+    cases = []
+    for theme, phrases in cues.items():
+        denials = [phrase for phrase in phrases if re.search(_NEGATION, phrase, re.IGNORECASE)]
+        claims = [phrase for phrase in phrases if phrase not in denials]
+        cases.append((f"{_has(note, denials)} OR {_has(affirmed, claims, _DENIED_NEXT)}", theme))
+    cases += [(_has(note, cues.get(theme, ())), denied) for theme, denied in DENIED_THEMES.items()]
+    cases.append((f"{note} RLIKE {literal(r'[\p{L}\p{N}]')}", OTHER))
+    whens = " ".join(f"WHEN {condition} THEN {literal(theme)}" for condition, theme in cases)
+    return f"CASE {whens} ELSE '{NO_NOTE}' END"
+
+
+def _has(text: str, phrases: Sequence[str], unless_next: str = "(?!)") -> str:
+    """True if `text` has one of the phrases as whole words, in any case and across line breaks."""
+    if not phrases:
+        return "false"
+    spaced = "|".join(r"\s+".join(map(re.escape, phrase.split())) for phrase in phrases)
+    pattern = rf"(?iU)\b(?:{spaced})\b(?!{unless_next})"
+    return f"{text} RLIKE {literal(pattern)}"

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from civicline.analytics.themes import resolution_themes
+from civicline.analytics.themes import resolution_themes, theme_of
 from civicline.queries import analyses, audits
 from civicline.queries.dataset import Dataset
 from civicline.schema import SOURCE_FIELDS
@@ -58,6 +58,12 @@ def test_a_note_is_read_whole_and_by_whole_words(spark):
         "Temporarily repaired; more work follows.": "patched or scheduled",
         "Officers could not gain\n access.": "no access",
         "Visit: 水管 checked. " * 3000 + "Referred to the landlord.": "passed on",
+        "The leak could not be fixed.": "not fixed",
+        "The condition wasn't corrected.": "not fixed",
+        "It will be repaired in spring.": "not fixed",
+        "No summons was issued.": "no order issued",
+        "A summons was not served.": "no order issued",
+        "Not a duplicate; no summons was needed, but the pipe was repaired.": "fixed",
         "A notice was affixed.": "other",
         "水管": "other",
         " .\t": "no note",
@@ -86,3 +92,20 @@ def test_few_notes_of_the_sample_are_left_without_a_theme(spark, sample):
     totals = analyses.resolution_themes(spark, sample).groupBy("theme").sum("requests")
     requests = dict(tuples(totals))
     assert requests.get("other", 0) < 0.02 * sum(requests.values())
+
+
+def test_themes_agree_with_clerks_on_notes_that_supplied_no_phrases(spark, sample):
+    """Phrases were taken only from notes reviewed before March. Clerks slip on about 3%."""
+    labels = {
+        **{"fixed": "fixed", "patched or scheduled": "temporary_fix", "not fixed": "unresolved"},
+        **{"nothing found": "not_found", "no access": "no_access", "duplicate": "duplicate"},
+        **{"place not found": "bad_location", "order issued": "order_issued", "other": "other"},
+        **{"no order issued": "no_action", "passed on": "passed_on", "ended by itself": "withdrawn"},
+    }
+    notes = spark.read.parquet(f"{sample}/labelled_notes.parquet").dropna()
+    unseen = notes.join(notes.where("reviewed_at < '2025-03-01'"), "note", "left_anti")
+    verdicts = [(labels.get(theme), label) for theme, label in tuples(unseen, theme_of("note"), "label")]
+    assert sum(found == label for found, label in verdicts) > 0.7 * len(verdicts)
+    for outcome in ("fixed", "order_issued"):
+        claimed = [label for found, label in verdicts if found == outcome]
+        assert claimed.count(outcome) > 0.9 * len(claimed) > 0
