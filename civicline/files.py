@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -21,9 +22,13 @@ class Folder:
 
     Data is always written to a fresh subfolder and made visible afterwards by one small rename.
     A run that stops halfway therefore leaves the earlier content readable.
+
+    Commits that are made under a `seal`, a path relative to the folder, are seen by others only
+    once that file exists. Creating it publishes the commits of several folders in one step.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, seal: str | None = None):
+        self._seal = seal
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         location = self._hadoop_path(path)
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -41,19 +46,28 @@ class Folder:
         return self._files.getContentSummary(self._at(subfolder)).getLength()
 
     def last_commit(self) -> dict[str, Any] | None:
-        """The content of the latest commit file, or None before the first."""
-        commits = self._files.globStatus(self._at("_commits/*.json"))
-        if not commits:
-            return None
-        stream = self._files.open(commits[-1].getPath())
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+        """The content of the latest commit file that counts, or None before the first."""
+        for version in range(self.next_version() - 1, 0, -1):
+            stream = self._files.open(self._commit_file(version))
+            try:
+                content = json.loads(stream.readAllBytes())
+            finally:
+                stream.close()
+            seal = content.pop("seal", None)
+            if seal in (None, self._seal) or self._files.exists(self._at(seal)):
+                return content
+        return None
 
     def next_version(self) -> int:
-        """The number that the next commit must have."""
-        return (self.last_commit() or {"version": 0})["version"] + 1
+        """The number that the next commit must have. It is found without listing the others."""
+
+        def is_free(version: int) -> bool:
+            return not self._files.exists(self._commit_file(version))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free)
 
     def new_part(self, version: int) -> str:
         """A fresh subfolder for data that commit number `version` is going to name."""
@@ -72,13 +86,17 @@ class Folder:
         draft = self._at(f"_commits/{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(json.dumps({"version": version, **content}).encode())
+            stream.write(json.dumps({"version": version, "seal": self._seal, **content}).encode())
         finally:
             stream.close()
-        final = self._at(f"_commits/{version:010d}.json")
+        final = self._commit_file(version)
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise ConcurrentWriteError(f"{self.path} already has a version {version}")
 
+    def touch(self, relative: str) -> None:
+        """Create an empty file."""
+        self._files.create(self._at(relative), False).close()
+
     def temporary_child(self, prefix: str) -> str:
         """Make a new, uniquely named subfolder that is removed when the application ends."""
         child = self._at(f"{prefix}-{uuid.uuid4().hex}")
@@ -95,5 +113,8 @@ class Folder:
         finally:
             self._files.delete(self._hadoop_path(child), True)
 
+    def _commit_file(self, version: int) -> Any:
+        return self._at(f"_commits/{version:010d}.json")
+
     def _at(self, relative: str) -> Any:
         return self._hadoop_path(f"{self.path}/{relative}")

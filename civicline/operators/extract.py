@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from civicline.city import HISTORY_START
 from civicline.functions.sql import figures, literal
 from civicline.functions.times import as_utc, epoch_micros
-from civicline.schema import SOURCE_FIELDS
+from civicline.schema import ROUTES, SOURCE_FIELDS
 
 # Log entries that count toward the cursor. A backfill reads an old window and must not move it.
 MOVES_CURSOR = "status = 'completed' AND load_mode != 'backfill'"
@@ -44,7 +44,7 @@ def load_id_at(started_at: datetime) -> str:
     return str(epoch_micros(started_at) // 1_000_000)
 
 
-def lineage_columns(load_id: str, landing_id: str, record_no: str = "0") -> list[str]:
+def lineage_columns(load_id: str, route: str, landing_id: str, record_no: str = "0") -> list[str]:
     """Select-list items for the lineage of a stored row.
 
     The row id spells out where the row landed. That makes it unique without a hash or a counter,
@@ -53,19 +53,22 @@ def lineage_columns(load_id: str, landing_id: str, record_no: str = "0") -> list
     return [
         f"concat_ws('/', {load_id}, string({landing_id}), string({record_no})) AS row_id",
         f"{load_id} AS load_id",
+        f"{ROUTES.index(route)} AS route_no",
         f"{landing_id} AS landing_id",
         f"{record_no} AS record_no",
     ]
 
 
-def stamp_deliveries(feed: DataFrame, started_at: datetime | None = None) -> DataFrame:
+def stamp_deliveries(
+    feed: DataFrame, started_at: datetime | None = None, route: str = "feed"
+) -> DataFrame:
     """Feed rows as the raw table stores them, plus the `load_date` on which they arrived.
 
     Rows keep the load that landed them, unless `started_at` makes them all one new load.
     """
     load_id = "load_id" if started_at is None else literal(load_id_at(started_at))
     return feed.selectExpr(
-        *lineage_columns(load_id, "delivery_id"),
+        *lineage_columns(load_id, route, "delivery_id"),
         *SOURCE_FIELDS,
         "to_date(received_at) AS load_date",
     )

@@ -4,8 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from civicline.functions.sql import union_all
-
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """For each non-null key, the whole row that is greatest in `precedence`; null is least.
@@ -21,24 +19,3 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str
         .where("_rank = 1")
         .drop("_rank")
     )
-
-
-def split_upsert(
-    target: DataFrame,
-    batch: DataFrame,
-    touched: DataFrame,
-    key: Sequence[str],
-    precedence: Sequence[str],
-) -> tuple[DataFrame, DataFrame]:
-    """Merge `batch` into a `target` with unique keys, giving the untouched rows and the others.
-
-    `touched` holds the batch's values of some or all key columns. Only the stored rows that match
-    it are ranked against the batch; all others pass straight through.
-    """
-    contested = target.join(touched, touched.columns, "left_semi").selectExpr(*_names(target))
-    untouched = target.join(touched, touched.columns, "left_anti").selectExpr(*_names(target))
-    return untouched, latest_per_key(union_all(contested, batch), key, precedence)
-
-
-def _names(rows: DataFrame) -> list[str]:
-    return [f"`{name}`" for name in rows.columns]

@@ -4,22 +4,27 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from civicline.functions.sql import literal
+from civicline.functions.sql import literal, union_all
 from civicline.operators.extract import stamp_deliveries
 from civicline.plans.warehouse import raw_table
+from civicline.schema import KEY, SOURCE_FIELDS
 from civicline.sources.tables import KeyedTable, Table
 
 RETENTION_DAYS = 90
 
 
+class RecoveryError(RuntimeError):
+    """The backup and the archive do not give the live table."""
+
+
 def archive_rows(archive: Table, rows: DataFrame) -> None:
-    """Add distinct stamped rows under their `load_date`; rows already there are passed over."""
-    archive.append_new(rows, ["load_date", "row_id"], rebalance=True)
+    """Add distinct stamped rows under their `load_date`; a repeated load adds nothing."""
+    archive.append_new(rows, ["load_date", "row_id", "route_no"], rebalance=True)
 
 
 def archive_feed(archive: Table, feed: DataFrame) -> None:
-    """Archive each delivery of the typed feed once, under the date on which it was received."""
-    archive_rows(archive, stamp_deliveries(feed.distinct()))
+    """Archive the deliveries that no load has archived yet, such as those of an earlier system."""
+    archive.append_new(stamp_deliveries(feed.distinct()), ["load_date", "row_id"], rebalance=True)
 
 
 def retained_loads(archive: Table, today: date, keep_days: int = RETENTION_DAYS) -> DataFrame:
@@ -37,9 +42,28 @@ def restore(
     archive: Table, path: str, known_on: date, today: date, keep_days: int = RETENTION_DAYS
 ) -> KeyedTable:
     """Write to a new `path` the raw table that the retained loads give for a past day."""
-    restored = raw_table(archive.spark, path)
-    if restored.exists():
-        raise FileExistsError(f"{path} already holds a table")
     loads = retained_loads(archive, today, keep_days).where(f"load_date <= {literal(known_on)}")
-    restored.replace(loads.drop("load_date"))
-    return restored
+    return _new_raw_table(path, loads)
+
+
+def recover(backup: DataFrame, archive: Table, path: str) -> KeyedTable:
+    """Write to a new `path` the raw table that a backup and all archived loads give together.
+
+    It equals the lost table as long as no load since the backup has expired or was a full refresh.
+    """
+    return _new_raw_table(path, union_all(backup, archive.read()) if archive.exists() else backup)
+
+
+def differing_keys(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The keys that only one of two merged raw tables has, or whose source fields differ."""
+    fields = f"struct({', '.join(SOURCE_FIELDS)})"
+    left, right = one.selectExpr(KEY, f"{fields} AS a"), other.selectExpr(KEY, f"{fields} AS b")
+    return left.join(right, KEY, "full").where("NOT a <=> b").select(KEY)
+
+
+def _new_raw_table(path: str, versions: DataFrame) -> KeyedTable:
+    table = raw_table(versions.sparkSession, path)
+    if table.exists():
+        raise FileExistsError(f"{path} already holds a table")
+    table.replace(versions.drop("load_date"))
+    return table

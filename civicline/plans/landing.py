@@ -6,15 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from civicline.analytics.load_audits import load_summary
-from civicline.plans.load_log import INCREMENTAL, Scope
+from civicline.plans.load_log import INCREMENTAL, IncompleteExtractError, Scope
 from civicline.plans.warehouse import Warehouse
 from civicline.sources.api import Endpoint, fetch_pages
 
 
-class IncompleteExtractError(RuntimeError):
-    """Some page could not be fetched, so loading the rest would move the cursor past a gap."""
-
-
 def land_pages(
     warehouse: Warehouse, endpoint: Endpoint, started_at: datetime, scope: Scope = INCREMENTAL
 ) -> DataFrame:

@@ -25,6 +25,7 @@ _DETAILS = struct_of(
     rows_taken=LONG,
     rows_without_key=LONG,
     unreadable_pages=LONG,
+    gaps=LONG,
     load_date=DateType(),
     rows_skipped=LONG,
     table_rows=LONG,
@@ -60,7 +61,11 @@ INCREMENTAL = Scope()
 
 @dataclass(frozen=True)
 class Load:
-    """An entry of the log. The last three figures are kept only for catch-up loads."""
+    """An entry of the log. The last three figures are kept only for catch-up loads.
+
+    A load with `gaps`, offsets that no good page answered, is merged but ends as incomplete, and
+    only a completed load moves the cursor.
+    """
 
     load_mode: str
     started_at: datetime
@@ -72,6 +77,7 @@ class Load:
     rows_taken: int | None = None
     rows_without_key: int | None = None
     unreadable_pages: int | None = None
+    gaps: int | None = None
     load_date: date | None = None
     rows_skipped: int | None = None
     table_rows: int | None = None
@@ -86,11 +92,17 @@ class Load:
 
     def __str__(self) -> str:
         outcome = f"{self.load_mode} load {self.load_id} {self.status}"
+        if self.status == "incomplete":
+            return f"{outcome}: {self.rows_taken} rows taken, {self.gaps} offsets unanswered"
         if self.status != "completed":
             return outcome
         return f"{outcome}: {self.rows_taken} rows taken, read up to {self.cursor_value}"
 
 
+class IncompleteExtractError(RuntimeError):
+    """Some page could not be fetched, and the load must not go on without it."""
+
+
 class LoadLog:
     """The log gains about a row a day, so each change rewrites it as a single file."""
 

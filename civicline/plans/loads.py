@@ -1,9 +1,10 @@
 """Loads into the raw table, from landed JSON pages or from the typed change feed.
 
-Each load writes its side tables first, then the raw table, and its log entry last. All these
-writes can be repeated, so a load that stopped anywhere is simply run again.
+A load archives its batch, merges it and logs itself in one transaction, so one that stops anywhere
+leaves the archive, the table and the cursor as they were, and is simply run again.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import UTC, date, datetime, time
 
@@ -13,57 +14,80 @@ from civicline.city import HISTORY_START
 from civicline.functions.sql import exprs, figures, literal
 from civicline.operators.extract import lineage_columns, stamp_deliveries, updated_between
 from civicline.plans.archive import archive_rows
-from civicline.plans.load_log import INCREMENTAL, Load, Scope
+from civicline.plans.load_log import INCREMENTAL, IncompleteExtractError, Load, Scope
 from civicline.plans.warehouse import Warehouse
 from civicline.schema import KEY, SOURCE_FIELDS
+from civicline.scratch import scratch_folder
 from civicline.session import cached, run_together
 from civicline.sources import drift
-from civicline.sources.pages import page_entries, rejects
+from civicline.sources.pages import gaps, page_entries, rejects
 from civicline.sources.tables import Table
 
 
 def load_pages(
     warehouse: Warehouse, pages: DataFrame, started_at: datetime, scope: Scope = INCREMENTAL
 ) -> Load:
-    """Load landed pages: quarantine what is unusable, archive the batch and merge it."""
+    """Load landed pages: quarantine what is unusable, archive the batch and merge it.
+
+    If some offset was never answered, the rest is merged but the load is incomplete and the cursor
+    stays, so that the next load asks again. A full refresh is refused then, as it would drop rows.
+    """
     load = warehouse.load_log.plan(started_at, scope)
     with warehouse.load_log.attempt(load), cached(page_entries(pages)) as entries:
         records = stamp_records(entries, drift.undeclared_fields(entries))
         batch = updated_between(records, load.reads_after, scope.end)
-        load, faults, *_ = run_together(
+        load, faults, unanswered, _ = run_together(
             warehouse.spark,
-            lambda: _measured(load, batch),
+            lambda: _measured(load, updated_between(entries, load.reads_after, scope.end)),
             lambda: figures(entries, "count(fault) AS unreadable_pages"),
+            gaps(entries).count,
             lambda: quarantine(warehouse, entries),
-            lambda: archive_rows(warehouse.archive, batch),
         )
-        _store(warehouse, load, batch)
-        return warehouse.load_log.record(replace(load, **faults), "completed")
+        load = replace(load, **faults, gaps=unanswered)
+        if load.gaps and scope.full_refresh:
+            raise IncompleteExtractError(f"load {load.load_id} lacks {load.gaps} pages")
+        if load.gaps:
+            load = replace(load, cursor_value=load.cursor_before)
+        with warehouse.transaction() as pending:
+            store_batch(pending, batch, scope.full_refresh)
+            return pending.load_log.record(load, "incomplete" if load.gaps else "completed")
 
 
 def load_feed(
-    warehouse: Warehouse, feed: DataFrame, started_at: datetime, scope: Scope = INCREMENTAL
+    warehouse: Warehouse,
+    feed: DataFrame,
+    started_at: datetime,
+    scope: Scope = INCREMENTAL,
+    before_merge: Callable[[Warehouse, DataFrame], None] | None = None,
 ) -> Load:
-    """Load the typed change feed: set rows without a key aside and merge the rest."""
+    """Load the typed change feed: set rows without a key aside, archive the batch and merge it.
+
+    `before_merge` is given the batch, and what it writes is published together with the load.
+    """
     load = warehouse.load_log.plan(started_at, scope)
-    with warehouse.load_log.attempt(load):
-        batch = updated_between(feed, load.reads_after, scope.end)
-        load, _ = run_together(
+    route = "backfill" if load.load_mode == "backfill" else "feed"
+    deliveries = updated_between(feed, load.reads_after, scope.end)
+    batch = stamp_deliveries(deliveries, route=route)
+    with warehouse.load_log.attempt(load), warehouse.transaction() as pending:
+        if before_merge:
+            before_merge(pending, batch)
+        load, *_ = run_together(
             warehouse.spark,
-            lambda: _measured(load, _each_delivery_once(batch)),
-            lambda: _set_aside_keyless(warehouse, batch),
+            lambda: _measured(load, batch.select("landing_id", KEY, "updated_date").distinct()),
+            lambda: _set_aside_keyless(warehouse, deliveries),
+            lambda: store_batch(pending, batch, scope.full_refresh, has_copies=True),
         )
-        _store(warehouse, load, stamp_deliveries(batch))
-        return warehouse.load_log.record(load, "completed")
+        return pending.load_log.record(load, "completed")
 
 
 def merge_feed(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Merge every delivery, whatever its update time. The log and its cursor are not involved."""
-    run_together(
-        warehouse.spark,
-        lambda: _set_aside_keyless(warehouse, feed),
-        lambda: warehouse.raw.upsert(stamp_deliveries(feed).drop("load_date")),
-    )
+    """Archive and merge every delivery, whatever its update time. The cursor is not involved."""
+    with warehouse.transaction() as pending:
+        run_together(
+            warehouse.spark,
+            lambda: _set_aside_keyless(warehouse, feed),
+            lambda: store_batch(pending, stamp_deliveries(feed), has_copies=True),
+        )
 
 
 def catch_up(
@@ -72,28 +96,41 @@ def catch_up(
     """Run one load per date after `after` on which deliveries were received, in order.
 
     Each load begins at the cursor that the one before it saved. Dates that the log shows as
-    completed are passed over, so a restart goes on where the last run stopped.
+    completed are passed over, so a restart goes on where the last run stopped. The outstanding
+    deliveries are staged once, by date, so that a load reads neither the feed nor another's rows.
     """
     log = warehouse.load_log
-    received = feed.where(f"to_date(received_at) > {literal(after)}")
-    dates = (
-        received.groupBy(*exprs("to_date(received_at) AS load_date"))
-        .agg(*exprs("count(DISTINCT delivery_id) AS deliveries"))
-        .join(log.read().where("status = 'completed'"), "load_date", "left_anti")
-    )
-    outstanding, cursor, _ = run_together(
+    received = feed.where(f"received_at >= date_add({literal(after)}, 1)")
+    done = log.read().where("status = 'completed'").select("load_date")
+    outstanding = stamp_deliveries(received, route="catch_up").join(done, "load_date", "left_anti")
+    staging = Table(warehouse.spark, scratch_folder(warehouse.spark), partition_by="load_date")
+    cursor, *_ = run_together(
         warehouse.spark,
-        dates.collect,
         lambda: log.cursor(start),
+        lambda: staging.replace(outstanding.distinct().hint("rebalance", "load_date")),
         lambda: _set_aside_keyless(warehouse, received),
     )
-    completed = []
-    for load_date, deliveries in sorted(outstanding):
-        completed.append(_load_date(warehouse, feed, load_date, deliveries, cursor))
-        cursor = completed[-1].cursor_value
+    staged, completed = staging.read(), []
+    for load in _daily_loads(warehouse, staged, cursor):
+        day = staged.where(f"load_date = {literal(load.load_date)}")
+        with log.attempt(load), warehouse.transaction() as pending:
+            store_batch(pending, updated_between(day, load.cursor_before))
+            completed.append(pending.load_log.record(load, "completed"))
     return completed
 
 
+def store_batch(
+    warehouse: Warehouse, batch: DataFrame, full_refresh: bool = False, has_copies: bool = False
+) -> None:
+    """Archive stamped rows, losing versions too, and merge them into the raw table."""
+    write = warehouse.raw.replace if full_refresh else warehouse.raw.upsert
+    run_together(
+        warehouse.spark,
+        lambda: archive_rows(warehouse.archive, batch.distinct() if has_copies else batch),
+        lambda: write(batch.drop("load_date")),
+    )
+
+
 def append_pages(table: Table, pages: DataFrame) -> drift.Fields:
     """Append all records, unmerged, widening `table` by their undeclared fields; return those."""
     with cached(page_entries(pages)) as entries:
@@ -107,35 +144,48 @@ def quarantine(warehouse: Warehouse, entries: DataFrame) -> None:
     warehouse.rejects.append_new(rejects(entries), ["page_id"], rebalance=True)
 
 
-def stamp_records(entries: DataFrame, undeclared: drift.Fields) -> DataFrame:
+def stamp_records(entries: DataFrame, undeclared: drift.Fields, route: str = "pages") -> DataFrame:
     """The records among page entries as the raw table stores them, plus their `load_date`."""
-    return entries.where("record_no IS NOT NULL").selectExpr(
-        *lineage_columns("load_id", "page_id", "record_no"),
+    stamped = entries.where("record_no IS NOT NULL").selectExpr(
+        *lineage_columns("load_id", route, "page_id", "record_no"),
         *SOURCE_FIELDS,
-        *drift.undeclared_columns(undeclared),
         "to_date(fetched_at) AS load_date",
+        "undeclared",
     )
-
-
-def _load_date(
-    warehouse: Warehouse, feed: DataFrame, load_date: date, deliveries: int, cursor: datetime
-) -> Load:
-    midnight = datetime.combine(load_date, time(), UTC)
-    load = Load("incremental", midnight, cursor, load_date=load_date)
-    with warehouse.load_log.attempt(load):
-        batch = updated_between(feed, cursor).where(f"to_date(received_at) = {literal(load_date)}")
-        _store(warehouse, load, stamp_deliveries(batch))
-        load, table_rows = run_together(
-            warehouse.spark,
-            lambda: _measured(load, _each_delivery_once(batch)),
-            lambda: warehouse.raw.read().count(),
-        )
-        load = replace(load, rows_skipped=deliveries - load.rows_taken, table_rows=table_rows)
-        return warehouse.load_log.record(load, "completed")
-
-
-def _each_delivery_once(feed: DataFrame) -> DataFrame:
-    return feed.select("delivery_id", KEY, "updated_date").distinct()
+    return drift.widen(stamped, undeclared)
+
+
+def _daily_loads(warehouse: Warehouse, staged: DataFrame, cursor: datetime) -> list[Load]:
+    """The log entry of each staged date. The raw table is counted once, then only its new keys."""
+    newest = f"max(updated_date) FILTER (WHERE {KEY} IS NOT NULL) AS newest"
+    dates = staged.groupBy("load_date").agg(*exprs("count(*) AS deliveries", newest))
+    loads, deliveries = [], {}
+    for day in dates.toArrow().sort_by("load_date").to_pylist():
+        before, cursor = cursor, max(cursor, day["newest"] or cursor)
+        midnight = datetime.combine(day["load_date"], time(), UTC)
+        load = Load("incremental", midnight, before, cursor_value=cursor, load_date=midnight.date())
+        loads.append(load)
+        deliveries[load.load_date] = day["deliveries"]
+    if not loads:
+        return []
+
+    cursors = ", ".join(f"{literal(one.load_date)}, {literal(one.cursor_before)}" for one in loads)
+    taken = staged.where(f"{KEY} IS NOT NULL AND updated_date > map({cursors})[load_date]")
+    arrivals = taken.selectExpr(KEY, "load_date", "false AS is_stored")
+    if warehouse.raw.exists():
+        stored = warehouse.raw.read().where(f"{KEY} IS NOT NULL")
+        arrivals = arrivals.union(stored.selectExpr(KEY, "NULL", "true"))
+    first_dates = arrivals.groupBy(KEY).agg(*exprs("IF(any(is_stored), NULL, min(load_date)) AS day"))
+    counts = taken.groupBy("load_date").count(), first_dates.groupBy("day").count()
+    rows_taken, new_keys = map(dict, run_together(warehouse.spark, *(n.collect for n in counts)))
+
+    table_rows = new_keys.get(None, 0)
+    for number, load in enumerate(loads):
+        table_rows += new_keys.get(load.load_date, 0)
+        rows = rows_taken.get(load.load_date, 0)
+        skipped = deliveries[load.load_date] - rows
+        loads[number] = replace(load, rows_taken=rows, rows_skipped=skipped, table_rows=table_rows)
+    return loads
 
 
 def _measured(load: Load, batch: DataFrame) -> Load:
@@ -152,8 +202,3 @@ def _measured(load: Load, batch: DataFrame) -> Load:
 
 def _set_aside_keyless(warehouse: Warehouse, feed: DataFrame) -> None:
     warehouse.keyless.append_new(feed.where(f"{KEY} IS NULL").distinct(), ["delivery_id"])
-
-
-def _store(warehouse: Warehouse, load: Load, batch: DataFrame) -> None:
-    write = warehouse.raw.replace if load.load_mode == "full" else warehouse.raw.upsert
-    write(batch.drop("load_date"))

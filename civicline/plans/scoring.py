@@ -18,7 +18,7 @@ class NotTrainedError(LookupError):
 
 def train_models(warehouse: Warehouse, as_of: datetime) -> None:
     """Fit the models of hours to close and of missed due dates, and replace the saved pair."""
-    staged = created_since(stage_requests(warehouse.raw.read(repeatedly=True)))
+    staged = created_since(stage_requests(warehouse.raw.read()))
     due = intake.with_missed_deadline(staged.where(f"due_at < {literal(as_of)}"))
 
     folder = Folder(warehouse.spark, warehouse.models_folder)

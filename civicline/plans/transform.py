@@ -7,14 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from civicline.city import HISTORY_START
-from civicline.functions.sql import literal, one_of, union_all
-from civicline.operators.extract import stamp_deliveries, updated_between
-from civicline.operators.marts import all_marts, complaints_daily, daily_groups
+from civicline.functions.sql import exprs, literal, one_of, union_all
+from civicline.operators.marts import DAILY_GROUP, all_marts, daily_groups, sum_daily_groups
+from civicline.operators.merge import latest_per_key
 from civicline.operators.staging import stage_requests
 from civicline.plans.load_log import Scope
 from civicline.plans.loads import load_feed
 from civicline.plans.warehouse import MARTS, Warehouse
-from civicline.session import run_together, shuffle_partitions
+from civicline.schema import KEY, RAW_PRECEDENCE
+from civicline.session import cached, run_together, shuffle_partitions
 from civicline.sources.tables import Table
 
 # Within a date, rows are sorted by these, so that filters on them can skip row groups.
@@ -34,9 +35,11 @@ def build_marts(
     run_together(warehouse.spark, *writes)
 
 
-def store_mart(table: Table, rows: DataFrame, cluster_by: Sequence[str] = CLUSTER_BY) -> None:
+def store_mart(
+    table: Table, rows: DataFrame, cluster_by: Sequence[str] = CLUSTER_BY, tag: str | None = None
+) -> None:
     """Replace a mart. A dated one gets one file per date, sorted by `cluster_by`."""
-    table.replace(_laid_out(table, rows, cluster_by) if table.partition_by else rows)
+    table.replace(_laid_out(table, rows, cluster_by) if table.partition_by else rows, tag)
 
 
 def stored_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -65,22 +68,38 @@ def mart_coverage(marts: dict[str, DataFrame]) -> DataFrame:
 def load_and_refresh_daily(
     warehouse: Warehouse, feed: DataFrame, started_at: datetime, start: datetime = HISTORY_START
 ) -> list[date]:
-    """Run an incremental load, rewriting only the dates of the daily mart that it touches.
+    """Run an incremental load, rewriting only the dates of the daily mart that it changes.
+
+    Those are the dates on which a request's winning version leaves or enters a group; they are
+    returned. The mart is published together with the load, so a stopped run can be repeated.
+    """
+    rewritten = []
+
+    def refresh(pending: Warehouse, batch: DataFrame) -> None:
+        with cached(pending.raw.lookup(batch)) as old:
+            new = latest_per_key(union_all(old, batch), [KEY], RAW_PRECEDENCE)
+            mart = pending.mart("complaints_daily")
+            rewritten.extend(move_requests(mart, stage_requests(old), stage_requests(new), start))
+
+    load_feed(warehouse, feed, started_at, Scope(start), before_merge=refresh)
+    return rewritten
+
+
+def move_requests(
+    mart: Table, old: DataFrame, new: DataFrame, start: datetime, tag: str | None = None
+) -> list[date]:
+    """Take `old` versions out of the stored daily mart and count `new` ones instead.
 
-    Those are the dates on which a request of the batch was stored or arrives; they are returned.
-    The mart is rewritten before the batch is merged, because afterwards the raw table no longer
-    shows which date a corrected request has left. Dates are recounted rather than adjusted, so
-    repeating a stopped run counts nothing twice.
+    Only the dates on which a count changes are read and rewritten; they are returned.
     """
-    raw, mart = warehouse.raw, warehouse.mart("complaints_daily")
-    batch = stamp_deliveries(updated_between(feed, warehouse.load_log.cursor(start)))
-    versions = union_all(raw.lookup(batch), batch)
-    touched = daily_groups(stage_requests(versions), start).select("complaint_date").distinct()
-    dates = sorted(row.complaint_date for row in touched.collect())
-    if dates:
-        merged = stage_requests(raw.preview(batch)).where(one_of("to_date(created_at)", dates))
-        mart.replace_dates(_laid_out(mart, complaints_daily(merged, start)), dates)
-    load_feed(warehouse, feed, started_at, Scope(start))
+    moves = union_all(daily_groups(old, start, sign=-1), daily_groups(new, start))
+    net = moves.groupBy(*DAILY_GROUP).agg(*exprs("sum(total_requests) AS total_requests"))
+    with cached(net.where("total_requests != 0")) as changes:
+        dates = sorted(day for (day,) in changes.select("complaint_date").distinct().collect())
+        if dates:
+            stored = mart.read().where(one_of("complaint_date", dates))
+            totals = sum_daily_groups(union_all(changes, stored))
+            mart.replace_dates(_laid_out(mart, totals), dates, tag)
     return dates
 
 

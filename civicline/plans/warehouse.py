@@ -1,5 +1,8 @@
 """Where the jobs keep their tables."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -15,17 +18,28 @@ MARTS = ("complaints_daily", "resolution_time", "open_requests", "daily_health")
 _DATED_MARTS = ("complaints_daily", "resolution_time")
 
 
-def raw_table(spark: SparkSession, path: str) -> KeyedTable:
+def raw_table(spark: SparkSession, path: str, seal: str | None = None) -> KeyedTable:
     """A table of the latest version of each request."""
-    return KeyedTable(spark, path, [KEY], RAW_PRECEDENCE)
+    return KeyedTable(spark, path, [KEY], RAW_PRECEDENCE, seal=seal)
 
 
 class Warehouse:
     """All stored tables, under one root folder that every executor can reach."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, seal: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._seal = seal
+
+    @contextmanager
+    def transaction(self) -> Iterator["Warehouse"]:
+        """A view of the warehouse whose writes others see all at once, when the block has ended.
+
+        If the block raises or the process dies, they never see any of them.
+        """
+        seal = f"_seals/{uuid.uuid4().hex}"
+        yield Warehouse(self.spark, self.root, seal)
+        Folder(self.spark, self.root).touch(seal)
 
     def adopt(
         self,
@@ -49,7 +63,7 @@ class Warehouse:
     @cached_property
     def raw(self) -> KeyedTable:
         """The latest version of each request, uncleaned."""
-        return raw_table(self.spark, f"{self.root}/raw/requests")
+        return raw_table(self.spark, f"{self.root}/raw/requests", self._seal_for("raw/requests"))
 
     @cached_property
     def load_log(self) -> LoadLog:
@@ -124,4 +138,8 @@ class Warehouse:
         return [path for owner in owners for path in owner.superseded()]
 
     def _table(self, name: str, partition_by: str | None = None) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", partition_by)
+        return Table(self.spark, f"{self.root}/{name}", partition_by, self._seal_for(name))
+
+    def _seal_for(self, name: str) -> str | None:
+        """Relative to the table's folder, so that a warehouse can be moved or copied."""
+        return self._seal and "../" * (name.count("/") + 1) + self._seal

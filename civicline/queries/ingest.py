@@ -4,14 +4,16 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civicline.functions.sql import literal
 from civicline.operators import extract
 from civicline.plans import archive, loads
 from civicline.plans.load_log import Scope
 from civicline.queries.dataset import FEED_AS_OF, STORED_AS_OF, Dataset, source_columns
-from civicline.schema import SOURCE_FIELDS
+from civicline.schema import ROUTES, SOURCE_FIELDS
 from civicline.scratch import scratch_folder
 from civicline.sources import drift, pages
 from civicline.sources.tables import Table
+from civicline.streaming.ingest import ingest_pages
 
 # The week of updates that the stored raw table largely lacks.
 OUTAGE_START = datetime(2025, 3, 8, tzinfo=UTC)
@@ -130,6 +132,21 @@ def archive_restore(spark: SparkSession, folder: str) -> DataFrame:
     return source_columns(restored.read())
 
 
+def recovery_drill(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill, catch up and stream, then recover the raw table from its backup and the archive."""
+    data = Dataset(spark, folder)
+    warehouse, feed = data.warehouse("requests", "load_log"), data.read("request_feed")
+    loads.load_feed(warehouse, feed, FEED_AS_OF, Scope(start=OUTAGE_START, end=OUTAGE_END))
+    loads.catch_up(warehouse, feed, after=STORED_AS_OF.date())
+    live = ingest_pages(data.stream("feed_pages"), warehouse)
+
+    table = archive.recover(data.read("requests"), warehouse.archive, scratch_folder(spark)).read()
+    if differing := archive.differing_keys(table, live).count():
+        raise archive.RecoveryError(f"{differing} recovered requests differ from the live table")
+    route = f"array({', '.join(map(literal, ROUTES))})[coalesce(route_no, 0)] AS route"
+    return table.selectExpr(*SOURCE_FIELDS, "load_id", route)
+
+
 def _archived_feed(spark: SparkSession, folder: str) -> Table:
     data = Dataset(spark, folder)
     table = data.warehouse().archive

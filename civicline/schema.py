@@ -49,13 +49,17 @@ SOURCE_FIELDS: dict[str, DataType] = {
     "updated_date": TIME,
 }
 
-# What a load adds to each row. `landing_id` is the delivery or page that brought the row and
-# `record_no` its position there.
-LINEAGE = ("row_id", "load_id", "landing_id", "record_no")
+# The ways by which a row gets into the raw table. Of versions with one update time, the one that
+# came by the later route wins, since the ids of deliveries and pages cannot be compared.
+ROUTES = ("backup", "backfill", "feed", "catch_up", "pages", "stream")
+
+# What a load adds to each row. `route_no` is a place in `ROUTES`, `landing_id` the delivery or
+# page that brought the row and `record_no` its position there.
+LINEAGE = ("row_id", "load_id", "route_no", "landing_id", "record_no")
 
 # Of two versions of a request, the one that is greater in these columns wins; null is least.
-# Rows of an adopted table have no `landing_id`, so they lose ties to rows loaded later.
-RAW_PRECEDENCE = ("updated_date", "landing_id", "record_no", "row_id")
+# Rows of an adopted table have no `route_no`, so they lose ties to rows loaded later.
+RAW_PRECEDENCE = ("updated_date", "route_no", "landing_id", "record_no", "row_id")
 FEED_PRECEDENCE = ("updated_date", "delivery_id")
 
 

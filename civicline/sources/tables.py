@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civicline.files import Folder
-from civicline.functions.sql import figures, literal, union_all
-from civicline.operators.merge import latest_per_key, split_upsert
-from civicline.scratch import materialize
-from civicline.session import shuffle_partitions
+from civicline.functions.sql import figures, literal, one_of, union_all
+from civicline.operators.merge import latest_per_key
+from civicline.session import cached, shuffle_partitions
 
 # Parquet pages carry checksums of their own. Without Hadoop's side files, a table with hundreds of
 # dates is written to a local disk in half the time. Other file systems are not affected.
@@ -28,6 +27,9 @@ _NO_CHECKSUM_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
+# Parquet skips whole pages by their key range, so small ones keep a lookup small.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+
 
 class TableNotFoundError(LookupError):
     """Nothing has been written to the table yet."""
@@ -37,7 +39,7 @@ class TableNotFoundError(LookupError):
 class _Commit:
     """A table's state. `parts` maps each folder, oldest first, to the tag it was written under."""
 
-    version: int = 0
+    next_version: int = 1
     schema: StructType = field(default_factory=StructType)
     parts: dict[str, str | None] = field(default_factory=dict)
     adopted: str | None = None
@@ -45,14 +47,14 @@ class _Commit:
 
 
 class _StoredTable:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, seal: str | None = None):
         self.spark = spark
-        self._folder = Folder(spark, path)
+        self._folder = Folder(spark, path, seal)
         self.path = self._folder.path
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return self._current().version > 0
+        return self._folder.last_commit() is not None
 
     def has(self, tag: str) -> bool:
         """Whether the write with this tag is part of the table; it lets a replay be skipped."""
@@ -68,19 +70,20 @@ class _StoredTable:
         return self._folder.superseded()
 
     def _current(self) -> _Commit:
-        stored = self._folder.last_commit()
+        next_version, stored = self._folder.next_version(), self._folder.last_commit()
         if stored is None:
-            return _Commit()
-        return _Commit(**{**stored, "schema": StructType.fromJson(stored["schema"])})
+            return _Commit(next_version)
+        schema, layout = StructType.fromJson(stored["schema"]), map(stored.get, ("adopted", "buckets"))
+        return _Commit(next_version, schema, stored["parts"], *layout)
 
     def _required(self) -> _Commit:
         current = self._current()
-        if not current.version:
+        if not current.schema:
             raise TableNotFoundError(f"no table at {self.path}")
         return current
 
     def _commit(self, base: _Commit, schema: StructType, parts: dict, **layout: object) -> None:
-        self._folder.commit(base.version + 1, schema=schema.jsonValue(), parts=parts, **layout)
+        self._folder.commit(base.next_version, schema=schema.jsonValue(), parts=parts, **layout)
 
     def _scan(
         self, schema: StructType, parts: Iterable[str], adopted: str | None = None, **options: str
@@ -95,8 +98,10 @@ class Table(_StoredTable):
     Rows are written as they are distributed: the caller decides on shuffling and sorting.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: str | None = None, seal: str | None = None
+    ):
+        super().__init__(spark, path, seal)
         self.partition_by = partition_by
 
     def read(self, tag: str | None = None) -> DataFrame:
@@ -143,7 +148,7 @@ class Table(_StoredTable):
             rows = rows.hint("rebalance", *([self.partition_by] if self.partition_by else []))
         self.append(rows)
 
-    def replace_dates(self, rows: DataFrame, dates: Iterable[date]) -> None:
+    def replace_dates(self, rows: DataFrame, dates: Iterable[date], tag: str | None = None) -> None:
         """Make `rows` the content of `dates`, all at once; other dates keep their files.
 
         A listed date without rows disappears. `rows` must hold no other dates.
@@ -151,7 +156,7 @@ class Table(_StoredTable):
         current = self._required()
         replaced = set(dates)
         parts = self._parts_without(current, lambda day: day in replaced)
-        parts[self._write(current, rows)] = None
+        parts[self._write(current, rows)] = tag
         self._commit(current, current.schema, parts)
 
     def forget_dates_until(self, last: date) -> None:
@@ -170,7 +175,7 @@ class Table(_StoredTable):
         }
 
     def _write(self, current: _Commit, rows: DataFrame) -> str:
-        part = self._folder.new_part(current.version + 1)
+        part = self._folder.new_part(current.next_version)
         writer = rows.write.options(**_NO_CHECKSUM_FILES)
         writer.parquet(f"{self.path}/{part}", partitionBy=self.partition_by)
         return part
@@ -179,18 +184,18 @@ class Table(_StoredTable):
 class KeyedTable(_StoredTable):
     """A table with one row per non-null key: the one that is greatest in `precedence`.
 
-    It is a snapshot, bucketed by key, plus the changes written since. An upsert writes only its
-    own rows, and readers lay them over the snapshot with a join that needs no shuffle of the
-    snapshot. Changes are folded into a new snapshot once they are many or large. A table that
-    is looked up by only some of its key columns names those in `bucket_by`.
+    It is a snapshot, bucketed and sorted by key, plus the rows that have beaten it since. An upsert
+    writes only its own winners, so a read is one anti-join, which does not shuffle the snapshot,
+    and a union. The snapshot is rewritten only when the changes reach a share of its size.
 
-    The winner of a key does not depend on the order of upserts, and repeating one is harmless.
-    A winner whose `tombstone` column is true deletes its key. Deletions are forgotten when they
-    are folded in, so a table with tombstones must get its upserts in order of precedence.
+    The winner of a key does not depend on the order of upserts, and repeating one is harmless. If
+    they come `in_order` of precedence anyway, they are not compared with the snapshot at all.
     """
 
     MAX_PENDING_WRITES = 8
     MAX_PENDING_SHARE = 0.25
+    # Up to this many keys are looked up by a filter, which opens only their buckets and pages.
+    MAX_FILTER_KEYS = 1000
 
     def __init__(
         self,
@@ -198,51 +203,40 @@ class KeyedTable(_StoredTable):
         path: str,
         key: Sequence[str],
         precedence: Sequence[str],
-        tombstone: str | None = None,
         bucket_by: Sequence[str] | None = None,
+        in_order: bool = False,
+        seal: str | None = None,
     ):
-        super().__init__(spark, path)
+        super().__init__(spark, path, seal)
         self.key = list(key)
         self.precedence = list(precedence)
-        self.tombstone = tombstone
         self.bucket_by = list(bucket_by or key)
+        self.in_order = in_order
 
-    def read(self, repeatedly: bool = False) -> DataFrame:
-        """The current rows. Adopted files are returned as they are until the first upsert.
-
-        For a frame that is going to be scanned `repeatedly`, changed keys are settled only once.
-        """
-        current = self._required()
-        if current.adopted:
-            return self._scan(current.schema, [], current.adopted)
-        if len(current.parts) == 1:
-            return self._snapshot(current)
-        untouched, changed = self._overlay(current)
-        return union_all(untouched, materialize(changed) if repeatedly else changed)
+    def read(self) -> DataFrame:
+        """The current rows. Adopted files are returned as they are until the first upsert."""
+        return self._rows(self._required())
 
     def lookup(self, rows: DataFrame) -> DataFrame:
-        """The current rows that match any of `rows` in the key, or in `bucket_by` if given."""
-        current = self._required()
-        if current.adopted:
-            layers, keys = [self.read()], materialize(rows.select(*self.bucket_by).distinct())
-        else:
-            layers = [self._snapshot(current), self._pending(current)]
-            keys = self._aligned(current, rows)
-        return self._winners(*(layer.join(keys, self.bucket_by, "left_semi") for layer in layers))
-
-    def preview(self, changes: DataFrame) -> DataFrame:
-        """The rows that the table would have after an upsert of `changes`."""
+        """The current rows that match any of `rows` in the first key column."""
         current = self._required()
+        matching = self._matcher(current, rows)
         if current.adopted:
-            return self._winners(self.read(), changes)
-        return union_all(*self._overlay(current, changes))
+            return self._winners(matching(self._rows(current)))
+        layers = (self._snapshot(current), self._pending(current))
+        return self._winners(union_all(*map(matching, layers)))
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make the winners among `rows` the whole content."""
         # With as many buckets as shuffle partitions, one shuffle both ranks and buckets the rows.
-        buckets = shuffle_partitions(self.spark)
+        current, buckets = self._current(), shuffle_partitions(self.spark)
         winners = self._winners(rows).repartition(buckets, *self.bucket_by)
-        self._write_snapshot(self._current(), winners, buckets, tag)
+        part = self._folder.new_part(current.next_version)
+        with self._catalog_entry() as name:
+            writer = winners.write.format("parquet").options(**_SMALL_PAGES)
+            writer = writer.bucketBy(buckets, *self.bucket_by).sortBy(*self.key)
+            writer.saveAsTable(name, path=f"{self.path}/{part}")
+        self._commit(current, winners.schema, {part: tag}, buckets=buckets)
 
     def upsert(self, changes: DataFrame, tag: str | None = None) -> None:
         """Merge `changes` in. Rows without a key are ignored and new columns widen the table."""
@@ -250,62 +244,76 @@ class KeyedTable(_StoredTable):
         if not current.buckets:
             self.replace(union_all(self.read(), changes) if current.adopted else changes, tag)
             return
-        part = self._folder.new_part(current.version + 1)
-        latest_per_key(changes, self.key, self.precedence).write.parquet(f"{self.path}/{part}")
-        schema = _widened(current.schema, changes.schema)
-        extended = replace(current, schema=schema, parts={**current.parts, part: tag})
-
-        snapshot_size, *pending_sizes = map(self._folder.size_of, extended.parts)
-        if (
-            len(pending_sizes) >= self.MAX_PENDING_WRITES
-            or sum(pending_sizes) > self.MAX_PENDING_SHARE * snapshot_size
-        ):
-            self._fold(extended)
-        else:
-            self._commit(current, schema, extended.parts, buckets=current.buckets)
+        current = replace(current, schema=_widened(current.schema, changes.schema))
+        parts = {**current.parts, self._write_winners(current, changes): tag}
+        snapshot_size, *sizes = map(self._folder.size_of, parts)
+        if sum(sizes) > self.MAX_PENDING_SHARE * snapshot_size:
+            self.replace(self._rows(replace(current, parts=parts)), tag)
+            return
+        if len(sizes) >= self.MAX_PENDING_WRITES:
+            # A write that is larger than all later ones together is left as it is.
+            while len(sizes) > 2 and sizes[0] > sum(sizes[1:]):
+                del sizes[0]
+            kept, small = list(parts.items())[: -len(sizes)], list(parts)[-len(sizes) :]
+            merged = self._winners(self._scan(current.schema, small))
+            parts = {**dict(kept), self._write_pending(current, merged): tag}
+        self._commit(current, current.schema, parts, buckets=current.buckets)
 
     def compact(self) -> None:
         """Fold pending changes, or adopted files, into a new snapshot now."""
-        self._fold(self._required())
+        self.replace(self.read())
 
-    def _fold(self, current: _Commit) -> None:
-        """A table with fewer buckets than the session has shuffle partitions is bucketed anew."""
-        last_tag = next(reversed(current.parts.values()), None)
+    def _rows(self, current: _Commit) -> DataFrame:
         if current.adopted:
-            self.replace(self.read())
-        elif len(current.parts) > 1:
-            untouched, changed = self._overlay(current)
-            if current.buckets < shuffle_partitions(self.spark):
-                self.replace(union_all(untouched, changed), last_tag)
-            else:
-                # Untouched rows go from their old bucket straight to the new one.
-                rows = union_all(untouched, changed.repartition(current.buckets, *self.bucket_by))
-                self._write_snapshot(current, rows, current.buckets, last_tag)
-
-    def _winners(self, *layers: DataFrame) -> DataFrame:
-        rows = union_all(*layers)
+            return self._scan(current.schema, [], current.adopted)
+        snapshot = self._snapshot(current)
+        if len(current.parts) == 1:
+            return snapshot
+        pending = self._pending(current)
+        changed = self._winners(pending) if len(current.parts) > 2 else pending
+        keys = self._aligned(current, pending.select(*self.key), self.bucket_by)
+        untouched = snapshot.join(keys, [snapshot[name] == keys[name] for name in self.key], "anti")
+        return untouched.union(changed)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
         # Adopted files may lack some of the columns that break ties.
         precedence = [name for name in self.precedence if name in rows.columns]
-        return self._alive(latest_per_key(rows, self.key, precedence))
+        return latest_per_key(rows, self.key, precedence)
+
+    def _write_winners(self, current: _Commit, changes: DataFrame) -> str:
+        """Write the changes that beat the snapshot, of which only key and precedence are read."""
+        if self.in_order:
+            return self._write_pending(current, self._winners(changes))
+        rank = f"struct({', '.join(name for name in self.precedence if name in changes.columns)})"
+        with cached(self._winners(changes)) as offered:
+            rivals = self._matcher(current, offered)(self._snapshot(current))
+            ranked = offered.join(rivals.selectExpr(*self.key, f"{rank} AS _rival"), self.key, "left")
+            winners = ranked.where(f"_rival IS NULL OR {rank} > _rival").drop("_rival")
+            return self._write_pending(current, winners.hint("rebalance"))
+
+    def _write_pending(self, current: _Commit, rows: DataFrame) -> str:
+        part = self._folder.new_part(current.next_version)
+        writer = rows.sortWithinPartitions(*self.key).write.options(**_SMALL_PAGES)
+        writer.parquet(f"{self.path}/{part}")
+        return part
 
-    def _overlay(self, current: _Commit, *changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-        batch = union_all(self._pending(current), *changes)
-        untouched, changed = split_upsert(
-            self._snapshot(current), batch, self._aligned(current, batch), self.key, self.precedence
-        )
-        return untouched, self._alive(changed)
+    def _matcher(self, current: _Commit, rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        """A function that keeps those stored rows whose first key column has a value of `rows`."""
+        column = self.key[0]
+        keys = rows.select(column).dropna().distinct()
+        few = [value for (value,) in keys.take(self.MAX_FILTER_KEYS + 1)]
+        if len(few) <= self.MAX_FILTER_KEYS:
+            return lambda stored: stored.where(one_of(column, few) if few else "false")
+        keys = self._aligned(current, keys, [column]) if current.buckets else keys
+        return lambda stored: stored.join(keys, column, "left_semi")
 
-    def _aligned(self, current: _Commit, rows: DataFrame) -> DataFrame:
-        """The bucket keys of `rows`, spread like the snapshot.
+    def _aligned(self, current: _Commit, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """`keys`, spread like the snapshot.
 
         In a join with them the snapshot is neither shuffled nor sorted, whatever the session's
         settings: each bucket streams past a hash table of its own share of the keys.
         """
-        keys = rows.select(*self.bucket_by).distinct()
-        return keys.repartition(current.buckets, *self.bucket_by).hint("shuffle_hash")
-
-    def _alive(self, rows: DataFrame) -> DataFrame:
-        return rows.where(f"NOT {self.tombstone}") if self.tombstone else rows
+        return keys.repartition(current.buckets, *columns).hint("shuffle_hash")
 
     def _pending(self, current: _Commit) -> DataFrame:
         _, *pending = current.parts
@@ -321,15 +329,6 @@ class KeyedTable(_StoredTable):
             )
             return self.spark.table(name)
 
-    def _write_snapshot(
-        self, base: _Commit, rows: DataFrame, buckets: int, tag: str | None
-    ) -> None:
-        part = self._folder.new_part(base.version + 1)
-        with self._catalog_entry() as name:
-            writer = rows.write.format("parquet").bucketBy(buckets, *self.bucket_by)
-            writer.saveAsTable(name, path=f"{self.path}/{part}")
-        self._commit(base, rows.schema, {part: tag}, buckets=buckets)
-
     @contextmanager
     def _catalog_entry(self) -> Iterator[str]:
         """A short-lived external table's name: Spark knows buckets only through its catalog."""
@@ -341,4 +340,5 @@ class KeyedTable(_StoredTable):
 
 
 def _widened(schema: StructType, other: StructType) -> StructType:
-    return StructType([*schema, *(column for column in other if column.name not in schema.names)])
+    known = set(schema.names)
+    return StructType([*schema, *(column for column in other if column.name not in known)])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from civicline.operators.checks import AcceptedValues, NotNull, broken_checks
-from civicline.plans.loads import quarantine, stamp_records
+from civicline.plans.loads import quarantine, stamp_records, store_batch
 from civicline.plans.suite import RAW_BOROUGHS
 from civicline.plans.warehouse import Warehouse
 from civicline.schema import DOUBLE, KEY, SOURCE_FIELDS, TIME
@@ -33,22 +33,21 @@ DELIVERY_CHECKS = {
 
 
 def ingest_pages(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Merge a stream of landed pages into the raw table, and return that table.
+    """Archive a stream of landed pages and merge it into the raw table; return that table.
 
     No cursor applies. A replayed batch changes nothing, because the same version always wins.
     """
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        with cached(page_entries(batch)) as entries:
-            records = stamp_records(entries, undeclared_fields(entries)).drop("load_date")
+        with cached(page_entries(batch)) as entries, warehouse.transaction() as pending:
+            records = stamp_records(entries, undeclared_fields(entries), route="stream")
             run_together(
                 warehouse.spark,
                 lambda: quarantine(warehouse, entries),
-                lambda: warehouse.raw.upsert(records),
+                lambda: store_batch(pending, records),
             )
 
-    for_each_batch(pages, warehouse.stream_folder("ingest"), merge)
-    return warehouse.raw.read()
+    return for_each_batch(pages, warehouse.stream_folder("ingest"), merge, warehouse.raw)
 
 
 def distinct_versions(feed: DataFrame, folder: str) -> DataFrame:
@@ -105,8 +104,7 @@ def load_quality(feed: DataFrame, folder: str) -> DataFrame:
             )
             add_to_totals(counts, tallies, ["load_id"], batch_id)
 
-    for_each_batch(first_sightings(verdicts), folder, record)
-    return counts.read()
+    return for_each_batch(first_sightings(verdicts), folder, record, counts)
 
 
 def failing_deliveries(spark: SparkSession, folder: str) -> Table:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from civicline.functions.sql import exprs, union_all
+from civicline.functions.sql import exprs, small_frame, union_all
 from civicline.sources.tables import KeyedTable, Table
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -30,12 +30,18 @@ def run_available(writer: DataStreamWriter, folder: str) -> None:
     writer.start().awaitTermination()
 
 
-def for_each_batch(stream: DataFrame, folder: str, handle: BatchHandler) -> None:
+def for_each_batch(
+    stream: DataFrame, folder: str, handle: BatchHandler, output: "Table | KeyedTable | LiveTable"
+) -> DataFrame:
     """Like `run_available`, passing on each batch's new or changed rows with the batch's number.
 
-    After a stop the last batch may be passed again, with the same rows and number.
+    After a stop the last batch may be passed again, with the same rows and number. The `output`
+    that `handle` keeps is returned; until something lands, an empty batch -1 gives it its columns.
     """
     run_available(stream.writeStream.outputMode("update").foreachBatch(handle), folder)
+    if not output.exists():
+        handle(small_frame(stream.sparkSession, [], stream.schema), -1)
+    return output.read()
 
 
 def batch_tag(batch_id: int) -> str:
@@ -80,13 +86,13 @@ def add_to_totals(table: Table, rows: DataFrame, key: Sequence[str], batch_id: i
 class LiveTable:
     """A stream's keyed output, in which each batch inserts, updates and deletes rows.
 
-    It is bucketed by the first key column, so a lookup by that column does not shuffle it.
+    It is bucketed by the first key column, so a lookup by that column does not shuffle it. A table
+    in which one value of that column may hold most rows is `spread` by its whole key instead.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
-        self._table = KeyedTable(
-            spark, path, key, ["_batch_id"], tombstone="_deleted", bucket_by=key[:1]
-        )
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], spread: bool = False):
+        bucket_by = key if spread else key[:1]
+        self._table = KeyedTable(spark, path, key, ["_batch_id"], bucket_by, in_order=True)
 
     def exists(self) -> bool:
         """Whether any batch has been applied."""
@@ -103,8 +109,8 @@ class LiveTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._table.read().drop("_batch_id", "_deleted")
+        return self._table.read().where("NOT _deleted").drop("_batch_id", "_deleted")
 
     def lookup(self, rows: DataFrame) -> DataFrame:
         """The current rows that match any of `rows` in the first key column."""
-        return self._table.lookup(rows).drop("_batch_id", "_deleted")
+        return self._table.lookup(rows).where("NOT _deleted").drop("_batch_id", "_deleted")

@@ -9,7 +9,7 @@ from civicline.functions.text import label
 from civicline.functions.times import hours_between, micros, micros_between, time_slot
 from civicline.operators.staging import stage_versions
 from civicline.schema import KEY
-from civicline.scratch import materialize
+from civicline.scratch import workspace
 from civicline.session import cached
 from civicline.sources.tables import Table
 from civicline.streaming.runner import (
@@ -44,8 +44,7 @@ def update_volume(
         )
         add_to_totals(counts, tallies, ["window_start", "window_end", "agency"], batch_id)
 
-    for_each_batch(first_sightings(deliveries), folder, count)
-    return counts.read()
+    return for_each_batch(first_sightings(deliveries), folder, count, counts)
 
 
 def lot_bursts(
@@ -67,8 +66,8 @@ def lot_bursts(
             changes = _join_spans(union_all(fresh, *stored), gap)
             bursts.apply(changes, batch_id, delete_if="reports = 0")
 
-    for_each_batch(first_sightings(reports), folder, extend)
-    return bursts.read().where(f"reports >= {min_reports}")
+    runs = for_each_batch(first_sightings(reports), folder, extend, bursts)
+    return runs.where(f"reports >= {min_reports}")
 
 
 def reopen_alerts(feed: DataFrame, folder: str) -> DataFrame:
@@ -76,10 +75,10 @@ def reopen_alerts(feed: DataFrame, folder: str) -> DataFrame:
 
     Each request's first closing and last opening tell whether it was reopened. When that happened
     depends on all its openings, as a late closing version can turn any of them into the first
-    reopening. So they are kept in a table, which is searched only for the few reopened requests.
+    reopening. So they are kept in a table, in which only the reopened requests are looked up.
     """
     spark = feed.sparkSession
-    openings = Table(spark, f"{folder}/openings")
+    openings = LiveTable(spark, f"{folder}/openings", [KEY, "opened_at"], spread=True)
     summaries = LiveTable(spark, f"{folder}/summaries", [KEY])
     alerts = LiveTable(spark, f"{folder}/alerts", [KEY])
     events = (
@@ -93,16 +92,16 @@ def reopen_alerts(feed: DataFrame, folder: str) -> DataFrame:
     )
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        openings.append(batch.select(KEY, "opened_at").dropna().distinct(), batch_tag(batch_id))
+        openings.apply(batch.select(KEY, "opened_at").dropna().distinct(), batch_id)
         known = [summaries.lookup(batch)] if summaries.exists() else []
         extremes = exprs("min(closed_at) AS closed_at", "max(opened_at) AS opened_at")
-        with cached(union_all(batch, *known).groupBy(KEY).agg(*extremes)) as revised:
+        with workspace(spark) as store:
+            revised = store(union_all(batch, *known).groupBy(KEY).agg(*extremes))
             summaries.apply(revised, batch_id)
-            reopened = materialize(revised.where("opened_at > closed_at").drop("opened_at"))
-        alerts.apply(_first_reopenings(openings.read(), reopened), batch_id)
+            reopened = revised.where("opened_at > closed_at").drop("opened_at")
+            alerts.apply(_first_reopenings(openings.lookup(reopened), reopened), batch_id)
 
-    for_each_batch(events, folder, revise)
-    return alerts.read()
+    return for_each_batch(events, folder, revise, alerts)
 
 
 def _first_reopenings(openings: DataFrame, closings: DataFrame) -> DataFrame:

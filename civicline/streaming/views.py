@@ -10,10 +10,11 @@ from civicline.functions.times import hours_between
 from civicline.operators.marts import DAILY_GROUP, daily_groups, sum_daily_groups
 from civicline.operators.merge import latest_per_key
 from civicline.operators.staging import stage_versions
+from civicline.plans.transform import move_requests, store_mart
 from civicline.schema import KEY
-from civicline.session import cached
-from civicline.sources.tables import KeyedTable, Table
-from civicline.streaming.runner import LiveTable, batch_tag, for_each_batch
+from civicline.scratch import workspace
+from civicline.sources.tables import Table
+from civicline.streaming.runner import LiveTable, batch_tag, for_each_batch, pass_over
 
 _PRECEDENCE = ("updated_at", "delivery_id")
 
@@ -21,31 +22,29 @@ _PRECEDENCE = ("updated_at", "delivery_id")
 def complaints_daily(feed: DataFrame, folder: str, start: datetime = HISTORY_START) -> DataFrame:
     """Keep the daily mart current from the change stream, and return it as stored.
 
-    A narrow table remembers the group in which each request is counted. A batch takes its requests
-    out of those groups and puts them into their new ones; other requests are not regrouped.
+    The stream's state settles each request's current version, and a narrow table remembers the
+    group in which it is counted. A batch looks up only its own requests there, and rewrites only
+    the dates of the mart on which they leave or enter a group.
     """
     spark = feed.sparkSession
-    mart = Table(spark, f"{folder}/complaints_daily")
-    counted = KeyedTable(spark, f"{folder}/counted_versions", [KEY], _PRECEDENCE)
-
-    def moves(arrivals: DataFrame) -> DataFrame:
-        if not counted.exists():
-            return daily_groups(arrivals, start)
-        before = counted.lookup(arrivals)
-        after = latest_per_key(union_all(before, arrivals), [KEY], _PRECEDENCE)
-        return union_all(daily_groups(before, start, sign=-1), daily_groups(after, start))
+    mart = Table(spark, f"{folder}/complaints_daily", partition_by="complaint_date")
+    counted = LiveTable(spark, f"{folder}/counted_versions", [KEY])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        if counted.has(batch_id):
+            pass_over(batch)
+            return
         # The mart is written first, so a replay that still has to write it finds the old groups.
-        with cached(latest_per_key(batch, [KEY], _PRECEDENCE)) as arrivals:
-            if not mart.has(batch_tag(batch_id)):
-                stored = [mart.read()] if mart.exists() else []
-                totals = sum_daily_groups(union_all(moves(arrivals), *stored))
-                mart.replace(totals, batch_tag(batch_id))
-            counted.upsert(arrivals)
+        with workspace(spark) as store:
+            current, tag = store(batch), batch_tag(batch_id)
+            if not counted.exists():
+                store_mart(mart, sum_daily_groups(daily_groups(current, start)), tag=tag)
+            elif not mart.has(tag):
+                move_requests(mart, counted.lookup(current), current, start, tag)
+            counted.apply(current, batch_id)
 
-    for_each_batch(stage_versions(feed, "created_at", *DAILY_GROUP[1:]), folder, apply)
-    return mart.read()
+    versions = _current_versions(feed, "created_at", *DAILY_GROUP[1:])
+    return for_each_batch(versions, folder, apply, mart)
 
 
 def overdue_requests(
@@ -58,18 +57,22 @@ def overdue_requests(
     """
     worklist = LiveTable(feed.sparkSession, f"{folder}/worklist", [KEY])
     shown = ("complaint_type", "agency", "borough", "created_at", "due_at")
-    current = (
-        stage_versions(feed, "status", *shown)
-        .groupBy(KEY)
-        .agg(*exprs(f"max(struct({', '.join([*_PRECEDENCE, 'status', *shown])})) AS version"))
-        .selectExpr(KEY, "version.*")
-    )
     is_listed = f"status = 'OPEN' AND created_at >= {literal(start)} AND due_at IS NOT NULL"
 
     def apply(changed: DataFrame, batch_id: int) -> None:
         worklist.apply(changed, batch_id, delete_if=f"({is_listed}) IS NOT TRUE")
 
-    for_each_batch(current, folder, apply)
-    overdue = worklist.read().where(f"due_at < {literal(as_of)}")
+    listed = for_each_batch(_current_versions(feed, "status", *shown), folder, apply, worklist)
+    overdue = listed.where(f"due_at < {literal(as_of)}")
     hours = hours_between("due_at", literal(as_of))
     return overdue.selectExpr(KEY, *shown, "updated_at", f"{hours} AS hours_overdue")
+
+
+def _current_versions(feed: DataFrame, *columns: str) -> DataFrame:
+    """In each batch, the winner so far of every request that the batch has a version of."""
+    return (
+        stage_versions(feed, *columns)
+        .groupBy(KEY)
+        .agg(*exprs(f"max(struct({', '.join([*_PRECEDENCE, *columns])})) AS version"))
+        .selectExpr(KEY, "version.*")
+    )

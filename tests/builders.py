@@ -134,6 +134,17 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Counter]:
+    """Afterwards, the `rows_read` from files or caches by all jobs that the block ran."""
+    context, totals = spark.sparkContext._jsc.sc(), Counter()
+    first_stage = context.dagScheduler().nextStageId()
+    yield totals
+    context.listenerBus().waitUntilEmpty()
+    for stage in range(first_stage, context.dagScheduler().nextStageId()):
+        totals["rows_read"] += context.statusStore().lastStageAttempt(stage).inputRecords()
+
+
 class PowerCut(Exception):
     """Stands for any failure that stops a job."""
 

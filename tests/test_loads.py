@@ -1,12 +1,13 @@
 """Loads: what they store, how they move the cursor and how they recover from a stop."""
 
+import shutil
 from datetime import date
 
 import pytest
 
 from civicline.operators.extract import extract_increment, extract_window, stamp_deliveries
 from civicline.plans import archive, loads
-from civicline.plans.load_log import Load, Scope
+from civicline.plans.load_log import IncompleteExtractError, Load, Scope
 from civicline.plans.warehouse import Warehouse
 from tests.builders import (
     AS_OF,
@@ -17,6 +18,7 @@ from tests.builders import (
     feed_of,
     json_record,
     mapping,
+    measured,
     pages_of,
     raw_of,
     stopped_before_commit,
@@ -81,6 +83,8 @@ def test_the_daily_load_survives_stops_and_repeats(loaded, pages):
     with stopped_before_commit("raw/load_log"):
         loads.load_pages(loaded, pages, AS_OF)
     assert loaded.load_log.cursor() == CURSOR
+    assert cities(loaded) == {"a": "stored", "b": "stored"}
+    assert not loaded.archive.exists()
 
     load = loads.load_pages(loaded, pages, AS_OF)
     assert (load.rows_taken, load.rows_without_key, load.unreadable_pages) == (3, 1, 1)
@@ -101,6 +105,36 @@ def test_the_daily_load_survives_stops_and_repeats(loaded, pages):
     assert reasons == {("http_error",): 1, ("malformed",): 1, ("null_key",): 1}
 
 
+def test_a_load_with_a_gap_is_merged_but_holds_the_cursor_until_it_is_filled(spark, loaded, pages):
+    calls = [{"page_id": 7, "http_status": 500, "body": None}, {"page_id": 8, "body": []}]
+    retried = pages.union(pages_of(spark, [call | {"page_offset": 2} for call in calls]))
+
+    load = loads.load_pages(loaded, retried.where("page_id != 8"), AS_OF)
+    assert (load.status, load.gaps, loaded.load_log.cursor()) == ("incomplete", 1, CURSOR)
+    assert cities(loaded) == {"a": "stored", "b": "revised", "c": "new"}
+    assert bag(loaded.load_log.read(), "status", "gaps")["incomplete", 1] == 1
+
+    load = loads.load_pages(loaded, retried, AS_OF)
+    assert (load.status, loaded.load_log.cursor()) == ("completed", at("2025-07-01 02:00"))
+
+
+def test_a_full_refresh_with_a_gap_keeps_the_table_and_the_cursor(spark, loaded):
+    failed = pages_of(spark, [{"http_status": 500, "body": None}])
+    with pytest.raises(IncompleteExtractError):
+        loads.load_pages(loaded, failed, AS_OF, Scope(full_refresh=True))
+    assert (cities(loaded), loaded.load_log.cursor()) == ({"a": "stored", "b": "stored"}, CURSOR)
+    assert bag(loaded.load_log.read(), "status") == {("completed",): 1, ("failed",): 1}
+
+
+def test_a_transaction_shows_only_at_its_end_also_in_a_copy_of_the_warehouse(spark, loaded, tmp_path):
+    with loaded.transaction() as pending:
+        pending.raw.upsert(raw_of(spark, [version("c", CURSOR, "new")]))
+        assert "c" in cities(pending) and "c" not in cities(loaded)
+        assert loaded.superseded() == []
+    copy = shutil.copytree(loaded.root, tmp_path / "copy")
+    assert "c" in cities(Warehouse(spark, str(copy)))
+
+
 def test_an_empty_batch_keeps_the_cursor(spark, loaded):
     load = loads.load_feed(loaded, feed_of(spark, []), AS_OF)
     assert (load.rows_taken, load.cursor_value, loaded.load_log.cursor()) == (0, CURSOR, CURSOR)
@@ -168,6 +202,30 @@ def test_catching_up_resumes_where_it_stopped(spark, loaded):
     assert tuples(loaded.keyless.read(), "city") == [("no key",)]
 
 
+def test_catching_up_does_not_read_the_feed_again_for_each_day(spark, loaded, tmp_path):
+    recent = [version(f"k{n}", AS_OF + n * DAY, "", received_at=AS_OF + n * DAY) for n in (1, 2, 3)]
+    feed_of(spark, [{}] * 3000 + recent).coalesce(1).write.parquet(str(tmp_path / "feed"))
+    feed = spark.read.parquet(str(tmp_path / "feed"))
+    with measured(spark) as work:
+        assert len(loads.catch_up(loaded, feed, after=AS_OF.date())) == 3
+    assert 3000 < work["rows_read"] < 2.1 * 3000
+
+
+def test_a_backup_and_the_archive_recover_what_every_route_loaded(spark, loaded, pages, tmp_path):
+    backup, tied = loaded.raw.read(), at("2025-07-01 02:00")
+    caught_up = version("c", tied, "loses to a page", delivery_id=99, received_at=AS_OF + DAY)
+    feed = feed_of(spark, [version("d", CURSOR - DAY, "backfilled"), caught_up])
+    loads.load_feed(loaded, feed, AS_OF, Scope(CURSOR - 2 * DAY, CURSOR))
+    loads.catch_up(loaded, feed, after=AS_OF.date())
+    loads.load_pages(loaded, pages, AS_OF, Scope(lookback=HOUR))
+
+    recovered = archive.recover(backup, loaded.archive, str(tmp_path / "recovered")).read()
+    assert cities(loaded) == {"a": "stored", "b": "stored", "c": "new", "d": "backfilled"}
+    assert loaded.archive.read().count() == 4
+    assert archive.differing_keys(recovered, loaded.raw.read()).isEmpty()
+    assert bag(archive.differing_keys(recovered, backup)) == {("c",): 1, ("d",): 1}
+
+
 def test_the_archive_takes_each_delivery_once_and_restores_a_past_day(spark, warehouse, tmp_path):
     today = AS_OF.date()
     rows = [

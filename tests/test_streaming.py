@@ -8,6 +8,7 @@ import pytest
 from civicline.queries.catalog import sql_for
 from civicline.queries.dataset import FEED_AS_OF, Dataset, source_columns
 from civicline.schema import FEED_PAGES, REQUEST_FEED
+from civicline.sources.pages import typed_records
 from civicline.sources.tables import KeyedTable
 from civicline.streaming import ingest, signals, views
 from civicline.streaming.runner import read_landed
@@ -20,6 +21,7 @@ from tests.builders import (
     bag,
     feed_rows,
     mapping,
+    measured,
     records,
     stopped_before_commit,
     tuples,
@@ -105,6 +107,49 @@ def test_shuffled_stopped_and_replayed_pages(spark, awkward, warehouse, tmp_path
     assert_matches_sql(source_columns(raw), awkward.folder, sql_for("stream_ingest"))
     rejects = warehouse.rejects.read().drop("load_id", "raw_content")
     assert_matches_sql(rejects, awkward.folder, sql_for("ingest_rejects"))
+    archived = warehouse.archive.read().withColumnRenamed("landing_id", "page_id")
+    assert_matches_sql(typed_records(archived), awkward.folder, sql_for("typed_ingest"))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        ingest.distinct_versions,
+        ingest.load_quality,
+        views.complaints_daily,
+        partial(views.overdue_requests, as_of=FEED_AS_OF),
+        signals.update_volume,
+        signals.lot_bursts,
+        signals.reopen_alerts,
+    ],
+)
+def test_a_stream_gives_no_rows_until_something_lands(spark, tmp_path, job):
+    landing = Landing(spark, tmp_path)
+    before = job(landing.stream, str(tmp_path))
+    assert before.isEmpty()
+    opened = {"unique_key": "a", "bbl": "1", "due_date": AS_OF, "updated_date": AS_OF}
+    landing.land(feed_rows([{"unique_key": "a", "status": "Closed"}, opened, {"bbl": "1"}]))
+    after = job(landing.stream, str(tmp_path))
+    assert after.dtypes == before.dtypes and not after.isEmpty()
+
+
+def test_no_landed_pages_give_an_empty_raw_table(spark, warehouse, tmp_path):
+    assert ingest.ingest_pages(Landing(spark, tmp_path, FEED_PAGES).stream, warehouse).isEmpty()
+
+
+@pytest.mark.parametrize("job", [views.complaints_daily, signals.lot_bursts, signals.reopen_alerts])
+def test_a_small_batch_reads_little_of_a_long_history(spark, tmp_path, job):
+    history = feed_rows({"bbl": str(n), "created_date": AS_OF - n % 9 * DAY} for n in range(50_000))
+    landing = Landing(spark, tmp_path)
+    landing.land(history)
+    files = set(job(landing.stream, str(tmp_path)).inputFiles())
+    late_closing = {"delivery_id": -1, "status": "Closed", "updated_date": AS_OF - 9 * DAY}
+    revision = {"updated_date": AS_OF, "agency": "NEW", "bbl": "17"}
+    landing.land([history[7] | late_closing, history[8] | revision])
+    with measured(spark) as work:
+        result = job(landing.stream, str(tmp_path))
+    assert work["rows_read"] < len(history) / 5
+    assert len(files - set(result.inputFiles())) <= 1
 
 
 def test_a_failing_delivery_is_stored_once_with_the_checks_it_broke(spark, tmp_path):
