@@ -5,7 +5,7 @@ import logging
 import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, fields
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
@@ -16,6 +16,7 @@ from civicline.functions.times import as_utc
 from civicline.operators.checks import source_freshness
 from civicline.plans import (
     archive,
+    backtest,
     daily,
     landing,
     loads,
@@ -25,7 +26,7 @@ from civicline.plans import (
     suite,
     transform,
 )
-from civicline.plans.load_log import Scope
+from civicline.plans.load_log import IncompleteExtractError, Scope
 from civicline.plans.warehouse import Warehouse
 from civicline.queries.catalog import all_queries
 from civicline.schema import FEED_PAGES, REQUEST_FEED
@@ -60,7 +61,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     try:
         return 1 if args.command(get_session(), args) is False else 0
-    except (TableNotFoundError, landing.IncompleteExtractError, scoring.NotTrainedError) as error:
+    except (TableNotFoundError, IncompleteExtractError, scoring.NotTrainedError) as error:
         logger.error("%s", error)
         return 1
 
@@ -69,16 +70,18 @@ def _run(spark: SparkSession, args: Namespace) -> bool:
     """The daily run: load, check freshness, build and test the marts, monitor and publish."""
     warehouse = Warehouse(spark, args.warehouse)
     pages, scope = _pages(warehouse, args), asdict(_scope(args))
-    return not daily.daily_run(warehouse, pages, args.as_of, suite=_suite(args), **scope).failed
+    checking = {"suite": _suite(args), "limits": _limits(args)}
+    return not daily.daily_run(warehouse, pages, args.as_of, **scope, **checking).failed
 
 
-def _load(spark: SparkSession, args: Namespace) -> None:
-    """Load the raw table: incrementally, as a backfill (--end) or afresh (--full-refresh)."""
+def _load(spark: SparkSession, args: Namespace) -> bool:
+    """Load incrementally, a backfill (--end) or afresh (--full-refresh); fails if pages lack."""
     warehouse = Warehouse(spark, args.warehouse)
     if args.feed:
-        loads.load_feed(warehouse, _feed(spark, args), args.as_of, _scope(args))
+        load = loads.load_feed(warehouse, _feed(spark, args), args.as_of, _scope(args))
     else:
-        loads.load_pages(warehouse, _pages(warehouse, args), args.as_of, _scope(args))
+        load = loads.load_pages(warehouse, _pages(warehouse, args), args.as_of, _scope(args))
+    return load.status == "completed"
 
 
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
@@ -98,7 +101,8 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
 
 def _freshness(spark: SparkSession, args: Namespace) -> bool:
     """Tell how old the latest update is; fails if the source is stale."""
-    freshness = source_freshness(Warehouse(spark, args.warehouse).raw.read(), [args.as_of]).first()
+    raw = Warehouse(spark, args.warehouse).raw.read()
+    freshness = source_freshness(raw, [args.as_of], *_limits(args).max_ages).first()
     print(f"{freshness.status}: the latest update is {freshness.age_seconds} seconds old")
     return freshness.status != "error"
 
@@ -106,7 +110,7 @@ def _freshness(spark: SparkSession, args: Namespace) -> bool:
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the four marts from the raw table."""
     warehouse = Warehouse(spark, args.warehouse)
-    transform.build_marts(warehouse, warehouse.raw.read(repeatedly=True), args.as_of, args.start)
+    transform.build_marts(warehouse, warehouse.raw.read(), args.as_of, args.start)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -118,7 +122,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 def _check(spark: SparkSession, args: Namespace) -> bool:
     """Run all checks and store results and failing rows; fails if any check does."""
     warehouse = Warehouse(spark, args.warehouse)
-    run = quality.run_checks(warehouse, _models(warehouse), _suite(args), args.as_of)
+    run = quality.run_checks(warehouse, _models(warehouse), _suite(args), args.as_of, _limits(args))
     for result in run.results:
         print(f"{result.status:4}  {result.model}.{result.test_name}: {result.failures}")
     return not run.failed
@@ -127,14 +131,21 @@ def _check(spark: SparkSession, args: Namespace) -> bool:
 def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Raise alerts for recent days with unusual volume."""
     warehouse = Warehouse(spark, args.warehouse)
-    quality.run_monitor(warehouse, _models(warehouse), args.as_of).show(truncate=False)
+    alerts = quality.run_monitor(warehouse, _models(warehouse), args.as_of, _limits(args))
+    alerts.show(truncate=False)
+
+
+def _backtest(spark: SparkSession, args: Namespace) -> None:
+    """Write the alerts that past loads would have raised under these and the standard limits."""
+    settings = {**backtest.SETTINGS, "given": _limits(args)}
+    backtest.backtest_monitors(_feed(spark, args), settings).write.parquet(args.output)
 
 
 def _health(spark: SparkSession, args: Namespace) -> bool:
     """Tell whether loads, freshness, volume and checks are in order; fails if not."""
     warehouse = Warehouse(spark, args.warehouse)
-    log = warehouse.load_log.read()
-    verdict = quality.health_verdict(_models(warehouse), _suite(args), log, args.as_of).collect()
+    state = _models(warehouse), _suite(args), warehouse.load_log.read()
+    verdict = quality.health_verdict(*state, args.as_of, limits=_limits(args)).collect()
     for criterion, passed, observed in verdict:
         print(f"{'pass' if passed else 'fail'}  {criterion}: {observed}")
     return all(condition.passed for condition in verdict)
@@ -158,7 +169,7 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
-    """Add the feed's deliveries to the dated archive."""
+    """Add those deliveries of a feed to the archive that no load has put there."""
     archive.archive_feed(Warehouse(spark, args.warehouse).archive, _feed(spark, args))
 
 
@@ -168,6 +179,17 @@ def _restore(spark: SparkSession, args: Namespace) -> None:
     archive.restore(loaded, args.output, args.known_on, today=args.as_of.date())
 
 
+def _recover(spark: SparkSession, args: Namespace) -> bool:
+    """Write the raw table from a backup and the archive; fails if a live table differs from it."""
+    warehouse = Warehouse(spark, args.warehouse)
+    recovered = archive.recover(spark.read.parquet(args.requests), warehouse.archive, args.output)
+    if not warehouse.raw.exists():
+        return True
+    differing = archive.differing_keys(recovered.read(), warehouse.raw.read()).count()
+    print(f"{differing} requests differ from the live table")
+    return differing == 0
+
+
 def _expire(spark: SparkSession, args: Namespace) -> None:
     """Retire old loads from the archive and list all folders that may now be deleted."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -219,8 +241,12 @@ def _suite(args: Namespace) -> suite.Suite:
     return suite.declared_checks(args.as_of, max_requests=args.max_requests)
 
 
+def _limits(args: Namespace) -> suite.Limits:
+    return suite.Limits(*(getattr(args, limit.name) for limit in fields(suite.Limits)))
+
+
 def _models(warehouse: Warehouse) -> suite.Models:
-    return suite.models_over(warehouse.raw.read(repeatedly=True), transform.stored_marts(warehouse))
+    return suite.models_over(warehouse.raw.read(), transform.stored_marts(warehouse))
 
 
 def _instant(text: str) -> datetime:
@@ -228,7 +254,7 @@ def _instant(text: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
-    day = date.fromisoformat
+    day, usual = date.fromisoformat, suite.DEFAULT_LIMITS
     arguments = {
         "warehouse": {"help": "root folder of the stored tables"},
         "feed": {"help": "Parquet files of the typed change feed"},
@@ -241,6 +267,10 @@ def _parser() -> argparse.ArgumentParser:
         "full-refresh": {"action": "store_true", "help": "replace the raw table"},
         "lookback-hours": {"type": float, "default": 0, "help": "start this far before the cursor"},
         "max-requests": {"type": int, "default": suite.MAX_REQUESTS, "help": "row count check"},
+        "warn-hours": {"type": float, "default": usual.warn_hours, "help": "source age to warn at"},
+        "error-hours": {"type": float, "default": usual.error_hours, "help": "age to fail at"},
+        "days-back": {"type": int, "default": usual.days_back, "help": "days that are monitored"},
+        "sensitivity": {"type": float, "default": usual.sensitivity, "help": "z-score to flag"},
         "files-per-batch": {"type": int, "default": 1000, "help": "size of a micro-batch"},
         "after": {"type": day, "help": "last date that is already loaded"},
         "known_on": {"type": day, "help": "last load date to use"},
@@ -268,22 +298,26 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     loading = "--lanes --as-of --start --end --full-refresh --lookback-hours"
-    add("run", _run, f"warehouse --endpoint|--pages {loading} --max-requests")
+    ages, volumes = "--warn-hours --error-hours", "--days-back --sensitivity"
+    parser.set_defaults(**asdict(usual))
+    add("run", _run, f"warehouse --endpoint|--pages {loading} --max-requests {ages} {volumes}")
     add("load", _load, f"warehouse --endpoint|--pages|--feed {loading}")
     add("catch-up", _catch_up, "warehouse feed after")
     add("rebuild", _rebuild, "warehouse feed --as-of")
     add("adopt", _adopt, "warehouse --requests --load-log --check-results")
-    add("freshness", _freshness, "warehouse --as-of")
+    add("freshness", _freshness, f"warehouse --as-of {ages}")
     add("build", _build, "warehouse --as-of --start")
     add("refresh", _refresh, "warehouse feed --as-of --start")
-    add("check", _check, "warehouse --as-of --max-requests")
-    add("monitor", _monitor, "warehouse --as-of")
-    add("health", _health, "warehouse --as-of --max-requests")
+    add("check", _check, f"warehouse --as-of --max-requests {volumes}")
+    add("monitor", _monitor, f"warehouse --as-of {volumes}")
+    add("backtest", _backtest, f"feed output {ages} {volumes}")
+    add("health", _health, f"warehouse --as-of --max-requests {ages} {volumes}")
     add("publish", _publish, "warehouse --as-of")
     add("train", _train, "warehouse --as-of")
     add("score", _score, "warehouse")
     add("archive", _archive, "warehouse feed")
     add("restore", _restore, "warehouse known_on output --as-of")
+    add("recover", _recover, "warehouse requests output")
     add("expire", _expire, "warehouse --as-of")
     add("stream-pages", _stream_pages, "warehouse pages --files-per-batch")
     add("stream-feed", _stream_feed, "warehouse feed job --files-per-batch --as-of")

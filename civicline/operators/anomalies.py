@@ -18,19 +18,21 @@ def score_daily_volume(
     dimensions: Sequence[str] = (),
     days_back: int = 14,
     sensitivity: float = 3,
+    weight: str = "1L",
 ) -> DataFrame:
     """Z-scores of the row counts of the last `days_back` complete days, empty days included.
 
     There is one series per combination of `dimensions` that occurs in the period. A day is scored
     against the mean and sample deviation of its series up to and including that day. Such a score
     cannot exceed (n - 1) / sqrt(n), so at a sensitivity of 3 the first ten days only train.
+    Rows that are already counts name that column as their `weight`.
     """
     first, last = days_before(as_of, days_back), days_before(as_of, 1)
     counts = (
-        rows.selectExpr(*dimensions, f"to_date({time_column}) AS bucket_date")
+        rows.selectExpr(*dimensions, f"to_date({time_column}) AS bucket_date", f"{weight} AS _rows")
         .where(f"bucket_date >= {literal(first)} AND bucket_date <= {literal(last)}")
         .groupBy(*dimensions, "bucket_date")
-        .agg(F.expr("count(*) AS row_count"))
+        .agg(F.expr("sum(_rows) AS row_count"))
     )
     series = f"PARTITION BY {', '.join(dimensions)}" if dimensions else ""
     so_far = f"OVER ({series} ORDER BY bucket_date ROWS UNBOUNDED PRECEDING)"

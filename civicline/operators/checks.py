@@ -6,7 +6,7 @@ caller decides what a failure means.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from typing import ClassVar
 
@@ -38,8 +38,9 @@ class NotNull(_ColumnCheck):
     def violation(self) -> str:
         return f"{self.column} IS NULL"
 
-    def outcome(self) -> str:
-        return _outcome(self, checked="count(*)", failures=f"count_if({self.violation})")
+    def outcome(self, scope: str = "true") -> str:
+        failures = f"count_if({scope} AND {self.violation})"
+        return _outcome(self, checked=f"count_if({scope})", failures=failures)
 
 
 @dataclass(frozen=True)
@@ -61,8 +62,9 @@ class Between(_ColumnCheck):
         is_numeric = isinstance(self.low, int | float)
         return f"({outside} OR isnan({self.column}))" if is_numeric else outside
 
-    def outcome(self) -> str:
-        checked, failures = f"count({self.column})", f"count_if({self.violation})"
+    def outcome(self, scope: str = "true") -> str:
+        checked = f"count_if({scope} AND {self.column} IS NOT NULL)"
+        failures = f"count_if({scope} AND {self.violation})"
         passes = f"{checked} - {failures} >= {self.mostly}BD * {checked}"
         return _outcome(self, checked=checked, failures=failures, passes=passes)
 
@@ -76,9 +78,10 @@ class RowCount:
     low: int | None = None
     high: int | None = None
 
-    def outcome(self) -> str:
-        failures = f"IF({_outside('count(*)', self.low, self.high)}, 1, 0)"
-        return _outcome(self, checked="count(*)", failures=failures, failing_rows="0")
+    def outcome(self, scope: str = "true") -> str:
+        checked = f"count_if({scope})"
+        failures = f"IF({_outside(checked, self.low, self.high)}, 1, 0)"
+        return _outcome(self, checked=checked, failures=failures, failing_rows="0")
 
 
 @dataclass(frozen=True)
@@ -107,12 +110,12 @@ class AcceptedValues(_ColumnCheck):
     def violation(self) -> str:
         return f"NOT {one_of(self.column, self.values)}"
 
-    def outcome(self) -> str:
+    def outcome(self, scope: str = "true") -> str:
         return _outcome(
             self,
-            checked=f"count({self.column})",
-            failures=f"count(DISTINCT IF({self.violation}, {self.column}, NULL))",
-            failing_rows=f"count_if({self.violation})",
+            checked=f"count_if({scope} AND {self.column} IS NOT NULL)",
+            failures=f"count(DISTINCT IF({scope} AND {self.violation}, {self.column}, NULL))",
+            failing_rows=f"count_if({scope} AND {self.violation})",
         )
 
 
@@ -130,14 +133,34 @@ def evaluate(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return union_all(*results)
 
 
+def evaluate_with_view(
+    rows: DataFrame,
+    checks: Sequence[RowCheck | RowCount],
+    view: str,
+    view_checks: Sequence[RowCheck | RowCount],
+) -> DataFrame:
+    """The outcomes, in order, of checks on `rows` and on a row-by-row view of them, in one scan.
+
+    `view` is SQL for a struct of the view's columns, or null for a row that the view leaves out.
+    """
+    nested = (replace(c, column=f"_view.{c.column}") if c.column else c for c in view_checks)
+    outcomes = [check.outcome() for check in checks]
+    outcomes += [check.outcome("_view IS NOT NULL") for check in nested]
+    return _one_row_each(rows.selectExpr("*", f"{view} AS _view"), outcomes)
+
+
+def breaks_any(checks: Sequence[Check]) -> str:
+    """True for a row that breaks one of the row checks among `checks`."""
+    return " OR ".join(["false", *(c.violation for c in checks if isinstance(c, RowCheck))])
+
+
 def failing_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Each whole row once for every check that it breaks, with that check's `test_name`."""
     found = [rows.limit(0).selectExpr("*", "string(NULL) AS test_name")]
     by_row = [check for check in checks if isinstance(check, RowCheck)]
     if by_row:
-        breaks_any = " OR ".join(check.violation for check in by_row)
         names = f"explode({broken_checks(by_row)}) AS test_name"
-        found.append(rows.where(breaks_any).selectExpr("*", names))
+        found.append(rows.where(breaks_any(by_row)).selectExpr("*", names))
     for check in checks:
         if isinstance(check, Unique):
             repeated = materialize(check.repeated_values(rows))
@@ -159,17 +182,20 @@ def source_freshness(
     error_after: timedelta = timedelta(hours=48),
 ) -> DataFrame:
     """The age of the latest update at each instant: pass, warn or error. No update is an error."""
+    latest = raw.selectExpr("max(updated_date) AS max_updated_at")
+    moments = latest.selectExpr(f"explode(array({', '.join(map(literal, instants))})) AS as_of", "*")
+    return rate_freshness(moments, warn_after, error_after)
+
+
+def rate_freshness(moments: DataFrame, warn_after: timedelta, error_after: timedelta) -> DataFrame:
+    """Add `age_seconds` and `status` to rows that have an `as_of` and a `max_updated_at`."""
     age = whole_units_between("max_updated_at", "as_of", timedelta(seconds=1))
-    return (
-        raw.selectExpr("max(updated_date) AS max_updated_at")
-        .selectExpr(f"explode(array({', '.join(map(literal, instants))})) AS as_of", "*")
-        .selectExpr(
-            "*",
-            f"{age} AS age_seconds",
-            f"""CASE WHEN age_seconds <= {warn_after.total_seconds()} THEN 'pass'
-                     WHEN age_seconds <= {error_after.total_seconds()} THEN 'warn'
-                     ELSE 'error' END AS status""",
-        )
+    return moments.selectExpr(
+        "*",
+        f"{age} AS age_seconds",
+        f"""CASE WHEN age_seconds <= {warn_after.total_seconds()} THEN 'pass'
+                 WHEN age_seconds <= {error_after.total_seconds()} THEN 'warn'
+                 ELSE 'error' END AS status""",
     )
 
 

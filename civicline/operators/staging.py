@@ -44,6 +44,12 @@ def stage_requests(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return raw.where("unique_key IS NOT NULL").selectExpr(*columns, *keep)
 
 
+def staged_struct(columns: Sequence[str]) -> str:
+    """SQL for a raw row's key and some other cleaned `columns`; null if it has no key."""
+    fields = (f"{STAGED_COLUMNS[name]} AS {name}" for name in sorted({"unique_key", *columns}))
+    return f"IF(unique_key IS NULL, NULL, struct({', '.join(fields)}))"
+
+
 def stage_versions(feed: DataFrame, *columns: str, keep: Sequence[str] = ()) -> DataFrame:
     """The feed's keyed versions, cleaned likewise: key, `delivery_id`, `updated_at`, `columns`."""
     cleaned = (f"{STAGED_COLUMNS[name]} AS {name}" for name in ("updated_at", *columns))

@@ -8,13 +8,20 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from civicline.city import HISTORY_START
-from civicline.functions.sql import small_frame
-from civicline.operators.checks import source_freshness
+from civicline.functions.sql import literal, small_frame
+from civicline.operators.checks import rate_freshness
 from civicline.plans.load_log import Scope
 from civicline.plans.loads import load_feed, load_pages
 from civicline.plans.publish import Publication, publish_reports
 from civicline.plans.quality import run_checks, run_monitor
-from civicline.plans.suite import Models, Suite, declared_checks, models_over
+from civicline.plans.suite import (
+    DEFAULT_LIMITS,
+    Limits,
+    Models,
+    Suite,
+    declared_checks,
+    models_over,
+)
 from civicline.plans.transform import build_marts, stored_marts
 from civicline.plans.warehouse import MARTS, Warehouse
 from civicline.schema import INT, LONG, TEXT, struct_of
@@ -72,16 +79,18 @@ def daily_run(
     full_refresh: bool = False,
     lookback: timedelta = timedelta(0),
     suite: Suite | None = None,
+    limits: Limits = DEFAULT_LIMITS,
 ) -> RunReport:
     """Load `pages`, check freshness, rebuild and test the marts, monitor and publish.
 
     `start`, `end`, `full_refresh` and `lookback` choose the load, as `Scope` explains; they never
     shorten the marts. A stale source or a failed check stops the run and leaves the last
     publication in place, while what earlier steps wrote stays. Running again with the same `as_of`
-    is safe.
+    is safe. Unanswered pages do not stop the run; they hold the cursor back for the next one.
     """
     load_pages(warehouse, pages, as_of, Scope(start, end, full_refresh, lookback))
-    outcomes = _outcomes(warehouse, as_of, declared_checks(as_of) if suite is None else suite)
+    suite = declared_checks(as_of) if suite is None else suite
+    outcomes = _outcomes(warehouse, as_of, suite, limits)
     report = RunReport([])
     for step_no, name in enumerate(STEPS, 1):
         status, amount = ("skipped", None) if report.failed else next(outcomes)
@@ -99,12 +108,16 @@ def rebuild_from_feed(
     return publish_reports(warehouse, as_of)
 
 
-def _outcomes(warehouse: Warehouse, as_of: datetime, suite: Suite) -> Iterator[_Outcome]:
+def _outcomes(
+    warehouse: Warehouse, as_of: datetime, suite: Suite, limits: Limits
+) -> Iterator[_Outcome]:
     """The outcome of each of `STEPS` after the load. A step runs only when it is asked for."""
-    raw = warehouse.raw.read(repeatedly=True)
-    yield "ok", raw.count()
-
-    freshness = source_freshness(raw, [as_of]).first()
+    raw = warehouse.raw.read()
+    extent = raw.selectExpr(
+        "count(*) AS requests", "max(updated_date) AS max_updated_at", f"{literal(as_of)} AS as_of"
+    )
+    freshness = rate_freshness(extent, *limits.max_ages).first()
+    yield "ok", freshness.requests
     yield _FRESHNESS_STATUS[freshness.status], freshness.age_seconds
 
     build_marts(warehouse, raw, as_of)
@@ -113,18 +126,18 @@ def _outcomes(warehouse: Warehouse, as_of: datetime, suite: Suite) -> Iterator[_
         yield "ok", rows
 
     models = models_over(raw, marts)
-    failed = run_checks(warehouse, models, suite, as_of).failed
+    failed = run_checks(warehouse, models, suite, as_of, limits).failed
     yield "failed" if failed else "ok", len(failed)
 
-    yield _monitor(warehouse, models, as_of)
+    yield _monitor(warehouse, models, as_of, limits)
 
     yield "ok", len(publish_reports(warehouse, as_of).read())
 
 
-def _monitor(warehouse: Warehouse, models: Models, as_of: datetime) -> _Outcome:
+def _monitor(warehouse: Warehouse, models: Models, as_of: datetime, limits: Limits) -> _Outcome:
     """Neither an alert nor a breakdown of the monitor may hold back tested reports."""
     try:
-        alerts = run_monitor(warehouse, models, as_of).count()
+        alerts = run_monitor(warehouse, models, as_of, limits).count()
     except Exception:
         logger.exception("the anomaly monitor broke down")
         return "warn", None

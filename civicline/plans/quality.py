@@ -4,17 +4,36 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from civicline.functions.sql import literal, small_frame, union_all
-from civicline.functions.times import as_utc, epoch_micros
-from civicline.operators.checks import evaluate, failing_rows, source_freshness
-from civicline.plans.suite import MONITORS, Models, Suite, anomaly_alerts, evaluate_suite
+from civicline.functions.times import as_utc, days_before, epoch_micros
+from civicline.operators.checks import (
+    Check,
+    Unique,
+    breaks_any,
+    evaluate,
+    evaluate_with_view,
+    failing_rows,
+    source_freshness,
+)
+from civicline.operators.staging import STAGED_COLUMNS, stage_requests, staged_struct
+from civicline.plans.suite import (
+    DEFAULT_LIMITS,
+    MONITORS,
+    Limits,
+    Models,
+    Suite,
+    anomaly_alerts,
+    evaluate_suite,
+)
 from civicline.plans.warehouse import Warehouse
-from civicline.schema import CHECK_RESULTS
+from civicline.schema import CHECK_RESULTS, KEY
 from civicline.scratch import materialize
 from civicline.session import run_together
 
+_UNIQUE_KEY = Unique(KEY)
+
 
 @dataclass(frozen=True, order=True)
 class CheckResult:
@@ -38,14 +57,27 @@ class CheckRun:
         return [result for result in self.results if result.status == "fail"]
 
 
-def run_checks(warehouse: Warehouse, models: Models, suite: Suite, as_of: datetime) -> CheckRun:
+def run_checks(
+    warehouse: Warehouse,
+    models: Models,
+    suite: Suite,
+    as_of: datetime,
+    limits: Limits = DEFAULT_LIMITS,
+) -> CheckRun:
     """Evaluate the suite and the volume monitors, store the failing rows and record the results.
 
     A failing check never keeps another from running. The run is identified by `as_of`: repeating
-    it replaces its own rows in the check history.
+    it replaces its own rows in the check history. The marts among `models` should be stored ones.
     """
-    jobs = [partial(_check_model, warehouse, models, suite, model) for model in suite]
-    jobs.append(partial(_check_volumes, warehouse, models, as_of))
+    together = {
+        model: checks
+        for model, checks in suite.items()
+        if model in ("raw", "staging")
+        and all(check == _UNIQUE_KEY for check in checks if isinstance(check, Unique))
+    }
+    jobs = [partial(_check_model, warehouse, models, suite, m) for m in suite if m not in together]
+    jobs.append(partial(_check_raw_and_staging, warehouse, models["raw"], together))
+    jobs.append(partial(_check_volumes, warehouse, models, as_of, limits))
     results = sorted(result for found in run_together(warehouse.spark, *jobs) for result in found)
 
     rows = (
@@ -82,9 +114,11 @@ def store_failing_rows(warehouse: Warehouse, models: Models, suite: Suite) -> No
     run_together(warehouse.spark, *(partial(store, model) for model in suite))
 
 
-def run_monitor(warehouse: Warehouse, models: Models, as_of: datetime) -> DataFrame:
+def run_monitor(
+    warehouse: Warehouse, models: Models, as_of: datetime, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """Return the alerts at `as_of`, and store those that no earlier run has raised."""
-    alerts = materialize(anomaly_alerts(models, as_of))
+    alerts = materialize(anomaly_alerts(models, as_of, limits))
     warehouse.alerts.append_new(alerts, ["bucket_date", "test_name", "model", "complaint_type"])
     return alerts
 
@@ -95,6 +129,7 @@ def health_verdict(
     load_log: DataFrame,
     as_of: datetime,
     max_deviation_pct: float = 30,
+    limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Whether the last load completed, the source is fresh, volume is normal and checks pass.
 
@@ -110,7 +145,8 @@ def health_verdict(
             passed="max_by(status, struct(started_at, load_id)) = 'completed'",
         ),
         _condition(
-            source_freshness(models["raw"], [as_of]), "freshness", "status = 'pass'", "age_seconds"
+            source_freshness(models["raw"], [as_of], *limits.max_ages),
+            *("freshness", "status = 'pass'", "age_seconds"),
         ),
         _condition(
             models["daily_health"], "volume", f"{deviation} <= {max_deviation_pct}", deviation
@@ -135,9 +171,54 @@ def _check_model(
     return [CheckResult(model, o.test_name, o.status, o.failures) for o in outcomes]
 
 
-def _check_volumes(warehouse: Warehouse, models: Models, as_of: datetime) -> list[CheckResult]:
+def _check_raw_and_staging(warehouse: Warehouse, raw: DataFrame, suite: Suite) -> list[CheckResult]:
+    """Check the raw table and its cleaned view in shared passes, as both have the same keys.
+
+    One pass finds the repeated keys and one evaluates all other checks. Only if something is
+    broken does a third pick out the rows that are to blame in either model.
+    """
+    declared = [(model, check) for model in ("raw", "staging") for check in suite.get(model, ())]
+    by_row = [(model, check) for model, check in declared if check != _UNIQUE_KEY]
+
+    def evaluate_by_row() -> list[Row]:
+        own, staged = ([c for model, c in by_row if model == name] for name in ("raw", "staging"))
+        view = staged_struct([check.column for check in staged if check.column])
+        return evaluate_with_view(raw, own, view, staged).collect() if by_row else []
+
+    def find_repeats() -> tuple[DataFrame, Row]:
+        keys = materialize(_UNIQUE_KEY.repeated_values(raw.where(str(declared != by_row))))
+        return keys, keys.selectExpr(_UNIQUE_KEY.outcome()).first()[0]
+
+    counted, (repeated, repeats) = run_together(warehouse.spark, evaluate_by_row, find_repeats)
+    outcomes = dict.fromkeys(declared, repeats) | dict(zip(by_row, counted, strict=True))
+    broken = {model: [c for c in suite[model] if outcomes[model, c].failing_rows] for model in suite}
+    if any(broken.values()):
+        raw = materialize(_suspects(raw, repeated, broken.get("raw", []), broken.get("staging", [])))
+    store_failing_rows(warehouse, {"raw": raw, "staging": stage_requests(raw)}, broken)
+    return [CheckResult(model, c.name, o.status, o.failures) for (model, c), o in outcomes.items()]
+
+
+def _suspects(
+    raw: DataFrame, repeated: DataFrame, own: list[Check], staged: list[Check]
+) -> DataFrame:
+    """The raw rows that have a `repeated` key, or break a row check before or after cleaning."""
+    cleaned = (f"{expression} AS {name}" for name, expression in STAGED_COLUMNS.items())
+    return (
+        raw.selectExpr("struct(*) AS _raw", f"{breaks_any(own)} AS _breaks_own", *cleaned)
+        .join(repeated, KEY, "left")
+        .where(f"holders > 1 OR _breaks_own OR {breaks_any(staged)}")
+        .select("_raw.*")
+    )
+
+
+def _check_volumes(
+    warehouse: Warehouse, models: Models, as_of: datetime, limits: Limits
+) -> list[CheckResult]:
+    # Both monitors of the cleaned view read the same few days of it.
+    recent = models["staging"].where(f"created_at >= {literal(days_before(as_of, limits.days_back))}")
+    models = {**models, "staging": materialize(recent.select("created_at", "complaint_type"))}
     flagged = warehouse.failures("daily_volumes")
-    flagged.replace(anomaly_alerts(models, as_of))
+    flagged.replace(anomaly_alerts(models, as_of, limits))
     counts = flagged.read().groupBy("model", "test_name").count().collect()
     unusual_days = {(monitor.model, monitor.name): 0 for monitor in MONITORS}
     unusual_days |= {(model, test_name): days for model, test_name, days in counts}

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -40,6 +40,28 @@ STAGED_BOROUGHS = (*BOROUGHS, "UNSPECIFIED")
 STAGED_STATUSES = ("OPEN", "CLOSED", "PENDING", "IN_PROGRESS", "ASSIGNED")
 
 
+@dataclass(frozen=True)
+class Limits:
+    """When the source counts as stale, and when a day's volume counts as unusual."""
+
+    warn_hours: float = 25
+    error_hours: float = 48
+    days_back: int = 14
+    sensitivity: float = 3
+
+    def __post_init__(self) -> None:
+        if self.error_hours < self.warn_hours or self.days_back < 1 or self.sensitivity <= 0:
+            raise ValueError(f"{self} cannot be applied")
+
+    @property
+    def max_ages(self) -> tuple[timedelta, timedelta]:
+        """The ages beyond which the latest update gives a warning and an error."""
+        return timedelta(hours=self.warn_hours), timedelta(hours=self.error_hours)
+
+
+DEFAULT_LIMITS = Limits()
+
+
 @dataclass(frozen=True)
 class VolumeMonitor:
     """Watches a model's rows per day, overall or for each value of some dimensions."""
@@ -132,13 +154,17 @@ def evaluate_suite(models: Models, suite: Suite) -> DataFrame:
 
 
 def score_monitors(
-    models: Models, as_of: datetime, monitors: Sequence[VolumeMonitor] = MONITORS
+    models: Models,
+    as_of: datetime,
+    monitors: Sequence[VolumeMonitor] = MONITORS,
+    limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Every monitor's scored days, with its `test_name` and `model`."""
     return union_all(
         *(
             score_daily_volume(
-                models[monitor.model], monitor.time_column, as_of, monitor.dimensions
+                *(models[monitor.model], monitor.time_column, as_of, monitor.dimensions),
+                *(limits.days_back, limits.sensitivity),
             ).selectExpr(
                 f"{literal(monitor.name)} AS test_name", f"{literal(monitor.model)} AS model", "*"
             )
@@ -147,9 +173,9 @@ def score_monitors(
     )
 
 
-def anomaly_alerts(models: Models, as_of: datetime) -> DataFrame:
+def anomaly_alerts(models: Models, as_of: datetime, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The days that some monitor flags, each as a spike or a drop."""
-    flagged = score_monitors(models, as_of).where("is_anomaly")
+    flagged = score_monitors(models, as_of, limits=limits).where("is_anomaly")
     return flagged.selectExpr(
         "test_name",
         "model",

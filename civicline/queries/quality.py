@@ -1,14 +1,18 @@
 """Data checks, freshness and anomalies of the stored raw table and the marts derived from it."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from civicline.analytics import profiles
 from civicline.functions.sql import literal, union_all
 from civicline.operators import checks, marts
-from civicline.plans import quality, suite
+from civicline.plans import backtest, quality, suite
+from civicline.plans.warehouse import MARTS
 from civicline.queries.dataset import STORED_AS_OF, Dataset
+from civicline.scratch import materialize
+from civicline.session import run_together
 
 SUITE = suite.declared_checks(STORED_AS_OF)
 
@@ -95,7 +99,10 @@ def failing_rows(spark: SparkSession, folder: str) -> DataFrame:
 def check_suite(spark: SparkSession, folder: str) -> DataFrame:
     """Run all 35 checks and return the results that this adds to the check history."""
     warehouse = Dataset(spark, folder).warehouse("check_results")
-    quality.run_checks(warehouse, _models(spark, folder), SUITE, STORED_AS_OF)
+    views = _models(spark, folder)
+    stored = run_together(spark, *(partial(materialize, views[name]) for name in MARTS))
+    models = {**views, **dict(zip(MARTS, stored, strict=True))}
+    quality.run_checks(warehouse, models, SUITE, STORED_AS_OF)
     return quality.recorded_results(warehouse, STORED_AS_OF).selectExpr(
         "model_unique_id", "test_name", "status", "failures", "detected_at"
     )
@@ -108,6 +115,11 @@ def anomaly_monitor(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.alerts.read()
 
 
+def monitor_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The alerts that every past load would have raised under short, default and long limits."""
+    return backtest.backtest_monitors(Dataset(spark, folder).read("request_feed"))
+
+
 def health_verdict(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the system is healthy, condition by condition and overall."""
     load_log = Dataset(spark, folder).read("load_log")

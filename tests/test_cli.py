@@ -42,6 +42,7 @@ def test_commands_share_a_warehouse_and_signal_failure(spark, warehouse, tmp_pat
     assert run("run", "--pages", pages, *TODAY) == 0
     assert run("health", *TODAY, "--max-requests", 1) == 1
     assert run("freshness", "--as-of", "2025-07-09") == 1
+    assert run("freshness", "--as-of", "2025-07-09", "--error-hours", 200) == 0
 
     assert run("catch-up", feed, "2025-07-01") == 0
     assert run("build", *TOMORROW) == 0
@@ -49,6 +50,7 @@ def test_commands_share_a_warehouse_and_signal_failure(spark, warehouse, tmp_pat
     assert "fail  staging.accepted_values_status: 1" in capsys.readouterr().out
     assert mapping(warehouse.raw.read(), "unique_key", "status") == {"a": "Lost", "b": "Open"}
 
+    assert run("recover", legacy, tmp_path / "recovered") == 0
     assert run("archive", feed) == 0
     assert run("restore", "2025-07-02", tmp_path / "restored", *TOMORROW) == 0
     restored = raw_table(spark, str(tmp_path / "restored")).read()
@@ -56,6 +58,14 @@ def test_commands_share_a_warehouse_and_signal_failure(spark, warehouse, tmp_pat
     assert run("stream-feed", feed, "overdue-requests", *TOMORROW) == 0
 
 
+def test_a_load_with_an_unanswered_page_fails_the_command(warehouse, tmp_path):
+    good = {"body": [json_record("a", "2025-07-01 04:00")]}
+    unanswered = {"page_offset": 2, "http_status": 500, "body": None}
+    write_parquet(tmp_path / "pages/0.parquet", page_rows([good, unanswered]), FEED_PAGES)
+    assert runner(warehouse)("load", "--pages", tmp_path / "pages", *TODAY) == 1
+    assert tuples(warehouse.raw.read(), "unique_key") == [("a",)]
+
+
 def test_saved_models_score_a_later_load(warehouse, tmp_path):
     created = PLAIN_REQUEST["created_date"]
     quick, slow = ({"complaint_type": kind, "due_date": created + 5 * HOUR} for kind in "QS")

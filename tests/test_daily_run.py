@@ -9,6 +9,8 @@ from civicline.operators.marts import complaints_daily
 from civicline.operators.staging import stage_requests
 from civicline.plans import daily, loads, quality, suite, transform
 from civicline.plans.publish import Publication, Report
+from civicline.plans.warehouse import MARTS
+from civicline.queries import quality as quality_queries
 from civicline.queries import reports as report_queries
 from civicline.queries.catalog import sql_for
 from tests.builders import (
@@ -21,6 +23,7 @@ from tests.builders import (
     feed_of,
     json_record,
     mapping,
+    measured,
     pages_of,
     raw_of,
     stopped_before_commit,
@@ -90,6 +93,22 @@ def test_a_stale_source_stops_the_run_before_the_marts(warehouse, pages):
     assert not warehouse.check_results.exists()
 
 
+def test_a_run_goes_by_the_limits_that_it_is_given(warehouse, pages):
+    limits = suite.Limits(warn_hours=0.5, error_hours=1, days_back=5, sensitivity=2)
+    report = daily.daily_run(warehouse, pages, AS_OF, suite={}, limits=limits)
+    statuses = {step.step: step.status for step in report.steps}
+    assert (statuses["source_freshness"], statuses["anomaly_monitor"]) == ("warn", "ok")
+
+
+def test_the_check_suite_makes_four_passes_beside_those_for_the_marts(spark, sample):
+    raw = spark.read.parquet(f"{sample}/requests.parquet")
+    views = suite.derive_models(raw, AS_OF)
+    mart_rows = sum(views[name].count() for name in MARTS)
+    with measured(spark) as work:
+        quality_queries.check_suite(spark, sample)
+    assert work["rows_read"] < 8 * raw.count() + 3 * mart_rows
+
+
 def test_a_failed_check_keeps_the_marts_and_holds_back_the_reports(spark, warehouse):
     pages = pages_of(spark, [{"body": [json_record("a", "2025-07-01 04:00", status="Lost")]}])
     report = daily.daily_run(warehouse, pages, AS_OF + 30 * HOUR)
@@ -148,7 +167,7 @@ def test_a_refresh_rewrites_only_the_dates_that_requests_enter_or_leave(spark, w
         return {"unique_key": key, "created_date": at(f"2025-06-{day}"), "updated_date": updated}
 
     stored = [created("a", 10, AS_OF), created("b", 11, AS_OF), created("c", 12, AS_OF)]
-    feed = feed_of(spark, [*stored, created("b", 12, AS_OF + HOUR)])
+    feed = feed_of(spark, [*stored, created("b", 10, AS_OF + HOUR), created("b", 12, AS_OF + DAY)])
     loads.load_feed(warehouse, feed_of(spark, stored), AS_OF)
     mart = warehouse.mart("complaints_daily")
     transform.store_mart(mart, complaints_daily(stage_requests(warehouse.raw.read())))
