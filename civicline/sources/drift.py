@@ -43,15 +43,21 @@ def column_for(field: str) -> str:
 
 
 def widen(entries: DataFrame, fields: Fields) -> DataFrame:
-    """Replace `undeclared` by a column for each field. Of two values, the first non-null counts."""
-    filled = "filter(undeclared, field -> field.text IS NOT NULL)"
+    """Replace `undeclared` by a column for each field. Of two values, the last non-null counts.
+
+    An expression per column would take minutes to plan for thousands of fields. So a record's own
+    values are written as JSON under the numbers of their fields, and read back as one struct.
+    """
     others = [f"`{name}`" for name in entries.columns if name != "undeclared"]
-    columns = (
-        f"get(_texts, int(array_position(_names, {literal(field)})) - 1) AS `{column_for(field)}`"
-        for field in fields
-    )
-    unzipped = entries.selectExpr(*others, f"{filled}.name AS _names", f"{filled}.text AS _texts")
-    return unzipped.selectExpr(*others, *columns)
+    if not fields:
+        return entries.selectExpr(*others)
+    number = f"array_position(array({', '.join(map(literal, fields))}), field.name)"
+    member = f"""concat('"', {number}, '":', btrim(to_json(array(field.text)), '[]'))"""
+    members = f"transform(filter(undeclared, field -> field.text IS NOT NULL), field -> {member})"
+    layout = ", ".join(f"`{number}` string" for number in range(1, len(fields) + 1))
+    values = f"from_json(concat('{{', array_join({members}, ','), '}}'), '{layout}')"
+    columns = ", ".join(f"`{column_for(field)}`" for field in fields)
+    return entries.selectExpr(*others, f"inline(array({values})) AS ({columns})")
 
 
 def undeclared_values(table: DataFrame, fields: Fields, keep: Sequence[str]) -> DataFrame:
