@@ -158,7 +158,7 @@ def _collide(rules: PassageRules, rows: pa.Table) -> Survey:
             )
 
         begin, end = stretches(first < last, 0, rules.hashes)
-        all_collide = table(begin, stop, pa.nulls(len(begin), pa.int64()))
+        all_collide = table(begin, end, pa.nulls(len(begin), pa.int64()))
         # Each source has a lane of its own on the number line, so that one sweep serves them all.
         sources, source_no = np.unique(first[first < holder], return_inverse=True)
         begin, end = stretches(first < holder, source_no << 32, rules.min_collisions)
@@ -204,7 +204,9 @@ def _repeats(
     return pa.table({**identity, "start": start, "end": end, "source_id": source_ids})
 
 
-def _by_source(nominated: DataFrame, rows: DataFrame, rules: PassageRules, store: Store) -> DataFrame:
+def _by_source(
+    nominated: DataFrame, rows: DataFrame, rules: PassageRules, store: Store
+) -> DataFrame:
     """Rows of a source's text with a block's worth of its candidates, as many rows as it takes."""
     lots = f"ceil(sum(octet_length(text)) / {rules.block_bytes}) AS lots"
     bundles = (
@@ -260,9 +262,9 @@ def _similar_runs(
         usual_shift = np.partition(shift, len(shift) // 2)[len(shift) // 2]
         in_step = there[abs(shift - usual_shift) <= length * (1 - rules.similarity)]
         run = set(own[here[0] : here[-1] + 1].tolist())
-        counterpart = set(source[in_step.min() : in_step.max() + 1].tolist())
-        common = len(run & counterpart)
-        if common >= rules.similarity * (len(run) + len(counterpart) - common):
+        counterpart = source[in_step.min() : in_step.max() + 1].tolist()
+        jaccard = len(run.intersection(counterpart)) / len(run.union(counterpart))
+        if min(jaccard, len(counterpart) / rules.width) >= rules.similarity:
             yield here[0], here[-1]
             continue
         margin = (len(here) - 1) // 8
