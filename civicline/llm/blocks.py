@@ -22,7 +22,7 @@ _ROW_BYTES = 64
 
 # From a block: its distinct 64-bit hashes in ascending order, a row of int64 values for each,
 # and the function that makes the block's result once it is given the corpus-wide values.
-Survey = tuple[np.ndarray, np.ndarray, Callable[[np.ndarray], pa.Table]]
+Census = tuple[np.ndarray, np.ndarray, Callable[[np.ndarray], pa.Table]]
 
 
 class Blocks:
@@ -50,7 +50,7 @@ class Blocks:
 
     def with_totals(
         self,
-        survey: Callable[[pa.Table], Survey],
+        census: Callable[[pa.Table], Census],
         combine: np.ufunc,
         schema: str,
         exact: bool = False,
@@ -63,7 +63,7 @@ class Blocks:
         buckets, key_type = self.count, np.uint64 if exact else np.uint32
 
         def ask(rows: pa.Table) -> pa.Table:
-            hashes, values, _ = survey(rows)
+            hashes, values, _ = census(rows)
             bucket = ((hashes >> 32) * buckets >> 32).astype(np.int64)
             bounds = run_bounds(bucket)
             return pa.table(
@@ -88,7 +88,7 @@ class Blocks:
             return parcels.select(["block", "bucket"]).append_column("values", changes)
 
         def finish(rows: pa.Table, parcels: pa.Table) -> pa.Table:
-            _, values, result = survey(rows)
+            _, values, result = census(rows)
             return result(values + _values(parcels.sort_by("bucket")).reshape(values.shape))
 
         parcel = "block long, bucket long, values binary"

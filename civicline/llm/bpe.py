@@ -33,7 +33,7 @@ _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 # A text on which the encoder must agree with a vocabulary file's own tokenizer.
-_PROBE = "It's 1999, isn't it?  Déjà Vu...\n\n\tÆON x́ 日本語 \U0001f600 e.g.,a "
+_PROBE = "It's 1999, isn't it?  Déjà Vu...\n\n\tÆON x\u0301 日本語 \U0001f600 e.g.,a "
 
 
 def encode(docs: DataFrame, vocabulary_path: str) -> DataFrame:
@@ -84,7 +84,7 @@ def round_trip(docs: DataFrame, vocabulary_path: str) -> DataFrame:
 class Vocabulary:
     """The merges of a byte-level BPE file of the tokenizers library, with or without word ends.
 
-    It is read on the driver and travels with the tasks. The library is used only to normalize
+    It is read once and then travels with the tasks. The library is used only to normalize
     unusual stretches of text and split them into words.
     """
 

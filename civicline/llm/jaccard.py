@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from civicline.functions.sql import exprs
 from civicline.llm.arrays import binaries, bounds_of, lists, mix, tally
-from civicline.llm.blocks import BLOCK_BYTES, Blocks, Survey
+from civicline.llm.blocks import BLOCK_BYTES, Blocks, Census
 from civicline.llm.corpus import attach, carried, texts
 from civicline.llm.shingles import Words
 from civicline.operators.components import connected_components
@@ -108,7 +108,7 @@ def _components(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     member = "struct(doc_id IS NULL AS unnamed, doc_id, text_hash)"
     with workspace(docs.sparkSession) as store:
         blocks = Blocks(rows, join.block_bytes)
-        members = store(blocks.with_totals(partial(_survey, join), np.add, _SETS))
+        members = store(blocks.with_totals(partial(_census, join), np.add, _SETS))
         shared = [f"first({name}) AS {name}" for name in ("n_shingles", "tokens", "base", "matches")]
         sets = store(
             members.where("base > 0")
@@ -209,7 +209,7 @@ def _verified(candidates: DataFrame, sets: DataFrame, join: JaccardJoin) -> Data
     return sharing(pairs, "tokens", "n_shingles", similar)
 
 
-def _survey(join: JaccardJoin, rows: pa.Table) -> Survey:
+def _census(join: JaccardJoin, rows: pa.Table) -> Census:
     """Count a block's rows per shingle; with the corpus counts, order its sets and cut prefixes."""
     words = Words(rows["text"].combine_chunks())
     hashes, first_words = words.shingles(join.shingle_words, keep_short=True)

@@ -21,7 +21,7 @@ from civicline.llm.corpus import texts
 PROFILE_SIZE = 400
 UNDETERMINED = "und"
 
-# More labels than there are languages mean a wrong column, and would not fit on the driver.
+# More labels than there are languages mean a wrong column, and their profiles could not be sent out.
 MAX_LANGUAGES = 10_000
 
 # One 64-bit key holds the number of a text or language in a slice, and three letters.
@@ -76,7 +76,7 @@ def identify(docs: DataFrame, profiles: Profiles, size: int = PROFILE_SIZE) -> D
 
 def spell(gram: int) -> str:
     """The characters of an n-gram of a profile."""
-    codes = (gram >> shift & (1 << _LETTER_BITS) - 1 for shift in (2 * _LETTER_BITS, _LETTER_BITS, 0))
+    codes = (gram >> place * _LETTER_BITS & (1 << _LETTER_BITS) - 1 for place in (2, 1, 0))
     return "".join(chr(code) for code in codes if code)
 
 

@@ -21,6 +21,7 @@ MIN_SIMILARITY = 0.6
 UNKNOWN = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesser))?$"
+_WORD = r"\p{L}+|\d+(\.\d+)?"
 _CUES = (
     *("licen", "copyright", "rights reserved", "permission", "redistribut", "free software"),
     *("public domain", "released under", "terms of", "creative commons", "cc by", "cc-by", "cc0"),
@@ -101,7 +102,7 @@ def _notices(rows: DataFrame) -> DataFrame:
 def _term_frequencies(rows: DataFrame, *key: str) -> DataFrame:
     """The damped frequency `tf` of each word, version number and adjacent pair in `notice`."""
     spelled = "replace(lower(notice), 'licenc', 'licens')"
-    rows = computed_once(rows, words=rf"regexp_extract_all({spelled}, '\\p{{L}}+|\\d+(\\.\\d+)?', 0)")
+    rows = computed_once(rows, words=f"regexp_extract_all({spelled}, {literal(_WORD)}, 0)")
     pairs = "array_compact(transform(words, (word, i) -> concat(word, ' ', get(words, i + 1))))"
     terms = rows.selectExpr(*key, f"explode(concat(words, {pairs})) AS term")
     return terms.groupBy(*key, "term").agg(*exprs("1 + ln(count(*)) AS tf"))
@@ -117,7 +118,10 @@ def _nearest_templates(
     """
     wordings = small_frame(
         notices.sparkSession,
-        ({"number": n, "license": name, "notice": text} for n, (name, text) in enumerate(templates)),
+        (
+            {"number": number, "license": name, "notice": text}
+            for number, (name, text) in enumerate(templates)
+        ),
         StructType.fromDDL("number int, license string, notice string"),
     )
     rarest = f"(1 + ln({1 + len({name for name, _ in templates})}))"
@@ -129,13 +133,14 @@ def _nearest_templates(
         .groupBy("term", "idf")
         .agg(*exprs("collect_list(struct(number, license, norm, tf * idf AS weight)) AS holders"))
     )
+    own_norm = "sqrt(sum(pow(own_weight, 2)) OVER (PARTITION BY notice_hash))"
     # Rounding keeps ties from being decided by the order of a sum.
     similarity = "round(product / (norm * own_norm), 9) AS similarity"
     return (
         _term_frequencies(notices, "notice_hash")
         .join(F.broadcast(vectors), "term", "left")
         .selectExpr("*", f"tf * coalesce(idf, {rarest}) AS own_weight")
-        .selectExpr("*", "sqrt(sum(pow(own_weight, 2)) OVER (PARTITION BY notice_hash)) AS own_norm")
+        .selectExpr("*", f"{own_norm} AS own_norm")
         .selectExpr("notice_hash", "own_weight", "own_norm", "inline(holders)")
         .groupBy("notice_hash", "own_norm", "number", "license", "norm")
         .agg(*exprs("sum(own_weight * weight) AS product"))

@@ -85,7 +85,7 @@ def score(
 
 
 def _adapted(pieces: Pieces, words: DataFrame, ends: int, passes: int) -> tuple[np.ndarray, float]:
-    """Log probabilities of the pieces and of the end. Only a count per piece reaches the driver."""
+    """Log probabilities of the pieces and of the end. Only a count per piece is collected."""
     prior = np.append(PRIOR_PIECES * np.exp(pieces.log_probs), 1.0)
     log_probs = np.log(prior / prior.sum())
     for _ in range(passes):

@@ -47,16 +47,12 @@ def pack(
     of the id, then by id and tokens, so the result does not depend on partitioning. Other columns
     are ignored, and an empty table gives no rows.
     """
+    locate = partial(_locate, Vocabulary(vocabulary_path), end_id)
+    place = f"shiftleft(curve_key, {_TIE_BITS}) + pmod(xxhash64(doc_id), {1 << _TIE_BITS})"
     located = store_result(
         texts(docs)
-        .mapInArrow(
-            partial(_locate, Vocabulary(vocabulary_path), end_id),
-            "doc_id long, doc_tokens long, curve_key long, ids binary",
-        )
-        .selectExpr(
-            "*",
-            f"shiftleft(curve_key, {_TIE_BITS}) + pmod(xxhash64(doc_id), {1 << _TIE_BITS}) AS place",
-        )
+        .mapInArrow(locate, "doc_id long, doc_tokens long, curve_key long, ids binary")
+        .selectExpr("*", f"{place} AS place")
     )
     sequences = f"sequence(begin DIV {length}, (begin + doc_tokens - 1) DIV {length})"
     return (
@@ -129,7 +125,8 @@ def _laid_end_to_end(located: DataFrame) -> DataFrame:
         "sum(doc_tokens) OVER"
         " (PARTITION BY range_no ORDER BY place, doc_id, ids ROWS UNBOUNDED PRECEDING)"
     )
-    return ranged.selectExpr("*", f"{long_array(before)}[range_no] + {running} - doc_tokens AS begin")
+    begin = f"{long_array(before)}[range_no] + {running} - doc_tokens"
+    return ranged.selectExpr("*", f"{begin} AS begin")
 
 
 def _locate(

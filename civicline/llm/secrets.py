@@ -108,7 +108,8 @@ def _scanned(rows: DataFrame, rules: Sequence[Rule], placeholder: str) -> DataFr
 
 def _findings_schema(rows: StructType) -> StructType:
     found = "spans array<struct<kind: string, start: long, end: long>>, redacted string"
-    return StructType([*(field for field in rows if field.name != "text"), *StructType.fromDDL(found)])
+    passed_on = [field for field in rows if field.name != "text"]
+    return StructType([*passed_on, *StructType.fromDDL(found)])
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +120,9 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "postings": binaries(built.postings, built.bounds),
             "rows": rows.to_struct_array(),
         }
-        yield pa.record_batch({name: lists(all_, [0, len(all_)]) for name, all_ in columns.items()})
+        yield pa.record_batch(
+            {name: lists(values, np.array([0, len(values)])) for name, values in columns.items()}
+        )
 
 
 def _search(

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from civicline.llm.arrays import bounds_of, bytes_of, expand, mix
+from civicline.llm.arrays import bytes_of, expand, mix
 
 # Any odd number serves as the base of the polynomial hash over words.
 _BASE = 0x9E3779B97F4A7C15
@@ -45,10 +45,8 @@ class Words:
     def spans(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the runs from word `first` to word `last` start and end, in code points."""
         continuations = np.flatnonzero(self._data & 0xC0 == 0x80)
-        origin, start, end = (
-            at - np.searchsorted(continuations, at)
-            for at in (self._text_bounds[self.text_of(first)], self._starts[first], self._ends[last])
-        )
+        in_bytes = self._text_bounds[self.text_of(first)], self._starts[first], self._ends[last]
+        origin, start, end = (at - np.searchsorted(continuations, at) for at in in_bytes)
         return start - origin, end - origin
 
     def excerpts(self, first: np.ndarray, last: np.ndarray) -> pa.Array:

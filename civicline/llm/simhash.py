@@ -37,7 +37,7 @@ def fingerprints(docs: DataFrame, *keep: str) -> DataFrame:
     terms = (
         texts(docs, f"struct({label}) AS label")
         .selectExpr("label", "xxhash64(text) AS text_hash", f"{words('lower(text)')} AS words")
-        .selectExpr("label", "text_hash", "posexplode_outer(array_distinct(words)) AS (place, term)")
+        .selectExpr("*", "posexplode_outer(array_distinct(words)) AS (place, term)")
         .selectExpr("*", "xxhash64(term) AS hash", f"least(length(term), {_MAX_WEIGHT}) AS weight")
     )
     # A text's terms never leave its task: the partial aggregate turns them into one row of votes.
@@ -52,10 +52,8 @@ def fingerprints(docs: DataFrame, *keep: str) -> DataFrame:
     )
     set_bits = "transform(ayes, (aye, bit) -> IF(2 * aye > turnout, shiftleft(1L, bit), 0L))"
     fingerprint = f"IF(n_terms = 0, 0L, aggregate({set_bits}, 0L, (bits, bit) -> bits | bit))"
-    return (
-        votes.selectExpr("*", "explode(sequence(1, copies)) AS copy")
-        .selectExpr("label.*", f"{fingerprint} AS fingerprint", "n_terms")
-    )
+    each_row = votes.selectExpr("*", "explode(sequence(1, copies)) AS copy")
+    return each_row.selectExpr("label.*", f"{fingerprint} AS fingerprint", "n_terms")
 
 
 def likeness(one: str, other: str) -> str:

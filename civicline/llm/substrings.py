@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from civicline.functions.sql import exprs
 from civicline.llm.arrays import covered, run_bounds
-from civicline.llm.blocks import BLOCK_BYTES, Blocks, Survey
+from civicline.llm.blocks import BLOCK_BYTES, Blocks, Census
 from civicline.llm.corpus import BLANKS, attach, carried, computed_once, restored, texts
 from civicline.llm.shingles import Words
 from civicline.llm.spans import replace_spans
@@ -129,7 +129,7 @@ def _passages(rows: DataFrame, rules: PassageRules) -> DataFrame:
         )
 
 
-def _collide(rules: PassageRules, rows: pa.Table) -> Survey:
+def _collide(rules: PassageRules, rows: pa.Table) -> Census:
     """Name a block's first and last holder of each min-hash; with the corpus's, join intervals."""
     words = Words(rows["text"].combine_chunks())
     shingles, first_words = words.shingles(rules.shingle_words)
@@ -168,7 +168,7 @@ def _collide(rules: PassageRules, rows: pa.Table) -> Survey:
     return hashes, extremes, candidates
 
 
-def _match_verbatim(rules: PassageRules, candidates: pa.Table) -> Survey:
+def _match_verbatim(rules: PassageRules, candidates: pa.Table) -> Census:
     """Name a block's first holder of each shortest passage; with the corpus's, mark the repeats."""
     words = Words(candidates["text"].combine_chunks())
     passages, first_words = words.shingles(rules.min_words)

@@ -39,7 +39,8 @@ def text_of(seed: object, count: int) -> str:
 
 def document(doc_id: int | None, text: str | None, **others: object) -> dict:
     n_chars = None if text is None else len(text)
-    return {"doc_id": doc_id, "text": text, "lang": "en", "source": "a", "n_chars": n_chars} | others
+    usual = {"doc_id": doc_id, "text": text, "lang": "en", "source": "a", "n_chars": n_chars}
+    return usual | others
 
 
 def numbered(texts: Iterable[str | None]) -> list[dict]:
@@ -54,7 +55,7 @@ def odd_documents() -> list[dict]:
         document(9003, " \t\r\n\x0b\x0c"),
         document(9004, "One"),
         document(9005, "12 34 56 !!"),
-        document(9006, "Ünï cöde İ ǅ 日本語 \U0001f600\x00 é\x1c\x85 ${x} \\n"),
+        document(9006, "Ünï\u00a0cöde\u2003İ ǅ 日本語 \U0001f600\x00 e\u0301\x1c\x85 ${x} \\n"),
         document(9007, text_of("long", 30_000)),
         document(9008, "x" * 5_000 + "é" * 300),
         document(9009, "la " * 3_000),

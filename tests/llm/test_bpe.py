@@ -18,9 +18,9 @@ from tests.llm.documents import frame, odd_documents, records, unordered
 
 BOTH = pytest.mark.parametrize("name", [BYTE_VOCABULARY, WORD_VOCABULARY])
 FRAGMENTS = (
-    *("the", "The", "É", "ß", "ΟΔΟΣ", "é", "'s", "'", "ll", "1", "2024", ",", ".", "...", "!"),
-    *(" ", " ", "  ", "\n", "\t", " ", "\x1c", "\x85", "\0", "日本", "\U0001f600"),
-    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|end"),
+    *("the", "The", "É", "ß", "ΟΔΟΣ", "e\u0301", "'s", "'", "ll", "1", "2024", ",", ".", "..."),
+    *(" ", " ", "  ", "\n", "\t", "\u00a0", "\x1c", "\x85", "\0", "日本", "\U0001f600"),
+    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|end", "!"),
 )
 
 
@@ -77,5 +77,6 @@ def test_a_file_that_splits_differently_is_refused(tmp_path):
 def test_odd_rows_survive_the_round_trip(spark):
     path, docs = tokenizer_file(BYTE_VOCABULARY), frame(spark, odd_documents())
     expected = unordered([r | {"text": r["text"] or ""} for r in odd_documents()], "doc_id", "text")
-    assert unordered(records(bpe.decode(bpe.encode(docs, path), path)), "doc_id", "text") == expected
+    decoded = bpe.decode(bpe.encode(docs, path), path)
+    assert unordered(records(decoded), "doc_id", "text") == expected
     assert unordered(records(bpe.round_trip(docs, path)), "doc_id", "decoded") == expected

@@ -17,6 +17,7 @@ from civicline.scratch import workspace
 from tests.llm.documents import frame, groups_of, numbered, runs_of, words_of
 
 relaxed = settings(deadline=None, database=None)
+fragments = st.lists(st.sampled_from(["a", "A", "é", "\0", " ", "\n", "abcdefgh"]))
 
 
 @relaxed
@@ -31,7 +32,7 @@ def test_covered_finds_the_maximal_stretches_of_a_depth(intervals, depth):
 
 
 @relaxed
-@given(st.lists(st.lists(st.sampled_from(["a", "A", "é", "\0", " ", "\n", "abcdefgh"])), min_size=1))
+@given(st.lists(fragments, min_size=1))
 def test_shingles_have_equal_hashes_exactly_if_their_words_are_equal(parts):
     strings = ["".join(text) for text in parts]
     words = Words(pa.array(strings))
@@ -51,12 +52,12 @@ def test_slices_keep_to_their_limits_but_never_split_a_text():
 def test_every_block_gets_the_totals_of_the_whole_corpus(spark):
     strings = [f"common word{number % 7} own{number}" for number in range(60)] + [""] * 20
 
-    def survey(rows):
+    def census(rows):
         hashes, counts = tally(Words(rows["text"].combine_chunks()).shingles(1)[0])
         return hashes, counts[:, None], lambda totals: pa.table({"n": totals[:, 0].repeat(counts)})
 
     blocks = Blocks(texts(frame(spark, numbered(strings))), block_bytes=200)
-    totals = blocks.with_totals(survey, np.add, "n long").toArrow()["n"].to_pylist()
+    totals = blocks.with_totals(census, np.add, "n long").toArrow()["n"].to_pylist()
     counts = Counter(word for text in strings for word in text.split())
     assert blocks.count > 20
     assert sorted(totals) == sorted(counts[word] for word in counts.elements())

@@ -47,7 +47,8 @@ def test_profiles_and_predictions_equal_a_plain_version(spark, monkeypatch, slic
     expected = {lang: plain_profile([text], 60) for lang, text in samples.items()}
     assert {lang: list(map(language.spell, grams)) for lang, grams in profiles.items()} == expected
 
-    rows = numbered(["the other dog", "über die Straße", "лиса", "कुत्ते", "́"]) + odd_documents()
+    rows = numbered(["the other dog", "über die Straße", "лиса", "कुत्ते", "\u0301"])
+    rows += odd_documents()
     found = records(language.identify(frame(spark, rows), profiles, size=60))
     columns = ("doc_id", "lang_pred", "score")
     predictions = [plain_prediction(row, expected, 60) for row in rows]

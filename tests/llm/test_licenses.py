@@ -99,4 +99,5 @@ def test_files_inherit_from_the_nearest_licence_file_above_them(spark):
     expected = [(path, *outcome) for path, (_, *outcome) in tree.items()] * 2
     expected += [(row["source"], None, "none", None) for row in odd_documents()]
     found = scan(spark, files + odd_documents())
-    assert unordered(found, "path", "license", "origin", "license_path") == sorted(expected, key=repr)
+    columns = ("path", "license", "origin", "license_path")
+    assert unordered(found, *columns) == sorted(expected, key=repr)

@@ -72,8 +72,8 @@ def test_scores_learn_from_the_training_rows_only(spark, pieces):
 
 @pytest.mark.parametrize("held_out", ["doc_id % 2 = 0", "true"])
 def test_odd_rows_get_finite_scores_even_without_training(spark, held_out):
-    rows = odd_documents()
-    found = records(likelihood.score(frame(spark, rows), tokenizer_file(PIECE_VOCABULARY), held_out))
+    rows, vocabulary = odd_documents(), tokenizer_file(PIECE_VOCABULARY)
+    found = records(likelihood.score(frame(spark, rows), vocabulary, held_out))
     expected = [row | {"n_tokens": len(words_of(row["text"])) + 1} for row in rows]
     assert unordered(found, "doc_id", "n_tokens") == unordered(expected, "doc_id", "n_tokens")
     assert all(-math.inf < row["score"] < 0 and math.isfinite(row["base_score"]) for row in found)

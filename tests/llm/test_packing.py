@@ -58,7 +58,8 @@ def test_documents_on_one_topic_lie_together(spark):
 
 @pytest.mark.parametrize(("words", "last_ids"), [(9, 2), (10, 8)])
 def test_the_last_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, words, last_ids):
-    pieces = packing.pack(frame(spark, numbered(["a " * words])), tokenizer_file(WORD_VOCABULARY), 8)
+    docs = frame(spark, numbered(["a " * words]))
+    pieces = packing.pack(docs, tokenizer_file(WORD_VOCABULARY), 8)
     first, last = records(packing.assemble(pieces, 8, pad_id=7).orderBy("sequence_id"))
     assert (first["doc_ids"], first["offsets"], first["n_tokens"]) == ([0], [0], 8)
     tail = np.frombuffer(last["ids"], "<u4").tolist()[last["n_tokens"] - 1 :]

@@ -92,7 +92,11 @@ def test_piece_checksums_are_those_of_the_librarys_ids(spark, folder, documents)
 
 def test_secret_digests_list_the_base_spans(spark, folder, documents):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-    base = {"assign": (assign, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex": ("[0-9a-f]+", 0, 16)}
+    base = {
+        "assign": (assign, 2, 12),
+        "access": ("AKIA[A-Z0-9]+", 0, 18),
+        "hex": ("[0-9a-f]+", 0, 16),
+    }
     total = 0
     for row, text in beside_texts(queries.secret_spans(spark, folder), documents):
         spans = []

@@ -39,8 +39,7 @@ def scan_everything(row):
 
 def random_pattern(rng, depth):
     if depth == 0:
-        atoms = ["a", "ab", "Bc", "abc", "cab", "é", "[ab]", "[^a]", "[a-c]", ".", r"\w", r"\b", "^"]
-        return rng.choice(atoms)
+        return rng.choice(r"a ab Bc abc cab é [ab] [^a] [a-c] . \w \b ^".split())
     forms = ["{}{}"] * 5 + ["(?:{}|{})", "(?:{})?{}", "({}){{2}}{}", "(?i:{}){}", "(?!{}){}"]
     forms += ["(?:{})+{}", "(?:{})*{}"] if depth == 1 else []
     return rng.choice(forms).format(random_pattern(rng, depth - 1), random_pattern(rng, depth - 1))
@@ -70,7 +69,8 @@ def test_the_indexed_scan_equals_a_full_scan_also_from_a_stored_index(spark):
     mixed = ["".join(rng.choices(parts, k=rng.randint(1, 8))) for _ in range(700)]
     rows = numbered([*MADE_UP.values(), *NEAR_MISSES, *mixed]) + odd_documents()
     scanned = list(map(scan_everything, rows))
-    kinds = [[span["kind"] for span in row["spans"]] for row in scanned[: -len(mixed) - 18]]
+    alone = scanned[: len(MADE_UP) + len(NEAR_MISSES)]
+    kinds = [[span["kind"] for span in row["spans"]] for row in alone]
     assert kinds == [[kind] for kind in MADE_UP] + [[]] * len(NEAR_MISSES)
 
     docs, expected = frame(spark, rows), unordered(scanned, "doc_id", "spans")

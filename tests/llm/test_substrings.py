@@ -69,8 +69,8 @@ def test_every_verbatim_repeat_is_cut_even_behind_partial_copies(spark):
         " ".join([*prose(n, rng.randint(0, 80)), *excerpt, *prose(-n - 1, rng.randint(0, 80))])
         for n, excerpt in enumerate(excerpts)
     ]
-    rules = substrings.PassageRules(block_bytes=8_000)
-    found = records(substrings.find_repeats(frame(spark, numbered(strings)), rules).orderBy("doc_id"))
+    docs, rules = frame(spark, numbered(strings)), substrings.PassageRules(block_bytes=8_000)
+    found = records(substrings.find_repeats(docs, rules).orderBy("doc_id"))
     bounds = zip(repeated_words(strings, 50), repeated_words(strings, 5), strict=True)
     assert sum(row["n_passages"] for row in found) > 20
     for row, text, (must, may) in zip(found, strings, bounds, strict=True):
