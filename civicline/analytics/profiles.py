@@ -8,7 +8,6 @@ from civicline.functions.sql import exprs
 from civicline.functions.times import month_start
 from civicline.operators.sequences import crowded_keys, runs
 from civicline.schema import KEY, SOURCE_FIELDS, TEXT
-from civicline.scratch import materialize
 from civicline.sources.pages import page_entries
 
 

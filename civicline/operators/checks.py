@@ -183,8 +183,8 @@ def source_freshness(
 ) -> DataFrame:
     """The age of the latest update at each instant: pass, warn or error. No update is an error."""
     latest = raw.selectExpr("max(updated_date) AS max_updated_at")
-    moments = latest.selectExpr(f"explode(array({', '.join(map(literal, instants))})) AS as_of", "*")
-    return rate_freshness(moments, warn_after, error_after)
+    each_instant = f"explode(array({', '.join(map(literal, instants))})) AS as_of"
+    return rate_freshness(latest.selectExpr(each_instant, "*"), warn_after, error_after)
 
 
 def rate_freshness(moments: DataFrame, warn_after: timedelta, error_after: timedelta) -> DataFrame:

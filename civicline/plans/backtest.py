@@ -59,13 +59,13 @@ def _volumes_seen(feed: DataFrame, days_back: int) -> DataFrame:
     """The `requests` per creation `day` and type as each of the following dates knew them."""
     version = "struct(updated_at, delivery_id, to_date(created_at) AS day, complaint_type)"
     # A key has at most one row per date here, however many versions it has.
-    earlier = f"PARTITION BY {KEY} ORDER BY received ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = "ORDER BY received ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     runs = f"sequence(greatest(received, date_add(day, 1)), date_add(day, {days_back}))"
     return (
         stage_versions(feed, "created_at", "complaint_type", keep=["received_at"])
         .groupBy(*exprs(KEY, "to_date(received_at) AS received"))
         .agg(*exprs(f"max({version}) AS offered"))
-        .selectExpr("*", f"max(offered) OVER ({earlier}) AS held")
+        .selectExpr("*", f"max(offered) OVER (PARTITION BY {KEY} {earlier}) AS held")
         .where("held IS NULL OR offered > held")
         .selectExpr("received", "stack(2, held, -1L, offered, 1L) AS (version, change)")
         .groupBy("received", "version.day", "version.complaint_type")

@@ -175,7 +175,8 @@ def _daily_loads(warehouse: Warehouse, staged: DataFrame, cursor: datetime) -> l
     if warehouse.raw.exists():
         stored = warehouse.raw.read().where(f"{KEY} IS NOT NULL")
         arrivals = arrivals.union(stored.selectExpr(KEY, "NULL", "true"))
-    first_dates = arrivals.groupBy(KEY).agg(*exprs("IF(any(is_stored), NULL, min(load_date)) AS day"))
+    added_on = "IF(any(is_stored), NULL, min(load_date))"
+    first_dates = arrivals.groupBy(KEY).agg(*exprs(f"{added_on} AS day"))
     counts = taken.groupBy("load_date").count(), first_dates.groupBy("day").count()
     rows_taken, new_keys = map(dict, run_together(warehouse.spark, *(n.collect for n in counts)))
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Row
 from civicline.functions.sql import literal, small_frame, union_all
 from civicline.functions.times import as_utc, days_before, epoch_micros
 from civicline.operators.checks import (
-    Check,
     Unique,
     breaks_any,
     evaluate,
@@ -186,22 +185,24 @@ def _check_raw_and_staging(warehouse: Warehouse, raw: DataFrame, suite: Suite) -
         return evaluate_with_view(raw, own, view, staged).collect() if by_row else []
 
     def find_repeats() -> tuple[DataFrame, Row]:
-        keys = materialize(_UNIQUE_KEY.repeated_values(raw.where(str(declared != by_row))))
+        keys = materialize(_UNIQUE_KEY.repeated_values(raw.limit(0) if declared == by_row else raw))
         return keys, keys.selectExpr(_UNIQUE_KEY.outcome()).first()[0]
 
     counted, (repeated, repeats) = run_together(warehouse.spark, evaluate_by_row, find_repeats)
     outcomes = dict.fromkeys(declared, repeats) | dict(zip(by_row, counted, strict=True))
-    broken = {model: [c for c in suite[model] if outcomes[model, c].failing_rows] for model in suite}
+    broken = {
+        model: [check for check in checks if outcomes[model, check].failing_rows]
+        for model, checks in suite.items()
+    }
     if any(broken.values()):
-        raw = materialize(_suspects(raw, repeated, broken.get("raw", []), broken.get("staging", [])))
+        raw = materialize(_suspects(raw, repeated, broken))
     store_failing_rows(warehouse, {"raw": raw, "staging": stage_requests(raw)}, broken)
     return [CheckResult(model, c.name, o.status, o.failures) for (model, c), o in outcomes.items()]
 
 
-def _suspects(
-    raw: DataFrame, repeated: DataFrame, own: list[Check], staged: list[Check]
-) -> DataFrame:
+def _suspects(raw: DataFrame, repeated: DataFrame, broken: Suite) -> DataFrame:
     """The raw rows that have a `repeated` key, or break a row check before or after cleaning."""
+    own, staged = broken.get("raw", []), broken.get("staging", [])
     cleaned = (f"{expression} AS {name}" for name, expression in STAGED_COLUMNS.items())
     return (
         raw.selectExpr("struct(*) AS _raw", f"{breaks_any(own)} AS _breaks_own", *cleaned)
@@ -215,7 +216,8 @@ def _check_volumes(
     warehouse: Warehouse, models: Models, as_of: datetime, limits: Limits
 ) -> list[CheckResult]:
     # Both monitors of the cleaned view read the same few days of it.
-    recent = models["staging"].where(f"created_at >= {literal(days_before(as_of, limits.days_back))}")
+    first_day = days_before(as_of, limits.days_back)
+    recent = models["staging"].where(f"created_at >= {literal(first_day)}")
     models = {**models, "staging": materialize(recent.select("created_at", "complaint_type"))}
     flagged = warehouse.failures("daily_volumes")
     flagged.replace(anomaly_alerts(models, as_of, limits))

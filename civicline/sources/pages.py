@@ -22,7 +22,7 @@ _TYPED_FIELDS = [name for name, kind in SOURCE_FIELDS.items() if kind in _SPELLI
 # (1.50 becomes 1.5), and a string that starts with a brace looks like a nested object. The rare
 # pages that have such values get them rewritten as strings behind a mark before parsing. The mark
 # starts with a noncharacter; where a body has that itself, it is escaped first and restored later.
-_ESCAPE = "﷐"
+_ESCAPE = "\ufdd0"
 _VERBATIM_MARK, _OWN_ESCAPE = f"{_ESCAPE}v", f"{_ESCAPE}e"
 _SPELLED_ESCAPE = r"\\u[fF][dD][dD]0"
 _ANY_ESCAPE = rf"{_ESCAPE}|(?<!\\)(?:\\\\)*+{_SPELLED_ESCAPE}"
@@ -57,9 +57,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
                       OR body RLIKE {literal(_SPELLED_ESCAPE)}"""
     escaped = f"regexp_replace(body, {literal(_ANY_ESCAPE)}, '$0{_OWN_ESCAPE[1:]}')"
     mark_value = literal(f'$1"{_VERBATIM_MARK}$2$3"')
-    body = (
-        f"IF(marked, regexp_replace({escaped}, {literal(_UP_TO_BLURRED_VALUE)}, {mark_value}), body)"
-    )
+    marked = f"regexp_replace({escaped}, {literal(_UP_TO_BLURRED_VALUE)}, {mark_value})"
+    body = f"IF(marked, {marked}, body)"
     envelope = f"concat({literal(_BEFORE_BODY)}, {body}, {literal(_AFTER_BODY)})"
     parsed = f"from_json(IF(http_status = 200, {envelope}, NULL), '{_ENVELOPE}', {_STRICT_JSON})"
     is_good = f"""unparsed IS NULL AND size(parts) = 2
@@ -200,7 +199,8 @@ def _as_written(value: str) -> str:
 
 
 def _plain(record: str) -> str:
-    return f"IF(marked, transform_values({record}, (name, text) -> {_as_written('text')}), {record})"
+    unmarked = f"transform_values({record}, (name, text) -> {_as_written('text')})"
+    return f"IF(marked, {unmarked}, {record})"
 
 
 def _flattened(members: str) -> str:

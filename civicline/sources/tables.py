@@ -73,8 +73,8 @@ class _StoredTable:
         next_version, stored = self._folder.next_version(), self._folder.last_commit()
         if stored is None:
             return _Commit(next_version)
-        schema, layout = StructType.fromJson(stored["schema"]), map(stored.get, ("adopted", "buckets"))
-        return _Commit(next_version, schema, stored["parts"], *layout)
+        schema, parts = StructType.fromJson(stored["schema"]), stored["parts"]
+        return _Commit(next_version, schema, parts, stored.get("adopted"), stored.get("buckets"))
 
     def _required(self) -> _Commit:
         current = self._current()
@@ -99,7 +99,11 @@ class Table(_StoredTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: str | None = None, seal: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        seal: str | None = None,
     ):
         super().__init__(spark, path, seal)
         self.partition_by = partition_by
@@ -284,11 +288,15 @@ class KeyedTable(_StoredTable):
         """Write the changes that beat the snapshot, of which only key and precedence are read."""
         if self.in_order:
             return self._write_pending(current, self._winners(changes))
-        rank = f"struct({', '.join(name for name in self.precedence if name in changes.columns)})"
-        with cached(self._winners(changes)) as offered:
-            rivals = self._matcher(current, offered)(self._snapshot(current))
-            ranked = offered.join(rivals.selectExpr(*self.key, f"{rank} AS _rival"), self.key, "left")
-            winners = ranked.where(f"_rival IS NULL OR {rank} > _rival").drop("_rival")
+        snapshot = self._snapshot(current)
+        precedence = [name for name in self.precedence if name in snapshot.columns]
+        rank = f"struct({', '.join(precedence)})"
+        comparable = union_all(changes, snapshot.select(*precedence).limit(0))
+        with cached(self._winners(comparable)) as offered:
+            rivals = self._matcher(current, offered)(snapshot)
+            ranks = rivals.selectExpr(*self.key, f"{rank} AS _rival")
+            met = offered.join(ranks, self.key, "left")
+            winners = met.where(f"_rival IS NULL OR {rank} > _rival").drop("_rival")
             return self._write_pending(current, winners.hint("rebalance"))
 
     def _write_pending(self, current: _Commit, rows: DataFrame) -> str:

@@ -15,7 +15,6 @@ from civicline.sources.tables import Table
 from civicline.streaming.runner import (
     LiveTable,
     add_to_totals,
-    batch_tag,
     first_sightings,
     for_each_batch,
     pass_over,

@@ -100,11 +100,13 @@ def test_themes_agree_with_clerks_on_notes_that_supplied_no_phrases(spark, sampl
         **{"fixed": "fixed", "patched or scheduled": "temporary_fix", "not fixed": "unresolved"},
         **{"nothing found": "not_found", "no access": "no_access", "duplicate": "duplicate"},
         **{"place not found": "bad_location", "order issued": "order_issued", "other": "other"},
-        **{"no order issued": "no_action", "passed on": "passed_on", "ended by itself": "withdrawn"},
+        **{"no order issued": "no_action", "passed on": "passed_on"},
+        "ended by itself": "withdrawn",
     }
     notes = spark.read.parquet(f"{sample}/labelled_notes.parquet").dropna()
     unseen = notes.join(notes.where("reviewed_at < '2025-03-01'"), "note", "left_anti")
-    verdicts = [(labels.get(theme), label) for theme, label in tuples(unseen, theme_of("note"), "label")]
+    themes = tuples(unseen, theme_of("note"), "label")
+    verdicts = [(labels.get(theme), label) for theme, label in themes]
     assert sum(found == label for found, label in verdicts) > 0.7 * len(verdicts)
     for outcome in ("fixed", "order_issued"):
         claimed = [label for found, label in verdicts if found == outcome]

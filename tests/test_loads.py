@@ -126,7 +126,7 @@ def test_a_full_refresh_with_a_gap_keeps_the_table_and_the_cursor(spark, loaded)
     assert bag(loaded.load_log.read(), "status") == {("completed",): 1, ("failed",): 1}
 
 
-def test_a_transaction_shows_only_at_its_end_also_in_a_copy_of_the_warehouse(spark, loaded, tmp_path):
+def test_a_transaction_shows_only_at_its_end_and_survives_copying(spark, loaded, tmp_path):
     with loaded.transaction() as pending:
         pending.raw.upsert(raw_of(spark, [version("c", CURSOR, "new")]))
         assert "c" in cities(pending) and "c" not in cities(loaded)

@@ -201,7 +201,8 @@ def test_a_rare_trait_has_an_effect_among_thousands_of_common_ones(spark):
 def test_a_fit_that_runs_out_of_passes_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(fitting, "MAX_ITERATIONS", 1)
     due = {"due_date": at("2025-07-01")}
-    rows = staged_of(spark, [closed_after(1, **due), {"agency": "SLOW", "latitude": 40.7001, **due}])
+    missed = {"agency": "SLOW", "latitude": 40.7001, **due}
+    rows = staged_of(spark, [closed_after(1, **due), missed])
     with pytest.raises(fitting.NotConvergedError):
         intake.fit_overdue_risk(intake.with_missed_deadline(rows))
     with pytest.raises(fitting.NotConvergedError):

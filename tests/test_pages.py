@@ -4,8 +4,6 @@ import json
 import random
 from collections import Counter
 
-import pytest
-
 from civicline.analytics.load_audits import load_summary, paging_audit
 from civicline.plans.loads import append_pages, load_pages
 from civicline.sources import drift
@@ -192,15 +190,17 @@ def test_undeclared_fields_widen_the_table(spark, tmp_path):
 
 def random_value(rng, depth):
     """JSON text with awkward spacing, spellings of numbers, and strings that look like JSON."""
-    numbers = ("0", "-0", "12", "1.5", "1.50", "0.1", "1e3", "-2E-7", "12345678.5", "1e400", "9" * 30)
+    numbers = ("0", "-0", "12", "1.5", "1.50", "0.1", "1e3", "-2E-7", "12345678.5", "9" * 30)
+    numbers += ("1e400", "0.12345678901234567890123")
     pieces = ('"', "\\", "{", "}", "[", ":", ",", " ", "1.50", "é", "🚧", "\n", "$1")
-    pieces += ("﷐", "﷐v", "﷐e", "ufdd0")
+    pieces += ("\ufdd0", "\ufdd0v", "\ufdd0e", "ufdd0")
     text = "".join(rng.choices(pieces, k=rng.randrange(6)))
     options = [rng.choice(numbers), f"{rng.uniform(-99, 99):.{rng.randint(1, 25)}f}", "null"]
     options.append(json.dumps(text, ensure_ascii=rng.random() < 0.5))
     if depth:
         items = (random_value(rng, depth - 1) for _ in range(rng.randrange(4)))
-        options += [random_object(rng, depth - 1)] * 2 + [f"[{rng.choice((',', ' , ')).join(items)}]"]
+        options += [random_object(rng, depth - 1)] * 2
+        options.append(f"[{rng.choice((',', ' , ')).join(items)}]")
     return rng.choice(options)
 
 
@@ -259,12 +259,13 @@ def test_nesting_is_followed_to_any_depth(spark, tmp_path):
 
 
 def test_the_character_that_the_parser_marks_with_survives_in_data(spark):
-    body = '[{"unique_key": "a﷐", "latitude": "40\\uFDD0.5", "city": "\\\\ufdd0", "x﷐": 1}]'
+    body = '[{"unique_key": "a\ufdd0", "latitude": "40\\uFDD0.5",'
+    body += ' "city": "\\\\ufdd0", "x\ufdd0": 1}]'
     entries = page_entries(pages_of(spark, [{"body": body}]))
     assert tuples(entries, "unique_key", "latitude", "city", "undeclared.name") == [
-        ("a﷐", None, "\\ufdd0", ["x﷐"])
+        ("a\ufdd0", None, "\\ufdd0", ["x\ufdd0"])
     ]
-    assert tuples(rejects(entries), "reason", "raw_value") == [("malformed", "40﷐.5")]
+    assert tuples(rejects(entries), "reason", "raw_value") == [("malformed", "40\ufdd0.5")]
 
 
 def test_a_flood_of_field_names_is_loaded_beside_the_good_pages(spark, warehouse):

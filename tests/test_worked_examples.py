@@ -49,7 +49,8 @@ def created(when, **fields):
 
 
 def closed(after, **fields):
-    return {"status": "Closed", "closed_date": fields.get("created_date", CREATED) + after, **fields}
+    closed_date = fields.get("created_date", CREATED) + after
+    return {"status": "Closed", "closed_date": closed_date, **fields}
 
 
 def version(key, updated, **fields):
@@ -225,7 +226,8 @@ def test_frequent_lots(run):
 
 
 def test_status_transitions(run):
-    steps = [(0, "Open"), (60, " open"), (179, "Lost"), (179, "Closed"), (180, "Open"), (480, "Closed")]
+    steps = [(0, "Open"), (60, " open"), (179, "Lost"), (179, "Closed")]
+    steps += [(180, "Open"), (480, "Closed")]
     feed = [version("a", NOON + minutes * MINUTE, status=status) for minutes, status in steps]
     feed += [version("b", NOON, status=None), version("b", NOON + DAY, agency="new")]
     assert_rows(
@@ -287,7 +289,8 @@ def test_due_date_compliance(run):
 def test_time_to_close_curve(run):
     lives = (DAY - SECOND, 2 * DAY, 99 * DAY, 0 * DAY)
     rows = [*(closed(life, **created("2025-06-01")) for life in lives), {"created_date": AS_OF}]
-    assert_rows(run("time_to_close_curve", rows), ("NOISE", 0, 4, 1, 0.75), ("NOISE", 2, 2, 1, 0.375))
+    curve = run("time_to_close_curve", rows)
+    assert_rows(curve, ("NOISE", 0, 4, 1, 0.75), ("NOISE", 2, 2, 1, 0.375))
 
 
 def test_resolution_percentiles(run):
@@ -304,7 +307,9 @@ def test_resolution_percentiles(run):
 
 def test_top_types_by_zip(run):
     kinds = {"007": ["d", "d", "d", "d", "c", "c", "b", "a", "", None], "7": ["d"] * 8, " ": ["a"]}
-    rows = [{"incident_zip": code, "complaint_type": kind} for code in kinds for kind in kinds[code]]
+    rows = [
+        {"incident_zip": code, "complaint_type": kind} for code in kinds for kind in kinds[code]
+    ]
     assert sorted(run("top_types_by_zip", rows)) == [
         ("007", 1, "D", 4, 0.5, pytest.approx(2 / 3)),
         ("007", 2, "C", 2, 0.25, 2.0),
