@@ -21,7 +21,7 @@ from civicline.llm.corpus import texts
 PROFILE_SIZE = 400
 UNDETERMINED = "und"
 
-# More labels than there are languages mean a wrong column, and their profiles could not be sent out.
+# Profiles travel with every task. More labels than there are languages mean a wrong column.
 MAX_LANGUAGES = 10_000
 
 # One 64-bit key holds the number of a text or language in a slice, and three letters.

@@ -15,17 +15,21 @@ from civicline.llm.arrays import mix, run_bounds
 
 
 class Windows(NamedTuple):
-    """Tree nodes in text order: the subsequences within [left, right] that contain `centre`."""
+    """Tree nodes in text order: the subsequences within [left, right] that contain `centre`.
+
+    In repetitive text a node is followed closely by equal ones, up to `last`; they are one window.
+    """
 
     min_hash: np.ndarray
     left: np.ndarray
     centre: np.ndarray
+    last: np.ndarray
     right: np.ndarray
 
     def starts(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The half-open interval in which each window's subsequences of `width` tokens start."""
         first = np.maximum(self.left, self.centre - width + 1)
-        return first, np.minimum(self.centre, self.right - width + 1) + 1
+        return first, np.minimum(self.last, self.right - width + 1) + 1
 
 
 def compact_windows(tokens: np.ndarray, text: np.ndarray, width: int, functions: int) -> Windows:
@@ -43,16 +47,17 @@ def compact_windows(tokens: np.ndarray, text: np.ndarray, width: int, functions:
         least = _sliding_minima(hashes >> 32 << 32 | places, width)[fits]
         # A subtree is wide enough exactly if its root is the minimum of some `width` tokens.
         nodes = least[run_bounds(least)[:-1]]
-        centre = (nodes & 0xFFFFFFFF).astype(np.int64)
+        centres = (nodes & 0xFFFFFFFF).astype(np.int64)
+        equal = run_bounds(hashes[centres] + text[centres].astype(np.uint64))
+        nodes, centre, last = nodes[equal[:-1]], centres[equal[:-1]], centres[equal[1:] - 1]
         owner = np.searchsorted(bounds, centre, "right") - 1
         # A subtree ends at the nearest smaller node on either side, both being its ancestors.
         reach = np.bincount(owner).max(initial=0)
         before = _nearest_smaller_before(nodes, reach)
         after = len(nodes) - 1 - _nearest_smaller_before(nodes[::-1], reach)[::-1]
-        fences = np.concatenate([centre, [len(tokens), -1]])
-        left = np.maximum(fences[before] + 1, bounds[owner])
-        right = np.minimum(fences[after], bounds[owner + 1]) - 1
-        trees.append(Windows(hashes[centre], left, centre, right))
+        left = np.maximum(np.append(last, -1)[before] + 1, bounds[owner])
+        right = np.minimum(np.append(centre, len(tokens))[after], bounds[owner + 1]) - 1
+        trees.append(Windows(hashes[centre], left, centre, last, right))
     return Windows(*map(np.concatenate, zip(*trees, strict=True)))
 
 

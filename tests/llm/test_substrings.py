@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -55,7 +56,9 @@ def test_windows_are_the_wide_nodes_of_the_cartesian_tree(distinct_tokens, width
     trees = map(cartesian_tree, [ranks] * 5, ends - sizes, ends - 1, [width] * 5)
 
     windows = compact_windows(tokens, np.arange(5).repeat(sizes), width, functions=1)
-    assert list(zip(*windows[1:], strict=True)) == [node for tree in trees for node in tree]
+    chains = [list(c) for tree in trees for _, c in groupby(tree, lambda node: tokens[node[1]])]
+    expected = [(*chain[0][:2], *chain[-1][1:]) for chain in chains]
+    assert list(zip(*windows[1:], strict=True)) == expected
     first, stop = windows.starts(width)
     assert sum(stop - first) == sum(max(size - width + 1, 0) for size in sizes)
 
