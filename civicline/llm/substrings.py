@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicline.functions.sql import exprs
-from civicline.llm.arrays import covered, run_bounds
+from civicline.llm.arrays import covered, mix, run_bounds
 from civicline.llm.blocks import BLOCK_BYTES, Blocks, Census
 from civicline.llm.corpus import BLANKS, attach, carried, computed_once, restored, texts
 from civicline.llm.shingles import Words
@@ -136,8 +136,10 @@ def _collide(rules: PassageRules, rows: pa.Table) -> Census:
     row = words.text_of(first_words)
     windows = compact_windows(shingles, row, rules.width, rules.hashes)
     holder = rows["doc_id"].fill_null(_LAST).to_numpy()[row[windows.centre]]
-    # The complement of the last id is the least, so one minimum serves both ends.
-    hashes, hash_no, extremes = _least_by_hash(windows.min_hash, np.column_stack([holder, ~holder]))
+    # The complement of the last id is the least, so one minimum serves both ends. Min-hashes are
+    # small numbers, which would crowd into the first buckets if they were not mixed again.
+    ends = np.column_stack([holder, ~holder])
+    hashes, hash_no, extremes = _least_by_hash(mix(windows.min_hash), ends)
 
     def candidates(totals: np.ndarray) -> pa.Table:
         first, last = totals[hash_no, 0], ~totals[hash_no, 1]
