@@ -16,6 +16,9 @@ from civicline.session import configure
 # Words are separated by the space and by the five characters from tab to carriage return.
 BLANKS = r" \\t-\\r"
 
+# Identifies a row up to exact repeats. Within a struct, null ids are equal.
+ROW_KEY = "struct(doc_id, text_hash)"
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The table `documents` of a data set, with the session made ready for the operators."""
@@ -59,10 +62,11 @@ def attach(rows: DataFrame, findings: DataFrame) -> DataFrame:
     """Add to each row the one row of `findings`, if any, with its `doc_id` and `text_hash`.
 
     The hash tells apart rows whose ids are missing or repeated, and the id spreads out copies.
+    Each partition of rows streams past a hash table of its findings, so texts are never sorted.
     """
-    findings = findings.withColumnsRenamed({"doc_id": "found_id", "text_hash": "found_hash"})
-    same_row = F.expr("doc_id <=> found_id AND text_hash = found_hash")
-    return rows.join(findings, same_row, "left").drop("found_id", "found_hash")
+    keyed = findings.selectExpr("*", f"{ROW_KEY} AS found_for").drop("doc_id", "text_hash")
+    same_row = F.expr(f"{ROW_KEY} = found_for")
+    return rows.join(keyed.hint("shuffle_hash"), same_row, "left").drop("found_for")
 
 
 def computed_once(rows: DataFrame, **expressions: str) -> DataFrame:
