@@ -8,6 +8,7 @@ filtering?", 2012), and only pairs that pass are verified on their whole sets.
 Groups of copies would make the pairs quadratic, so equal sets are collapsed first, and each set is
 then tried against the leaders of its prefix shingles. That joins up the bulk of every group. The
 full search that follows looks only at pairs that are not yet connected, so no component is missed.
+A shingle that would still give many pairs has its sets compared in tiles instead (see `crowds`).
 """
 
 from dataclasses import dataclass
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from civicline.functions.sql import exprs
 from civicline.llm.arrays import binaries, bounds_of, lists, mix, tally
 from civicline.llm.blocks import BLOCK_BYTES, Blocks, Census
-from civicline.llm.corpus import attach, carried, texts
+from civicline.llm.corpus import ROW_KEY, attach, carried, texts
+from civicline.llm.crowds import crowd_links
 from civicline.llm.shingles import Words
 from civicline.operators.components import connected_components
 from civicline.scratch import Store, store_result, workspace
@@ -34,6 +36,7 @@ class JaccardJoin:
     shingle_words: int = 5
     percent: int = 75
     max_matches: int = 8
+    max_probes: int = 32
     block_bytes: int = BLOCK_BYTES
 
     def __post_init__(self):
@@ -49,6 +52,8 @@ _SETS = (
     "doc_id long, text_hash long, n_shingles long, set_key binary,"
     " tokens array<long>, base long, matches long"
 )
+# Rows in the order in which they name their component.
+_MEMBER = "struct(doc_id IS NULL AS unnamed, doc_id, text_hash)"
 
 
 def components(docs: DataFrame, join: JaccardJoin = DEFAULT_JOIN) -> DataFrame:
@@ -73,7 +78,7 @@ def keep_one_per_component(docs: DataFrame, join: JaccardJoin = DEFAULT_JOIN) ->
     keepers = _components(docs, join).where("doc_id <=> keeper.doc_id")
     keepers = keepers.selectExpr("keeper.doc_id", "keeper.text_hash", "true AS stays").distinct()
     rows = carried(docs).selectExpr("doc_id", "xxhash64(text) AS text_hash", "original")
-    copy = "row_number() OVER (PARTITION BY doc_id, text_hash ORDER BY string(original))"
+    copy = f"row_number() OVER (PARTITION BY {ROW_KEY} ORDER BY string(original))"
     return (
         attach(rows, store_result(keepers))
         .where("stays")
@@ -83,6 +88,28 @@ def keep_one_per_component(docs: DataFrame, join: JaccardJoin = DEFAULT_JOIN) ->
     )
 
 
+def similar_pairs(docs: DataFrame, join: JaccardJoin = DEFAULT_JOIN) -> DataFrame:
+    """Every link between two different sets: `doc_id`, the later `other_id`, and their `jaccard`.
+
+    Rows with equal sets are represented by their smallest id, with their number in `copies` and
+    `other_copies`. A group of n near copies has up to n * n / 2 links; `components` avoids them.
+    """
+    with workspace(docs.sparkSession) as store:
+        _, sets = _members_and_sets(docs, join, store)
+        held = _contested(_postings(sets, join, "node AS component"), store)
+        named = sets.selectExpr("node", "struct(keeper, copies)")
+        return store_result(
+            _verified(_unconnected_pairs(held), sets, join)
+            .join(named.toDF("a", "one"), "a")
+            .join(named.toDF("b", "two"), "b")
+            .selectExpr("*", "least(one, two) AS first", "greatest(one, two) AS later")
+            .selectExpr(
+                *("first.keeper.doc_id", "later.keeper.doc_id AS other_id"),
+                *("common / in_either AS jaccard", "first.copies", "later.copies AS other_copies"),
+            )
+        )
+
+
 def required_matches(
     counts: np.ndarray, bounds: np.ndarray, base: np.ndarray, max_matches: int
 ) -> np.ndarray:
@@ -104,36 +131,51 @@ def required_matches(
 
 def _components(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     """Each row with its component's size and `keeper`, the first member by id and text hash."""
-    rows = texts(docs).selectExpr("*", "xxhash64(text) AS text_hash")
-    member = "struct(doc_id IS NULL AS unnamed, doc_id, text_hash)"
     with workspace(docs.sparkSession) as store:
-        blocks = Blocks(rows, join.block_bytes)
-        members = store(blocks.with_totals(partial(_census, join), np.add, _SETS))
-        shared = [f"first({name}) AS {name}" for name in ("n_shingles", "tokens", "base", "matches")]
-        sets = store(
-            members.where("base > 0")
-            .groupBy("set_key")
-            .agg(*exprs(f"min({member}) AS keeper", "count(*) AS copies", *shared))
-            .withColumn("node", F.monotonically_increasing_id())
-        )
-        postings = _postings(sets, join)
-        bulk = connected_components(store(_verified(_leader_pairs(postings, store), sets, join)))
-        postings = _postings(store(_labelled(sets, bulk)), join, "component")
-        rest = store(_verified(_unconnected_pairs(postings, store), sets, join))
-        linked = connected_components(bulk.union(rest))
-
+        members, sets = _members_and_sets(docs, join, store)
+        linked = _linked(sets, join, store)
         labelled = store(_labelled(sets.select("node", "set_key", "keeper", "copies"), linked))
         totals = exprs("min(keeper) AS keeper", "sum(copies) AS component_size")
         summaries = store(labelled.groupBy("component").agg(*totals))
         by_set = store(labelled.select("set_key", "component").join(summaries, "component"))
         return store_result(
             members.join(by_set, "set_key", "left").selectExpr(
-                *("doc_id", "n_shingles", f"coalesce(keeper, {member}) AS keeper"),
+                *("doc_id", "n_shingles", f"coalesce(keeper, {_MEMBER}) AS keeper"),
                 "coalesce(component_size, 1) AS component_size",
             )
         )
 
 
+def _members_and_sets(docs: DataFrame, join: JaccardJoin, store: Store) -> list[DataFrame]:
+    """Every row with its set, and a numbered `node` for each distinct set that could link."""
+    blocks = Blocks(texts(docs).selectExpr("*", "xxhash64(text) AS text_hash"), join.block_bytes)
+    members = store(blocks.with_totals(partial(_census, join), np.add, _SETS))
+    alike = [f"first({name}) AS {name}" for name in ("n_shingles", "tokens", "base", "matches")]
+    sets = store(
+        members.where("base > 0")
+        .groupBy("set_key")
+        .agg(*exprs(f"min({_MEMBER}) AS keeper", "count(*) AS copies", *alike))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    return [members, sets]
+
+
+def _linked(sets: DataFrame, join: JaccardJoin, store: Store) -> DataFrame:
+    """The `component` of each `node` that has a link."""
+    to_leaders = _verified(_leader_pairs(_postings(sets, join), store), sets, join)
+    bulk = connected_components(store(to_leaders.select("a", "b")))
+
+    held = _contested(_postings(store(_labelled(sets, bulk)), join, "component"), store)
+    rest = _verified(_unconnected_pairs(held.where(f"probes <= {join.max_probes}")), sets, join)
+    edges = bulk.union(rest.select("a", "b"))
+    crowded = held.where(f"probes > {join.max_probes}")
+    if not crowded.isEmpty():
+        crowds = crowded.selectExpr("largest AS crowd", "node", "component").distinct()
+        crowds = store(crowds.join(sets.select("node", "n_shingles", "tokens"), "node"))
+        edges = edges.union(crowd_links(crowds, join.percent, store))
+    return connected_components(store(edges))
+
+
 def _labelled(sets: DataFrame, linked: DataFrame) -> DataFrame:
     joined = sets.join(linked, "node", "left")
     return joined.withColumn("component", F.coalesce("component", "node"))
@@ -146,9 +188,11 @@ def _postings(sets: DataFrame, join: JaccardJoin, *keep: str) -> DataFrame:
     their first in common, so that only the shingles from there on could overlap.
     """
     reach = f"(n_tokens - place) * {100 + join.percent}L DIV {join.percent} - n_shingles"
-    return sets.selectExpr("*", "size(tokens) AS n_tokens").selectExpr(
-        "*", "posexplode(slice(tokens, 1, base)) AS (place, token)"
-    ).selectExpr("token", "node", "n_shingles", f"{reach} AS reach", *keep)
+    return (
+        sets.selectExpr("*", "size(tokens) AS n_tokens")
+        .selectExpr("*", "posexplode(slice(tokens, 1, base)) AS (place, token)")
+        .selectExpr("token", "node", "n_shingles", f"{reach} AS reach", *keep)
+    )
 
 
 def _leader_pairs(postings: DataFrame, store: Store) -> DataFrame:
@@ -162,23 +206,31 @@ def _leader_pairs(postings: DataFrame, store: Store) -> DataFrame:
     return postings.join(leaders, "token").selectExpr("node", "explode(leaders) AS other")
 
 
-def _unconnected_pairs(postings: DataFrame, store: Store) -> DataFrame:
-    """All pairs from different components that share a prefix shingle within each other's reach.
+def _contested(postings: DataFrame, store: Store) -> DataFrame:
+    """The postings that could meet one of another component.
 
-    The largest component of a shingle does not probe, so its inner pairs are never looked at.
+    Each comes with its shingle's `largest` component and the number of other holders, the `probes`.
     """
     extremes = ("min(n_shingles) AS n_shingles", "max(reach) AS reach")
-    contested = store(
+    largest = "max_by(component, struct(n, xxhash64(component))) AS largest"
+    shingles = store(
         postings.groupBy("token", "component")
         .agg(*exprs("count(*) AS n", *extremes))
         .groupBy("token")
-        .agg(*exprs("count(*) AS n", "max_by(component, n) AS largest", *extremes))
-        .where("n > 1 AND n_shingles <= reach")
-        .selectExpr("token", "largest", "n_shingles AS least_size", "reach AS most_reach")
+        .agg(*exprs(largest, "sum(n) - max(n) AS probes", *extremes))
+        .where("probes > 0 AND n_shingles <= reach")
+        .withColumnsRenamed({"n_shingles": "least_size", "reach": "most_reach"})
     )
-    held = store(
-        postings.join(contested, "token").where("reach >= least_size AND n_shingles <= most_reach")
+    return store(
+        postings.join(shingles, "token").where("reach >= least_size AND n_shingles <= most_reach")
     )
+
+
+def _unconnected_pairs(held: DataFrame) -> DataFrame:
+    """All pairs from different components that share a prefix shingle within each other's reach.
+
+    The largest component of a shingle does not probe, so its inner pairs are never looked at.
+    """
     meet = F.expr(
         "probe.token = held.token"
         " AND (held.component = held.largest OR probe.component < held.component)"
@@ -189,24 +241,23 @@ def _unconnected_pairs(postings: DataFrame, store: Store) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The candidates that link. Whole sets are fetched only for those with enough matches."""
+    """The candidates `a` and `b` that link. Whole sets are fetched only after enough matches."""
 
-    def sharing(pairs: DataFrame, tokens: str, figure: str, enough: str) -> DataFrame:
+    def overlaps(pairs: DataFrame, tokens: str, figure: str) -> DataFrame:
         side = sets.selectExpr("node", f"struct({tokens} AS tokens, {figure})")
-        return (
-            pairs.join(side.toDF("a", "one"), "a")
-            .join(side.toDF("b", "two"), "b")
-            .where(enough.format(common="bigint(size(array_intersect(one.tokens, two.tokens)))"))
-            .select("a", "b")
-        )
+        met = pairs.join(side.toDF("a", "one"), "a").join(side.toDF("b", "two"), "b")
+        common = "bigint(size(array_intersect(one.tokens, two.tokens)))"
+        return met.selectExpr("*", f"{common} AS common")
 
     pairs = candidates.where("node != other")
     pairs = pairs.selectExpr("least(node, other) AS a", "greatest(node, other) AS b").distinct()
-    long_prefix = "slice(tokens, 1, base + matches - 1)"
-    pairs = sharing(pairs, long_prefix, "matches", "{common} >= least(one.matches, two.matches)")
-    sizes = "(one.n_shingles + two.n_shingles)"
-    similar = f"{100 + join.percent} * {{common}} >= {join.percent} * {sizes}"
-    return sharing(pairs, "tokens", "n_shingles", similar)
+    pairs = overlaps(pairs, "slice(tokens, 1, base + matches - 1)", "matches")
+    pairs = pairs.where("common >= least(one.matches, two.matches)").select("a", "b")
+    return (
+        overlaps(pairs, "tokens", "n_shingles")
+        .selectExpr("a", "b", "common", "one.n_shingles + two.n_shingles - common AS in_either")
+        .where(f"100 * common >= {join.percent} * in_either")
+    )
 
 
 def _census(join: JaccardJoin, rows: pa.Table) -> Census:

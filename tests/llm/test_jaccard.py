@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from civicline.llm import jaccard
+from civicline.llm import crowds, jaccard
 from tests.llm.documents import (
     document,
     frame,
@@ -56,7 +56,7 @@ def drifting_copies(count):
 
 
 @pytest.mark.parametrize(
-    "join", [jaccard.JaccardJoin(block_bytes=20_000), jaccard.JaccardJoin(2, 90, max_matches=3)]
+    "join", [jaccard.JaccardJoin(block_bytes=20_000), jaccard.JaccardJoin(2, 90, max_probes=1)]
 )
 def test_components_equal_those_of_all_pairs(spark, join):
     at_threshold = [" ".join(prose("edge", count + 4)) for count in (75, 100, 134)]
@@ -66,17 +66,22 @@ def test_components_equal_those_of_all_pairs(spark, join):
     assert unordered(found, *COLUMNS) == all_pairs(rows, join)
 
 
-def test_the_full_search_is_complete_without_the_leaders(spark, monkeypatch):
-    def no_pairs(postings, _):
-        return postings.selectExpr("node", "node AS other")
-
-    monkeypatch.setattr(jaccard, "_leader_pairs", no_pairs)
-    rows = numbered(drifting_copies(300))
-    found = records(jaccard.components(frame(spark, rows)))
-    assert unordered(found, *COLUMNS) == all_pairs(rows, jaccard.DEFAULT_JOIN)
+def test_similar_pairs_are_all_links_between_different_sets(spark):
+    strings, holders = drifting_copies(300), {}
+    for number, text in enumerate(strings):
+        holders.setdefault(frozenset(runs_of(words_of(text), 5)), []).append(number)
+    expected = [
+        (ids[0], other_ids[0], len(one & other) / len(one | other), len(ids), len(other_ids))
+        for (one, ids), (other, other_ids) in combinations(holders.items(), 2)
+        if 4 * len(one & other) >= 3 * len(one | other)
+    ]
+    found = jaccard.similar_pairs(frame(spark, numbered(strings))).collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
 
 
-def test_large_groups_take_a_linear_number_of_candidates(spark, monkeypatch):
+@pytest.fixture
+def counts(monkeypatch):
+    """Fills with the number of candidate pairs of each verification."""
     counts, verified = [], jaccard._verified
 
     def counting(candidates, *others):
@@ -84,6 +89,24 @@ def test_large_groups_take_a_linear_number_of_candidates(spark, monkeypatch):
         return verified(candidates, *others)
 
     monkeypatch.setattr(jaccard, "_verified", counting)
+    return counts
+
+
+def test_a_crowd_of_variants_is_linked_without_listing_its_pairs(spark, counts, monkeypatch):
+    monkeypatch.setattr(crowds, "TILE_TOKENS", 30_000)
+    monkeypatch.setattr(crowds, "_TOKENS_PER_PRODUCT", 64)
+    rng, variants = random.Random(1), []
+    for number in range(500):
+        edited = rng.sample(range(170), rng.choice([2, 3, 3, 4, 4, 4]))
+        words = (f"{number}" if n in edited else word for n, word in enumerate(prose("one", 170)))
+        variants.append(" ".join(words))
+    found = records(jaccard.components(frame(spark, numbered(variants))))
+    assert unordered(found, *COLUMNS) == all_pairs(numbered(variants), jaccard.DEFAULT_JOIN)
+    assert 1 < len({row["component_id"] for row in found}) < 400
+    assert sum(counts) < 10 * len(variants)
+
+
+def test_large_groups_take_a_linear_number_of_candidates(spark, counts):
     near = [f"{text_of('near', 100)} {text_of(n, 4)}" for n in range(600)]
     not_quite = [f"{text_of('not quite', 100)} {text_of(-n, 17)}" for n in range(1, 601)]
     docs = frame(spark, numbered(near + not_quite + [text_of("copy", 50)] * 600))
