@@ -69,17 +69,19 @@ def score(
     pieces = Pieces(vocabulary_path)
     rows = texts(docs, f"coalesce({held_out}, false) AS held_out")
     blocks = Blocks(rows, block_bytes)
-    with workspace(docs.sparkSession) as store:
-        uses = store(blocks.map(_count_words, "block long, slot int, text string, n long"))
-        words = store(uses.groupBy("text").agg(*exprs("sum(n) AS n")))
-        known, ends = words.where("n > 0"), rows.where("NOT held_out").count()
-        totals = figures(known, "coalesce(sum(n), 0) AS words", "count(*) AS distinct")
-        training = _Training(ends, totals["words"] + ends, totals["distinct"] + (ends > 0))
-
-        log_probs, log_end = _adapted(pieces, known, ends, passes)
-        scorer = partial(_score_words, pieces, log_probs)
-        scored = store(words.mapInArrow(scorer, "text string, n long, log_prob double"))
-        answers = uses.drop("n").join(scored, "text").drop("text")
+    with workspace(docs.sparkSession) as hand_over:
+        # The word tables and their shuffles are gone before the texts are shuffled again.
+        with workspace(docs.sparkSession) as store:
+            uses = store(blocks.map(_count_words, "block long, slot int, text string, n long"))
+            words = store(uses.groupBy("text").agg(*exprs("sum(n) AS n")))
+            known, ends = words.where("n > 0"), rows.where("NOT held_out").count()
+            totals = figures(known, "coalesce(sum(n), 0) AS words", "count(*) AS distinct")
+            training = _Training(ends, totals["words"] + ends, totals["distinct"] + (ends > 0))
+
+            log_probs, log_end = _adapted(pieces, known, ends, passes)
+            scorer = partial(_score_words, pieces, log_probs)
+            scored = store(words.mapInArrow(scorer, "text string, n long, log_prob double"))
+            answers = hand_over(uses.drop("n").join(scored, "text").drop("text"))
         scores = blocks.meet(answers, partial(_score_documents, training, log_end), _SCORES)
         return store_result(scores).selectExpr("*", "power(10, -score / n_tokens) AS perplexity")
 
