@@ -6,10 +6,11 @@ WITH RECURSIVE texts AS (
   ) AS words
   FROM documents
 ), shingles AS (
-  SELECT DISTINCT doc_id,
-    unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
-  FROM texts
-  WHERE len(words) > 0
+  SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER along, lead(word, 2) OVER along,
+    lead(word, 3) OVER along, lead(word, 4) OVER along) AS shingle
+  FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS start FROM texts)
+  WINDOW along AS (PARTITION BY doc_id ORDER BY start)
+  QUALIFY start = 0 OR lead(word, 4) OVER along IS NOT NULL
 ), sizes AS (
   SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), overlap AS (

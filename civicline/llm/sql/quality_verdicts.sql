@@ -27,9 +27,11 @@ WITH texts AS (
   )
   GROUP BY doc_id
 ), windows AS (
-  SELECT doc_id, unnest(range(1, len(words) - 3)) AS start,
-    unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS five_words
-  FROM texts
+  SELECT doc_id, start, word || ' ' || lead(word) OVER along || ' ' || lead(word, 2) OVER along
+    || ' ' || lead(word, 3) OVER along || ' ' || lead(word, 4) OVER along AS five_words
+  FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS start FROM texts)
+  WINDOW along AS (PARTITION BY doc_id ORDER BY start)
+  QUALIFY five_words IS NOT NULL
 ), repeats AS (
   SELECT doc_id, count(DISTINCT place) AS n_repeat_words
   FROM (
