@@ -66,6 +66,14 @@ def test_a_load_with_an_unanswered_page_fails_the_command(warehouse, tmp_path):
     assert tuples(warehouse.raw.read(), "unique_key") == [("a",)]
 
 
+def test_a_backtest_tries_the_given_limits_beside_the_standard_ones(spark, tmp_path):
+    write_parquet(tmp_path / "feed/0.parquet", feed_rows([{}]), REQUEST_FEED)
+    feed, output = str(tmp_path / "feed"), str(tmp_path / "runs")
+    assert main(["backtest", feed, output, "--warn-hours", "16"]) == 0
+    freshness = mapping(spark.read.parquet(output), "setting", "freshness")
+    assert freshness == {"short": "error", "default": "pass", "long": "pass", "given": "warn"}
+
+
 def test_saved_models_score_a_later_load(warehouse, tmp_path):
     created = PLAIN_REQUEST["created_date"]
     quick, slow = ({"complaint_type": kind, "due_date": created + 5 * HOUR} for kind in "QS")
