@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicline.functions.sql import exprs
+from civicline.functions.sql import exprs, union_all
 from civicline.llm.arrays import covered, mix, run_bounds
 from civicline.llm.blocks import BLOCK_BYTES, Blocks, Census
 from civicline.llm.corpus import BLANKS, attach, carried, computed_once, restored, texts
@@ -57,6 +57,7 @@ DEFAULT_RULES = PassageRules()
 # A stretch of a document's text from code point `start` on.
 _CANDIDATES = "doc_id long, text_hash long, start long, text string, source_id long"
 _REPEATS = "doc_id long, text_hash long, start long, end long, source_id long"
+_SMALLEST_LOT_BYTES = 32 << 10
 _LAST = np.iinfo(np.int64).max
 
 
@@ -209,14 +210,23 @@ def _repeats(
 def _by_source(
     nominated: DataFrame, rows: DataFrame, rules: PassageRules, store: Store
 ) -> DataFrame:
-    """Rows of a source's text with a block's worth of its candidates, as many rows as it takes."""
-    lots = f"ceil(sum(octet_length(text)) / {rules.block_bytes}) AS lots"
+    """Rows of a source's text with one lot of its candidates each.
+
+    Lots are small, so that a popular source is spread over many tasks, but grow with a long source
+    up to the size of a block, so that repeating it costs no more than the candidates do.
+    """
+    sources = rows.selectExpr("doc_id AS source_id", "text")
+    sizes = union_all(
+        nominated.selectExpr("source_id", "octet_length(text) AS wanted"),
+        sources.selectExpr("source_id", "octet_length(text) AS own"),
+    )
+    lot_bytes = f"least(greatest(max(own), {_SMALLEST_LOT_BYTES}), {rules.block_bytes})"
+    lots = sizes.groupBy("source_id").agg(*exprs(f"ceil(sum(wanted) / {lot_bytes}) AS lots"))
     bundles = (
-        nominated.join(store(nominated.groupBy("source_id").agg(*exprs(lots))), "source_id")
+        nominated.join(store(lots.where("lots > 0")), "source_id")
         .groupBy("source_id", F.expr("pmod(xxhash64(doc_id, text_hash, start), lots)"))
         .agg(*exprs("collect_set(struct(doc_id, text_hash, start, text)) AS candidates"))
     )
-    sources = rows.selectExpr("doc_id AS source_id", "text")
     return bundles.join(sources, "source_id").select("source_id", "text", "candidates")
 
 
