@@ -3,14 +3,20 @@
 Several operators need a figure of the whole corpus for every word or shingle of every text. With
 a row per occurrence, that would shuffle many times the input and send a common key to one task.
 A block instead asks once for each distinct key, with the keys for one bucket packed into one row.
+
+With very many blocks such a parcel would hold a single key, and the bucket of a ubiquitous key
+would hear from every block. Parcels then go through relays, each of which pools the questions of
+some blocks about a range of keys and asks on like a block. No task has more than `MAX_FAN_OUT`
+senders or recipients, whatever the size of the corpus.
 """
 
 import math
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from civicline.llm.arrays import binaries, bytes_of, run_bounds
 from civicline.session import shuffle_partitions
@@ -20,6 +26,10 @@ BLOCK_BYTES = 3 << 20
 _SMALLEST_BLOCK_BYTES = 128 << 10
 _ROW_BYTES = 64
 
+# Full blocks reach their buckets directly up to about 100 GB, and through one relay up to 3 PB.
+MAX_FAN_OUT = 1 << 15
+_PARCEL = "block long, sender long, values binary"
+
 # From a block: its distinct 64-bit hashes in ascending order, a row of int64 values for each,
 # and the function that makes the block's result once it is given the corpus-wide values.
 Census = tuple[np.ndarray, np.ndarray, Callable[[np.ndarray], pa.Table]]
@@ -60,40 +70,71 @@ class Blocks:
         Unless `exact`, only half of a hash travels, as its bucket tells much of the rest. About
         one hash in ten thousand then shares its total with another, the same one in every block.
         """
-        buckets, key_type = self.count, np.uint64 if exact else np.uint32
-
-        def ask(rows: pa.Table) -> pa.Table:
-            hashes, values, _ = census(rows)
-            bucket = ((hashes >> 32) * buckets >> 32).astype(np.int64)
-            bounds = run_bounds(bucket)
-            return pa.table(
-                {
-                    "block": pa.repeat(rows["block"][0], len(bounds) - 1),
-                    "bucket": bucket[bounds[:-1]],
-                    "values": binaries(values, bounds),
-                    "keys": binaries(hashes.astype(key_type), bounds),
-                }
-            )
-
-        def answer(parcels: pa.Table) -> pa.Table:
-            keys, byte_bounds = bytes_of(parcels["keys"].combine_chunks())
-            keys = keys.view(key_type)
-            values = _values(parcels).reshape(len(keys), -1)
-            order = keys.argsort()
-            runs = run_bounds(keys[order])
-            totals = np.empty_like(values)
-            totals[order] = combine.reduceat(values[order], runs[:-1]).repeat(np.diff(runs), axis=0)
-            # Most hashes are in one block only, so differences are zeros that compress away.
-            changes = binaries(totals - values, byte_bounds // keys.itemsize)
-            return parcels.select(["block", "bucket"]).append_column("values", changes)
-
-        def finish(rows: pa.Table, parcels: pa.Table) -> pa.Table:
-            _, values, result = census(rows)
-            return result(values + _values(parcels.sort_by("bucket")).reshape(values.shape))
-
-        parcel = "block long, bucket long, values binary"
-        questions = self.map(ask, f"{parcel}, keys binary")
-        return self.meet(questions.groupBy("bucket").applyInArrow(answer, parcel), finish, schema)
+        hops = 1
+        while MAX_FAN_OUT**hops < self.count:
+            hops += 1
+        fan_out = math.ceil(self.count ** (1 / hops))
+        buckets = fan_out**hops
+
+        def exchange(askers: GroupedData, census: Callable, schema: str, spread: int) -> DataFrame:
+            key_type = np.uint64 if exact or spread > 1 else np.uint32
+            pool = partial(_pooled, combine, key_type)
+
+            def ask(rows: pa.Table) -> pa.Table:
+                hashes, values, _ = census(rows)
+                sender = rows["block"][0].as_py()
+                bucket = ((hashes >> 32) * buckets >> 32).astype(np.int64)
+                # A range of `spread` buckets has as many relays, which share out the senders.
+                recipient = bucket // spread * spread + sender % spread
+                return _parcels(sender, recipient, hashes.astype(key_type), values)
+
+            def answer(parcels: pa.Table) -> pa.Table:
+                _, totals, reply = pool(parcels)
+                return reply(totals)
+
+            def finish(rows: pa.Table, parcels: pa.Table) -> pa.Table:
+                _, values, result = census(rows)
+                return result(values + _values(parcels.sort_by("sender")).reshape(values.shape))
+
+            asked = askers.applyInArrow(ask, f"{_PARCEL}, keys binary").groupBy("block")
+            if spread > 1:
+                answers = exchange(asked, pool, _PARCEL, spread // fan_out)
+            else:
+                answers = asked.applyInArrow(answer, _PARCEL)
+            return askers.cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
+
+        return exchange(self._groups, census, schema, buckets // fan_out)
+
+
+def _parcels(sender: int, recipient: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.Table:
+    """One row for each run of keys that have the same recipient."""
+    bounds = run_bounds(recipient)
+    return pa.table(
+        {
+            "block": recipient[bounds[:-1]],
+            "sender": np.full(len(bounds) - 1, sender, np.int64),
+            "values": binaries(values, bounds),
+            "keys": binaries(keys, bounds),
+        }
+    )
+
+
+def _pooled(combine: np.ufunc, key_type: type, parcels: pa.Table) -> Census:
+    """The census of the parcels that one task received. Its result is a reply to each of them."""
+    keys, byte_bounds = bytes_of(parcels["keys"].combine_chunks())
+    keys = keys.view(key_type)
+    values = _values(parcels).reshape(len(keys), -1)
+    order = keys.argsort()
+    runs = run_bounds(keys[order])
+
+    def reply(totals: np.ndarray) -> pa.Table:
+        answers = np.empty_like(values)
+        answers[order] = totals.repeat(np.diff(runs), axis=0)
+        # Most hashes are in one block only, so differences are zeros that compress away.
+        changes = binaries(answers - values, byte_bounds // keys.itemsize)
+        return pa.table({"block": parcels["sender"], "sender": parcels["block"], "values": changes})
+
+    return keys[order[runs[:-1]]], combine.reduceat(values[order], runs[:-1]), reply
 
 
 def _values(parcels: pa.Table) -> np.ndarray:
