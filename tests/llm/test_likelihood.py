@@ -1,6 +1,7 @@
 """Lattice scores against an enumeration of all segmentations."""
 
 import math
+import struct
 from collections import Counter
 
 import numpy as np
@@ -49,6 +50,35 @@ def test_the_recursions_sum_over_all_segmentations(pieces):
     np.testing.assert_allclose(expected_counts, np.dot(counts, uses), atol=1e-12)
 
 
+def unigram_file(path, scores):
+    """Write a SentencePiece model: a protocol buffer with a spelling, score and kind per piece."""
+    normal, unknown = 1, 2
+    entries = [("<unk>", 0, unknown), *((piece, score, normal) for piece, score in scores.items())]
+
+    def field(data):
+        return b"\n" + bytes([len(data)]) + data
+
+    path.write_bytes(
+        b"".join(
+            field(field(piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+            for piece, score, kind in entries
+        )
+    )
+    return str(path)
+
+
+def test_the_scores_of_a_unigram_file_are_taken_as_log_probabilities(tmp_path):
+    weights = {"▁ab": 0.4, "▁a": 0.3, "b": 0.2, "bc": 0.09, "c": 0.01}
+    scores = {piece: math.log(weight) for piece, weight in weights.items()}
+    pieces = Pieces(unigram_file(tmp_path / "unigram.model", scores))
+    # The other 254 bytes weigh as much as the rarest piece.
+    p = {piece: weight / (1 + 254 * 0.01) for piece, weight in weights.items()}
+    start = p["▁a"] + p["c"] ** 2
+    expected = (p["▁ab"] + start * p["b"]) * p["c"] + start * p["bc"]
+    found = Lattice(pieces, pa.array(["abc"])).log_likelihoods(pieces.log_probs)
+    assert found == pytest.approx([math.log(expected)])
+
+
 def test_scores_learn_from_the_training_rows_only(spark, pieces):
     strings = ["The cat sat", "the cat\tran\n", None, "a dog", "THE dog sat down", ""]
     training = Counter(word for text in strings[:3] for word in words_of(text))
