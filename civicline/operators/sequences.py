@@ -20,22 +20,24 @@ from civicline.session import shuffle_partitions
 EVERY_KEY, NO_KEY = "true", "false"
 
 _HASH_BUCKETS = 65_536
-_MAX_CROWDED_BUCKETS = 2_000
 
 # Slots are hashed to tasks, and several per task even out the luck of the draw.
 _SLOTS_PER_TASK = 4
 
 
 def crowded_keys(rows: DataFrame, key: Sequence[str], min_rows: int = 50_000) -> str:
-    """A condition on the key that holds for the heaviest keys with at least `min_rows` rows.
+    """A condition on the key that holds for the keys with about `min_rows` rows or more.
 
-    Rows are counted per hash bucket, so the pass reads only the key and shuffles next to nothing.
-    A light key that shares the bucket of a heavy one is taken along.
+    Rows are counted per hash bucket, so the pass reads only the key and collects a bounded table.
+    A bucket is crowded if it stands `min_rows` above the lightest one, which shows what ordinary
+    keys add up to in a table of this size. A light key in a crowded bucket is taken along.
     """
     bucket = f"pmod(xxhash64({', '.join(key)}), {_HASH_BUCKETS})"
-    heavy = rows.groupBy(F.expr(bucket)).count().where(f"count >= {min_rows}")
-    heaviest = heavy.orderBy(F.desc("count")).take(_MAX_CROWDED_BUCKETS)
-    return one_of(bucket, [number for number, _ in heaviest]) if heaviest else NO_KEY
+    counted = rows.groupBy(F.expr(bucket)).count().toArrow()
+    numbers, counts = (column.to_numpy() for column in counted.columns)
+    ordinary = counts.min() if len(counts) == _HASH_BUCKETS else 0
+    heavy = sorted(numbers[counts >= ordinary + min_rows].tolist())
+    return one_of(bucket, heavy) if heavy else NO_KEY
 
 
 def runs(

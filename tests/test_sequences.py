@@ -75,3 +75,16 @@ def test_only_keys_with_many_rows_are_crowded(spark):
     crowded = events.where(crowded_keys(events, ["k"], min_rows=30))
     assert set(bag(crowded, "k")) == {("hot",), (None,)}
     assert crowded_keys(events, ["k"]) == NO_KEY
+    assert crowded_keys(events.limit(0), ["k"]) == NO_KEY
+
+
+def test_thousands_of_crowded_keys_are_all_found(spark):
+    events = spark.range(50_000).selectExpr("id % 5000 AS k")
+    assert events.where(crowded_keys(events, ["k"], min_rows=10)).count() == 50_000
+
+
+def test_a_large_table_of_light_keys_is_not_crowded(spark):
+    events = spark.range(9_000_000).selectExpr("IF(id < 500, -1, id) AS k")
+    crowded = events.where(crowded_keys(events, ["k"], min_rows=130))
+    assert crowded.where("k = -1").count() == 500
+    assert crowded.count() < 1_000
