@@ -18,13 +18,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
+from civicline.functions.sql import exprs
 from civicline.llm.arrays import binaries, bytes_of, run_bounds
+from civicline.scratch import store_result
 from civicline.session import shuffle_partitions
 
 # A task holds one block at a time, and arrays of some thirty times its size.
 BLOCK_BYTES = 3 << 20
 _SMALLEST_BLOCK_BYTES = 128 << 10
 _ROW_BYTES = 64
+_ROW_HASH = "xxhash64(doc_id, text)"
 
 # Full blocks reach their buckets directly up to about 100 GB, and through one relay up to 3 PB.
 MAX_FAN_OUT = 1 << 15
@@ -39,14 +42,20 @@ class Blocks:
     """Rows with a `doc_id` and a `text`, dealt into blocks by a hash of both.
 
     Copies and sources therefore spread evenly, and a repeated task finds the same blocks again.
+    If the repeats of one row would fill a block, rows are dealt by a number instead. It is stored
+    with them first, because a repeated task might count differently.
     """
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
-        size = docs.selectExpr(f"sum(octet_length(text) + {_ROW_BYTES})").first()[0] or 0
+        size, repeated = _sizes(docs)
         tasks = min(shuffle_partitions(docs.sparkSession), size // _SMALLEST_BLOCK_BYTES)
         self.count = max(1, tasks, math.ceil(size / block_bytes))
-        block = f"pmod(xxhash64(doc_id, text), {self.count}) AS block"
-        self._groups = docs.selectExpr("*", block).groupBy("block")
+        if repeated > block_bytes:
+            block = f"pmod(xxhash64(monotonically_increasing_id()), {self.count}) AS block"
+            dealt = store_result(docs.selectExpr("*", block))
+        else:
+            dealt = docs.selectExpr("*", f"pmod({_ROW_HASH}, {self.count}) AS block")
+        self._groups = dealt.groupBy("block")
 
     def map(self, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply `function` to the rows of each block, which come in any order."""
@@ -106,6 +115,17 @@ class Blocks:
         return exchange(self._groups, census, schema, buckets // fan_out)
 
 
+def _sizes(docs: DataFrame) -> tuple[int, int]:
+    """The bytes of all rows, and the most that the repeats of any one row add to them."""
+    return (
+        docs.selectExpr(f"{_ROW_HASH} AS row_hash", f"octet_length(text) + {_ROW_BYTES} AS size")
+        .groupBy("row_hash")
+        .agg(*exprs("sum(size) AS size", "sum(size) - max(size) AS repeated"))
+        .selectExpr("coalesce(sum(size), 0)", "coalesce(max(repeated), 0)")
+        .first()
+    )
+
+
 def _parcels(sender: int, recipient: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.Table:
     """One row for each run of keys that have the same recipient."""
     bounds = run_bounds(recipient)

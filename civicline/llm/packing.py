@@ -18,7 +18,7 @@ from civicline.functions.sql import exprs
 from civicline.llm.arrays import binaries, mix, slices, tally
 from civicline.llm.bpe import SLICE_BYTES, Vocabulary
 from civicline.llm.corpus import texts
-from civicline.llm.ranges import long_array, range_bounds, range_number
+from civicline.llm.ranges import flooding_values, long_array, range_bounds, range_number
 from civicline.scratch import store_result
 
 SEQUENCE_LENGTH = 4096
@@ -44,19 +44,19 @@ def pack(
 
     A null or empty text is the end id alone, and a long one runs through as many sequences as it
     needs. Every row is packed, also with a null or repeated id. Equal keys are ordered by a hash
-    of the id, then by id and tokens, so the result does not depend on partitioning. Other columns
-    are ignored, and an empty table gives no rows.
+    of id and tokens, so the result does not depend on partitioning. Rows that are repeated in bulk
+    come last at their key; only if two such rows share a key are they mixed in no set order. Other
+    columns are ignored, and an empty table gives no rows.
     """
     locate = partial(_locate, Vocabulary(vocabulary_path), end_id)
-    place = f"shiftleft(curve_key, {_TIE_BITS}) + pmod(xxhash64(doc_id), {1 << _TIE_BITS})"
     located = store_result(
         texts(docs)
         .mapInArrow(locate, "doc_id long, doc_tokens long, curve_key long, ids binary")
-        .selectExpr("*", f"{place} AS place")
+        .selectExpr("*", "xxhash64(doc_id, ids) AS row_hash", "monotonically_increasing_id() AS n")
     )
     sequences = f"sequence(begin DIV {length}, (begin + doc_tokens - 1) DIV {length})"
     return (
-        _laid_end_to_end(located)
+        _laid_end_to_end(_placed(located))
         .selectExpr("*", f"explode({sequences}) AS sequence_id")
         .selectExpr(
             "*",
@@ -115,6 +115,18 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return keys
 
 
+def _placed(located: DataFrame) -> DataFrame:
+    """Add `place`, which orders the documents by their cell of the curve and spreads them in it.
+
+    No hash tells apart the repeats of one row. Where they would overfill a range, they are spread
+    by their stored number `n`, behind the other documents of their cell.
+    """
+    ties = 1 << _TIE_BITS
+    floods = f"array_contains({long_array(flooding_values(located, 'row_hash'))}, row_hash)"
+    tie = f"IF({floods}, {ties} + pmod(xxhash64(n), {ties}), pmod(row_hash, {ties}))"
+    return located.selectExpr("*", f"curve_key * {2 * ties} + {tie} AS place")
+
+
 def _laid_end_to_end(located: DataFrame) -> DataFrame:
     """Add `begin`, the number of tokens in all documents that come earlier on the curve."""
     bounds = range_bounds(located, "place")
@@ -126,7 +138,8 @@ def _laid_end_to_end(located: DataFrame) -> DataFrame:
         " (PARTITION BY range_no ORDER BY place, doc_id, ids ROWS UNBOUNDED PRECEDING)"
     )
     begin = f"{long_array(before)}[range_no] + {running} - doc_tokens"
-    return ranged.selectExpr("*", f"{begin} AS begin")
+    # A task for each range: hashing them to partitions would give some tasks several times more.
+    return ranged.repartitionById(len(before), "range_no").selectExpr("*", f"{begin} AS begin")
 
 
 def _locate(

@@ -11,16 +11,24 @@ from civicline.session import shuffle_partitions
 
 # Ranges are hashed to partitions, which evens out only if each gets several.
 _RANGES_PER_PARTITION = 4
+# Fewer rows than this are not worth splitting, however small the table is.
+_SMALLEST_FLOOD = 1000
 
 
 def range_bounds(rows: DataFrame, column: str) -> list[int]:
     """Ascending upper bounds that cut `column` into ranges of about equally many rows."""
-    count = _RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    count = _range_count(rows)
     shares = [number / count for number in range(1, count)]
     quantiles = rows.approxQuantile(column, shares, 0.25 / count)
     return sorted({min(int(quantile), 2**63 - 1) for quantile in quantiles})
 
 
+def flooding_values(rows: DataFrame, column: str) -> list[int]:
+    """The values of `column` that would overfill a range. They are fewer than the ranges."""
+    most = max(rows.count() // _range_count(rows), _SMALLEST_FLOOD)
+    return [value for value, _ in rows.groupBy(column).count().where(f"count > {most}").collect()]
+
+
 def range_number(column: str, bounds: Sequence[int]) -> str:
     """SQL that counts the bounds below `column` by bisection. A null is in range 0."""
     steps = ", ".join(str(1 << power) for power in range(len(bounds).bit_length(), -1, -1))
@@ -31,3 +39,7 @@ def range_number(column: str, bounds: Sequence[int]) -> str:
 def long_array(values: Sequence[int]) -> str:
     """`values` as an SQL literal."""
     return f"CAST(array({', '.join(f'{value}L' for value in values)}) AS ARRAY<BIGINT>)"
+
+
+def _range_count(rows: DataFrame) -> int:
+    return _RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)

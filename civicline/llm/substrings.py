@@ -116,6 +116,7 @@ def _passages(rows: DataFrame, rules: PassageRules) -> DataFrame:
         reached = f"max(end) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         return store_result(
             near.union(verbatim)
+            .distinct()
             .selectExpr("*", f"{reached} AS reached")
             .selectExpr("*", f"count_if(start > reached) OVER ({order}) AS passage")
             .groupBy("doc_id", "text_hash", "passage")
@@ -213,7 +214,8 @@ def _by_source(
     """Rows of a source's text with one lot of its candidates each.
 
     Lots are small, so that a popular source is spread over many tasks, but grow with a long source
-    up to the size of a block, so that repeating it costs no more than the candidates do.
+    up to the size of a block, so that repeating it costs no more than the candidates do. A source
+    whose row is repeated meets each lot once.
     """
     sources = rows.selectExpr("doc_id AS source_id", "text")
     sizes = union_all(
@@ -221,9 +223,12 @@ def _by_source(
         sources.selectExpr("source_id", "octet_length(text) AS own"),
     )
     lot_bytes = f"least(greatest(max(own), {_SMALLEST_LOT_BYTES}), {rules.block_bytes})"
-    lots = sizes.groupBy("source_id").agg(*exprs(f"ceil(sum(wanted) / {lot_bytes}) AS lots"))
+    counts = exprs(f"ceil(sum(wanted) / {lot_bytes}) AS lots", "count(own) AS n_rows")
+    lots = store(sizes.groupBy("source_id").agg(*counts).where("lots > 0"))
+    if not lots.where("n_rows > 1").isEmpty():
+        sources = store(sources.join(lots, "source_id", "semi").distinct())
     bundles = (
-        nominated.join(store(lots.where("lots > 0")), "source_id")
+        nominated.join(lots, "source_id")
         .groupBy("source_id", F.expr("pmod(xxhash64(doc_id, text_hash, start), lots)"))
         .agg(*exprs("collect_set(struct(doc_id, text_hash, start, text)) AS candidates"))
     )
