@@ -51,6 +51,11 @@ class PassageRules:
         """The shingles of the shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def longest_step(self) -> int:
+        """How far apart two matching shingles may be for the words between them to be cut too."""
+        return int(self.width * (1 - self.similarity)) + 1
+
 
 DEFAULT_RULES = PassageRules()
 
@@ -265,12 +270,15 @@ def _similar_runs(
 ) -> Iterator[tuple[int, int]]:
     """First and last shingles of the runs that are similar to a run of the source.
 
-    own[here] equals source[there]. A run starts and ends on such a match and has no long stretch
-    without one, so that a document's own words around and between passages stay. One that fails is
-    split where its matches are least in step, away from its ends so that the work stays n log n.
+    own[here] equals source[there]. A run starts and ends on such a match, and is judged as a whole.
+    It is then given in pieces, without its long gaps, so that a document's own words stay. One that
+    fails is split at a long gap, or else where its matches are least in step, away from its ends
+    so that the work stays n log n.
     """
-    long_gaps = np.flatnonzero(np.diff(here) > rules.width * (1 - rules.similarity) + 1) + 1
-    pending = list(zip(np.split(here, long_gaps), np.split(there, long_gaps), strict=True))
+    if len(here) < 2 or here[-1] - here[0] + 1 < rules.width:
+        return
+    ranges = {(0, len(here)), *_dense_ranges(here, there, rules)}
+    pending = [(here[begin:stop], there[begin:stop]) for begin, stop in ranges]
     while pending:
         here, there = pending.pop()
         if len(here) < 2 or (length := here[-1] - here[0] + 1) < rules.width:
@@ -278,13 +286,47 @@ def _similar_runs(
         shift = there - here
         usual_shift = np.partition(shift, len(shift) // 2)[len(shift) // 2]
         in_step = there[abs(shift - usual_shift) <= length * (1 - rules.similarity)]
+        long_gaps = np.flatnonzero(np.diff(here) > rules.longest_step) + 1
         run = set(own[here[0] : here[-1] + 1].tolist())
-        counterpart = source[in_step.min() : in_step.max() + 1].tolist()
-        jaccard = len(run.intersection(counterpart)) / len(run.union(counterpart))
-        if min(jaccard, len(counterpart) / rules.width) >= rules.similarity:
-            yield here[0], here[-1]
-            continue
-        margin = (len(here) - 1) // 8
-        strain = (np.diff(here) + abs(np.diff(shift)))[margin : len(here) - 1 - margin]
-        split = margin + strain.argmax() + 1
-        pending += [(here[:split], there[:split]), (here[split:], there[split:])]
+        for low, high in sorted({(in_step.min(), in_step.max()), (there[0], there[-1])}):
+            if _is_similar(run, source[low : high + 1], rules):
+                pieces = zip(np.split(here, long_gaps), np.split(there, long_gaps), strict=True)
+                for piece, places in pieces:
+                    if ((low <= places) & (places <= high)).any():
+                        yield piece[0], piece[-1]
+                    else:
+                        pending.append((piece, places))
+                break
+        else:
+            splits = long_gaps if len(long_gaps) else np.arange(1, len(here))
+            splits = splits[len(splits) // 8 : len(splits) - len(splits) // 8]
+            split = splits[(np.diff(here) + abs(np.diff(shift)))[splits - 1].argmax()]
+            pending += [(here[:split], there[:split]), (here[split:], there[split:])]
+
+
+def _is_similar(run: set[int], counterpart: np.ndarray, rules: PassageRules) -> bool:
+    other = set(counterpart.tolist())
+    common = len(run & other)
+    jaccard = common / (len(run) + len(other) - common)
+    return min(jaccard, len(counterpart) / rules.width) >= rules.similarity
+
+
+def _dense_ranges(
+    here: np.ndarray, there: np.ndarray, rules: PassageRules
+) -> Iterator[tuple[int, int]]:
+    """A few half-open ranges of matches that cover all those that are dense enough on both sides.
+
+    m matches over a and b shingles have a Jaccard of m / (a + b - m). That this reaches the
+    threshold is linear in the three counts, so one running balance decides it for any range.
+    """
+    spanned = here + np.cumsum(abs(np.diff(there, prepend=there[0])))
+    balance = (1 + rules.similarity) * np.arange(len(here)) - rules.similarity * spanned
+    best_ahead = np.maximum.accumulate(balance[::-1])[::-1]
+    stops = np.searchsorted(-best_ahead, 1 - rules.similarity - balance + 1e-9, "right")
+    begins = np.flatnonzero(here[stops - 1] - here + 1 >= rules.width)
+    begins = begins[run_bounds(np.maximum.accumulate(stops[begins]))[:-1]]
+    chosen = 0
+    while chosen < len(begins):
+        stop = stops[begins[chosen]]
+        yield begins[chosen], stop
+        chosen = max(chosen + 1, np.searchsorted(begins, stop) - 1)

@@ -104,6 +104,20 @@ def test_near_repeats_are_cut_and_loose_or_short_ones_stay(spark):
     assert unordered(records(found), "doc_id", "text", "source_id") == sorted(expected, key=repr)
 
 
+def test_a_passage_is_judged_across_a_long_edit_whose_own_words_stay(spark):
+    clause, aside = prose("clause", 8), prose("aside", 30)
+    first, second, third = prose("inserted", 90), prose("replaced", 100), prose("too loose", 90)
+    copies = [
+        [*first[:45], *clause, *first[45:]],
+        [*second[:46], *clause[::-1], *second[54:]],
+        [*third[:45], *aside, *third[45:]],
+    ]
+    docs = frame(spark, numbered(map(" ".join, [first, second, third, *copies])))
+    found = records(substrings.find_repeats(docs).orderBy("doc_id"))
+    expected = [first, second, third, clause, clause[::-1], copies[2]]
+    assert [row["text"].split() for row in found] == expected
+
+
 def test_a_passage_that_many_share_stays_once_and_odd_rows_pass(spark):
     passage = text_of("everywhere", 64)
     sharers = [document(n, f"{text_of(n, 20)} {passage}") for n in [*range(400), None]]
