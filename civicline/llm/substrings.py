@@ -7,7 +7,10 @@
 4. Those candidates are verified in two ways. Where enough hashes name the same first document,
    the stretch is aligned with that document and must reach the Jaccard threshold. The first holder
    of a min-hash may have only a part of a passage, though, and hide its true source. So the
-   stretches where all hashes collide are also matched word for word with one another.
+   stretches are also matched word for word with one another.
+5. Equal stretches are collapsed. Where one still has words that some earlier text might cut, its
+   windows are joined with every earlier holder of their min-hashes, and each holder with enough
+   collisions is aligned. Variants that are alike, but too loose to be cut, are compared in pairs.
 
 Every verbatim repeat is found. A near one is found with high probability, as with any min-hash.
 """
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicline.functions.sql import exprs, union_all
-from civicline.llm.arrays import covered, mix, run_bounds
+from civicline.llm.arrays import bounds_of, covered, lists, mix, run_bounds
 from civicline.llm.blocks import BLOCK_BYTES, Blocks, Census
 from civicline.llm.corpus import BLANKS, attach, carried, computed_once, restored, texts
 from civicline.llm.shingles import Words
@@ -62,7 +65,15 @@ DEFAULT_RULES = PassageRules()
 # A stretch of a document's text from code point `start` on.
 _CANDIDATES = "doc_id long, text_hash long, start long, text string, source_id long"
 _REPEATS = "doc_id long, text_hash long, start long, end long, source_id long"
+# A window's passages begin at the shingles from `first` up to `stop`, and lie in `start` to `end`.
+_OUTLINES = (
+    "doc_id long, text_hash long, stretch long, holder long,"
+    " windows array<struct<min_hash long, first long, stop long, start long, end long>>,"
+    " suspects array<struct<start long, end long>>"
+)
 _SMALLEST_LOT_BYTES = 32 << 10
+_TILE_HOLDERS = 64
+_EARLY_HOLDERS = 16
 _LAST = np.iinfo(np.int64).max
 
 
@@ -110,30 +121,59 @@ def _cut(strings: pa.Array, passages: pa.Array) -> pa.Array:
 def _passages(rows: DataFrame, rules: PassageRules) -> DataFrame:
     """For each row that repeats something, its merged `passages` in order."""
     with workspace(rows.sparkSession) as store:
+
+        def aligned(nominated: DataFrame) -> DataFrame:
+            lots = _by_source(nominated, rows, rules, store)
+            return store(lots.mapInArrow(partial(_align_with_sources, rules), _REPEATS))
+
         blocks = Blocks(rows, rules.block_bytes)
         candidates = store(blocks.with_totals(partial(_collide, rules), np.minimum, _CANDIDATES))
-        near = _by_source(candidates.where("source_id IS NOT NULL"), rows, rules, store)
-        near = store(near.mapInArrow(partial(_align_with_sources, rules), _REPEATS))
-        verbatim = Blocks(candidates.where("source_id IS NULL"), rules.block_bytes).with_totals(
+        shared = candidates.where("source_id IS NULL").drop("source_id")
+        nothing_cut = "CAST(array() AS array<struct<start long, end long>>) AS passages"
+        near = aligned(candidates.where("source_id IS NOT NULL").selectExpr("*", nothing_cut))
+        verbatim = Blocks(shared, rules.block_bytes).with_totals(
             partial(_match_verbatim, rules), np.minimum, _REPEATS, exact=True
         )
-        order = "PARTITION BY doc_id, text_hash ORDER BY start, end"
-        reached = f"max(end) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        return store_result(
-            near.union(verbatim)
-            .distinct()
-            .selectExpr("*", f"{reached} AS reached")
-            .selectExpr("*", f"count_if(start > reached) OVER ({order}) AS passage")
-            .groupBy("doc_id", "text_hash", "passage")
-            .agg(*exprs("min(start) AS start", "max(end) AS end", "min(source_id) AS source_id"))
-            .groupBy("doc_id", "text_hash")
-            .agg(
-                *exprs(
-                    "sort_array(collect_list(struct(start, end, source_id))) AS passages",
-                    "sum(end - start) AS removed_chars",
-                )
+        passages = store(_merged(near.union(verbatim)))
+
+        stretches = store(_representatives(shared))
+        blocks = Blocks(stretches, rules.block_bytes)
+        outlines = store(blocks.with_totals(partial(_outline, rules), np.minimum, _OUTLINES))
+        unsettled = store(_unsettled_windows(outlines, passages))
+        holders, tiles = _holders(outlines, unsettled, store)
+
+        def with_sources(chosen: DataFrame, windows: DataFrame, found: DataFrame) -> DataFrame:
+            pairs = store(_colliding_pairs(windows, chosen, tiles, rules))
+            if pairs.isEmpty():
+                return found
+            known = found.selectExpr("doc_id", "text_hash", "inline(passages)")
+            return _merged(known.union(aligned(pairs.join(attach(stretches, found), "stretch"))))
+
+        # A few early members settle most of a large family, which then need not meet all the rest.
+        if not (early := _early_holders(holders, tiles, store)).isEmpty():
+            passages = store(with_sources(early, unsettled, passages))
+            unsettled = store(_unsettled_windows(outlines, passages))
+        return store_result(with_sources(holders, unsettled, passages))
+
+
+def _merged(repeats: DataFrame) -> DataFrame:
+    order = "PARTITION BY doc_id, text_hash ORDER BY start, end"
+    reached = f"max(end) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return (
+        repeats.groupBy("doc_id", "text_hash", "start", "end")
+        .agg(*exprs("min(source_id) AS source_id"))
+        .selectExpr("*", f"{reached} AS reached")
+        .selectExpr("*", f"count_if(start > reached) OVER ({order}) AS passage")
+        .groupBy("doc_id", "text_hash", "passage")
+        .agg(*exprs("min(start) AS start", "max(end) AS end", "min(source_id) AS source_id"))
+        .groupBy("doc_id", "text_hash")
+        .agg(
+            *exprs(
+                "sort_array(collect_list(struct(start, end, source_id))) AS passages",
+                "sum(end - start) AS removed_chars",
             )
         )
+    )
 
 
 def _collide(rules: PassageRules, rows: pa.Table) -> Census:
@@ -166,17 +206,157 @@ def _collide(rules: PassageRules, rows: pa.Table) -> Census:
                 "source_id", source_ids
             )
 
-        begin, end = stretches(first < last, 0, rules.hashes)
-        all_collide = table(begin, end, pa.nulls(len(begin), pa.int64()))
+        begin, end = _with_margins(*stretches(first < last, 0, rules.min_collisions), row, rules)
+        shared = table(begin, end, pa.nulls(len(begin), pa.int64()))
         # Each source has a lane of its own on the number line, so that one sweep serves them all.
         sources, source_no = np.unique(first[first < holder], return_inverse=True)
         begin, end = stretches(first < holder, source_no << 32, rules.min_collisions)
         nominated = table(begin % (1 << 32), end % (1 << 32), pa.array(sources[begin >> 32]))
-        return pa.concat_tables([all_collide, nominated])
+        return pa.concat_tables([shared, nominated])
 
     return hashes, extremes, candidates
 
 
+def _with_margins(
+    begin: np.ndarray, end: np.ndarray, row: np.ndarray, rules: PassageRules
+) -> tuple[np.ndarray, np.ndarray]:
+    """Widen stretches within their texts, as a passage may go on where few hashes collide."""
+    begin = np.maximum(begin - rules.width, np.searchsorted(row, row[begin]))
+    end = np.minimum(end + rules.width, np.searchsorted(row, row[end], "right") - 1)
+    return covered(begin, end)
+
+
+def _representatives(shared: DataFrame) -> DataFrame:
+    """Of equal stretches, those of the first document. The others are cut whole, as verbatim."""
+    keyed = shared.selectExpr(
+        "*",
+        "xxhash64(doc_id, text_hash, start) AS stretch",
+        "xxhash64(text) AS wording",
+        f"coalesce(doc_id, {_LAST}) AS holder",
+    )
+    firsts = keyed.groupBy("wording").agg(*exprs("min(holder) AS holder"))
+    return keyed.distinct().join(firsts.hint("shuffle_hash"), ["wording", "holder"], "semi")
+
+
+def _outline(rules: PassageRules, stretches: pa.Table) -> Census:
+    """Name a block's first holder of each shingle; with the corpus's, list windows and suspects."""
+    words = Words(stretches["text"].combine_chunks())
+    shingles, first_words = words.shingles(rules.shingle_words)
+    row = words.text_of(first_words)
+    holder = stretches["holder"].to_numpy()[row]
+    hashes, hash_no, first_holders = _least_by_hash(shingles, holder[:, None])
+
+    def listed(begin: np.ndarray, last: np.ndarray, **fields: np.ndarray) -> pa.Array:
+        """Runs of shingles as one list of spans for each stretch."""
+        spans = words.spans(first_words[begin], first_words[last] + rules.shingle_words - 1)
+        start, end = (at + stretches["start"].to_numpy()[row[begin]] for at in spans)
+        fields |= {"start": start, "end": end}
+        items = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+        sizes = np.bincount(row[begin], minlength=len(stretches))
+        return lists(items.take(row[begin].argsort(kind="stable")), bounds_of(sizes))
+
+    def outlines(totals: np.ndarray) -> pa.Table:
+        windows = compact_windows(shingles, row, rules.width, rules.hashes)
+        first, stop = windows.starts(rules.width)
+        fields = {"min_hash": windows.min_hash.view(np.int64), "first": first, "stop": stop}
+        known = totals[hash_no, 0] < holder
+        return (
+            stretches.select(["doc_id", "text_hash", "stretch", "holder"])
+            .append_column("windows", listed(first, stop + rules.width - 2, **fields))
+            .append_column("suspects", listed(*_suspects(shingles, known, row, rules)))
+        )
+
+    return hashes, first_holders, outlines
+
+
+def _suspects(
+    shingles: np.ndarray, known: np.ndarray, row: np.ndarray, rules: PassageRules
+) -> tuple[np.ndarray, np.ndarray]:
+    """First and last shingles of the runs outside of which no source can cut anything.
+
+    No source is more similar than one that had just the `known` shingles. Any other counts against
+    a passage only if its text has it a single time, as a set holds a repeated one once.
+    """
+    _, number, counts = np.unique(
+        shingles + row.astype(np.uint64), return_inverse=True, return_counts=True
+    )
+    single = counts[number] == 1
+    here = np.flatnonzero(known)
+    # The toll for passing from one text to the next is more than any passage could make up for.
+    against = np.cumsum(~known & single)[here] * rules.similarity + row[here] * (len(row) + 1.0)
+    balance = (1 - rules.similarity) * np.arange(len(here)) - against
+    begins, stops = _balanced_ranges(here, balance, rules, slack=0.01)
+    opened, closed = (np.bincount(at, minlength=len(here) + 1) for at in (begins, stops))
+    here = here[np.cumsum(opened - closed)[:-1] > 0]
+    apart = np.diff(here + row[here] * rules.longest_step, prepend=0) > rules.longest_step
+    pieces = run_bounds(np.cumsum(apart))
+    return here[pieces[:-1]], here[pieces[1:] - 1]
+
+
+def _unsettled_windows(outlines: DataFrame, passages: DataFrame) -> DataFrame:
+    """The windows that hold a part of a suspect which none of the `passages` covers."""
+
+    def uncut(start: str, end: str) -> str:
+        covers = f"p -> p.start <= {start} AND {end} <= p.end"
+        return f"{start} < {end} AND NOT coalesce(exists(passages, {covers}), false)"
+
+    remaining = f"filter(suspects, s -> {uncut('s.start', 's.end')})"
+    rows = computed_once(attach(outlines.where("size(suspects) > 0"), passages), rest=remaining)
+    in_window = uncut("greatest(s.start, w.start)", "least(s.end, w.end)")
+    windows = f"inline(filter(windows, w -> exists(rest, s -> {in_window})))"
+    rows = rows.where("size(rest) > 0").selectExpr("stretch", "holder", windows)
+    return rows.drop("start", "end")
+
+
+def _holders(outlines: DataFrame, windows: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """All who hold a min-hash before one of the `windows`, and the `tiles` that each hash needs."""
+    asked = store(windows.groupBy("min_hash").agg(*exprs("max(holder) AS latest")))
+    holders = store(
+        outlines.selectExpr("holder AS source_id", "explode(windows.min_hash) AS min_hash")
+        .join(asked.hint("shuffle_hash"), "min_hash")
+        .where("source_id < latest")
+        .select("min_hash", "source_id")
+        .distinct()
+    )
+    tiles = holders.groupBy("min_hash").agg(*exprs(f"ceil(count(*) / {_TILE_HOLDERS}) AS tiles"))
+    return holders, store(tiles)
+
+
+def _early_holders(holders: DataFrame, tiles: DataFrame, store: Store) -> DataFrame:
+    """A few of the first holders of each min-hash that has very many."""
+    return store(
+        holders.join(tiles.where("tiles > 1"), "min_hash")
+        .groupBy("min_hash", F.expr(f"pmod(xxhash64(source_id), {_EARLY_HOLDERS})"))
+        .agg(*exprs("min(source_id) AS source_id"))
+        .select("min_hash", "source_id")
+    )
+
+
+def _colliding_pairs(
+    windows: DataFrame, holders: DataFrame, tiles: DataFrame, rules: PassageRules
+) -> DataFrame:
+    """Each `stretch` with every earlier `source_id` on which enough of its windows agree at once.
+
+    The holders of a min-hash are dealt into tiles, so that a common one is spread over many tasks.
+    """
+    dealt = (
+        holders.join(tiles, "min_hash")
+        .groupBy("min_hash", F.expr("pmod(xxhash64(source_id), tiles) AS tile"))
+        .agg(*exprs("collect_list(source_id) AS sources"))
+    )
+    depth = "size(filter(hits, other -> other.first <= hit.first AND hit.first < other.stop))"
+    return (
+        windows.join(tiles, "min_hash")
+        .selectExpr("*", "explode(sequence(0L, tiles - 1)) AS tile")
+        .join(dealt, ["min_hash", "tile"])
+        .selectExpr("*", "explode(filter(sources, source -> source < holder)) AS source_id")
+        .groupBy("stretch", "source_id")
+        .agg(*exprs("collect_list(struct(first, stop)) AS hits"))
+        .where(f"exists(hits, hit -> {depth} >= {rules.min_collisions})")
+        .drop("hits")
+    )
+
+
 def _match_verbatim(rules: PassageRules, candidates: pa.Table) -> Census:
     """Name a block's first holder of each shortest passage; with the corpus's, mark the repeats."""
     words = Words(candidates["text"].combine_chunks())
@@ -235,7 +415,7 @@ def _by_source(
     bundles = (
         nominated.join(lots, "source_id")
         .groupBy("source_id", F.expr("pmod(xxhash64(doc_id, text_hash, start), lots)"))
-        .agg(*exprs("collect_set(struct(doc_id, text_hash, start, text)) AS candidates"))
+        .agg(*exprs("collect_set(struct(doc_id, text_hash, start, text, passages)) AS candidates"))
     )
     return bundles.join(sources, "source_id").select("source_id", "text", "candidates")
 
@@ -250,7 +430,11 @@ def _align_with_sources(
         words = Words(candidates["text"].combine_chunks())
         shingles, first_words = words.shingles(rules.shingle_words)
         found = np.searchsorted(known, shingles)
-        here = np.flatnonzero(np.append(known, np.uint64(0))[found] == shingles)
+        matching = np.append(known, np.uint64(0))[found] == shingles
+        row = words.text_of(first_words)
+        first, last = (first_words[at] for at in _suspects(shingles, matching, row, rules))
+        promising = _with_uncut_runs(candidates, words, first, last + rules.shingle_words - 1)
+        here = np.flatnonzero(matching & promising[row])
         there = first_places[found[here]]
         apart = run_bounds(words.text_of(first_words[here]))[1:-1]
         runs = [
@@ -265,6 +449,21 @@ def _align_with_sources(
             yield from _repeats(candidates, words, first, last, source_ids).to_batches()
 
 
+def _with_uncut_runs(
+    candidates: pa.Table, words: Words, first: np.ndarray, last: np.ndarray
+) -> np.ndarray:
+    """For each candidate, whether it has one of these runs of words outside of its `passages`."""
+    row, cut = words.text_of(first), candidates["passages"].combine_chunks()
+    origin = candidates["start"].to_numpy()[row] + (row << 32)
+    start, end = (origin + at for at in words.spans(first, last))
+    lanes = np.arange(len(cut)).repeat(cut.value_lengths().fill_null(0).to_numpy()) << 32
+    cut_start, cut_end = (
+        np.append(-1, lanes + cut.flatten().field(name).to_numpy()) for name in ("start", "end")
+    )
+    uncut = cut_end[np.searchsorted(cut_start, start, "right") - 1] < end
+    return np.bincount(row[uncut], minlength=len(candidates)) > 0
+
+
 def _similar_runs(
     own: np.ndarray, source: np.ndarray, here: np.ndarray, there: np.ndarray, rules: PassageRules
 ) -> Iterator[tuple[int, int]]:
@@ -321,12 +520,23 @@ def _dense_ranges(
     """
     spanned = here + np.cumsum(abs(np.diff(there, prepend=there[0])))
     balance = (1 + rules.similarity) * np.arange(len(here)) - rules.similarity * spanned
-    best_ahead = np.maximum.accumulate(balance[::-1])[::-1]
-    stops = np.searchsorted(-best_ahead, 1 - rules.similarity - balance + 1e-9, "right")
-    begins = np.flatnonzero(here[stops - 1] - here + 1 >= rules.width)
-    begins = begins[run_bounds(np.maximum.accumulate(stops[begins]))[:-1]]
+    begins, stops = _balanced_ranges(here, balance, rules, slack=1e-9)
+    further = run_bounds(np.maximum.accumulate(stops))[:-1]
+    begins, stops = begins[further], stops[further]
     chosen = 0
     while chosen < len(begins):
-        stop = stops[begins[chosen]]
-        yield begins[chosen], stop
-        chosen = max(chosen + 1, np.searchsorted(begins, stop) - 1)
+        yield begins[chosen], stops[chosen]
+        chosen = max(chosen + 1, np.searchsorted(begins, stops[chosen]) - 1)
+
+
+def _balanced_ranges(
+    here: np.ndarray, balance: np.ndarray, rules: PassageRules, slack: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """From each match, the longest half-open range that keeps its balance, if that is a passage.
+
+    The `slack` keeps rounding from losing a range that is just at the threshold.
+    """
+    best_ahead = np.maximum.accumulate(balance[::-1])[::-1]
+    stops = np.searchsorted(-best_ahead, 1 - rules.similarity - balance + slack, "right")
+    begins = np.flatnonzero(here[stops - 1] - here + 1 >= rules.width)
+    return begins, stops[begins]

@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import groupby
+from itertools import combinations, groupby
 
 import numpy as np
 import pytest
@@ -118,6 +118,48 @@ def test_a_passage_is_judged_across_a_long_edit_whose_own_words_stay(spark):
     assert [row["text"].split() for row in found] == expected
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_dense_ranges_cover_every_range_that_is_similar_enough(seed):
+    rng = np.random.default_rng(seed)
+    here = np.flatnonzero(rng.random(400) < rng.choice([0.2, 0.8, 1.0], 10).repeat(40))
+    expected = set()
+    for first, last in combinations(range(len(here)), 2):
+        matches, length = last - first + 1, here[last] - here[first] + 1
+        if length >= 46 and matches / (2 * length - matches) >= 0.75:
+            expected.update(range(first, last + 1))
+    ranges = substrings._dense_ranges(here, here + 7, substrings.DEFAULT_RULES)
+    assert {match for begin, stop in ranges for match in range(begin, stop)} == expected
+
+
+@pytest.mark.parametrize("crowd", [0, 150])
+def test_near_repeats_are_cut_behind_earlier_variants(spark, crowd):
+    def variant(words, name, *places):
+        return [f"{name}-{n}" if n in places else word for n, word in enumerate(words)]
+
+    def jaccard(one, other):
+        one, other = set(runs_of(one, 5)), set(runs_of(other, 5))
+        return len(one & other) / len(one | other)
+
+    members, repeats = [], {}
+    for number in range(30):
+        words = prose(("family", number), 50)
+        # Loose variants come first, and share out the min-hashes of the true source among them.
+        family = [
+            variant(words, f"loose{number}-{n}", *range(n % 12, 50, 12))
+            for n in (range(crowd) if number == 0 and crowd else (0, 3, 6, 9))
+        ]
+        family += [words, variant(words, f"near{number}", 25)]
+        for place, member in enumerate(family):
+            if any(jaccard(member, earlier) >= 0.75 for earlier in family[:place]):
+                repeats[len(members) + place] = [len(members) + place - 1]
+        members += family
+    docs = frame(spark, numbered(map(" ".join, members)))
+    found = records(substrings.find_repeats(docs).select("*", "passages.source_id"))
+    assert len(repeats) == 30
+    assert {row["doc_id"]: row["source_id"] for row in found if row["passages"]} == repeats
+    assert {row["doc_id"] for row in found if not row["text"]} == set(repeats)
+
+
 def test_a_passage_that_many_share_stays_once_and_odd_rows_pass(spark):
     passage = text_of("everywhere", 64)
     sharers = [document(n, f"{text_of(n, 20)} {passage}") for n in [*range(400), None]]
