@@ -4,11 +4,15 @@ A notice is a whole licence file or, anywhere in any file, a sentence with a leg
 lines from there on. Each distinct notice is scored once, by a sparse join of its words and word
 pairs with those of the templates. Inheritance joins the distinct folders' ancestors with the
 folders that have a licence file, so the files themselves are joined without their text.
+
+Without a cue, too, every line and sentence that could match a template is scored, and a line made
+of the templates' words opens a notice of several lines.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +26,7 @@ UNKNOWN = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesser))?$"
 _WORD = r"\p{L}+|\d+(\.\d+)?"
+# Headers tend to open with these, at times some lines before the words that tell them apart.
 _CUES = (
     *("licen", "copyright", "rights reserved", "permission", "redistribut", "free software"),
     *("public domain", "released under", "terms of", "creative commons", "cc by", "cc-by", "cc0"),
@@ -56,9 +61,10 @@ def scan(
         f"coalesce(try_element_at({parts}, -1) RLIKE {literal(_LICENSE_FILE)}, false) AS declares",
     )
     with workspace(files.sparkSession) as store:
-        notices = store(_notices(rows))
+        vectors = store(_template_vectors(files.sparkSession, templates))
+        notices = store(_notices(rows, vectors.collect(), min_similarity))
         distinct = notices.select("notice_hash", "notice").dropDuplicates(["notice_hash"])
-        matches = store(_nearest_templates(distinct, templates, store))
+        matches = store(_nearest_templates(distinct, vectors, _rarest(templates)))
         own = (
             notices.join(matches.where(f"found.similarity >= {min_similarity}"), "notice_hash")
             .groupBy("doc_id", "text_hash")
@@ -82,57 +88,118 @@ def scan(
         )
 
 
-def _notices(rows: DataFrame) -> DataFrame:
+def _telling_words(terms: Sequence[Row], least_share: float) -> set[str]:
+    """Words of which a notice needs one to share `least_share` of a template's squared weight.
+
+    Heavy and long words are taken first, as ordinary text has few of them.
+    """
+    shares = defaultdict(dict)
+    for term in terms:
+        for holder in term.holders:
+            shares[holder.number][tuple(term.term.split(" "))] = (holder.weight / holder.norm) ** 2
+    telling = set()
+    for rest in shares.values():
+        while rest and sum(rest.values()) >= least_share:
+            merit = Counter()
+            for words, share in rest.items():
+                merit.update({word: share * len(word) ** 2 for word in words})
+            _, best = max((round(value, 9), word) for word, value in merit.items())
+            telling.add(best)
+            rest = {words: share for words, share in rest.items() if best not in words}
+    return telling
+
+
+def _notices(rows: DataFrame, terms: Sequence[Row], min_similarity: float) -> DataFrame:
+    """The notices that might reach `min_similarity` with the templates that have these `terms`."""
+    # On either side, the shared terms hold at least the cosine's square of the squared weight.
+    least_share = max(min_similarity - 1e-6, 0) ** 2
+    telling = _telling_words(terms, least_share)
+    vocabulary = {term.term for term in terms}
+
+    def among(words: set[str]) -> str:
+        return f"word IN ({', '.join(map(literal, sorted(words)))})" if words else "false"
+
     def has_cue(text: str) -> str:
         return f"({' OR '.join(f'contains({text}, {literal(cue)})' for cue in _CUES)})"
 
-    lowered = computed_once(rows, lowered="lower(text)").where(f"declares OR {has_cue('lowered')}")
+    def tells(text: str) -> str:
+        return f"exists({_words(text)}, word -> {among(telling)})"
+
+    lowered = computed_once(rows, lowered="lower(text)")
     excerpts = ", ".join(f"array_join(slice(lines, i + 1, {n}), ' ')" for n in _NOTICE_LINES)
-    sentences = rf"filter(split(line, '(?<=\\.)\\s+'), sentence -> {has_cue('sentence')})"
-    from_line = f"IF({has_cue('line')}, concat({sentences}, array({excerpts})), array())"
+    sentences = rf"filter(split(line, '(?<=\\.)\\s+'), sentence -> {tells('sentence')})"
+    header = f"concat({sentences}, array({excerpts}))"
+    from_line = (
+        f"CASE WHEN {has_cue('line')} THEN {header} WHEN NOT {tells('line')} THEN array()"
+        f" WHEN forall({_words('line')}, word -> {among(vocabulary)}) THEN {header}"
+        f" ELSE array_append({sentences}, line) END"
+    )
     headers = f"transform(lines, (line, i) -> {from_line})"
     notices = f"array_union(flatten({headers}), IF(declares, array(lowered), array()))"
+    found = computed_once(lowered, lines="split(lowered, '\\n')").selectExpr(
+        "doc_id", "text_hash", f"explode({notices}) AS notice"
+    )
+    # In squares of the rarest weight, each occurrence of a template's term adds under 1.5, and any
+    # other distinct term 1 or more.
+    shared = f"1.5D * size(filter(terms, word -> {among(vocabulary)}))"
+    foreign = f"size(array_distinct(transform(filter(terms, word -> NOT {among(vocabulary)}),"
+    foreign += " word -> hash(word))))"
     return (
-        computed_once(lowered, lines="split(lowered, '\\n')")
-        .selectExpr("doc_id", "text_hash", f"explode({notices}) AS notice")
-        .selectExpr("*", "unhex(md5(notice)) AS notice_hash")
+        _with_terms(found)
+        .where(f"{1 - least_share}D * {shared} >= {least_share}D * {foreign}")
+        .selectExpr("doc_id", "text_hash", "notice", "unhex(md5(notice)) AS notice_hash")
     )
 
 
+def _words(lowered: str) -> str:
+    return f"regexp_extract_all(replace({lowered}, 'licenc', 'licens'), {literal(_WORD)}, 0)"
+
+
+def _with_terms(rows: DataFrame) -> DataFrame:
+    rows = computed_once(rows, words=_words("lower(notice)"))
+    pairs = "array_compact(transform(words, (word, i) -> concat(word, ' ', get(words, i + 1))))"
+    return computed_once(rows, terms=f"concat(words, {pairs})")
+
+
 def _term_frequencies(rows: DataFrame, *key: str) -> DataFrame:
     """The damped frequency `tf` of each word, version number and adjacent pair in `notice`."""
-    spelled = "replace(lower(notice), 'licenc', 'licens')"
-    rows = computed_once(rows, words=f"regexp_extract_all({spelled}, {literal(_WORD)}, 0)")
-    pairs = "array_compact(transform(words, (word, i) -> concat(word, ' ', get(words, i + 1))))"
-    terms = rows.selectExpr(*key, f"explode(concat(words, {pairs})) AS term")
+    terms = _with_terms(rows).selectExpr(*key, "explode(terms) AS term")
     return terms.groupBy(*key, "term").agg(*exprs("1 + ln(count(*)) AS tf"))
 
 
-def _nearest_templates(
-    notices: DataFrame, templates: Sequence[tuple[str, str]], store: Store
-) -> DataFrame:
-    """For each notice, the template `found` nearest by cosine, and the weight that they share.
+def _rarest(templates: Sequence[tuple[str, str]]) -> str:
+    """SQL for the rarity of a term that no licence has."""
+    return f"(1 + ln({1 + len({name for name, _ in templates})}))"
 
-    A term's rarity is measured among the licences, so that a result never depends on what else is
-    scanned. Only the templates are broadcast; they are an argument and do not grow with the data.
+
+def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
+    """Each `term` with its `idf`, and its weight in the templates that are its `holders`.
+
+    Rarity is measured among the licences, so that a result never depends on what else is scanned.
     """
     wordings = small_frame(
-        notices.sparkSession,
+        spark,
         (
             {"number": number, "license": name, "notice": text}
             for number, (name, text) in enumerate(templates)
         ),
         StructType.fromDDL("number int, license string, notice string"),
     )
-    rarest = f"(1 + ln({1 + len({name for name, _ in templates})}))"
-    vectors = store(
+    return (
         _term_frequencies(wordings, "number", "license")
         .selectExpr("*", "size(collect_set(license) OVER (PARTITION BY term)) AS licenses")
-        .selectExpr("*", f"{rarest} - ln(1 + licenses) AS idf")
+        .selectExpr("*", f"{_rarest(templates)} - ln(1 + licenses) AS idf")
         .selectExpr("*", "sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY number)) AS norm")
         .groupBy("term", "idf")
         .agg(*exprs("collect_list(struct(number, license, norm, tf * idf AS weight)) AS holders"))
     )
+
+
+def _nearest_templates(notices: DataFrame, vectors: DataFrame, rarest: str) -> DataFrame:
+    """For each notice, the template `found` nearest by cosine, and the weight that they share.
+
+    Only the templates are broadcast; they are an argument and do not grow with the data.
+    """
     own_norm = "sqrt(sum(pow(own_weight, 2)) OVER (PARTITION BY notice_hash))"
     # Rounding keeps ties from being decided by the order of a sum.
     similarity = "round(product / (norm * own_norm), 9) AS similarity"

@@ -58,6 +58,16 @@ def test_notices_are_recognised_anywhere_in_a_text(spark):
     assert dict(zip(notices, map(found.get, range(len(notices))), strict=True)) == notices
 
 
+@pytest.mark.parametrize("templates", [TEMPLATES, [("Tea", "Buy the author a cup of tea")]])
+def test_every_template_is_recognised_as_a_line_of_an_ordinary_file(spark, templates):
+    rows = [
+        document(number, f"{text_of(number, 30)}\n{text}\n{text_of(~number, 30)}", source="f.txt")
+        for number, (_, text) in enumerate(templates)
+    ]
+    found = {row["doc_id"]: row["license"] for row in scan(spark, rows, templates=templates)}
+    assert found == {number: name for number, (name, _) in enumerate(templates)}
+
+
 def test_similarity_is_the_tf_idf_cosine(spark):
     templates = [("A", "red licence for red apples"), ("A", "apples"), ("B", "green licence")]
     notice = "a red licence for apples and apples"
