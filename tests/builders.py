@@ -136,13 +136,14 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
-    """Afterwards, the `rows_read` from files or caches by all jobs that the block ran."""
+    """Afterwards, the `rows_read` from files or caches and the `rows_shuffled` in the block."""
     context, totals = spark.sparkContext._jsc.sc(), Counter()
     first_stage = context.dagScheduler().nextStageId()
     yield totals
     context.listenerBus().waitUntilEmpty()
     for stage in range(first_stage, context.dagScheduler().nextStageId()):
-        totals["rows_read"] += context.statusStore().lastStageAttempt(stage).inputRecords()
+        attempt = context.statusStore().lastStageAttempt(stage)
+        totals.update(rows_read=attempt.inputRecords(), rows_shuffled=attempt.shuffleWriteRecords())
 
 
 class PowerCut(Exception):

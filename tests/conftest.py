@@ -27,6 +27,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
+            # `measured` reads the figures of stages, which must not have been forgotten by then.
+            "spark.ui.retainedStages": "100000",
             "spark.sql.ui.retainedExecutions": "20",
             "spark.sql.maxMetadataStringLength": "1000",
         }

@@ -5,11 +5,15 @@ import re
 from itertools import combinations, groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from civicline.llm import substrings
 from civicline.llm.arrays import mix
+from civicline.llm.shelves import Shelf
+from civicline.llm.shingles import Words
 from civicline.llm.windows import compact_windows
+from tests.builders import measured
 from tests.llm.documents import (
     document,
     frame,
@@ -160,6 +164,56 @@ def test_near_repeats_are_cut_behind_earlier_variants(spark, crowd):
     assert {row["doc_id"] for row in found if not row["text"]} == set(repeats)
 
 
+def test_a_family_of_loose_variants_is_not_shuffled_pair_by_pair(spark):
+    words, members = prose("form letter", 50), 700
+    # Any two differ in two words, which is alike enough to collide but not to be cut.
+    strings = [
+        " ".join(f"own{member}-{n}" if n in (15, 35) else word for n, word in enumerate(words))
+        for member in range(members)
+    ]
+    # Each blank's own words occur earlier too, so no letter can be ruled out on its own.
+    notes = [" ".join([*words[:20], *text.split()[20:]]) for text in strings]
+    with measured(spark) as work:
+        found = records(substrings.find_repeats(frame(spark, numbered(notes + strings))))
+    cut = {row["doc_id"] for row in found if row["passages"]}
+    assert 0 not in cut and len(cut) > 0.95 * 2 * members
+    assert work["rows_shuffled"] < members * members
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_skipping_sources_by_their_bound_loses_no_cut(seed):
+    rng, rules = random.Random(seed), substrings.DEFAULT_RULES
+    base = prose(("family", seed), 150)
+
+    def variant():
+        words = list(base)
+        for _ in range(rng.randint(2, 9)):
+            at, copied = rng.randrange(len(words)), rng.randrange(len(base))
+            new = rng.choice([prose(rng.random(), rng.choice([0, 1, 1, 14])), base[copied:][:6]])
+            words[at : at + rng.choice([0, 1, 1, 3])] = new
+        return " ".join(words)
+
+    sources = [{"source_id": n, "text": variant(), "hashes": [1]} for n in range(40)]
+    shelf = Shelf(pa.Table.from_pylist(sources), rules.shingle_words)
+    windows = pa.array([{"min_hash": 1, "first": 0, "stop": 1}] * rules.hashes)
+    stretch = {"holder": len(sources), "passages": [], "windows": windows}
+    for _ in range(10):
+        words = Words(pa.array([variant()]))
+        own, first_words = words.shingles(rules.shingle_words)
+        spans = words.spans(first_words, first_words + rules.shingle_words - 1)
+        expected = []
+        for source in sources:
+            theirs, _ = Words(pa.array([source["text"]])).shingles(rules.shingle_words)
+            here = np.flatnonzero(np.isin(own, theirs))
+            there = (own[here, None] == theirs).argmax(axis=1)
+            expected += substrings._similar_runs(own, theirs, here, there, rules)
+        found, expected = (
+            {at for run in runs for at in range(spans[0][run[0]], spans[1][run[1]])}
+            for runs in (substrings._further_runs(stretch, own, spans, shelf, rules), expected)
+        )
+        assert found == expected
+
+
 def test_a_passage_that_many_share_stays_once_and_odd_rows_pass(spark):
     passage = text_of("everywhere", 64)
     sharers = [document(n, f"{text_of(n, 20)} {passage}") for n in [*range(400), None]]
