@@ -1,25 +1,37 @@
 """The dated archive of everything that was loaded, and restoring the raw table from it."""
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from civicline.functions.sql import literal, union_all
+from civicline.functions.sql import exprs, literal, union_all
 from civicline.operators.extract import stamp_deliveries
 from civicline.plans.warehouse import raw_table
 from civicline.schema import KEY, SOURCE_FIELDS
+from civicline.session import shuffle_partitions
 from civicline.sources.tables import KeyedTable, Table
 
 RETENTION_DAYS = 90
 
+# A date with more rows than this is split over several files and tasks.
+FILE_ROWS = 250_000
+
 
 class RecoveryError(RuntimeError):
     """The backup and the archive do not give the live table."""
 
 
-def archive_rows(archive: Table, rows: DataFrame) -> None:
-    """Add distinct stamped rows under their `load_date`; a repeated load adds nothing."""
-    archive.append_new(rows, ["load_date", "row_id", "route_no"], rebalance=True)
+def archive_rows(archive: Table, rows: DataFrame, has_copies: bool = False) -> None:
+    """Add stamped rows under their `load_date`, each once; a repeated load adds nothing.
+
+    The rows are taken to be distinct unless the caller says that the batch `has_copies`.
+    """
+    key = ["load_date", "row_id", "route_no"]
+    if has_copies:
+        archive.append_new(rows, key, arrange=_distinct_by_date(rows))
+    else:
+        archive.append_new(rows, key, rebalance=True)
 
 
 def archive_feed(archive: Table, feed: DataFrame) -> None:
@@ -61,6 +73,30 @@ def differing_keys(one: DataFrame, other: DataFrame) -> DataFrame:
     return left.join(right, KEY, "full").where("NOT a <=> b").select(KEY)
 
 
+def _distinct_by_date(batch: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that deals rows of `batch` into dated files and drops copies, in one shuffle.
+
+    The files are planned from the ids alone. Only if the copies of one id would fill a file are
+    they dropped beforehand, so that they do not all meet in one task.
+    """
+    ids = batch.groupBy("load_date", "landing_id", "record_no").agg(*exprs("count(*) AS n"))
+    dates = ids.groupBy("load_date").agg(*exprs("sum(n) AS rows", "max(n) AS copies")).collect()
+    files = {day.load_date: 1 + day.rows // FILE_ROWS for day in dates}
+    large = ", ".join(f"{literal(day)}, {n}" for day, n in files.items() if day and n > 1)
+    count = f"try_element_at(map({large}), load_date)" if large else "NULL"
+    file = f"pmod(xxhash64(landing_id, record_no), coalesce({count}, {files.get(None, 1)}))"
+    needed = 2 * sum(day.rows for day in dates) // FILE_ROWS
+    tasks = max(1, min(sum(files.values()), max(needed, shuffle_partitions(batch.sparkSession))))
+
+    def arrange(rows: DataFrame) -> DataFrame:
+        if any(day.copies > FILE_ROWS for day in dates):
+            rows = rows.distinct()
+        dealt = rows.selectExpr("*", f"{file} AS _file").repartition(tasks, "load_date", "_file")
+        return dealt.distinct().drop("_file")
+
+    return arrange
+
+
 def _new_raw_table(path: str, versions: DataFrame) -> KeyedTable:
     table = raw_table(versions.sparkSession, path)
     if table.exists():

@@ -126,7 +126,7 @@ def store_batch(
     write = warehouse.raw.replace if full_refresh else warehouse.raw.upsert
     run_together(
         warehouse.spark,
-        lambda: archive_rows(warehouse.archive, batch.distinct() if has_copies else batch),
+        lambda: archive_rows(warehouse.archive, batch, has_copies),
         lambda: write(batch.drop("load_date")),
     )
 

@@ -133,12 +133,19 @@ class Table(_StoredTable):
         parts[self._write(current, rows)] = tag
         self._commit(current, _widened(current.schema, rows.schema), parts, adopted=current.adopted)
 
-    def append_new(self, rows: DataFrame, key: Sequence[str], rebalance: bool = False) -> None:
+    def append_new(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        rebalance: bool = False,
+        arrange: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
         """Add the rows whose key is not stored yet; nulls in the key compare as equal.
 
         The first key column must not be null. Only its range in `rows` is searched, so with a
         date or a rising id there, the cost does not grow with the table's history. `rebalance`
         spends a shuffle on well-sized files: small dates share a task and large ones are split.
+        A caller with a layout of its own passes `arrange`, which is applied to the new rows.
         """
         if self.exists():
             span = figures(rows, f"min({key[0]}) AS low", f"max({key[0]}) AS high")
@@ -150,7 +157,7 @@ class Table(_StoredTable):
             rows = rows.alias("offered").join(stored, same_key, "left_anti")
         if rebalance:
             rows = rows.hint("rebalance", *([self.partition_by] if self.partition_by else []))
-        self.append(rows)
+        self.append(arrange(rows) if arrange else rows)
 
     def replace_dates(self, rows: DataFrame, dates: Iterable[date], tag: str | None = None) -> None:
         """Make `rows` the content of `dates`, all at once; other dates keep their files.

@@ -258,3 +258,27 @@ def test_an_expired_load_is_listed_for_deletion_and_no_longer_read(spark, wareho
     assert folder.rpartition("/")[2] in old_file
     assert tuples(warehouse.archive.read(), "city") == [("new",)]
     assert spark.read.parquet(old_file).count() == 1
+
+
+def test_archiving_shuffles_each_delivery_once(spark, warehouse):
+    # The rows share an id, so that counting ids adds next to nothing to the shuffled rows.
+    feed = feed_of(spark, [{"delivery_id": 1, "unique_key": f"k{n % 500}"} for n in range(520)])
+    with measured(spark) as merging:
+        warehouse.raw.replace(stamp_deliveries(feed).drop("load_date"))
+    with measured(spark) as both:
+        loads.store_batch(warehouse, stamp_deliveries(feed), full_refresh=True, has_copies=True)
+    assert both["rows_shuffled"] - merging["rows_shuffled"] < 1.1 * 520
+    assert bag(warehouse.archive.read()) == bag(stamp_deliveries(feed).distinct())
+
+
+@pytest.mark.parametrize("copies", [2, 150])
+def test_a_large_date_is_archived_in_several_files(spark, warehouse, monkeypatch, copies):
+    monkeypatch.setattr(archive, "FILE_ROWS", 100)
+    resent = [{"delivery_id": 0, "unique_key": "k0"}] * copies
+    feed = feed_of(spark, [{}] * 600 + resent + [{"received_at": AS_OF - DAY}] * 20)
+    for _ in range(2):
+        loads.merge_feed(warehouse, feed)
+    stored = warehouse.archive.read()
+    assert bag(stored) == bag(stamp_deliveries(feed).distinct())
+    assert sum("2025-07-01" in file for file in stored.inputFiles()) > 3
+    assert sum("2025-06-30" in file for file in stored.inputFiles()) == 1
