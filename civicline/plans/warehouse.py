@@ -72,8 +72,8 @@ class Warehouse:
 
     @cached_property
     def archive(self) -> Table:
-        """Every loaded version, by the date of its load."""
-        return self._table("raw/archive", partition_by="load_date")
+        """Every loaded version, by the date of its load. Seldom read, so compressed harder."""
+        return self._table("raw/archive", partition_by="load_date", compression="zstd")
 
     @cached_property
     def rejects(self) -> Table:
@@ -137,8 +137,11 @@ class Warehouse:
         )
         return [path for owner in owners for path in owner.superseded()]
 
-    def _table(self, name: str, partition_by: str | None = None) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", partition_by, self._seal_for(name))
+    def _table(
+        self, name: str, partition_by: str | None = None, compression: str | None = None
+    ) -> Table:
+        path = f"{self.root}/{name}"
+        return Table(self.spark, path, partition_by, self._seal_for(name), compression)
 
     def _seal_for(self, name: str) -> str | None:
         """Relative to the table's folder, so that a warehouse can be moved or copied."""

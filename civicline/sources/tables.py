@@ -104,9 +104,11 @@ class Table(_StoredTable):
         path: str,
         partition_by: str | None = None,
         seal: str | None = None,
+        compression: str | None = None,
     ):
         super().__init__(spark, path, seal)
         self.partition_by = partition_by
+        self.compression = compression
 
     def read(self, tag: str | None = None) -> DataFrame:
         """All rows, or those written under `tag`. The frame stays the same after later writes."""
@@ -188,7 +190,8 @@ class Table(_StoredTable):
     def _write(self, current: _Commit, rows: DataFrame) -> str:
         part = self._folder.new_part(current.next_version)
         writer = rows.write.options(**_NO_CHECKSUM_FILES)
-        writer.parquet(f"{self.path}/{part}", partitionBy=self.partition_by)
+        path = f"{self.path}/{part}"
+        writer.parquet(path, partitionBy=self.partition_by, compression=self.compression)
         return part
 
 

@@ -3,6 +3,7 @@
 import shutil
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from civicline.operators.extract import extract_increment, extract_window, stamp_deliveries
@@ -282,3 +283,10 @@ def test_a_large_date_is_archived_in_several_files(spark, warehouse, monkeypatch
     assert bag(stored) == bag(stamp_deliveries(feed).distinct())
     assert sum("2025-07-01" in file for file in stored.inputFiles()) > 3
     assert sum("2025-06-30" in file for file in stored.inputFiles()) == 1
+
+
+def test_a_full_refresh_archives_its_batch_tightly_compressed(spark, warehouse, tmp_path):
+    loads.load_feed(warehouse, feed_of(spark, [{}, {}]), AS_OF, Scope(full_refresh=True))
+    (file,) = tmp_path.glob("warehouse/raw/archive/**/*.parquet")
+    stored = pq.read_metadata(file)
+    assert (stored.num_rows, stored.row_group(0).column(0).compression) == (2, "ZSTD")
