@@ -245,12 +245,7 @@ class KeyedTable(_StoredTable):
         # With as many buckets as shuffle partitions, one shuffle both ranks and buckets the rows.
         current, buckets = self._current(), shuffle_partitions(self.spark)
         winners = self._winners(rows).repartition(buckets, *self.bucket_by)
-        part = self._folder.new_part(current.next_version)
-        with self._catalog_entry() as name:
-            writer = winners.write.format("parquet").options(**_SMALL_PAGES)
-            writer = writer.bucketBy(buckets, *self.bucket_by).sortBy(*self.key)
-            writer.saveAsTable(name, path=f"{self.path}/{part}")
-        self._commit(current, winners.schema, {part: tag}, buckets=buckets)
+        self._write_snapshot(current, winners, buckets, tag)
 
     def upsert(self, changes: DataFrame, tag: str | None = None) -> None:
         """Merge `changes` in. Rows without a key are ignored and new columns widen the table."""
@@ -262,7 +257,7 @@ class KeyedTable(_StoredTable):
         parts = {**current.parts, self._write_winners(current, changes): tag}
         snapshot_size, *sizes = map(self._folder.size_of, parts)
         if sum(sizes) > self.MAX_PENDING_SHARE * snapshot_size:
-            self.replace(self._rows(replace(current, parts=parts)), tag)
+            self._fold(replace(current, parts=parts), tag)
             return
         if len(sizes) >= self.MAX_PENDING_WRITES:
             # A write that is larger than all later ones together is left as it is.
@@ -277,17 +272,40 @@ class KeyedTable(_StoredTable):
         """Fold pending changes, or adopted files, into a new snapshot now."""
         self.replace(self.read())
 
+    def _fold(self, current: _Commit, tag: str | None) -> None:
+        """Write a new snapshot. Unchanged rows stay in their buckets and are not ranked again."""
+        if current.buckets != shuffle_partitions(self.spark):
+            self.replace(self._rows(current), tag)
+            return
+        untouched, changed = self._layers(current)
+        rows = untouched.union(changed.repartition(current.buckets, *self.bucket_by))
+        self._write_snapshot(current, rows, current.buckets, tag)
+
+    def _write_snapshot(
+        self, current: _Commit, rows: DataFrame, buckets: int, tag: str | None
+    ) -> None:
+        part = self._folder.new_part(current.next_version)
+        with self._catalog_entry() as name:
+            writer = rows.write.format("parquet").options(**_SMALL_PAGES)
+            writer = writer.bucketBy(buckets, *self.bucket_by).sortBy(*self.key)
+            writer.saveAsTable(name, path=f"{self.path}/{part}")
+        self._commit(current, rows.schema, {part: tag}, buckets=buckets)
+
     def _rows(self, current: _Commit) -> DataFrame:
         if current.adopted:
             return self._scan(current.schema, [], current.adopted)
-        snapshot = self._snapshot(current)
         if len(current.parts) == 1:
-            return snapshot
-        pending = self._pending(current)
+            return self._snapshot(current)
+        untouched, changed = self._layers(current)
+        return untouched.union(changed)
+
+    def _layers(self, current: _Commit) -> tuple[DataFrame, DataFrame]:
+        """The rows of the snapshot that nothing has beaten, and the winners among the changes."""
+        snapshot, pending = self._snapshot(current), self._pending(current)
         changed = self._winners(pending) if len(current.parts) > 2 else pending
         keys = self._aligned(current, pending.select(*self.key), self.bucket_by)
         untouched = snapshot.join(keys, [snapshot[name] == keys[name] for name in self.key], "anti")
-        return untouched.union(changed)
+        return untouched, changed
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         # Adopted files may lack some of the columns that break ties.

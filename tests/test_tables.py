@@ -165,6 +165,19 @@ def test_many_small_upserts_read_and_write_little(spark, keyed):
     assert bag(keyed.read().groupBy("version").count()) == {(1, 199_990): 1, (2, 10): 1}
 
 
+def test_folding_a_large_upsert_in_does_not_shuffle_the_snapshot(spark, keyed):
+    many = spark.range(20_000).selectExpr("string(id) AS k", "1L AS version", "md5(k) AS value")
+    keyed.replace(many)
+    snapshot_files, keyed.MAX_PENDING_SHARE = set(keyed.read().inputFiles()), 0
+    changes = versions(spark, ("7", 2, "revised"), ("8", 0, "late"), ("new", 2, "added"))
+    with measured(spark) as work:
+        keyed.upsert(changes)
+    assert work["rows_shuffled"] < 100
+    assert snapshot_files.isdisjoint(keyed.read().inputFiles())
+    assert bag(keyed.read().groupBy("version").count()) == {(1, 19_999): 1, (2, 2): 1}
+    assert mapping(keyed.lookup(changes), "k", "version") == {"7": 2, "8": 1, "new": 2}
+
+
 def test_a_workspace_removes_its_own_tables(spark):
     with workspace(spark) as store:
         files = [Path(file.removeprefix("file://")) for file in store(spark.range(3)).inputFiles()]
