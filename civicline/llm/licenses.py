@@ -6,7 +6,8 @@ pairs with those of the templates. Inheritance joins the distinct folders' ances
 folders that have a licence file, so the files themselves are joined without their text.
 
 Without a cue, too, every line and sentence that could match a template is scored, and a line made
-of the templates' words opens a notice of several lines.
+of the templates' words opens a notice of several lines. A one-word sentence amid ordinary prose is
+no notice, though: it may be a word of another language that is spelled like a licence's name.
 """
 
 from collections import Counter, defaultdict
@@ -129,10 +130,11 @@ def _notices(rows: DataFrame, terms: Sequence[Row], min_similarity: float) -> Da
     excerpts = ", ".join(f"array_join(slice(lines, i + 1, {n}), ' ')" for n in _NOTICE_LINES)
     sentences = rf"filter(split(line, '(?<=\\.)\\s+'), sentence -> {tells('sentence')})"
     header = f"concat({sentences}, array({excerpts}))"
+    phrases = f"filter({sentences}, sentence -> size({_words('sentence')}) > 1)"
     from_line = (
         f"CASE WHEN {has_cue('line')} THEN {header} WHEN NOT {tells('line')} THEN array()"
         f" WHEN forall({_words('line')}, word -> {among(vocabulary)}) THEN {header}"
-        f" ELSE array_append({sentences}, line) END"
+        f" ELSE array_append({phrases}, line) END"
     )
     headers = f"transform(lines, (line, i) -> {from_line})"
     notices = f"array_union(flatten({headers}), IF(declares, array(lowered), array()))"

@@ -111,3 +111,18 @@ def test_files_inherit_from_the_nearest_licence_file_above_them(spark):
     found = scan(spark, files + odd_documents())
     columns = ("path", "license", "origin", "license_path")
     assert unordered(found, *columns) == sorted(expected, key=repr)
+
+
+def test_a_lone_word_amid_prose_is_no_notice(spark):
+    texts = [
+        "Kaffee mit oder ohne Milch. Mit. Danke sehr.",
+        "A small parser. GNU GPL v3. Enjoy it.",
+    ]
+    files = spark.createDataFrame(
+        [(n, f"{n}.txt", text) for n, text in enumerate(texts)],
+        "doc_id long, path string, text string",
+    )
+    assert [row.license for row in licenses.scan(files).orderBy("doc_id").collect()] == [
+        None,
+        "GPL-3.0",
+    ]
