@@ -8,7 +8,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from civicline.llm.arrays import covered, slices, tally
+from civicline.llm.arrays import covered, slices, sort_hashes, tally
 from civicline.llm.blocks import Blocks
 from civicline.llm.corpus import texts
 from civicline.llm.shingles import Words
@@ -44,6 +44,18 @@ def test_shingles_have_equal_hashes_exactly_if_their_words_are_equal(parts):
     assert [tuple(words_of(strings[text][start:end])) for text, start, end in spans] == expected
 
 
+@relaxed
+@given(
+    st.lists(st.tuples(st.sampled_from([0, 1 << 40, 1 << 63]), st.integers(0, 9)).map(sum)),
+    st.sampled_from([np.uint64, np.int64]),
+)
+def test_hashes_sort_stably_even_if_only_their_lowest_bits_differ(values, kind):
+    hashes = np.array(values, np.uint64).view(kind)
+    ordered, order = sort_hashes(hashes)
+    assert order.tolist() == hashes.argsort(kind="stable").tolist()
+    assert ordered.tolist() == sorted(hashes.tolist())
+
+
 def test_slices_keep_to_their_limits_but_never_split_a_text():
     batch = pa.record_batch({"text": ["aaaa", "b" * 20, "cc", "dd", "", "", "eeeeeee"]})
     assert [len(rows) for rows in slices([batch], max_bytes=8, max_rows=3)] == [1, 1, 3, 2]

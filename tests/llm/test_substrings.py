@@ -3,6 +3,7 @@
 import random
 import re
 from itertools import combinations, groupby
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -214,6 +215,65 @@ def test_skipping_sources_by_their_bound_loses_no_cut(seed):
         assert found == expected
 
 
+def test_small_lots_are_hashed_together_but_meet_only_their_own_source(monkeypatch):
+    passages = [text_of(("lot", number), 60) for number in range(200)]
+    # Each lot has a copy of its own source, and one of the source of the lot before.
+    lots = [
+        {
+            "source_id": number,
+            "text": passage,
+            "candidates": [
+                {"doc_id": 1000 + number, "text_hash": 0, "start": 7, "text": passage},
+                {"doc_id": 2000 + number, "text_hash": 0, "start": 0, "text": passages[number - 1]},
+            ],
+        }
+        for number, passage in enumerate(passages)
+    ]
+    hashed = Mock(wraps=Words)
+    monkeypatch.setattr(substrings, "Words", hashed)
+    batches = pa.Table.from_pylist(lots).to_batches(150)
+    found = substrings._align_with_sources(substrings.DEFAULT_RULES, iter(batches))
+    assert {tuple(row.values()) for batch in found for row in batch.to_pylist()} == {
+        (1000 + number, 0, 7, 7 + len(passage), number) for number, passage in enumerate(passages)
+    }
+    assert hashed.call_count <= 20
+
+
+def test_a_loose_variant_is_ruled_out_without_sets_of_its_shingles():
+    listed = []
+
+    class Watched(np.ndarray):
+        def tolist(self):
+            if self.dtype == np.uint64:
+                listed.append(len(self))
+            return super().tolist()
+
+    places = np.arange(2000)
+    source = mix(places.astype(np.uint64))
+    # One word in twenty is changed, which takes five shingles in twenty.
+    here = np.flatnonzero(places % 20 >= 5)
+    own = np.where(places % 20 >= 5, source, ~source)
+    sides = own.view(Watched), source.view(Watched)
+    assert list(substrings._similar_runs(*sides, here, here, substrings.DEFAULT_RULES)) == []
+    assert listed == []
+
+
+def test_a_text_has_the_same_shingles_and_windows_amid_many_others():
+    def outline(strings):
+        words = Words(pa.array(strings))
+        shingles, first_words = words.shingles(5)
+        row = words.text_of(first_words)
+        min_hash, *places = compact_windows(shingles, row, width=46, functions=1)
+        origin = row.searchsorted(row[places[0]])
+        return shingles, min_hash, *(place - origin for place in places)
+
+    strings = [text_of(number, 37 * number % 1500) for number in range(150)]
+    together, alone = outline(strings), [outline([text]) for text in strings]
+    assert len(together[0]) > 100_000
+    for found, parts in zip(together, zip(*alone, strict=True), strict=True):
+        assert found.tolist() == np.concatenate(parts).tolist()
+
+
 def test_a_passage_that_many_share_stays_once_and_odd_rows_pass(spark):
     passage = text_of("everywhere", 64)
     sharers = [document(n, f"{text_of(n, 20)} {passage}") for n in [*range(400), None]]
